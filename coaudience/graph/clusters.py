@@ -6,8 +6,6 @@ keep nodes of different blocks from swapping places forever, only a random half
 sweep, as in Hamann et al. (2018).
 """
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -66,17 +64,19 @@ def _move_nodes(graph: DataFrame, blocks: int, total_weight: int) -> tuple[DataF
     placement = graph.groupBy(F.col("src").alias("node"), F.col("src").alias("label")).agg(
         F.sum("weight").alias("volume")
     )
+    sweeps, share = (SWEEPS_PER_LEVEL, 0.5) if blocks > 1 else (1, 1.0)
     moved = False
-    for sweep in range(SWEEPS_PER_LEVEL if blocks > 1 else 1):
+    for sweep in range(sweeps):
         summed = (
             in_blocks(graph.join(placement.withColumnRenamed("node", "dst"), "dst"), blocks)
             .groupBy("block", "src", "dst", "label", "volume")
             .agg(F.sum("weight").alias("weight"))
         )
-        task = partial(_move_block, total_weight, 1.0 if blocks == 1 else 0.5, sweep)
-        state, found = materialize_measured(
-            summed.groupBy("block").applyInArrow(task, STATE_SCHEMA), restless="count_if(restless)"
+        moves = summed.groupBy("block").applyInArrow(
+            lambda key, arcs: _move_block(arcs, total_weight, share, (sweep, key[0].as_py())),
+            STATE_SCHEMA,
         )
+        state, found = materialize_measured(moves, restless="count_if(restless)")
         if not found["restless"]:
             break
         moved = True
@@ -85,7 +85,7 @@ def _move_nodes(graph: DataFrame, blocks: int, total_weight: int) -> tuple[DataF
     return state.select("node", "label"), moved
 
 
-def _move_block(total_weight: int, share: float, sweep: int, key: tuple, arcs: pa.Table) -> pa.Table:
+def _move_block(arcs: pa.Table, total_weight: int, share: float, seed: tuple[int, int]) -> pa.Table:
     """Move a ``share`` of one block's nodes. Every node has a self-loop, which tells its cluster."""
     block = Adjacency(arcs)
     size = len(block.nodes)
@@ -108,7 +108,7 @@ def _move_block(total_weight: int, share: float, sweep: int, key: tuple, arcs: p
         best = np.argmax(gains + staying * MIN_GAIN * strength[node])
         return None if staying[best] else options[best]
 
-    random = np.random.default_rng([sweep, key[0].as_py()])
+    random = np.random.default_rng(seed)
     may_move, restless = random.random(size) < share, np.zeros(size, dtype=bool)
     for _ in range(LOCAL_SWEEPS):
         before = cluster.copy()

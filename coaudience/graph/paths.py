@@ -1,7 +1,7 @@
 """Shortest paths in an undirected graph whose edges all have length one."""
 
 from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -83,15 +83,18 @@ def _search_in_tasks(arcs: DataFrame) -> DataFrame:
     return (
         copies.repartitionById(shares, F.col("share"))
         .groupBy("share")
-        .applyInArrow(partial(_search_share, shares), "node string, dependency double")
+        .applyInArrow(
+            lambda key, copy: _search_share(copy, key[0].as_py(), shares),
+            "node string, dependency double",
+        )
     )
 
 
-def _search_share(shares: int, key: tuple, arcs: pa.Table) -> pa.Table:
+def _search_share(arcs: pa.Table, share: int, shares: int) -> pa.Table:
     graph = Adjacency(arcs)
     size = len(graph.nodes)
     total = np.zeros(size)
-    for source in range(key[0].as_py(), size, shares):
+    for source in range(share, size, shares):
         paths, dependency = np.zeros(size), np.zeros(size)
         paths[source] = 1
         frontier, steps = np.array([source]), []

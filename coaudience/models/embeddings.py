@@ -5,8 +5,6 @@ towards its leading eigenvectors (Halko, Martinsson and Tropp, 2011). Each produ
 sum. Only the small Gram matrix of the result is collected, to even out the dimensions.
 """
 
-import json
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,9 +58,9 @@ def _whiten(vectors: DataFrame, dimensions: int) -> DataFrame:
     """Rescale each ``vector`` by the one symmetric map that makes the dimensions orthonormal."""
     rows, columns = np.tril_indices(dimensions)
     sums = array_of(f"coalesce(sum(vector[{i}] * vector[{j}]), 0)" for i, j in zip(rows, columns))
-    vectors, measured = materialize_measured(vectors, gram=f"to_json({sums})")
+    vectors, measured = materialize_measured(vectors, gram=sums)
     gram = np.zeros((dimensions, dimensions))
-    gram[rows, columns] = json.loads(measured["gram"])
+    gram[rows, columns] = measured["gram"]
     if not gram.any():
         return vectors
     variances, basis = np.linalg.eigh(gram, UPLO="L")

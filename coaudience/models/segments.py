@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coaudience.functions.vectors import array_of
 from coaudience.operators.activity import audience_sizes, per_author
 from coaudience.operators.selection import largest_communities
 from coaudience.workspace import materialize, materialize_measured
@@ -53,7 +54,7 @@ def segment_authors(members: DataFrame, segments: int) -> DataFrame:
         centers = _centers(assigned, segments)
         if error - centers.mean_squared_distance() < MIN_IMPROVEMENT:
             break
-    distances = (
+    distances = array_of(
         centers.distance(segment, "summed") if segment in centers.authors else "0D"
         for segment in range(segments)
     )
@@ -61,7 +62,7 @@ def segment_authors(members: DataFrame, segments: int) -> DataFrame:
         assigned.join(centers.table, "community")
         .groupBy("author", "community_count", "segment_id")
         .agg(F.expr("sum(sums[segment_id]) AS summed"))
-        .withColumn("squared_distance", F.expr(f"greatest(array({', '.join(distances)})[segment_id], 0)"))
+        .withColumn("squared_distance", F.expr(f"greatest({distances}[segment_id], 0)"))
         .drop("summed")
     )
 
@@ -72,21 +73,20 @@ def _assign(members: DataFrame, centers: _Centers) -> DataFrame:
         F.sum(F.expr(f"sums[{segment}]")).over(per_author()).alias(f"summed_{segment}")
         for segment in centers.authors
     )
-    options = ", ".join(
+    options = array_of(
         f"struct({centers.distance(segment, f'summed_{segment}')} AS distance, {segment} AS id)"
         for segment in centers.authors
     )
     return (
         members.join(centers.table, "community")
         .select(*members.columns, *summed)
-        .selectExpr(*members.columns, f"array_min(array({options})).id AS segment_id")
+        .selectExpr(*members.columns, f"array_min({options}).id AS segment_id")
     )
 
 
 def _centers(assigned: DataFrame, segments: int) -> _Centers:
     def per_segment(value: str) -> str:
-        sums = (f"sum(if(segment_id = {segment}, {value}, 0))" for segment in range(segments))
-        return f"array({', '.join(sums)})"
+        return array_of(f"sum(if(segment_id = {j}, {value}, 0))" for j in range(segments))
 
     summed = assigned.groupBy("community").agg(
         F.expr(per_segment("1 / sqrt(community_count)")).alias("sums"),
@@ -94,9 +94,9 @@ def _centers(assigned: DataFrame, segments: int) -> _Centers:
     )
     table, totals = materialize_measured(
         summed,
-        **{f"authors_{j}": f"bigint(round(sum(heads[{j}])))" for j in range(segments)},
-        **{f"squares_{j}": f"sum(sums[{j}] * sums[{j}])" for j in range(segments)},
+        authors=array_of(f"sum(heads[{j}])" for j in range(segments)),
+        squares=array_of(f"sum(sums[{j}] * sums[{j}])" for j in range(segments)),
     )
-    authors = {j: totals[f"authors_{j}"] for j in range(segments) if totals[f"authors_{j}"]}
-    squared_length = {j: totals[f"squares_{j}"] / count**2 for j, count in authors.items()}
+    authors = {j: round(count) for j, count in enumerate(totals["authors"]) if count}
+    squared_length = {j: totals["squares"][j] / count**2 for j, count in authors.items()}
     return _Centers(table.drop("heads"), authors, squared_length)

@@ -28,14 +28,10 @@ def learn_themes(members: DataFrame, themes: int, iterations: int = ITERATIONS)
     counts enter by their logarithm, so that no single author decides a theme.
     """
     members = materialize(members.selectExpr("author", "community", "log1p(comments) AS weight"))
-    totals = {f"theme_{j}": f"sum(if(kind = 'community', counts[{j}], 0))" for j in range(themes)}
-    counts, volumes = materialize_measured(_first_counts(members, themes), **totals)
+    shares = _shares(_first_counts(members, themes), themes)
     for _ in range(iterations):
-        refined = _refine(members, _shares(counts, list(volumes.values())), themes)
-        counts, volumes = materialize_measured(refined, **totals)
-    return _shares(counts, list(volumes.values())).selectExpr(
-        "kind", "name", "posexplode(shares) AS (theme_id, weight)"
-    )
+        shares = _shares(_refine(members, shares, themes), themes)
+    return shares.selectExpr("kind", "name", "posexplode(shares) AS (theme_id, weight)")
 
 
 def _first_counts(members: DataFrame, themes: int) -> DataFrame:
@@ -66,12 +62,14 @@ def _far_apart(vectors: np.ndarray, count: int) -> np.ndarray:
     return vectors[chosen]
 
 
-def _shares(counts: DataFrame, volumes: list[float | None]) -> DataFrame:
-    """Normalise ``counts``: by each theme's volume for communities, and by their sum for authors."""
-    own_total = dot("counts", np.ones(len(volumes)))
+def _shares(counts: DataFrame, themes: int) -> DataFrame:
+    """Store ``counts``, and divide them by the theme's volume or, for an author, by their sum."""
+    volumes = array_of(f"sum(if(kind = 'community', counts[{j}], 0))" for j in range(themes))
+    counts, total = materialize_measured(counts, volumes=volumes)
+    own_total = dot("counts", np.ones(themes))
     shares = array_of(
         f"counts[{j}] / if(kind = 'author', own_total, {volume or 1}D)"
-        for j, volume in enumerate(volumes)
+        for j, volume in enumerate(total["volumes"])
     )
     return counts.selectExpr("*", f"{own_total} AS own_total").selectExpr(
         "kind", "name", f"{shares} AS shares"

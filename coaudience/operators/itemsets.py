@@ -1,12 +1,14 @@
 """Sets of communities that many authors have in common."""
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coaudience.operators.activity import audience_sizes, community_lists
 from coaudience.sources.tables import empty_table
-from coaudience.workspace import materialize, materialize_measured, parallelism
+from coaudience.workspace import materialize_measured, parallelism
 
 SET_SCHEMA = "communities array<string>, set_size int, shared_authors bigint"
 
@@ -19,9 +21,10 @@ def frequent_sets(members: DataFrame, min_authors: int, one_in: int) -> DataFram
     than ``one_in`` times the average author's number of communities.
     """
     spark = members.sparkSession
-    members = materialize(members.select("author", "community"))
-    authors = members.select("author").distinct().count()
-    support = max(min_authors, -(-authors // one_in))
+    members, total = materialize_measured(
+        members.select("author", "community"), authors="count(DISTINCT author)"
+    )
+    support = max(min_authors, math.ceil(total["authors"] / one_in))
     frequent = audience_sizes(members).where(F.col("audience") >= support)
     lists = community_lists(members.join(frequent, "community", "left_semi"))
     baskets, measured = materialize_measured(

@@ -68,7 +68,7 @@ def read_comment_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_comment_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the dump lines with an inferred schema, which shows undocumented keys too."""
-    return json_lines.parse_inferred(read_table(spark, data_dir, "archive_lines"))
+    return json_lines.read_inferred(spark, _restore_lines(spark, data_dir))
 
 
 def read_archive_comments(spark: SparkSession, data_dir: str) -> DataFrame:

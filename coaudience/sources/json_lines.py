@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from coaudience.functions.json_objects import (
     END_KEY,
+    STANDARD_JSON,
     boolean_or_number,
     lenient_integer,
     with_json_object,
 )
 from coaudience.sources.tables import COMMENT_FIELDS
-from coaudience.workspace import scratch_path
+from coaudience.workspace import session_defaults
 
 # Holds false, or else either true or the time of the edit.
 EDITED = "edited"
@@ -69,16 +70,16 @@ def read_comments(
     return parse_comments(read_lines(spark, paths), fields)
 
 
-def parse_inferred(lines: DataFrame) -> DataFrame:
-    """Every key of the object lines, undocumented ones too, with the types Spark infers.
+def read_inferred(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Every key of the dumps' object lines, undocumented ones too, with the types Spark infers.
 
-    For a first look at unfamiliar dumps. It costs a copy and an extra pass, and a key whose type
-    varies comes back as text.
+    For a first look at unfamiliar dumps: it costs an extra pass, and a key whose type varies comes
+    back as text.
     """
-    spark = lines.sparkSession
-    objects = scratch_path(spark, "objects")
-    write_lines(with_comment_fields(lines.select("line"), ["id"]).where("is_object"), objects)
-    return spark.read.json(objects, lineSep="\n")
+    with session_defaults(spark, {"spark.sql.caseSensitive": "true"}):
+        schema = spark.read.json(paths, lineSep="\n", mode="DROPMALFORMED", **STANDARD_JSON).schema
+    objects = with_comment_fields(read_lines(spark, paths), ["id"]).where("is_object")
+    return objects.select(F.from_json("line", schema).alias("comment")).select("comment.*")
 
 
 def quarantine(lines: DataFrame, path: str) -> DataFrame:

@@ -1,13 +1,11 @@
 """What all streaming jobs share: where they keep things, and how they start."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from coaudience.workspace import parallelism
+from coaudience.workspace import parallelism, session_defaults
 
 # Without a watermark state only grows, so it is kept on disk and checkpointed as a change log.
 STATE_ON_DISK = {
@@ -43,23 +41,10 @@ class StreamingJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", self.checkpoint_path)
         tasks = {"spark.sql.shuffle.partitions": str(parallelism(self.spark))}
-        with _session_defaults(self.spark, STATE_ON_DISK | tasks):
+        with session_defaults(self.spark, STATE_ON_DISK | tasks):
             return writer.trigger(**trigger).start()
 
 
 def batch_name(batch_id: int) -> str:
     """The delivery name of a micro-batch, which is the same when Spark replays the batch."""
     return f"batch-{batch_id}"
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Fill in settings that the session lacks, for as long as a query needs to copy them."""
-    missing = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)

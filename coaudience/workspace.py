@@ -6,10 +6,11 @@ they outlive a lost executor, and their real sizes let Spark decide what is safe
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from coaudience.filesystem import Folder
 
@@ -52,11 +53,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_parquet(rows, scratch_path(rows.sparkSession, "table"))
 
 
-def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `materialize`, also evaluating SQL ``aggregates`` over the rows in the same job."""
-    observation = Observation()
-    columns = [F.expr(aggregate).alias(name) for name, aggregate in aggregates.items()]
-    return materialize(rows.observe(observation, *columns)), observation.get
+def materialize_measured(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize` the rows, and evaluate SQL ``aggregates`` over the stored table."""
+    stored = materialize(rows)
+    (values,) = stored.selectExpr(*aggregates.values()).collect()
+    return stored, dict(zip(aggregates, values))
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -67,3 +68,16 @@ def parallelism(spark: SparkSession) -> int:
     """
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
     return max(configured, spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, fill in the settings that the session leaves unset."""
+    missing = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)
