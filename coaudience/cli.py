@@ -36,7 +36,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
         _add_parameters(command, job)
         command.add_argument(
-            "--save", metavar="PATH", help="write the result to a new Parquet folder, not the screen"
+            "--save", metavar="PATH", help="write the result to a new Parquet folder"
         )
     return parser
 

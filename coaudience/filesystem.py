@@ -1,5 +1,9 @@
 """The few folder operations that jobs need, on any file system Spark can read."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -35,12 +39,25 @@ class Folder:
         """Create a subfolder and its parents."""
         self._fs.mkdirs(self._resolve(relative))
 
-    def make_temporary(self, relative: str) -> None:
-        """Create a subfolder that is removed when the application ends; fails if it exists."""
-        if self._fs.exists(self._resolve(relative)):
-            raise FileExistsError(self / relative)
-        self.make(relative)
-        self._fs.deleteOnExit(self._resolve(relative))
+    def _new_subfolder(self) -> str:
+        name = f"coaudience-{uuid.uuid4().hex}"
+        self.make(name)
+        return name
+
+    def new_until_exit(self) -> str:
+        """The full path of a fresh subfolder that is removed when the application ends."""
+        name = self._new_subfolder()
+        self._fs.deleteOnExit(self._resolve(name))
+        return self / name
+
+    @contextmanager
+    def new_for_block(self) -> Iterator[str]:
+        """The full path of a fresh subfolder that is removed when the block ends."""
+        name = self._new_subfolder()
+        try:
+            yield self / name
+        finally:
+            self._fs.delete(self._resolve(name), True)
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or subfolder."""

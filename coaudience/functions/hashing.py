@@ -19,7 +19,7 @@ def sample_step(steps: int, key: str = "id", seed: int = SEED) -> Column:
 
 
 def label_use(name: str, label: str) -> Column:
-    """``'test'`` for a fixed quarter of the labelled names, else ``'train'`` or ``'unlabelled'``."""
+    """``test`` for a fixed quarter of the labelled names, else ``train`` or ``unlabelled``."""
     return F.expr(
         f"""CASE WHEN {label} IS NULL THEN 'unlabelled'
                  WHEN left(md5({name}), 1) <= '3' THEN 'test'

@@ -12,3 +12,8 @@ def dot(vector: str, factors: Iterable[float]) -> str:
     """The dot product of an array column with constants."""
     terms = (f"{float(factor)!r}D * {vector}[{place}]" for place, factor in enumerate(factors))
     return f"({' + '.join(terms)})"
+
+
+def noise(key: str, seed: int) -> str:
+    """A number between -1 and 1 that looks random but depends only on the key and the seed."""
+    return f"(xxhash64({key}, {seed}) / {2**63}D)"

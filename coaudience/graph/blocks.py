@@ -6,11 +6,13 @@ others adds little to its task. Changes then spread within a block without a Spa
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from coaudience.shipping import ship_with_tasks
 
@@ -26,7 +28,7 @@ def block_count(arcs: int, arcs_per_block: int) -> int:
 
 def in_blocks(arcs: DataFrame, blocks: int) -> DataFrame:
     """Add the ``block`` of each arc's ``src``, and blank its ``dst`` if that lies elsewhere."""
-    src_block, dst_block = (f"pmod(xxhash64({end}), {blocks})" for end in ("src", "dst"))
+    src_block, dst_block = (f"pmod(hash({end}), {blocks})" for end in ("src", "dst"))
     return arcs.selectExpr(
         f"{src_block} AS block",
         f"if({src_block} = {dst_block}, dst, NULL) AS dst",
@@ -34,6 +36,14 @@ def in_blocks(arcs: DataFrame, blocks: int) -> DataFrame:
     )
 
 
+def per_block(
+    arcs: DataFrame, blocks: int, task: Callable[[int, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Run ``task`` on the number and the rows of each ``block``, in a Spark task of its own."""
+    grouped = arcs.repartitionById(blocks, F.col("block")).groupBy("block")
+    return grouped.applyInArrow(lambda key, rows: task(key[0].as_py(), rows), schema)
+
+
 def positions(names: pa.ChunkedArray, among: pa.Array) -> np.ndarray:
     """Where each name stands ``among`` the given ones; -1 for null."""
     return pc.index_in(names, value_set=among).fill_null(-1).to_numpy()

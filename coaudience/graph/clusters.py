@@ -6,22 +6,33 @@ keep nodes of different blocks from swapping places forever, only a random half
 sweep, as in Hamann et al. (2018).
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coaudience.graph.blocks import ARCS_PER_BLOCK, Adjacency, block_count, in_blocks, positions
-from coaudience.graph.community_graph import contract, follow_labels
+from coaudience.graph.blocks import (
+    ARCS_PER_BLOCK,
+    Adjacency,
+    block_count,
+    in_blocks,
+    per_block,
+    positions,
+)
+from coaudience.graph.community_graph import follow_labels, relabel
 from coaudience.graph.components import named_components
 from coaudience.operators.skew import join_skewed
 from coaudience.shipping import ship_with_tasks
-from coaudience.workspace import materialize, materialize_measured
+from coaudience.workspace import broadcast_if_small, materialize, materialize_measured
 
 ship_with_tasks(__name__)
 
-SWEEPS_PER_LEVEL = 10
+SWEEPS_PER_LEVEL = 8
+# A level ends early once no more than this share of its nodes would still like to move.
+SETTLED_SHARE = 0.02
 LOCAL_SWEEPS = 30
 # A move must gain more than this share of the node's strength; less is floating-point noise.
 MIN_GAIN = 1e-9
@@ -40,53 +51,53 @@ def modularity_clusters(arcs: DataFrame, arcs_per_block: int = ARCS_PER_BLOCK) -
     finest, size = materialize_measured(arcs.unionByName(loops), **sizes)
     graph, levels = finest, []
     while True:
-        blocks = block_count(size["arcs"], arcs_per_block)
-        labels, moved = _move_nodes(graph, blocks, size["weight"])
+        labels, clusters = _move_nodes(graph, size, block_count(size["arcs"], arcs_per_block))
         levels.append(labels)
-        if not moved:
+        if clusters == size["nodes"]:
             break
-        nodes = size["nodes"]
-        merged = contract(graph, labels).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+        merged = relabel(graph, labels).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
         graph, size = materialize_measured(merged, **sizes)
-        if size["nodes"] == nodes:
-            break
-    clusters = materialize(follow_labels(levels))
+    labels = materialize(follow_labels(levels))
     inner = (
         finest.where("src <= dst")
-        .join(clusters.toDF("src", "label"), "src")
-        .join(clusters.toDF("dst", "label"), ["dst", "label"], "left_semi")
+        .join(labels.toDF("src", "label"), "src")
+        .join(labels.toDF("dst", "label"), ["dst", "label"], "left_semi")
     )
     return named_components(inner, arcs_per_block)
 
 
-def _move_nodes(graph: DataFrame, blocks: int, total_weight: int) -> tuple[DataFrame, bool]:
-    """Cluster one level, starting from single nodes; also says whether any wanted to move."""
-    placement = graph.groupBy(F.col("src").alias("node"), F.col("src").alias("label")).agg(
+def _move_nodes(graph: DataFrame, size: dict[str, int], blocks: int) -> tuple[DataFrame, int]:
+    """Cluster one level, starting from single nodes; also returns the number of clusters."""
+    placement = graph.groupBy(F.col("src").alias("dst"), F.col("src").alias("label")).agg(
         F.sum("weight").alias("volume")
     )
     sweeps, share = (SWEEPS_PER_LEVEL, 0.5) if blocks > 1 else (1, 1.0)
-    moved = False
     for sweep in range(sweeps):
         summed = (
-            in_blocks(graph.join(placement.withColumnRenamed("node", "dst"), "dst"), blocks)
+            in_blocks(graph.join(broadcast_if_small(placement, 3 * size["nodes"]), "dst"), blocks)
             .groupBy("block", "src", "dst", "label", "volume")
             .agg(F.sum("weight").alias("weight"))
         )
-        moves = summed.groupBy("block").applyInArrow(
-            lambda key, arcs: _move_block(arcs, total_weight, share, (sweep, key[0].as_py())),
-            STATE_SCHEMA,
+        task = partial(_move_block, size["weight"], share, sweep)
+        state, found = materialize_measured(
+            per_block(summed, blocks, task, STATE_SCHEMA),
+            restless="count_if(restless)",
+            clusters="count(DISTINCT label)",
         )
-        state, found = materialize_measured(moves, restless="count_if(restless)")
-        if not found["restless"]:
+        if found["restless"] <= SETTLED_SHARE * size["nodes"]:
             break
-        moved = True
-        volumes = state.groupBy("label").agg(F.sum("strength").alias("volume"), F.count("*").alias("size"))
-        placement = join_skewed(state, volumes, "label", "size").select("node", "label", "volume")
-    return state.select("node", "label"), moved
+        volumes = state.groupBy("label").agg(
+            F.sum("strength").alias("volume"), F.count("*").alias("size")
+        )
+        placed = join_skewed(state, volumes, "label", "size")
+        placement = placed.selectExpr("node AS dst", "label", "volume")
+    return state.select("node", "label"), found["clusters"]
 
 
-def _move_block(arcs: pa.Table, total_weight: int, share: float, seed: tuple[int, int]) -> pa.Table:
-    """Move a ``share`` of one block's nodes. Every node has a self-loop, which tells its cluster."""
+def _move_block(
+    total_weight: int, share: float, sweep: int, number: int, arcs: pa.Table
+) -> pa.Table:
+    """Move a ``share`` of one block's nodes. A node's self-loop tells its own cluster."""
     block = Adjacency(arcs)
     size = len(block.nodes)
     names = pc.unique(block.arcs["label"]).sort()
@@ -108,7 +119,7 @@ def _move_block(arcs: pa.Table, total_weight: int, share: float, seed: tuple[int
         best = np.argmax(gains + staying * MIN_GAIN * strength[node])
         return None if staying[best] else options[best]
 
-    random = np.random.default_rng(seed)
+    random = np.random.default_rng([sweep, number])
     may_move, restless = random.random(size) < share, np.zeros(size, dtype=bool)
     for _ in range(LOCAL_SWEEPS):
         before = cluster.copy()

@@ -51,8 +51,8 @@ def as_arcs(edges: DataFrame) -> DataFrame:
     return edges.selectExpr(directions, *others)
 
 
-def contract(links: DataFrame, groups: DataFrame) -> DataFrame:
-    """Replace both ends of each edge or arc by the ``label`` that ``groups`` gives that ``node``."""
+def relabel(links: DataFrame, groups: DataFrame) -> DataFrame:
+    """Replace both ends of each link by the ``label`` that ``groups`` gives that ``node``."""
     for end in ("src", "dst"):
         labels = groups.selectExpr(f"node AS {end}", "label")
         links = links.join(labels, end).drop(end).withColumnRenamed("label", end)

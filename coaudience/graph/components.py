@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coaudience.graph.blocks import ARCS_PER_BLOCK, positions
-from coaudience.graph.community_graph import contract, follow_labels
+from coaudience.graph.community_graph import follow_labels, relabel
 from coaudience.operators.skew import join_skewed
 from coaudience.shipping import ship_with_tasks
 from coaudience.workspace import materialize, materialize_measured
@@ -53,13 +53,15 @@ def component_labels(edges: DataFrame, chunk_size: int = ARCS_PER_BLOCK) -> Data
         if not found["disputes"]:
             return follow_labels(levels)
         stars = sightings.selectExpr("label AS src", "node AS dst")
-        edges = contract(stars, labels).where("src <> dst").distinct()
+        edges = relabel(stars, labels).where("src <> dst").distinct()
 
 
 def named_components(edges: DataFrame, chunk_size: int = ARCS_PER_BLOCK) -> DataFrame:
     """Each ``node`` with the smallest ``name`` in its component and the component's ``size``."""
     labels = component_labels(edges, chunk_size)
-    components = labels.groupBy("label").agg(F.min("node").alias("name"), F.count("*").alias("size"))
+    components = labels.groupBy("label").agg(
+        F.min("node").alias("name"), F.count("*").alias("size")
+    )
     return join_skewed(labels, components, "label", "size").select("node", "name", "size")
 
 
@@ -79,11 +81,11 @@ def _label_chunks(chunk_size: int, batches: Iterator[pa.RecordBatch]) -> Iterato
 
 def _label_chunk(edges: pa.Table) -> pa.RecordBatch:
     """Label each node of these edges with the first in priority that they connect it to."""
-    ends = (
+    ends = pa.concat_tables(
         edges.select([end, f"{end}_priority"]).rename_columns(["node", "priority"])
         for end in ("src", "dst")
     )
-    distinct = pa.concat_tables(ends).group_by(["node", "priority"], use_threads=False).aggregate([])
+    distinct = ends.group_by(["node", "priority"], use_threads=False).aggregate([])
     ranked = distinct.sort_by([("priority", "ascending"), ("node", "ascending")])
     nodes, priorities = ranked["node"].combine_chunks(), ranked["priority"].combine_chunks()
     src, dst = positions(edges["src"], nodes), positions(edges["dst"], nodes)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coaudience.graph.blocks import ARCS_PER_BLOCK, Adjacency, block_count, in_blocks
+from coaudience.graph.blocks import ARCS_PER_BLOCK, Adjacency, block_count, in_blocks, per_block
 from coaudience.shipping import ship_with_tasks
 from coaudience.workspace import materialize_measured
 
@@ -30,14 +30,14 @@ def core_numbers(arcs: DataFrame, arcs_per_block: int = ARCS_PER_BLOCK) -> DataF
         summed = in_blocks(bounded, blocks).groupBy("block", "src", "dst", "bound").count()
         previous = total
         bounds, total = materialize_measured(
-            summed.groupBy("block").applyInArrow(_peel_block, CORE_SCHEMA),
+            per_block(summed, blocks, _peel_block, CORE_SCHEMA),
             bounds="coalesce(sum(core_number), 0)",
         )
         if blocks == 1 or total == previous:
             return bounds
 
 
-def _peel_block(arcs: pa.Table) -> pa.Table:
+def _peel_block(_: int, arcs: pa.Table) -> pa.Table:
     block = Adjacency(arcs)
     size = len(block.nodes)
     counts, bounds = block.arcs["count"].to_numpy(), block.arcs["bound"].to_numpy()

@@ -13,8 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coaudience.graph.blocks import ARCS_PER_BLOCK, block_count, in_blocks, positions
-from coaudience.graph.community_graph import as_arcs, contract
+from coaudience.graph.blocks import ARCS_PER_BLOCK, block_count, in_blocks, per_block, positions
+from coaudience.graph.community_graph import as_arcs, relabel
 from coaudience.graph.components import component_labels
 from coaudience.shipping import ship_with_tasks
 from coaudience.workspace import materialize, materialize_measured
@@ -22,31 +22,31 @@ from coaudience.workspace import materialize, materialize_measured
 ship_with_tasks(__name__)
 
 EDGE_ORDER = ("cost", "first", "second")
+CHOSEN_SCHEMA = "first string, second string"
 
 
 def maximum_spanning_forest(edges: DataFrame, arcs_per_block: int = ARCS_PER_BLOCK) -> DataFrame:
-    """The ``edges`` whose ends no earlier edges connect, by falling ``weight``, ``src``, ``dst``."""
+    """The ``edges`` whose ends no heavier edges connect; equal ``weight`` goes by their names."""
     edges, size = materialize_measured(edges, edges="count(*)")
     original = "struct(-weight AS cost, src AS first, dst AS second) AS edge"
     remaining = edges.selectExpr("src", "dst", original)
     found = []
     while True:
         blocks = block_count(2 * size["edges"], arcs_per_block)
-        chosen = materialize(
+        best_arcs = (
             in_blocks(as_arcs(remaining), blocks)
             .where("dst IS NULL OR src < dst")
             .groupBy("block", "src", "dst")
             .agg(F.min("edge").alias("edge"))
             .select("block", "src", "dst", "edge.*")
-            .groupBy("block")
-            .applyInArrow(_block_forest, "first string, second string")
         )
+        chosen = materialize(per_block(best_arcs, blocks, _block_forest, CHOSEN_SCHEMA))
         found.append(chosen.toDF("src", "dst"))
         if blocks == 1:
             return edges.join(reduce(DataFrame.union, found), ["src", "dst"], "left_semi")
         links = remaining.select("src", "dst", "edge.*").join(chosen, chosen.columns, "left_semi")
         remaining, size = materialize_measured(
-            contract(remaining, component_labels(links, arcs_per_block))
+            relabel(remaining, component_labels(links, arcs_per_block))
             .where("src <> dst")
             .groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
             .agg(F.min("edge").alias("edge")),
@@ -54,7 +54,7 @@ def maximum_spanning_forest(edges: DataFrame, arcs_per_block: int = ARCS_PER_BLO
         )
 
 
-def _block_forest(arcs: pa.Table) -> pa.Table:
+def _block_forest(_: int, arcs: pa.Table) -> pa.Table:
     """Kruskal's algorithm on one block. Position -1, the spare last one, is the outside."""
     arcs = arcs.sort_by([(column, "ascending") for column in EDGE_ORDER])
     nodes = pc.unique(pa.chunked_array(arcs["src"].chunks + arcs["dst"].chunks)).drop_null()

@@ -20,43 +20,42 @@ def pagerank(arcs: DataFrame, damping: float = DAMPING, tolerance: float = 9e-4)
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("the damping must be at least 0 and below 1, and the tolerance positive")
-    strengths, total = materialize_measured(
-        arcs.groupBy("src").agg(F.sum("weight").alias("strength")),
+    strengths = arcs.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
+    nodes, total = materialize_measured(
+        strengths.withColumn("id", F.monotonically_increasing_id()),
         nodes="greatest(count(*), 1)",
         weight="coalesce(sum(strength), 1)",
     )
     teleport = (1 - damping) / total["nodes"]
     # A self-loop carries a node's own values along, so that each step reads the ranks only once.
     transitions = materialize(
-        arcs.join(strengths, "src")
-        .selectExpr("src AS node", "dst", "weight / strength AS share")
-        .union(strengths.selectExpr("src", "src", "0D"))
+        arcs.join(nodes.withColumnRenamed("node", "src"), "src")
+        .join(nodes.selectExpr("node AS dst", "id AS target"), "dst")
+        .selectExpr("id", "target", "weight / strength AS share")
+        .union(nodes.selectExpr("id", "id", "0D"))
     )
     start = f"{teleport}D + {damping}D * strength / {total['weight']}D"
-    ranks = strengths.selectExpr("src AS node", f"{start} AS rank", f"{start} AS earlier")
+    ranks = nodes.selectExpr("id", f"{start} AS rank", f"{start} AS earlier")
     momenta = _chebyshev_weights(damping)
     while True:
         for momentum in islice(momenta, STEPS_PER_CHECK):
-            ranks = _step(ranks, transitions, teleport, damping, momentum)
-        ranks, worst = materialize_measured(ranks, residual="coalesce(max(abs(plain - earlier)), 0)")
-        if worst["residual"] <= tolerance * teleport:
-            return ranks.selectExpr("node", "plain AS pagerank")
+            ranks = _step(transitions.join(ranks, "id"), teleport, damping, momentum)
+        ranks, worst = materialize_measured(ranks, residual="max(abs(plain - earlier))")
+        if (worst["residual"] or 0) <= tolerance * teleport:
+            return ranks.join(nodes, "id").selectExpr("node", "plain AS pagerank")
 
 
-def _step(
-    ranks: DataFrame, transitions: DataFrame, teleport: float, damping: float, momentum: float
-) -> DataFrame:
+def _step(flows: DataFrame, teleport: float, damping: float, momentum: float) -> DataFrame:
     """One ``plain`` power step, and the next ``rank`` extrapolated from it."""
     return (
-        ranks.join(transitions, "node")
-        .groupBy("dst")
+        flows.groupBy("target")
         .agg(
             F.expr(f"{teleport}D + {damping}D * sum(rank * share) AS plain"),
-            F.expr("max(if(node = dst, rank, NULL)) AS last"),
-            F.expr("max(if(node = dst, earlier, NULL)) AS before_last"),
+            F.expr("max(if(id = target, rank, NULL)) AS last"),
+            F.expr("max(if(id = target, earlier, NULL)) AS before_last"),
         )
         .selectExpr(
-            "dst AS node",
+            "target AS id",
             f"before_last + {momentum}D * (plain - before_last) AS rank",
             "last AS earlier",
             "plain",

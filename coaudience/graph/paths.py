@@ -1,14 +1,14 @@
 """Shortest paths in an undirected graph whose edges all have length one."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coaudience.graph.blocks import ARCS_PER_BLOCK, Adjacency
+from coaudience.graph.blocks import ARCS_PER_BLOCK, Adjacency, per_block
 from coaudience.shipping import ship_with_tasks
 from coaudience.workspace import materialize, materialize_measured, parallelism
 
@@ -23,8 +23,8 @@ def _levels(
     while True:
         recent = reduce(DataFrame.unionByName, levels[-2:])
         reached = advance(levels[-1]).join(recent, list(key), "left_anti")
-        level, size = materialize_measured(reached, rows="count(*)")
-        if not size["rows"]:
+        level = materialize(reached)
+        if level.isEmpty():
             return levels
         levels.append(level)
 
@@ -79,18 +79,12 @@ def _search_by_joins(arcs: DataFrame) -> DataFrame:
 
 def _search_in_tasks(arcs: DataFrame) -> DataFrame:
     shares = parallelism(arcs.sparkSession)
-    copies = arcs.selectExpr("*", f"explode(sequence(0, {shares - 1})) AS share")
-    return (
-        copies.repartitionById(shares, F.col("share"))
-        .groupBy("share")
-        .applyInArrow(
-            lambda key, copy: _search_share(copy, key[0].as_py(), shares),
-            "node string, dependency double",
-        )
-    )
+    copies = arcs.selectExpr("*", f"explode(sequence(0, {shares - 1})) AS block")
+    task = partial(_search_share, shares)
+    return per_block(copies, shares, task, "node string, dependency double")
 
 
-def _search_share(arcs: pa.Table, share: int, shares: int) -> pa.Table:
+def _search_share(shares: int, share: int, arcs: pa.Table) -> pa.Table:
     graph = Adjacency(arcs)
     size = len(graph.nodes)
     total = np.zeros(size)

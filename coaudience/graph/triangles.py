@@ -8,7 +8,7 @@ which packs the dense core of the graph into the first few bitmaps.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coaudience.graph.community_graph import as_arcs, contract
+from coaudience.graph.community_graph import as_arcs, relabel
 from coaudience.operators.ranking import with_global_rank
 from coaudience.workspace import materialize, parallelism
 
@@ -16,10 +16,10 @@ WORDS_PER_BITMAP = 8
 
 
 def triangle_counts(edges: DataFrame, words: int = WORDS_PER_BITMAP) -> DataFrame:
-    """The ``degree``, ``triangles`` and ``clustering_coefficient`` of each ``node`` with an edge."""
+    """The ``degree``, ``triangles`` and ``clustering_coefficient`` of each linked ``node``."""
     degrees = as_arcs(edges).groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree"))
     nodes = with_global_rank(degrees, [F.desc("degree"), "node"], "label", start=0)
-    numbered = materialize(contract(edges.select("src", "dst"), nodes))
+    numbered = materialize(relabel(edges.select("src", "dst"), nodes))
 
     bit = "shiftleft(1L, int(dst % 64))"
     word_values = (f"bit_or(if(dst div 64 % {words} = {word}, {bit}, 0L))" for word in range(words))

@@ -63,7 +63,7 @@ class CrawledComments:
         return self.store.read(COMMENTS).select(*COMMENT_FIELDS)
 
     def outcomes(self, name: str) -> DataFrame:
-        """The current comments, with whether that crawl ``inserted``, ``updated`` or ``kept`` each."""
+        """The current comments, each ``inserted``, ``updated`` or ``kept`` by the last crawl."""
         outcome = (
             F.when(F.col("crawl") != name, "kept")
             .when(F.col("replaced"), "updated")
@@ -84,16 +84,20 @@ class CrawledOverlap:
         if store.has(name):
             return
         narrow = crawl.select(*PLACEMENTS.columns)
-        winners = materialize(_winners(store, PLACEMENTS, narrow, ["author", "subreddit"]))
-        gain = "struct(author, subreddit AS community, 1 AS comments)"
-        loss = "struct(old.author AS author, old.subreddit AS community, -1 AS comments)"
-        differences = (
-            winners.selectExpr(f"inline(array({gain}, {loss}))")
-            .where("community IS NOT NULL")
-            .groupBy("author", "community")
-            .agg(F.sum("comments").alias("comments"))
-            .where("comments <> 0")
-        )
         with store.deliver(name) as delivery:
+            winners = materialize(_winners(store, PLACEMENTS, narrow, ["author", "subreddit"]))
             delivery.upsert(PLACEMENTS, winners)
-            self.overlap.stage(delivery, differences)
+            self.overlap.stage(delivery, _membership_differences(winners))
+
+
+def _membership_differences(winners: DataFrame) -> DataFrame:
+    """One comment more where a winning version is, and one less where the old version was."""
+    gain = "struct(author, subreddit AS community, 1 AS comments)"
+    loss = "struct(old.author AS author, old.subreddit AS community, -1 AS comments)"
+    return (
+        winners.selectExpr(f"inline(array({gain}, {loss}))")
+        .where("community IS NOT NULL")
+        .groupBy("author", "community")
+        .agg(F.sum("comments").alias("comments"))
+        .where("comments <> 0")
+    )

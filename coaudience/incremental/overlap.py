@@ -7,7 +7,7 @@ pairs that involve one of those. An author in k communities who enters one more
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coaudience.operators.activity import (
@@ -24,7 +24,7 @@ from coaudience.workspace import materialize
 class StoredOverlap:
     """The overlap under ``path``; always open it with the same ``threshold`` and ``scope``.
 
-    ``scope`` maps columns, such as a week, to their types; each value has its own overlap.
+    ``scope`` maps period columns, such as a week, to their types; each period stands alone.
     ``more_tables`` are kept in the same store and can change in the same deliveries.
     """
 
@@ -60,7 +60,7 @@ class StoredOverlap:
 
     def changed_pairs(self, delivery: str) -> DataFrame:
         """The pairs that a delivery added, changed or removed, with both counts."""
-        kind = "CASE WHEN shared_before = 0 THEN 'added' WHEN deleted THEN 'removed' ELSE 'changed' END"
+        kind = "if(shared_before = 0, 'added', if(deleted, 'removed', 'changed'))"
         return self.store.changes(self._pairs, delivery).selectExpr(
             *self._pairs.key,
             "shared_before",
@@ -75,38 +75,37 @@ class StoredOverlap:
                 self.stage(staged, count_memberships(comments, self._scope))
 
     def stage(self, delivery: Delivery, differences: DataFrame) -> None:
-        """Stage the effects of memberships whose ``comments`` are a gain or, if negative, a loss."""
+        """Stage the effects of memberships gaining ``comments``, or losing them if negative."""
         differences = materialize(differences)
-        authors = differences.select(*self._scope, "author")
-        memberships = materialize(
-            self._add(self._memberships, differences.where("author IS NOT NULL"), authors)
-        )
-        delivery.upsert(self._memberships, memberships.where("comments <> before"))
+        in_scope = self._affected_scope(differences)
+
+        def stored(table: Table, matching: DataFrame, *key: str) -> DataFrame:
+            return self.store.versions(table, matching.select(*self._scope, *key)).where(in_scope)
+
+        known = stored(self._memberships, differences, "author")
+        authored = differences.where("author IS NOT NULL")
+        memberships = materialize(_add(self._memberships, known, authored))
+        delivery.upsert(self._memberships, memberships.where("comments <> before"), "comments = 0")
 
         totals = community_totals(differences, self._scope)
-        sizes = self._add(self._sizes, totals, differences.select(*self._sizes.key))
-        delivery.upsert(self._sizes, sizes, deleted="comments = 0")
+        sizes = _add(self._sizes, stored(self._sizes, totals, "community"), totals)
+        delivery.upsert(self._sizes, sizes, "comments = 0")
 
         moved = materialize(self._pair_differences(memberships))
-        pairs = self._add(self._pairs, moved, moved.select(*self._pairs.key))
-        delivery.upsert(
-            self._pairs,
-            pairs.withColumnRenamed("before", "shared_before"),
-            deleted="shared_authors = 0",
-        )
-
-    def _add(self, table: Table, differences: DataFrame, matching: DataFrame) -> DataFrame:
-        """Add to the count in the table's last column, keeping its old value as ``before``."""
-        count = list(table.columns)[-1]
-        stored = self.store.read(table, matching).selectExpr(*table.key, count, f"{count} AS before")
-        return (
-            stored.unionByName(differences.selectExpr(*table.key, count, "0L AS before"))
-            .groupBy(*table.key)
-            .agg(F.sum(count).alias(count), F.sum("before").alias("before"))
-        )
+        pairs = _add(self._pairs, stored(self._pairs, moved, *PAIR), moved)
+        pairs = pairs.withColumnRenamed("before", "shared_before")
+        delivery.upsert(self._pairs, pairs, "shared_authors = 0")
+
+    def _affected_scope(self, differences: DataFrame) -> Column:
+        """A filter that reaches the Parquet scans, so that other periods' rows are not read."""
+        condition = F.lit(True)
+        for column in self._scope:
+            periods = differences.agg(F.collect_set(column)).first()[0]
+            condition &= F.col(column).isin(periods)
+        return condition
 
     def _pair_differences(self, memberships: DataFrame) -> DataFrame:
-        """By how many ``shared_authors`` each pair changes, given all memberships of some authors."""
+        """Each pair's change in ``shared_authors``, given all memberships of some authors."""
         counted = {
             name: (F.col(count) > 0) & (author_total(count, self._scope) > self._threshold)
             for name, count in (("was", "before"), ("is", "comments"))
@@ -121,3 +120,15 @@ class StoredOverlap:
         ends = [F.least(*PAIR).alias("community_a"), F.greatest(*PAIR).alias("community_b")]
         difference = F.expr("sum(int(is_a AND is_b) - int(was_a AND was_b)) AS shared_authors")
         return pairs.groupBy(*self._scope, *ends).agg(difference).where("shared_authors <> 0")
+
+
+def _add(table: Table, versions: DataFrame, differences: DataFrame) -> DataFrame:
+    """Add to the count in the table's last column, keeping its newest value as ``before``."""
+    count = list(table.columns)[-1]
+    before = f"max_by({count}, version)"
+    return (
+        versions.selectExpr(*table.key, count, "version", "0L AS difference")
+        .union(differences.selectExpr(*table.key, "0L", "0L", count))
+        .groupBy(*table.key)
+        .agg(F.expr(f"{before} AS before"), F.expr(f"{before} + sum(difference) AS {count}"))
+    )

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coaudience.functions.times import SECONDS_PER_DAY
+from coaudience.functions.vectors import array_of
 from coaudience.models.labels import with_label
-from coaudience.operators.activity import ACTIVITY_THRESHOLD
+from coaudience.operators.activity import ACTIVITY_THRESHOLD, count_memberships
 from coaudience.workspace import materialize_measured
 
 _TIME_OF_DAY = f"pmod(created_utc, {SECONDS_PER_DAY}) * 2 * pi() / {SECONDS_PER_DAY}"
@@ -45,18 +46,17 @@ REGULARIZATION = 0.02
 
 def behavior(comments: DataFrame, threshold: int = ACTIVITY_THRESHOLD) -> DataFrame:
     """Each active author's `FEATURES` as the array ``features``; unknown ones are 0."""
-    sums = (F.expr(f"struct(sum({name}) AS total, count({name}) AS known) AS {name}") for name in TRAITS)
-    means = (F.expr(f"try_divide(sum({name}.total), sum({name}.known)) AS {name}") for name in TRAITS)
-    values = ", ".join(f"coalesce({feature}, 0D)" for feature in FEATURES.values())
+    sums = (f"sum({trait}) AS {name}_sum" for name, trait in TRAITS.items())
+    counts = (f"count({trait}) AS {name}_count" for name, trait in TRAITS.items())
+    means = (f"try_divide(sum({name}_sum), sum({name}_count)) AS {name}" for name in TRAITS)
+    features = array_of(f"coalesce({feature}, 0D)" for feature in FEATURES.values())
     return (
-        comments.where("author IS NOT NULL AND subreddit IS NOT NULL")
-        .selectExpr("author", "subreddit", *(f"{trait} AS {name}" for name, trait in TRAITS.items()))
-        .groupBy("author", "subreddit")
-        .agg(F.count("*").alias("comments"), *sums)
+        count_memberships(comments, extras=[*map(F.expr, sums), *map(F.expr, counts)])
+        .where("author IS NOT NULL")
         .groupBy("author")
-        .agg(F.sum("comments").alias("comments"), F.count("*").alias("communities"), *means)
+        .agg(*map(F.expr, ["sum(comments) AS comments", "count(*) AS communities", *means]))
         .where(F.col("comments") > threshold)
-        .selectExpr("author", f"array({values}) AS features")
+        .selectExpr("author", f"{features} AS features")
     )
 
 

@@ -9,12 +9,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coaudience.functions.vectors import array_of, dot
+from coaudience.functions.vectors import array_of, dot, noise
 from coaudience.graph.community_graph import CommunityGraph
 from coaudience.operators.pairs import attach_to_both, both_directions
-from coaudience.workspace import materialize, materialize_measured
+from coaudience.workspace import broadcast_if_small, materialize, materialize_measured
 
-POWER_STEPS = 4
+POWER_STEPS = 3
 # Directions weaker than this share of the strongest are rounding noise, and are not magnified.
 MIN_VARIANCE = 1e-12
 
@@ -37,12 +37,12 @@ def embed_communities(graph: CommunityGraph, dimensions: int) -> DataFrame:
     )
 
     axes = range(dimensions)
-    noise = array_of(f"xxhash64(community, {axis}) / {2**63}D" for axis in axes)
+    start = array_of(noise("community", axis) for axis in axes)
     product = array_of(f"sum(entry * vector[{axis}])" for axis in axes)
-    vectors = volumes.selectExpr("community", f"{noise} AS vector")
+    vectors = volumes.selectExpr("community", f"{start} AS vector")
     for _ in range(POWER_STEPS):
         vectors = (
-            matrix.join(vectors, "community")
+            matrix.join(broadcast_if_small(vectors, graph.node_count * dimensions), "community")
             .groupBy(F.col("community_b").alias("community"))
             .agg(F.expr(product).alias("vector"))
         )

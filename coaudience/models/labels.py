@@ -8,5 +8,6 @@ from coaudience.functions.hashing import label_use
 
 def with_label(rows: DataFrame, labels: DataFrame, name: str, label: str) -> DataFrame:
     """Add each ``name``'s ``label`` where all that it has agree, and its ``label_use``."""
-    agreed = labels.groupBy(name).agg(F.when(F.min(label) == F.max(label), F.min(label)).alias(label))
+    unanimous = F.when(F.min(label) == F.max(label), F.min(label))
+    agreed = labels.groupBy(name).agg(unanimous.alias(label))
     return rows.join(agreed, name, "left").withColumn("label_use", label_use(name, label))

@@ -8,6 +8,7 @@ over the edges. Starting from the embedding, a few steps are enough.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coaudience.functions.vectors import array_of, noise
 from coaudience.graph.community_graph import CommunityGraph
 from coaudience.models.embeddings import embed_communities
 from coaudience.operators.pairs import PAIR, both_directions
@@ -16,7 +17,7 @@ from coaudience.workspace import materialize
 
 STEPS = 8
 START_DIMENSIONS = 12
-# Tells apart communities with the same audience, and scatters those without any edge.
+# Tells apart communities with the same audience. Those without any edge start anywhere.
 JITTER = 0.02
 
 PULL = 0.8
@@ -25,41 +26,54 @@ PUSH = 0.45
 GRID_CELLS = 16
 SOFTENING = (1 / GRID_CELLS) ** 2
 
+AXES = ("x", "y")
+
 
 def map_layout(graph: CommunityGraph, steps: int = STEPS) -> DataFrame:
     """Every ``community`` with its ``audience`` and a position ``x``, ``y`` around the origin."""
-    similar = with_jaccard(graph.pairs(), graph.audiences())
-    springs = materialize(both_directions(similar.selectExpr(*PAIR, "shared_authors * jaccard AS tension")))
-    start = []
-    for place, axis in enumerate("xy"):
-        noise = f"xxhash64(community, '{axis}') / {2**63}D"
-        start.append(f"coalesce(embedding[{place}] + {JITTER} * {noise}, {noise}) AS {axis}")
-    embedded = graph.audiences().join(embed_communities(graph, START_DIMENSIONS), "community", "left")
-    places = embedded.selectExpr("community", "audience", *start)
+    # A community's slack spring to itself carries its own position through a step.
+    tension = "if(community_a = community_b, 0, shared_authors * jaccard) AS tension"
+    similar = with_jaccard(graph.matrix, graph.audiences())
+    springs = materialize(both_directions(similar.selectExpr(*PAIR, tension)))
+    places = _first_places(graph)
     for _ in range(steps):
         places = _step(materialize(places), springs)
-    return places
+    return graph.audiences().join(places, "community")
 
 
-def _step(places: DataFrame, springs: DataFrame) -> DataFrame:
-    cell = [F.expr(f"width_bucket({axis}, -1, 1, {GRID_CELLS})") for axis in "xy"]
-    cells = places.groupBy(*cell).agg(F.expr("struct(avg(x) AS x, avg(y) AS y, count(*) AS mass) AS cell"))
-    grid = cells.agg(F.expr("struct(collect_list(cell) AS cells, sum(cell.mass) AS mass)")).scalar()
-    targets = (
-        springs.join(places.withColumnRenamed("community", "community_b"), "community_b")
-        .groupBy(F.col("community_a").alias("community"))
-        .agg(*(F.expr(f"sum(tension * {axis}) / sum(tension) AS target_{axis}") for axis in "xy"))
-    )
+def _first_places(graph: CommunityGraph) -> DataFrame:
+    def start(place: int, axis: str) -> str:
+        anywhere = noise("community", START_DIMENSIONS + place)
+        return f"coalesce(embedding[{place}] + {JITTER}D * {anywhere}, {anywhere}) AS {axis}"
+
+    embeddings = embed_communities(graph, START_DIMENSIONS)
+    everyone = graph.audiences().join(embeddings, "community", "left")
+    return everyone.selectExpr("community", *(start(*axis) for axis in enumerate(AXES)))
 
-    def moved(axis: str) -> str:
-        spacing = f"pow(x - cell.x, 2) + pow(y - cell.y, 2) + {SOFTENING}D"
-        repulsion = f"""aggregate(grid.cells, 0D, (force, cell) ->
-                            force + cell.mass * ({axis} - cell.{axis}) / ({spacing})) / grid.mass"""
+
+def _grid(places: DataFrame) -> str:
+    """SQL for the occupied cells, each as the array of its center and its share of the places."""
+    cell = [F.expr(f"width_bucket({axis}, -1, 1, {GRID_CELLS})") for axis in AXES]
+    cells = sorted(places.groupBy(*cell).agg(F.avg("x"), F.avg("y"), F.count("*")).collect())
+    total = sum(count for *_, count in cells)
+    listed = array_of(f"array({x}D, {y}D, {count / total}D)" for *_, x, y, count in cells)
+    return f"CAST({listed} AS array<array<double>>)"
+
+
+def _step(places: DataFrame, springs: DataFrame) -> DataFrame:
+    def moved(place: int, axis: str) -> str:
+        spacing = f"pow(x - cell[0], 2) + pow(y - cell[1], 2) + {SOFTENING}D"
+        force = f"cell[2] * ({axis} - cell[{place}]) / ({spacing})"
+        repulsion = f"aggregate(grid, 0D, (total, cell) -> total + {force})"
         attraction = f"coalesce(target_{axis} - {axis}, 0)"
         return f"{axis} + {PULL}D * {attraction} + {PUSH}D * ({repulsion} - {axis}) AS {axis}"
 
+    own = (f"max(if(community_a = community_b, {axis}, NULL)) AS {axis}" for axis in AXES)
+    target = (f"try_divide(sum(tension * {axis}), sum(tension)) AS target_{axis}" for axis in AXES)
     return (
-        places.join(targets, "community", "left")
-        .select("*", grid.alias("grid"))
-        .selectExpr("community", "audience", moved("x"), moved("y"))
+        springs.join(places.withColumnRenamed("community", "community_b"), "community_b")
+        .groupBy(F.col("community_a").alias("community"))
+        .agg(*map(F.expr, [*own, *target]))
+        .withColumn("grid", F.expr(_grid(places)))
+        .selectExpr("community", *(moved(*axis) for axis in enumerate(AXES)))
     )

@@ -20,18 +20,21 @@ def likely_links(graph: CommunityGraph, limit: int) -> DataFrame:
 
     The score is the geometric mean of the two audiences.
     """
-    degrees = both_directions(graph.matrix).groupBy(F.col("community_a").alias("community")).agg(
-        F.max("shared_authors").alias("audience"), F.expr("count(*) - 1 AS degree")
+    degrees = (
+        both_directions(graph.matrix)
+        .groupBy(F.col("community_a").alias("community"))
+        .agg(F.max("shared_authors").alias("audience"), F.expr("count(*) - 1 AS degree"))
     )
     ranked = with_global_rank(degrees, [F.desc("audience"), "community"], "place")
     # These leaders alone have `limit` unlinked pairs, which no pair of other communities beats.
     leaders = ranked.where(F.col("place") <= math.isqrt(2 * (graph.edge_count + limit)) + 2)
     # After passing all its links and `limit` more communities, a leader has met its best partners.
-    last_partner = f"least(place + degree + {limit}, {graph.node_count})"
+    places = f"sequence(place + 1, least(place + degree + {limit}, {graph.node_count}))"
+    partners = ranked.selectExpr("place", "community AS partner", "audience AS partner_audience")
     candidates = (
         leaders.where(F.col("place") < graph.node_count)
-        .selectExpr("community", "audience", f"explode(sequence(place + 1, {last_partner})) AS place")
-        .join(ranked.selectExpr("place", "community AS partner", "audience AS partner_audience"), "place")
+        .selectExpr("community", "audience", f"explode({places}) AS place")
+        .join(partners, "place")
         .selectExpr(
             "least(community, partner) AS community_a",
             "greatest(community, partner) AS community_b",

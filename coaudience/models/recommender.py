@@ -17,7 +17,7 @@ from coaudience.workspace import materialize
 SHRINKAGE = 20
 POPULARITY_DAMPING = 0.2
 # Weights are scaled to integers, whose sums do not depend on the order of addition.
-WEIGHT_SCALE = 10**12
+WEIGHT_SCALE = 10**10
 
 
 def recommend(members: DataFrame, limit: int) -> DataFrame:
@@ -29,7 +29,9 @@ def recommend(members: DataFrame, limit: int) -> DataFrame:
     graph = CommunityGraph(members)
     chance = f"shared_authors / (audience_a + {SHRINKAGE}) / pow(audience_b, {POPULARITY_DAMPING})"
     links = attach_to_both(both_directions(graph.pairs()), graph.audiences()).selectExpr(
-        "community_a AS community", "community_b AS candidate", f"ceil({chance} * {WEIGHT_SCALE}) AS weight"
+        "community_a AS community",
+        "community_b AS candidate",
+        f"ceil({chance} * {WEIGHT_SCALE}) AS weight",
     )
     learned = materialize(best_candidates(members, materialize(links), limit))
     return learned.unionByName(_popular_fill(members, learned, graph, limit)).selectExpr(
@@ -37,7 +39,9 @@ def recommend(members: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def _popular_fill(members: DataFrame, learned: DataFrame, graph: CommunityGraph, limit: int) -> DataFrame:
+def _popular_fill(
+    members: DataFrame, learned: DataFrame, graph: CommunityGraph, limit: int
+) -> DataFrame:
     """The rows that short lists lack. An author can skip only the communities they already have."""
     taken = members.unionByName(learned, allowMissingColumns=True)
     short = (

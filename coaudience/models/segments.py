@@ -28,11 +28,11 @@ class _Centers:
     squared_length: dict[int, float]
 
     def mean_squared_distance(self) -> float:
-        explained = sum(count * self.squared_length[segment] for segment, count in self.authors.items())
+        explained = sum(count * self.squared_length[j] for j, count in self.authors.items())
         return 1 - explained / max(1, sum(self.authors.values()))
 
     def distance(self, segment: int, summed: str) -> str:
-        """SQL for the squared distance of an author, given ``sums`` added over their communities."""
+        """SQL for an author's squared distance, given ``sums`` added over their communities."""
         product = f"{summed} / sqrt(community_count) / {self.authors[segment]}D"
         return f"1 + {self.squared_length[segment]}D - 2 * {product}"
 

@@ -20,6 +20,8 @@ ANCHOR_CANDIDATES_PER_THEME = 8
 # How sharply a community starts out in the themes whose anchors it resembles.
 SHARPNESS = 5
 
+KINDS = ("author", "community")
+
 
 def learn_themes(members: DataFrame, themes: int, iterations: int = ITERATIONS) -> DataFrame:
     """A ``weight`` for each ``theme_id`` and each ``name`` of ``kind`` community or author.
@@ -78,10 +80,10 @@ def _shares(counts: DataFrame, themes: int) -> DataFrame:
 
 def _refine(members: DataFrame, shares: DataFrame, themes: int) -> DataFrame:
     """Share out every membership anew, and sum the parts per author and per community."""
-    profiles = shares.where("kind = 'community'").selectExpr("name AS community", "shares AS profile")
-    mixes = shares.where("kind = 'author'").selectExpr("name AS author", "shares AS mix")
+    profiles = shares.where("kind = 'community'").drop("kind").toDF("community", "profile")
+    mixes = shares.where("kind = 'author'").drop("kind").toDF("author", "mix")
     odds = [f"odds_{j}" for j in range(themes)]
-    owners = "array(struct('author' AS kind, author AS name), struct('community' AS kind, community AS name))"
+    owners = array_of(f"struct('{kind}' AS kind, {kind} AS name)" for kind in KINDS)
     return (
         members.join(profiles, "community")
         .join(mixes, "author", "left")

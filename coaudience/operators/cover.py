@@ -13,11 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coaudience.functions.vectors import array_of
 from coaudience.operators.activity import audience_sizes
 from coaudience.workspace import materialize
 
 # Each shortlisted community takes one bit of a 64-bit mask.
 SHORTLIST_SIZE = 48
+# Gains are fetched per combination of this many likely next picks, so that one job serves several.
+LOOKAHEAD = 10
 
 PICK_SCHEMA = pa.schema(
     [
@@ -60,22 +63,28 @@ def _shortlist_picks(
 ) -> Iterator[tuple[str, int]]:
     """Yield the picks that are certain. ``gains`` ends with the best community left out, if any."""
     shortlist = list(gains)[:shortlist_size]
-    place = F.array_position(F.lit(shortlist), F.col("community")).cast("int")
     combinations = materialize(
         uncovered.where(F.col("community").isin(shortlist))
-        .withColumn("place", place)
+        .withColumn("place", F.array_position(F.lit(shortlist), F.col("community")))
         .groupBy("author")
-        .agg(F.expr("bit_or(shiftleft(1L, place - 1)) AS mask"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(place) - 1)) AS mask"))
         .groupBy("mask")
         .count()
     )
-    sums = ", ".join(f"sum(count * getbit(mask, {bit}))" for bit in range(len(shortlist)))
-    taken = 0
+    bit = {name: 1 << place for place, name in enumerate(shortlist)}
+    sums = array_of(f"sum(count * getbit(mask, {place}))" for place in range(len(shortlist)))
+    taken = foreseen = 0
     while True:
-        best = min(gains, key=lambda name: (-gains[name], name))
-        if best not in shortlist or gains[best] == 0:
+        ranked = sorted(gains, key=lambda name: (-gains[name], name))
+        best = ranked[0]
+        if best not in bit or gains[best] == 0:
             return
         yield best, gains[best]
-        taken |= 1 << shortlist.index(best)
-        left = combinations.where(f"mask & {taken}L = 0").selectExpr(f"array({sums})").first()[0]
-        gains.update((name, gain or 0) for name, gain in zip(shortlist, left))
+        taken |= bit[best]
+        if taken & ~foreseen:
+            foreseen = taken | sum(bit.get(name, 0) for name in ranked[1 : LOOKAHEAD + 1])
+            left = combinations.where(f"mask & {taken}L = 0")
+            outlook = left.groupBy(F.expr(f"mask & {foreseen}L")).agg(F.expr(sums)).collect()
+        open_gains = [per_name for mask, per_name in outlook if not mask & taken]
+        for place, name in enumerate(shortlist):
+            gains[name] = sum(per_name[place] for per_name in open_gains)

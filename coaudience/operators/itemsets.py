@@ -26,17 +26,19 @@ def frequent_sets(members: DataFrame, min_authors: int, one_in: int) -> DataFram
     )
     support = max(min_authors, math.ceil(total["authors"] / one_in))
     frequent = audience_sizes(members).where(F.col("audience") >= support)
-    lists = community_lists(members.join(frequent, "community", "left_semi"))
+    tasks = parallelism(spark)
+    kept = members.join(frequent, "community", "left_semi")
+    lists = community_lists(kept.repartition(tasks, "author"))
     baskets, measured = materialize_measured(
         lists.where("community_count > 1").select("communities"), baskets="count(*)"
     )
     if measured["baskets"] < support:
         return empty_table(spark, SET_SCHEMA)
-    # The miner takes a share and rounds the count up; half a basket less is safe from float error.
+    # The miner takes the ceiling of share times baskets; half a basket less is safe in floats.
     share = (support - 0.5) / measured["baskets"]
-    miner = FPGrowth(itemsCol="communities", minSupport=share, numPartitions=parallelism(spark))
     return (
-        miner.fit(baskets)
+        FPGrowth(itemsCol="communities", minSupport=share, numPartitions=tasks)
+        .fit(baskets)
         .freqItemsets.where("size(items) > 1")
         .selectExpr(
             "sort_array(items) AS communities", "size(items) AS set_size", "freq AS shared_authors"

@@ -52,13 +52,15 @@ def community_overlap(
     ``author`` and ``community`` name the key columns, so any actor-and-group log will do.
     Returns ``community_a < community_b``, ``shared_authors``, ``comments_a`` and ``comments_b``.
     """
-    counted = [F.count(size_column).alias("size"), F.count(activity_column).alias("activity")]
     sample = hash_sample(comments, fraction, seed=seed)
-    memberships = count_memberships(sample, extras=counted, author=author, community=community)
-    if top_n is not None or excluded is not None or size_column != activity_column:
-        # Sizes and audiences then differ too early to share a shuffle; this keeps it to one scan.
-        memberships = materialize(memberships)
-    sizes = community_totals(memberships, size="size")
+    activity = [F.count(activity_column).alias("activity")]
+    memberships = count_memberships(sample, extras=activity, author=author, community=community)
+    if top_n is None and excluded is None and size_column == activity_column:
+        # Sizes and pairs then share one scan and its shuffle, which matters when it parses JSON.
+        sizes = community_totals(memberships, size="activity")
+    else:
+        by_community = sample.groupBy(F.col(community).alias("community"))
+        sizes = by_community.agg(F.count(size_column).alias("comments"))
     if top_n is not None:
         sizes = largest_communities(sizes, top_n, "comments").drop("size_rank")
         memberships = memberships.join(sizes, "community", "left_semi")

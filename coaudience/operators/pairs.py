@@ -71,11 +71,12 @@ def member_pairs(
             F.expr("collect_list(if(_block = _high, _member, NULL)) AS _seconds"),
         )
     )
+    both_members = (f"{side}.{name} AS {name}_{side}" for name in fields for side in "ab")
     return (
         tiles.selectExpr(*group, "_seconds", "explode(_firsts) AS a")
         .selectExpr(*group, "a", "explode(_seconds) AS b")
         .where("a._place <= b._place" if with_self else "a._place < b._place")
-        .selectExpr(*group, *(f"{side}.{name} AS {name}_{side}" for name in fields for side in "ab"))
+        .selectExpr(*group, *both_members)
     )
 
 
@@ -109,7 +110,7 @@ def one_direction(matrix: DataFrame) -> DataFrame:
 def attach_to_both(
     pairs: DataFrame, facts: DataFrame, item: str = "community", scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Append the columns of ``facts``, which has one row per ``item``, for both ends of each pair."""
+    """Append the columns of ``facts``, which has one row per ``item``, for both ends of a pair."""
     renamed = [column for column in facts.columns if column not in scope]
     joined = pairs
     for side in "ab":

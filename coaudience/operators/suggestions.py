@@ -1,87 +1,101 @@
-"""Each author's best communities by summed link weight, exactly, without scoring all of them.
-
-A large community is linked to nearly every other, so scoring all candidates costs memberships
-times communities. Following the threshold algorithm of Fagin, Lotem and Naor (2001), authors are
-first scored from the *heads* of their communities' link lists. A link outside a head weighs no
-more than the first one left out, which bounds what any candidate can still gain. Where the bounds
-rule out all unseen candidates, only the few finalists are scored in full. The other authors are
-scored against the whole lists.
+"""Each author's best communities by summed link weight, exactly, without a row per candidate.
+
+A large community is linked to nearly every other, so joining memberships to links would yield
+memberships times communities. Instead the candidates are ordered by popularity and cut into short
+*strips*, and a community's links into one strip are a single row that is summed as a vector.
+
+Everyone is scored against the first few strips. As in the threshold algorithm of Fagin, Lotem and
+Naor (2001), the heaviest remaining link of each of an author's communities bounds the score of
+all other candidates. Only the authors whose list that bound could still change get the rest.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coaudience.operators.ranking import top_per_group
+from coaudience.functions.vectors import array_of
+from coaudience.operators.ranking import top_per_group, with_global_rank
 from coaudience.workspace import materialize, parallelism
 
-HEAD_SIZE = 24
+STRIP_WIDTH = 32
+FIRST_STRIPS = 4
+
+# Scores must stay below this. A link to itself as far below zero rules a community out for members.
+SCORE_LIMIT = 2**56
 
 
 def best_candidates(
-    members: DataFrame, links: DataFrame, limit: int, head_size: int = HEAD_SIZE
+    members: DataFrame,
+    links: DataFrame,
+    limit: int,
+    strip_width: int = STRIP_WIDTH,
+    first_strips: int = FIRST_STRIPS,
 ) -> DataFrame:
     """Each author's ``limit`` best communities among those they are not in; ties go by name.
 
-    ``links`` has a positive integer ``weight`` from a ``community`` to a ``candidate``. A
+    ``links`` has a positive integer ``weight`` from a ``community`` to another ``candidate``. A
     candidate's ``score`` is the sum of its links from the author's communities. Returns
     ``author``, ``community``, ``suggestion_rank`` and ``score``. Both inputs should be stored.
     """
     members = members.select("author", "community")
-    finalists = materialize(_finalists(members, _heads(links, head_size), limit))
-    settled = finalists.where("candidate IS NOT NULL")
-    unsettled = members.join(finalists.where("candidate IS NULL"), "author", "left_semi")
-
-    looked_up = members.join(settled, "author").join(links, ["community", "candidate"])
-    tasks = parallelism(members.sparkSession)
-    scanned = unsettled.repartition(tasks, "author").join(links, "community")
-    own = unsettled.selectExpr("author", "community AS candidate", "true AS own")
-    scores = (
-        looked_up.unionByName(scanned)
-        .unionByName(own, allowMissingColumns=True)
-        .groupBy("author", "candidate")
-        .agg(F.sum("weight").alias("score"), F.count("own").alias("own"))
-        .where("own = 0")
-    )
-    order = [F.desc("score"), "candidate"]
-    best = top_per_group(scores, ["author"], order, limit, "suggestion_rank")
-    return best.selectExpr("author", "candidate AS community", "suggestion_rank", "score")
+    slots = _slots(links, strip_width)
+    strips = materialize(_strips(links, slots, strip_width))
+    is_first = F.col("strip") < first_strips
+
+    def scored(authors: DataFrame, against: DataFrame) -> DataFrame:
+        leaders = _strip_leaders(authors, against, limit, strip_width)
+        named = leaders.join(slots, ["strip", "slot"])
+        return named.selectExpr("author", "candidate AS community", "score")
+
+    def best(scores: DataFrame) -> DataFrame:
+        order = [F.desc("score"), "community"]
+        return top_per_group(scores, ["author"], order, limit, "suggestion_rank")
+
+    early = materialize(best(scored(members, strips.where(is_first))))
+    unsettled = _unsettled(members, strips.where(~is_first), early, limit)
+    late = scored(members.join(unsettled, "author", "left_semi"), strips.where(~is_first))
+    final = best(early.drop("suggestion_rank").unionByName(late))
+    return final.select("author", "community", "suggestion_rank", "score")
 
 
-def _heads(links: DataFrame, head_size: int) -> DataFrame:
-    """Each community's heaviest links as ``head``, and the weight of the next one as ``cut``."""
-    order = [F.desc("weight"), "candidate"]
-    in_head = f"place <= {head_size}"
+def _slots(links: DataFrame, width: int) -> DataFrame:
+    """Each candidate's ``strip``, and its ``slot`` there; smaller names get higher slots."""
+    popularity = links.groupBy("candidate").agg(F.sum("weight").alias("pull"))
+    ranked = with_global_rank(popularity, [F.desc("pull"), "candidate"], "place", start=0)
+    slot = F.row_number().over(Window.partitionBy("strip").orderBy(F.desc("candidate"))) - 1
+    return ranked.selectExpr("candidate", f"place div {width} AS strip").withColumn("slot", slot)
+
+
+def _strips(links: DataFrame, slots: DataFrame, width: int) -> DataFrame:
+    """The ``weights`` of each community's links into each strip that it has any link into."""
+    own = slots.selectExpr("candidate AS community", "*", f"-{SCORE_LIMIT}L AS weight")
+    weights = array_of(f"sum(if(slot = {slot}, weight, 0))" for slot in range(width))
     return (
-        top_per_group(links, ["community"], order, head_size + 1, "place")
-        .groupBy("community")
-        .agg(
-            F.expr(f"collect_list(if({in_head}, struct(candidate, weight), NULL)) AS head"),
-            F.expr(f"max(if({in_head}, 0, weight)) AS cut"),
-        )
+        links.join(slots, "candidate")
+        .unionByName(own)
+        .groupBy("community", "strip")
+        .agg(F.expr(weights).alias("weights"), F.max("weight").alias("heaviest"))
     )
 
 
-def _finalists(members: DataFrame, heads: DataFrame, limit: int) -> DataFrame:
-    """The candidates that may be among an author's best, or one null if an unseen one may be."""
-    own_entry = "array(struct(community AS candidate, bigint(NULL) AS weight))"
-    entries = (
-        members.join(heads, "community", "left")
-        .repartition(parallelism(members.sparkSession), "author")
-        .selectExpr("author", "cut", f"inline(concat({own_entry}, coalesce(head, array())))")
-    )
-    seen = entries.groupBy("author", "candidate").agg(
-        F.expr("if(count(weight) = count(*), sum(weight), NULL) AS at_least"),
-        F.expr("sum(cut) AS cuts_seen"),
-        F.expr("sum(if(weight IS NULL, cut, 0)) AS own_cut"),
-    )
-    ordered = Window.partitionBy("author").orderBy(F.desc("at_least"))
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bounded = seen.select(
-        "*",
-        F.row_number().over(ordered).alias("place"),
-        F.sum("own_cut").over(whole).alias("cuts"),
-        F.coalesce(F.nth_value("at_least", limit).over(whole), F.lit(1)).alias("bar"),
+def _strip_leaders(members: DataFrame, strips: DataFrame, limit: int, width: int) -> DataFrame:
+    """Each author's ``limit`` best slots of each strip. Score and slot are sorted as one number."""
+    packed = array_of(f"sum(weights[{slot}]) * {width} + {slot}" for slot in range(width))
+    leading = f"slice(sort_array(entries), -{min(limit, width)}, {limit})"
+    return (
+        members.repartition(parallelism(members.sparkSession), "author")
+        .join(strips, "community")
+        .groupBy("author", "strip")
+        .agg(F.expr(packed).alias("entries"))
+        .selectExpr("*", f"explode({leading}) AS entry")
+        .selectExpr("author", "strip", f"entry % {width} AS slot", f"entry div {width} AS score")
+        .where("score > 0")
     )
-    return bounded.where(
-        "if(cuts < bar, at_least + cuts - cuts_seen >= bar, place = 1)"
-    ).selectExpr("author", "if(cuts < bar, candidate, NULL) AS candidate")
+
+
+def _unsettled(members: DataFrame, strips: DataFrame, early: DataFrame, limit: int) -> DataFrame:
+    """The authors for whom a candidate in ``strips`` might tie or beat the last of ``early``."""
+    linked = strips.where("heaviest > 0")
+    heaviest = linked.groupBy("community").agg(F.max("heaviest").alias("margin"))
+    last = early.where(F.col("suggestion_rank") == limit).selectExpr("author", "-score AS margin")
+    margins = members.join(heaviest, "community").select("author", "margin").unionByName(last)
+    return margins.groupBy("author").agg(F.sum("margin").alias("margin")).where("margin >= 0")

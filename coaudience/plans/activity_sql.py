@@ -4,7 +4,8 @@ from coaudience.plans.inputs_sql import ALL_STAGES, TOP_STAGES, in_top_communiti
 
 PROJECT_NARROW = "SELECT author, subreddit, subreddit_id FROM forum_comments"
 
-PROJECT_WIDE = "SELECT author, body, created_utc, score, subreddit, subreddit_id FROM forum_comments"
+PROJECT_WIDE = """
+    SELECT author, body, created_utc, score, subreddit, subreddit_id FROM forum_comments"""
 
 PREVIEW_COMMENTS = """
     SELECT id, created_utc, author, subreddit, score, body FROM forum_comments

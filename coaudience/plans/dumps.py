@@ -90,7 +90,9 @@ def quarantine_bad_lines(
     return rejected.select("line_id", "file_name", "reason")
 
 
-def unpack_archives(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+def unpack_archives(
+    spark: SparkSession, data_dir: str, output_path: str | None = None
+) -> DataFrame:
     """Verify the archives and unpack the sound ones to ``lines``, with a ``report`` per file."""
     output_path = output_path or scratch_path(spark, "unpacked")
     archives = _restore_archives(spark, data_dir, f"{output_path}/report")
@@ -104,7 +106,9 @@ def _restore_lines(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def _restore_archives(spark: SparkSession, data_dir: str, report_path: str | None = None) -> Archives:
+def _restore_archives(
+    spark: SparkSession, data_dir: str, report_path: str | None = None
+) -> Archives:
     folder = scratch_path(spark, "archives")
     listing = save_payloads(read_table(spark, data_dir, "archive_files"), folder)
     return Archives(folder, listing, report_path)

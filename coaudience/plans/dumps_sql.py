@@ -13,7 +13,7 @@ DOCUMENTS = """(
 def _typed(field: str) -> str:
     text, kind = f"json_extract_string(doc, '$.{field}')", f"json_type(doc, '$.{field}')"
     if COMMENT_FIELDS[field] == "bigint":
-        return f"CASE WHEN regexp_full_match({text}, '-?[0-9]+') THEN TRY_CAST({text} AS BIGINT) END"
+        return f"if(regexp_full_match({text}, '-?[0-9]+'), TRY_CAST({text} AS BIGINT), NULL)"
     if COMMENT_FIELDS[field] == "boolean":
         return f"""CASE WHEN {kind} = 'BOOLEAN' THEN {text} = 'true'
                         WHEN '{field}' = 'edited' AND {kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE')
@@ -38,7 +38,8 @@ ARCHIVE_SCHEMA_DRIFT = f"""
     entries AS (
         SELECT archive_month, month_objects, entry.key AS field_name,
                arg_max(entry.type, entry.id) AS kind
-        FROM objects, json_each(doc) entry GROUP BY line_id, archive_month, month_objects, entry.key)
+        FROM objects, json_each(doc) entry
+        GROUP BY line_id, archive_month, month_objects, entry.key)
     SELECT archive_month, field_name,
            CASE WHEN kind = 'VARCHAR' THEN 'string'
                 WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'

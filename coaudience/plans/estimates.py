@@ -29,12 +29,16 @@ def approx_top_overlap(
     return audiences.estimate_overlap(stored)
 
 
-def approx_overlap_by_author_sample(spark: SparkSession, data_dir: str, one_in: int = 6) -> DataFrame:
+def approx_overlap_by_author_sample(
+    spark: SparkSession, data_dir: str, one_in: int = 6
+) -> DataFrame:
     """Estimate overlap without bias from a sample of the authors who are not excluded."""
     return activity.overlap_from_author_sample(inputs.genuine_comments(spark, data_dir), one_in)
 
 
-def approx_similar_communities(spark: SparkSession, data_dir: str, jaccard: float = 0.3) -> DataFrame:
+def approx_similar_communities(
+    spark: SparkSession, data_dir: str, jaccard: float = 0.3
+) -> DataFrame:
     """Pairs of communities with much the same audience, without counting every pair."""
     return minhash.similar_communities(inputs.genuine_members(spark, data_dir), jaccard)
 

@@ -49,7 +49,10 @@ def top_community_overlap(
 def non_null_overlap(
     spark: SparkSession, data_dir: str, top_n: int = TOP_COMMUNITIES, threshold: int = TOP_THRESHOLD
 ) -> DataFrame:
-    """Ranked overlap among the largest communities, where size needs authors and activity bodies."""
+    """Ranked overlap among the largest communities, counting only complete comments.
+
+    Only comments with an author size a community, and only those with a body make an author active.
+    """
     comments = inputs.comments(spark, data_dir)
     return overlap.ranked_overlap(
         comments, top_n, threshold, size_column="author", activity_column="body"

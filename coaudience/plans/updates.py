@@ -31,7 +31,7 @@ def monthly_comment_table(
 def monthly_overlap_backfill(
     spark: SparkSession, data_dir: str, trial_months: int = 2, output_path: str | None = None
 ) -> DataFrame:
-    """Store every month's overlap: a trial run stops after a few, and a second run does the rest."""
+    """Store every month's overlap: a trial run stops after a few, and a second does the rest."""
     output_path = output_path or scratch_path(spark, "monthly-overlap")
     for max_months in (trial_months, None):
         table = months.overlap_table(spark, output_path)

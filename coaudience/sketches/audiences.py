@@ -1,7 +1,4 @@
-"""Stored summaries of audiences, and the sizes and overlaps that they estimate.
-
-Authors are hashed before they enter a sketch, because the sketches ignore the empty string.
-"""
+"""Stored summaries of audiences, and the sizes and overlaps that they estimate."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +11,9 @@ HLL_PRECISION = 13
 # 2^12 retained hashes take about 32 KiB and have a standard error of 1.6%.
 THETA_PRECISION = 12
 
+# The sketches would ignore the empty name, so they get its hash.
+AUTHOR_HASH = "if(author IS NULL, NULL, xxhash64(author))"
+
 ALL_TIME = "all"
 
 
@@ -21,7 +21,8 @@ def monthly_size_sketches(comments: DataFrame) -> DataFrame:
     """A HyperLogLog ``sketch`` of the authors of each ``community`` and ``comment_month``."""
     usable = comments.where("author IS NOT NULL AND subreddit IS NOT NULL").where(is_dated())
     keys = [F.col("subreddit").alias("community"), month_name().alias("comment_month")]
-    return usable.groupBy(*keys).agg(F.hll_sketch_agg(F.xxhash64("author"), HLL_PRECISION).alias("sketch"))
+    sketch = F.hll_sketch_agg(F.expr(AUTHOR_HASH), HLL_PRECISION)
+    return usable.groupBy(*keys).agg(sketch.alias("sketch"))
 
 
 def estimate_sizes(sketches: DataFrame) -> DataFrame:
@@ -35,9 +36,9 @@ def estimate_sizes(sketches: DataFrame) -> DataFrame:
     )
 
 
-def overlap_sketches(members: DataFrame) -> DataFrame:
-    """A theta ``sketch`` of each ``community``'s members; unlike HyperLogLog, it intersects well."""
-    sketch = F.theta_sketch_agg(F.xxhash64("author"), THETA_PRECISION)
+def overlap_sketches(members: DataFrame, precision: int = THETA_PRECISION) -> DataFrame:
+    """A theta ``sketch`` of each ``community``'s non-null authors. These intersect well."""
+    sketch = F.theta_sketch_agg(F.expr(AUTHOR_HASH), precision)
     return members.groupBy("community").agg(sketch.alias("sketch"))
 
 

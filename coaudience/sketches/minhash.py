@@ -1,8 +1,7 @@
 """Finding similar sets without comparing all of them, by MinHash banding (Broder, 1997).
 
 Two sets with Jaccard score J agree on a band of r hashes with probability J^r, and become
-candidates if they agree on any band. The bands are sized to miss well under 1% of the pairs at
-the target score.
+candidates if they agree on any band. The bands are sized from the target score.
 """
 
 import math
@@ -10,31 +9,44 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coaudience.functions.vectors import array_of
 from coaudience.operators.pairs import PAIR, attach_to_both, member_pairs
 from coaudience.operators.skew import join_skewed
 from coaudience.sketches.audiences import overlap_sketches
 from coaudience.workspace import materialize, parallelism
 
+# The chance of missing a pair whose score is exactly the target.
 MISS_RATE = 0.002
-# The share of bands on which a pair at the target score should agree, about.
+# About the share of bands on which such a pair agrees.
 BAND_AGREEMENT = 0.15
+# Minima that one aggregate takes side by side; more would not be compiled.
+HASHES_PER_ROW = 36
+
+# 2^10 retained hashes put a Jaccard score within about 0.015.
+SCORING_PRECISION = 10
 
 
 def candidate_pairs(elements: DataFrame, owner: str, element: str, target: float) -> DataFrame:
     """The pairs ``<owner>_a < <owner>_b`` whose sets of ``element`` agree on some band."""
     if not 0 < target < 1:
         raise ValueError(f"the target score must lie between 0 and 1, not {target}")
-    width = max(1, round(math.log(BAND_AGREEMENT) / math.log(target)))
-    bands = math.ceil(math.log(MISS_RATE) / math.log(1 - target**width))
-    minima = ", ".join(f"min(xxhash64(seeded, {row}))" for row in range(width))
+    width = min(max(1, round(math.log(BAND_AGREEMENT, target))), HASHES_PER_ROW)
+    bands_per_row = HASHES_PER_ROW // width
+    rows = math.ceil(math.log(MISS_RATE, 1 - target**width) / bands_per_row)
+
+    def bucket(band: int) -> str:
+        minima = (f"min(xxhash64(seeded ^ {band * width + place}))" for place in range(width))
+        return f"xxhash64({', '.join(minima)})"
+
     buckets = (
-        elements.selectExpr(owner, f"xxhash64({element}) AS hashed")
-        .selectExpr("*", f"explode(sequence(1, {bands})) AS band")
-        .selectExpr(owner, "band", "xxhash64(hashed, band) AS seeded")
-        .groupBy(owner, "band")
-        .agg(F.expr(f"xxhash64({minima}) AS bucket"))
+        elements.selectExpr(owner, element, f"explode(sequence(1, {rows})) AS seed")
+        .selectExpr(owner, "seed", f"xxhash64(seed, {element}) AS seeded")
+        .groupBy(owner, "seed")
+        .agg(F.expr(array_of(map(bucket, range(bands_per_row)))).alias("buckets"))
+        .selectExpr(owner, "explode(buckets) AS bucket")
     )
-    return member_pairs(buckets, ["band", "bucket"], owner).drop("band", "bucket").distinct()
+    pairs = member_pairs(buckets, ["bucket"], owner).drop("bucket")
+    return pairs.where(f"{owner}_a <> {owner}_b").distinct()
 
 
 def similar_communities(members: DataFrame, target: float, margin: float = 0.05) -> DataFrame:
@@ -48,7 +60,7 @@ def similar_communities(members: DataFrame, target: float, margin: float = 0.05)
     jaccard = """theta_sketch_estimate(theta_intersection(sketch_a, sketch_b))
                  / theta_sketch_estimate(theta_union(sketch_a, sketch_b))"""
     return (
-        attach_to_both(candidates, materialize(overlap_sketches(members)))
+        attach_to_both(candidates, materialize(overlap_sketches(members, SCORING_PRECISION)))
         .selectExpr(*PAIR, f"least({jaccard}, 1) AS approx_jaccard")
         .where(F.col("approx_jaccard") >= target - margin)
     )
@@ -57,19 +69,18 @@ def similar_communities(members: DataFrame, target: float, margin: float = 0.05)
 def similar_authors(memberships: DataFrame, min_jaccard: float, min_communities: int) -> DataFrame:
     """Pairs of authors, each in ``min_communities`` or more, who use nearly the same ones.
 
-    ``shared_communities`` and ``jaccard`` are exact. Authors with equal sets are always found, and
-    are searched for as one, so a large group of copies costs no more than its output.
+    ``shared_communities`` and ``jaccard`` are exact. Authors with equal sets have the same
+    *taste*, a 128-bit fingerprint. They are always found, and one of them stands for all in the
+    search, so a large group of copies costs no more than its output.
     """
-    fingerprint = "struct(count(*) AS size, bit_xor(xxhash64(community)), bit_xor(xxhash64(1, community)))"
-    memberships = materialize(memberships.where("author IS NOT NULL").select("author", "community"))
-    authors = materialize(
-        memberships.groupBy("author")
-        .agg(F.expr(fingerprint).alias("taste"))
-        .where(F.col("taste.size") >= min_communities)
-    )
-    tastes = materialize(authors.groupBy("taste").agg(F.min("author").alias("author"), F.count("*").alias("copies")))
-    sets = materialize(
-        memberships.join(tastes, "author", "left_semi").repartition(parallelism(memberships.sparkSession), "author")
+    taste = """struct(count(*) AS size,
+                      bit_xor(xxhash64(1, community)) AS low,
+                      bit_xor(xxhash64(2, community)) AS high) AS taste"""
+    memberships = materialize(memberships.select("author", "community").dropna())
+    fingerprints = memberships.groupBy("author").agg(F.expr(taste))
+    authors = materialize(fingerprints.where(F.col("taste.size") >= min_communities))
+    tastes = materialize(
+        authors.groupBy("taste").agg(F.min("author").alias("author"), F.count("*").alias("copies"))
     )
 
     copied = join_skewed(authors, tastes.where("copies > 1"), "taste", "copies", "left_semi")
@@ -77,7 +88,7 @@ def similar_authors(memberships: DataFrame, min_jaccard: float, min_communities:
         "author_a", "author_b", "taste.size AS shared_communities", "1D AS jaccard"
     )
     close = (
-        _close_sets(sets, tastes.drop("copies"), min_jaccard)
+        _close_tastes(memberships, tastes.drop("copies"), min_jaccard)
         .join(authors.toDF("one", "taste_a"), "taste_a")
         .join(authors.toDF("other", "taste_b"), "taste_b")
         .selectExpr("least(one, other)", "greatest(one, other)", "shared_communities", "jaccard")
@@ -85,16 +96,20 @@ def similar_authors(memberships: DataFrame, min_jaccard: float, min_communities:
     return equal.union(close)
 
 
-def _close_sets(sets: DataFrame, tastes: DataFrame, min_jaccard: float) -> DataFrame:
-    """The candidate pairs of different sets whose exact score reaches ``min_jaccard``."""
-    candidates = attach_to_both(candidate_pairs(sets, "author", "community", min_jaccard), tastes, "author")
+def _close_tastes(memberships: DataFrame, tastes: DataFrame, min_jaccard: float) -> DataFrame:
+    """The candidate pairs of different tastes whose exact score reaches ``min_jaccard``."""
+    typical = memberships.join(tastes, "author", "left_semi")
+    sets = materialize(typical.repartition(parallelism(tastes.sparkSession), "author"))
+    candidates = candidate_pairs(sets, "author", "community", min_jaccard)
     size_ratio = F.expr("least(taste_a.size, taste_b.size) / greatest(taste_a.size, taste_b.size)")
+    union_size = "(taste_a.size + taste_b.size - shared_communities)"
     return (
-        candidates.where(size_ratio >= min_jaccard)
+        attach_to_both(candidates, tastes, "author")
+        .where(size_ratio >= min_jaccard)
         .join(sets.toDF("author_a", "community"), "author_a")
         .join(sets.toDF("author_b", "community"), ["author_b", "community"], "left_semi")
         .groupBy("taste_a", "taste_b")
         .agg(F.count("*").alias("shared_communities"))
-        .selectExpr("*", "shared_communities / (taste_a.size + taste_b.size - shared_communities) AS jaccard")
+        .selectExpr("*", f"shared_communities / {union_size} AS jaccard")
         .where(F.col("jaccard") >= min_jaccard)
     )

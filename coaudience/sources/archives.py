@@ -73,7 +73,7 @@ class Archives:
         self._folder = Folder(spark, folder).uri()
         self._tasks = parallelism(spark)
         self._large_file_bytes = large_file_bytes
-        files = listing.select("file_name", "listed_sha256").repartition(self._tasks, "file_name")
+        files = listing.select("file_name", "listed_sha256").repartition(self._tasks)
         task = partial(_inspect_files, self._folder)
         self.report = write_parquet(
             files.mapInArrow(task, from_arrow_schema(REPORT_SCHEMA)),
@@ -102,7 +102,7 @@ class Archives:
         return runs.unionByName(shared)
 
     def _decode(self, files: DataFrame) -> DataFrame:
-        spread = files.select("file_name").repartition(self._tasks, "file_name")
+        spread = files.select("file_name").repartition(self._tasks)
         return spread.mapInArrow(partial(_decode_files, self._folder), "run binary")
 
 

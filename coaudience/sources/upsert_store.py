@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from coaudience.filesystem import Folder
 from coaudience.sources.tables import empty_table
+from coaudience.workspace import short_lived_scratch
 
 # Readers merge at most this many versions; then they are folded into a new snapshot.
 MAX_VERSIONS = 16
@@ -90,17 +91,21 @@ class UpsertStore:
         """Whether the delivery of that name has been applied."""
         return any(commit.delivery == delivery for commit in self._commits)
 
-    def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
-        """The table's current rows, or those that agree with a row of ``matching``.
+    def versions(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
+        """Every ``version`` of the table's rows, or of those that agree with a row of ``matching``.
 
-        ``matching`` has some of the key columns. It is applied before the versions are merged,
-        so that a lookup shuffles only the rows it finds.
+        ``matching`` has some of the key columns. If it is small, Spark broadcasts it, and only the
+        rows that it finds are ever shuffled.
         """
-        live = self._live_commits()
-        versions = self._scan(table, live)
-        if matching is not None:
-            versions = versions.join(matching, matching.columns, "left_semi")
-        if len(live) > 1:
+        versions = self._scan(table, self._live_commits())
+        if matching is None:
+            return versions
+        return versions.join(matching, matching.columns, "left_semi")
+
+    def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows among the `versions`."""
+        versions = self.versions(table, matching)
+        if len(self._live_commits()) > 1:
             newest = F.max("version").over(Window.partitionBy(*table.key))
             versions = versions.withColumn("newest", newest).where("version = newest")
         return versions.where("NOT deleted").select(*table.columns)
@@ -114,12 +119,16 @@ class UpsertStore:
 
     @contextmanager
     def deliver(self, name: str) -> Iterator[Delivery]:
-        """Stage changes that become visible together when the block ends without an error."""
+        """Stage changes that become visible together when the block ends without an error.
+
+        Scratch tables made within the block last only as long as the block.
+        """
         if not name or self.has(name):
             raise ValueError(f"a delivery needs a name that has not been used, not {name!r}")
         if len(self._live_commits()) >= self._max_versions:
             self.compact()
-        with self._commit(CHANGES if self._commits else SNAPSHOT, name) as delivery:
+        kind = CHANGES if self._commits else SNAPSHOT
+        with short_lived_scratch(self._spark), self._commit(kind, name) as delivery:
             yield delivery
 
     def compact(self) -> None:

@@ -83,11 +83,11 @@ class ActiveAuthors(StreamingJob):
     def _apply(self, comments: DataFrame, batch_id: int) -> None:
         if self._store.has(batch_name(batch_id)):
             return
-        memberships = materialize(count_memberships(comments))
-        visits = memberships.select(*VISITS.key)
-        first_visits = visits.join(self._store.read(VISITS, visits), visits.columns, "left_anti")
         with self._store.deliver(batch_name(batch_id)) as delivery:
-            first_visits = delivery.upsert(VISITS, first_visits)
+            memberships = materialize(count_memberships(comments))
+            visits = memberships.select(*VISITS.key)
+            known = self._store.versions(VISITS, visits)
+            first_visits = delivery.upsert(VISITS, visits.join(known, visits.columns, "left_anti"))
             delivery.upsert(AUTHORS, self._updated_authors(comments, memberships, first_visits))
 
     def _updated_authors(

@@ -34,7 +34,9 @@ class LineIngest(StreamingJob):
 
     def _stored(self, verdict: str, *columns: str) -> DataFrame:
         stored = self.spark.read.schema(self.SCHEMA).parquet(self.output_path)
-        return stored.where(stored.verdict == verdict).select("line_id", "archive_month", *columns)
+        chosen = stored.where(stored.verdict == verdict)
+        # A folder name cannot tell an empty month from a missing one.
+        return chosen.select("line_id", "archive_month", *columns).fillna("", "archive_month")
 
     def result(self) -> DataFrame:
         return self._stored("parsed", *OVERLAP_COLUMNS)

@@ -27,7 +27,7 @@ class RunningOverlap(StreamingJob):
 
 
 class WeeklyOverlap(StreamingJob):
-    """The overlap of each UTC week, without ``excluded`` authors. Late comments amend their week."""
+    """Each UTC week's overlap without ``excluded`` authors. Late comments amend their week."""
 
     def __init__(
         self,

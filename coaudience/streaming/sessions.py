@@ -41,9 +41,8 @@ class AuthorSessions(StreamingJob):
         self._store = UpsertStore(spark, self.output_path, [PARTS, SESSIONS])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        usable = stream.where("author IS NOT NULL").where(is_dated())
-        narrow = without_authors(usable.select("author", "subreddit", "created_utc"), self._excluded)
-        return narrow.writeStream.foreachBatch(self._apply)
+        usable = stream.select("author", "subreddit", "created_utc").dropna().where(is_dated())
+        return without_authors(usable, self._excluded).writeStream.foreachBatch(self._apply)
 
     def result(self) -> DataFrame:
         return self._store.read(SESSIONS)
@@ -53,9 +52,9 @@ class AuthorSessions(StreamingJob):
             return
         slotted = comments.selectExpr("*", f"created_utc div {self._gap} AS slot")
         span = [F.min("created_utc").alias("start"), F.max("created_utc").alias("end")]
-        arrived = materialize(count_memberships(slotted, ["slot"], span))
-        pieces = arrived.unionByName(self._stored_near(arrived), allowMissingColumns=True)
         with self._store.deliver(batch_name(batch_id)) as delivery:
+            arrived = materialize(count_memberships(slotted, ["slot"], span))
+            pieces = arrived.unionByName(self._stored_near(arrived), allowMissingColumns=True)
             parts = delivery.upsert(PARTS, self._merge(materialize(pieces)), "deleted")
             sessions = parts.groupBy(*SESSION_SPAN, "deleted").agg(
                 F.sum("comments").alias("comment_count"), F.count("*").alias("community_count")

@@ -8,15 +8,24 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coaudience.filesystem import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_scratch_roots: dict[tuple[str, str], str] = {}
+# Spark judges a table by its bytes on disk. Dictionary encoding would shrink millions of pairs of
+# names to a size that it takes for small, and would broadcast or hand to a single task.
+PLAIN_ENCODING = {"parquet.enable.dictionary": "false"}
+
+MAX_BROADCAST_VALUES = 2_000_000
+
+_application_folders: dict[tuple[str, str], str] = {}
+_block_folder: ContextVar[str | None] = ContextVar("scratch folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,26 +40,39 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path inside a folder of this application's own, which goes when it ends."""
+def _application_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
-    if key not in _scratch_roots:
-        folder, name = Folder(spark, shared), f"coaudience-{uuid.uuid4().hex}"
-        folder.make_temporary(name)
-        _scratch_roots[key] = folder / name
-    return f"{_scratch_roots[key]}/{label}-{uuid.uuid4().hex[:12]}"
+    if key not in _application_folders:
+        _application_folders[key] = Folder(spark, shared).new_until_exit()
+    return _application_folders[key]
 
 
-def write_parquet(rows: DataFrame, path: str) -> DataFrame:
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path inside a folder of this application's own, which goes when it ends."""
+    return f"{_block_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the block's scratch space when it ends, so that a stream does not pile it up."""
+    with Folder(spark, _application_folder(spark)).new_for_block() as path:
+        outer = _block_folder.set(path)
+        try:
+            yield
+        finally:
+            _block_folder.reset(outer)
+
+
+def write_parquet(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Write ``rows`` to a new Parquet folder and return them as read back from it."""
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into scratch space, cutting their lineage."""
-    return write_parquet(rows, scratch_path(rows.sparkSession, "table"))
+    return write_parquet(rows, scratch_path(rows.sparkSession, "table"), **PLAIN_ENCODING)
 
 
 def materialize_measured(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -60,6 +82,11 @@ def materialize_measured(rows: DataFrame, /, **aggregates: str) -> tuple[DataFra
     return stored, dict(zip(aggregates, values))
 
 
+def broadcast_if_small(rows: DataFrame, values: int) -> DataFrame:
+    """Broadcast ``rows`` if the caller has counted few enough ``values`` in them."""
+    return F.broadcast(rows) if values <= MAX_BROADCAST_VALUES else rows
+
+
 def parallelism(spark: SparkSession) -> int:
     """Tasks for a stage whose output dwarfs its input.
 

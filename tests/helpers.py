@@ -59,7 +59,8 @@ def assert_same_rows(actual, expected):
     assert list(map(exact_part, actual)) == list(map(exact_part, expected))
     for got, wanted in zip(actual, expected):
         floats = [(a, b) for a, b in zip(got, wanted, strict=True) if isinstance(b, float)]
-        assert all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) for a, b in floats), (got, wanted)
+        for a, b in floats:
+            assert math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12), (got, wanted)
 
 
 def physical_plan(frame):

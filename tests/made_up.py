@@ -11,7 +11,12 @@ import zstandard
 
 from coaudience.sources.tables import SCHEMAS
 
-ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "boolean": pa.bool_(), "binary": pa.binary()}
+ARROW_TYPES = {
+    "string": pa.string(),
+    "bigint": pa.int64(),
+    "boolean": pa.bool_(),
+    "binary": pa.binary(),
+}
 
 ODD_NAMES = [
     "",
@@ -25,9 +30,9 @@ ODD_NAMES = [
     'say "hi"',
     "back\\slash",
     "two\nlines",
-    "café",
-    "café",
-    "～wave",
+    "caf\u00e9",
+    "cafe\u0301",
+    "\uff5ewave",
     "\U0001f600grin",
 ]
 COMMUNITIES = ODD_NAMES + [f"forum{number}" for number in range(100)]
@@ -60,10 +65,10 @@ ODD_LINES = [
     '{"author":null,"subreddit":null}',
     '{"author":12,"subreddit":true,"body":{"a":[1,2]},"id":[]}',
     '{"author":"","subreddit":"","":1,"say \\"x\\"":"1","\\u0061wards":[]}',
-    '{"author":"n","subreddit":"n","score":"-7","gilded":"+7","created_utc":" 7","retrieved_on":7.0}',
+    '{"author":"n","score":"-7","gilded":"+7","created_utc":" 7","retrieved_on":7.0}',
     '{"author":"n","subreddit":"n","score":9223372036854775808,"gilded":"-9223372036854775808"}',
     '{"author":"n","subreddit":"n","score":"7\\n","gilded":true,"controversiality":"007"}',
-    '{"author":"b","subreddit":"b","edited":"true","stickied":"true","can_gild":1,"is_submitter":[]}',
+    '{"author":"b","edited":"true","stickied":"true","can_gild":1,"is_submitter":[]}',
     '{"author":"b","subreddit":"b","edited":"12","stickied":{"x":true},"can_gild":"","score":3}',
     '{"author":"b","subreddit":"b","edited":0}',
     '{"author":"b","subreddit":"b","edited":1.5e9}',
@@ -77,7 +82,8 @@ def write_tables(folder, **tables):
     for name, ddl in SCHEMAS.items():
         columns = (column.split() for column in ddl.split(", "))
         schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in columns})
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(tables.get(name, []), schema)
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -129,7 +135,7 @@ def awkward_tables():
     comments = [_comment(rng, number) for number in range(1100)]
     comments += [{}, {}, *rng.sample(comments, 40)]
     comments += [{"id": f"h{n}", "author": "hermit", "subreddit": "cave"} for n in range(4)]
-    comments += [{"id": f"i{n}", "author": "islander", "subreddit": f"isle{n % 2}"} for n in range(4)]
+    comments += [{"id": f"i{n}", "author": "sailor", "subreddit": f"isle{n % 2}"} for n in range(4)]
     recrawls = [_comment(rng, rng.randrange(1400)) for _ in range(300)]
     recrawls += [{}, {"id": "i0", "author": "[deleted]"}, *rng.sample(recrawls + comments, 30)]
 
@@ -141,7 +147,7 @@ def awkward_tables():
         "forum_comments": comments,
         "comment_recrawls": recrawls,
         "archive_lines": [
-            {"line_id": n, "file_name": f"{n % 3}.json", "archive_month": f"2022-0{n % 2 + 1}", "line": line}
+            dict(line_id=n, file_name=f"{n % 3}.json", archive_month=f"2021-1{n % 2}", line=line)
             for n, line in enumerate(lines)
         ],
         "archive_files": [

@@ -73,12 +73,15 @@ def downloads(tmp_path):
     for name, (payload, _) in FILES.items():
         (folder / name).write_bytes(payload)
     listed = {"plain.json": sha256(CONTENT), "stale.json.zst": sha256(b"an older file")}
-    (folder / "sums.txt").write_text("".join(f"{digest}  {name}\n" for name, digest in listed.items()))
+    sums = "".join(f"{digest}  {name}\n" for name, digest in listed.items())
+    (folder / "sums.txt").write_text(sums)
     return folder
 
 
 @pytest.mark.parametrize("large_file_bytes", [10, 10**9])
-def test_archives_are_judged_whole_and_unpacked_exactly(spark, downloads, tmp_path, large_file_bytes):
+def test_archives_are_judged_whole_and_unpacked_exactly(
+    spark, downloads, tmp_path, large_file_bytes
+):
     listing = list_folder(spark, str(downloads), str(downloads / "sums.txt"))
     archives = Archives(str(downloads), listing, large_file_bytes=large_file_bytes)
     assert_same_rows(rows(archives.report), [report_row(n, o) for n, (_, o) in FILES.items()])

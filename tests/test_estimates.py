@@ -8,7 +8,13 @@ from itertools import combinations
 import pytest
 
 from coaudience.plans import estimates
-from coaudience.plans.inputs_sql import DATED, GENUINE_COMMENTS, GENUINE_STAGES, MONTH_NAME, TOP_STAGES
+from coaudience.plans.inputs_sql import (
+    DATED,
+    GENUINE_COMMENTS,
+    GENUINE_STAGES,
+    MONTH_NAME,
+    TOP_STAGES,
+)
 from coaudience.sketches import audiences as sketches
 from coaudience.sketches.activity import heavy_authors
 from coaudience.sketches.minhash import similar_authors
@@ -23,6 +29,10 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+def by_pair(values):
+    return {(a, b): value for a, b, value in values}
+
+
 def test_audience_sizes(spark, data_dir):
     exact = sql_rows(
         data_dir,
@@ -46,25 +56,29 @@ def test_top_overlap(spark, data_dir):
 
 
 def test_a_community_without_active_authors_is_still_paired(spark, tmp_path):
-    comments = [{"author": "", "subreddit": name} for name in "ab"] + [{"subreddit": "c"}]
+    comments = [{"author": "", "subreddit": name} for name in "ab"]
+    comments += [{"author": author, "subreddit": name} for name in "abc" for author in (name, None)]
     found = estimates.approx_top_overlap(spark, write_tables(tmp_path, forum_comments=comments))
     assert sorted(rows(found)) == [("a", "b", 1), ("a", "c", 0), ("b", "c", 0)]
 
 
 def test_sketches_stay_small_and_close_for_large_audiences(spark):
     comments = spark.range(300_000).selectExpr(
-        "string(id % 250000) AS author", "if(id < 150000, 'a', 'b') AS subreddit", "0L AS created_utc"
+        "string(id % 250000) AS author",
+        "if(id < 150000, 'a', 'b') AS subreddit",
+        "0L AS created_utc",
     )
     sizes = sketches.monthly_size_sketches(comments)
     overlaps = sketches.overlap_sketches(comments.withColumnRenamed("subreddit", "community"))
     assert all(len(row[-1]) < 70_000 for row in rows(sizes) + rows(overlaps))
-    assert [row[2] for row in rows(sketches.estimate_sizes(sizes))] == pytest.approx([150_000] * 4, rel=0.05)
+    estimated = [row[2] for row in rows(sketches.estimate_sizes(sizes))]
+    assert estimated == pytest.approx([150_000] * 4, rel=0.05)
     assert rows(sketches.estimate_overlap(overlaps))[0][2] == pytest.approx(50_000, rel=0.1)
 
 
 def test_author_sample(spark, data_dir):
-    exact = {(a, b): n for a, b, n in sql_rows(data_dir, f"{GENUINE_STAGES} SELECT * FROM edges")}
-    found = {(a, b): n for a, b, n in rows(estimates.approx_overlap_by_author_sample(spark, data_dir))}
+    exact = by_pair(sql_rows(data_dir, f"{GENUINE_STAGES} SELECT * FROM edges"))
+    found = by_pair(rows(estimates.approx_overlap_by_author_sample(spark, data_dir)))
     assert found and all(n % 6 == 0 and 0 < n <= 6 * exact[pair] for pair, n in found.items())
     off = [abs(found.get(pair, 0) - n) > 6 * math.sqrt(n) for pair, n in exact.items() if n >= 20]
     assert sum(off) <= max(3, 0.1 * len(off))
@@ -72,11 +86,13 @@ def test_author_sample(spark, data_dir):
 
 def test_similar_communities(spark, data_dir):
     audience = audiences(data_dir)
-    exact = {(a, b): jaccard(audience[a], audience[b]) for a, b in combinations(sorted(audience), 2)}
-    found = {(a, b): score for a, b, score in rows(estimates.approx_similar_communities(spark, data_dir))}
+    pairs = combinations(sorted(audience), 2)
+    exact = {(a, b): jaccard(audience[a], audience[b]) for a, b in pairs}
+    found = by_pair(rows(estimates.approx_similar_communities(spark, data_dir)))
     wanted = {pair for pair, score in exact.items() if score >= 0.3}
     assert wanted and len(wanted - found.keys()) <= 0.05 * len(wanted)
-    assert all(exact[pair] >= 0.2 and abs(score - exact[pair]) < 0.05 for pair, score in found.items())
+    for pair, score in found.items():
+        assert exact[pair] >= 0.2 and abs(score - exact[pair]) < 0.05
 
 
 def assert_finds_similar_authors(found, memberships):
@@ -91,8 +107,9 @@ def assert_finds_similar_authors(found, memberships):
 
 
 def test_similar_authors_job(spark, large_dir):
-    memberships = sql_rows(large_dir, f"SELECT author, subreddit FROM {GENUINE_COMMENTS} WHERE {ATTRIBUTED}")
-    assert_finds_similar_authors(rows(estimates.approx_similar_authors(spark, large_dir)), memberships)
+    statement = f"SELECT author, subreddit FROM {GENUINE_COMMENTS} WHERE {ATTRIBUTED}"
+    found = rows(estimates.approx_similar_authors(spark, large_dir))
+    assert_finds_similar_authors(found, sql_rows(large_dir, statement))
 
 
 def test_similar_authors_among_copies_and_near_copies(spark):
@@ -116,7 +133,8 @@ def test_activity_quantiles(spark, data_dir):
         )
     )
     found = rows(estimates.approx_activity_quantiles(spark, data_dir))
-    assert sorted(row[:2] for row in found) == sorted((name, len(own)) for name, own in values.items())
+    sizes = sorted((name, len(own)) for name, own in values.items())
+    assert sorted(row[:2] for row in found) == sizes
     for name, size, *quantiles in found:
         for share, quantile in zip((0.5, 0.9, 0.99), quantiles, strict=True):
             first, last = math.floor((share - 0.005) * size), math.ceil((share + 0.005) * size)
@@ -137,5 +155,6 @@ def test_heavy_authors_job(spark, data_dir):
 
 
 def test_heavy_authors_exactly_at_the_share_survive_small_summaries(spark):
-    comments = spark.range(0, 90_000, 1, 3).selectExpr("if(id % 10 = 0, '', string(id % 999)) AS author")
+    author = "if(id % 10 = 0, '', string(id % 999)) AS author"
+    comments = spark.range(0, 90_000, 1, 3).selectExpr(author)
     assert_finds_heavy_authors(dict(rows(heavy_authors(comments, 10))), rows(comments), 10)

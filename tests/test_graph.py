@@ -61,7 +61,8 @@ def assert_good_clusters(found, edges):
     inner = [(a, b) for a, b in edges if cluster_of[a] == cluster_of[b]]
     loops = [(node, node) for node in plain_graphs.neighbors(edges)]
     assert_same_rows(found, plain_graphs.components(inner + loops))
-    assert plain_graphs.modularity(edges, cluster_of) >= 0.95 * plain_graphs.greedy_modularity(edges)
+    greedy = plain_graphs.greedy_modularity(edges)
+    assert plain_graphs.modularity(edges, cluster_of) >= 0.95 * greedy
 
 
 def test_components_of_a_long_chain_in_small_chunks(spark):
@@ -97,16 +98,19 @@ def test_triangles_across_several_bitmaps(edges):
 
 
 def test_pagerank_converges_on_parts_that_oscillate(edges):
-    assert dict(rows(pagerank(as_arcs(edges)))) == pytest.approx(plain_graphs.pagerank(EDGES), rel=1e-3)
+    found = dict(rows(pagerank(as_arcs(edges))))
+    assert found == pytest.approx(plain_graphs.pagerank(EDGES), rel=1e-3)
 
 
 def test_pagerank_job(spark, data_dir):
     expected = plain_graphs.pagerank(overlap_graph(data_dir)[1])
-    assert dict(rows(graph.community_pagerank(spark, data_dir))) == pytest.approx(expected, rel=1e-3)
+    found = dict(rows(graph.community_pagerank(spark, data_dir)))
+    assert found == pytest.approx(expected, rel=1e-3)
 
 
 def test_clusters_job(spark, data_dir):
-    assert_good_clusters(rows(graph.community_clusters(spark, data_dir)), overlap_graph(data_dir)[1])
+    found = rows(graph.community_clusters(spark, data_dir))
+    assert_good_clusters(found, overlap_graph(data_dir)[1])
 
 
 def test_core_numbers_job(spark, data_dir):
@@ -118,14 +122,16 @@ def test_core_numbers_job(spark, data_dir):
 
 def test_hops_job(spark, data_dir):
     audience, shared = overlap_graph(data_dir)
-    reached = plain_graphs.hops(shared, min(audience, key=lambda name: (-len(audience[name]), name)))
+    largest = min(audience, key=lambda name: (-len(audience[name]), name))
+    reached = plain_graphs.hops(shared, largest)
     unreached = [(name, None, None) for name in audience.keys() - {row[0] for row in reached}]
     assert_same_rows(rows(graph.overlap_hops(spark, data_dir)), reached + unreached)
 
 
 def test_spanning_forest_job(spark, data_dir):
     audience, shared = overlap_graph(data_dir)
-    forest = plain_graphs.spanning_forest({(a, b): jaccard(audience[a], audience[b]) for a, b in shared})
+    scores = {(a, b): jaccard(audience[a], audience[b]) for a, b in shared}
+    forest = plain_graphs.spanning_forest(scores)
     expected = [(a, b, shared[a, b], score) for a, b, score in forest]
     assert_same_rows(rows(graph.overlap_spanning_forest(spark, data_dir)), expected)
 
@@ -133,4 +139,5 @@ def test_spanning_forest_job(spark, data_dir):
 def test_bridges_job(spark, data_dir):
     audience, shared = overlap_graph(data_dir)
     links = [(a, b) for a, b in shared if 20 * shared[a, b] >= len(audience[a] | audience[b])]
-    assert_same_rows(rows(graph.bridge_communities(spark, data_dir)), plain_graphs.betweenness(links))
+    found = rows(graph.bridge_communities(spark, data_dir))
+    assert_same_rows(found, plain_graphs.betweenness(links))

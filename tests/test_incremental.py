@@ -17,7 +17,8 @@ def fail_to_commit(*_):
 
 def test_an_author_who_becomes_active_brings_their_old_communities(spark, tmp_path):
     def comments(*communities):
-        return table(spark, [("ann", name) for name in communities], "author string, subreddit string")
+        posts = [("ann", name) for name in communities]
+        return table(spark, posts, "author string, subreddit string")
 
     stored = StoredOverlap(spark, str(tmp_path))
     stored.add_comments(comments("a", "a", "b"), "january")
@@ -31,7 +32,7 @@ def test_an_author_who_becomes_active_brings_their_old_communities(spark, tmp_pa
 
 def test_an_author_who_falls_to_the_threshold_leaves_all_their_pairs(spark, tmp_path):
     schema = "id string, retrieved_on bigint, author string, subreddit string"
-    first = [(f"{who}{n}", 1, who, name) for who in "xy" for n, name in enumerate(["a", "a", "b", who])]
+    first = [(f"{who}{n}", 1, who, name) for who in "xy" for n, name in enumerate(f"aab{who}")]
     second = table(spark, [("x0", 2, "[deleted]", "a"), ("y0", 0, None, "a")], schema)
     stored = CrawledOverlap(spark, str(tmp_path))
     stored.merge(table(spark, first, schema), "first")
@@ -66,8 +67,9 @@ def test_merging_a_crawl_survives_a_stop_and_a_repeat(spark, awkward_dir, tmp_pa
     assert_same_rows(rows(reopen().read()), after)
 
 
-def test_backfill_resumes_without_redoing_finished_months(spark, awkward_dir, tmp_path, monkeypatch):
-    comments, stored = inputs.comments(spark, awkward_dir), months.overlap_table(spark, str(tmp_path))
+def test_backfill_resumes_without_redoing_months(spark, awkward_dir, tmp_path, monkeypatch):
+    comments = inputs.comments(spark, awkward_dir)
+    stored = months.overlap_table(spark, str(tmp_path))
     done = months.backfill_overlap(stored, comments, max_months=3, months_per_load=2)
     files = set(stored.read().inputFiles())
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

@@ -21,7 +21,8 @@ TABLE_JOBS = [name for name, job in JOBS.items() if "data_dir" in inspect.signat
 
 
 def assert_matches_statement(spark, name, data_dir):
-    actual, expected = JOBS[name](spark, data_dir).toArrow(), sql_table(data_dir, statement_of(name))
+    actual = JOBS[name](spark, data_dir).toArrow()
+    expected = sql_table(data_dir, statement_of(name))
     assert actual.column_names == expected.column_names
     assert_same_rows(arrow_rows(actual), arrow_rows(expected))
     return len(actual)

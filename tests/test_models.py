@@ -33,7 +33,8 @@ def learnable(data_dir, large_dir):
 
 
 def agreed(data_dir, labels, name, label):
-    statement = f"SELECT {name}, min({label}) FROM {labels} GROUP BY 1 HAVING count(DISTINCT {label}) = 1"
+    statement = f"""SELECT {name}, min({label}) FROM {labels}
+                    GROUP BY {name} HAVING count(DISTINCT {label}) = 1"""
     return dict(sql_rows(data_dir, statement))
 
 
@@ -56,8 +57,10 @@ def neighbor_agreement(points, data_dir):
     topic, audience = topics_of(data_dir), audiences(data_dir)
     names = [name for name in points if name in topic and len(audience[name]) >= 20]
     positions = np.array([points[name] for name in names])
-    distances = np.linalg.norm(positions[:, None] - positions, axis=2) + np.diag([np.inf] * len(names))
-    return np.mean([topic[name] == topic[names[row.argmin()]] for name, row in zip(names, distances)])
+    distances = np.linalg.norm(positions[:, None] - positions, axis=2)
+    np.fill_diagonal(distances, np.inf)
+    nearest = [names[place] for place in distances.argmin(axis=1)]
+    return np.mean([topic[name] == topic[other] for name, other in zip(names, nearest)])
 
 
 def test_embeddings(spark, data_dir, learnable):
@@ -75,7 +78,7 @@ def test_map_layout(spark, data_dir, learnable):
     audience = audiences(data_dir)
     found = rows(models.community_map_layout(spark, data_dir))
     place = {name: (x, y) for name, _, x, y in found}
-    assert_same_rows([row[:2] for row in found], [(name, len(own)) for name, own in audience.items()])
+    assert_same_rows([row[:2] for row in found], [(n, len(own)) for n, own in audience.items()])
     assert len(set(place.values())) == len(place)
     assert all(math.hypot(*point) < 2 for point in place.values())
     distances = [math.dist(place[a], place[b]) for a, b in combinations(place, 2)]
@@ -88,7 +91,8 @@ def test_map_layout(spark, data_dir, learnable):
 def test_topics(spark, data_dir, learnable):
     topic = topics_of(data_dir)
     found = rows(models.classify_community_topics(spark, data_dir))
-    assert_same_rows([row[:2] for row in found], [(n, use_of(n, topic)) for n in audiences(data_dir)])
+    uses = [(name, use_of(name, topic)) for name in audiences(data_dir)]
+    assert_same_rows([row[:2] for row in found], uses)
     assert {row[2] for row in found} <= {topic[name] for name, use, _ in found if use == "train"}
     if learnable:
         assert np.mean([guess == topic[name] for name, use, guess in found if use == "test"]) > 0.85
@@ -101,21 +105,24 @@ def test_bots(spark, data_dir, learnable):
     assert_same_rows([row[:2] for row in found], [(name, use_of(name, is_bot)) for name, in active])
     assert all(0 <= row[2] <= 1 for row in found)
     if learnable:
+        held_out = [(name, score) for name, use, score in found if use == "test"]
         bots, people = (
-            np.array([score for name, use, score in found if use == "test" and is_bot[name] == kind])
+            np.array([score for name, score in held_out if is_bot[name] == kind])
             for kind in (True, False)
         )
         assert np.mean(bots[:, None] > people) > 0.85
 
 
 def test_held_out_labels_do_not_reach_the_models(spark, awkward_dir):
-    graph, topics = inputs.genuine_graph(spark, awkward_dir), inputs.community_topics(spark, awkward_dir)
+    graph = inputs.genuine_graph(spark, awkward_dir)
+    topics = inputs.community_topics(spark, awkward_dir)
     guesses = [
         dict(rows(classify_topics(graph, labels).drop("label_use")))
         for labels in (topics, topics.where(label_use("community", "topic") != "test"))
     ]
     assert guesses[0] == guesses[1]
-    comments, verdicts = inputs.comments(spark, awkward_dir), read_table(spark, awkward_dir, "author_labels")
+    comments = inputs.comments(spark, awkward_dir)
+    verdicts = read_table(spark, awkward_dir, "author_labels")
     scores = [
         dict(rows(score_bots(comments, labels).drop("label_use")))
         for labels in (verdicts, verdicts.where(label_use("author", "is_bot") != "test"))
@@ -125,14 +132,15 @@ def test_held_out_labels_do_not_reach_the_models(spark, awkward_dir):
 
 def test_without_examples_of_bots_all_scores_are_equal(spark, awkward_dir):
     people = read_table(spark, awkward_dir, "author_labels").withColumn("is_bot", F.lit(False))
-    assert {row[2] for row in rows(score_bots(inputs.comments(spark, awkward_dir), people))} == {0.5}
+    scores = rows(score_bots(inputs.comments(spark, awkward_dir), people))
+    assert {row[2] for row in scores} == {0.5}
 
 
 def test_segments(spark, data_dir):
     audience = audiences(data_dir)
     own = communities_of(audience)
     found = rows(models.author_segments(spark, data_dir))
-    assert_same_rows([row[:2] for row in found], [(author, len(mine)) for author, mine in own.items()])
+    assert_same_rows([row[:2] for row in found], [(a, len(mine)) for a, mine in own.items()])
     authors, counts, segments, distances = (np.array(column, object) for column in zip(*found))
     assert set(segments) <= set(range(12))
     tastes = [frozenset(own[author]) for author in authors]
@@ -169,15 +177,17 @@ def test_recommendations(spark, data_dir, learnable):
     audience = audiences(data_dir, PAST_STAGES)
     own = communities_of(audience)
     lists = {author: [] for author in own}
-    for author, rank, community, affinity in sorted(rows(models.recommend_communities(spark, data_dir))):
-        assert rank == len(lists[author]) + 1 and all(affinity <= other for _, other in lists[author])
+    found = rows(models.recommend_communities(spark, data_dir))
+    for author, rank, community, affinity in sorted(found):
+        assert rank == len(lists[author]) + 1
+        assert all(affinity <= other for _, other in lists[author])
         lists[author].append((community, affinity))
     for author, offers in lists.items():
         candidates = audience.keys() - own[author]
         assert len(offers) == len(dict(offers).keys() & candidates) == min(10, len(candidates))
     if learnable:
         later = f"SELECT author, subreddit FROM forum_comments WHERE created_utc >= {NEW_MONTH}"
-        joined = {a: names for a, names in sets_by_first(sql_rows(data_dir, later)).items() if a in own}
+        joined = sets_by_first(row for row in sql_rows(data_dir, later) if row[0] in own)
         popular = sorted(audience, key=lambda name: (-len(audience[name]), name))
         hits = sum(bool(names & dict(lists[author]).keys()) for author, names in joined.items())
         popular_hits = sum(
@@ -190,7 +200,7 @@ def test_recommendations(spark, data_dir, learnable):
 def test_new_overlap(spark, data_dir, learnable):
     past, now = audiences(data_dir, PAST_STAGES), audiences(data_dir)
     candidates = [(a, b) for a, b in combinations(sorted(past), 2) if past[a].isdisjoint(past[b])]
-    best = sorted(candidates, key=lambda pair: (-len(past[pair[0]]) * len(past[pair[1]]), pair))[:1000]
+    best = sorted(candidates, key=lambda pair: -len(past[pair[0]]) * len(past[pair[1]]))[:1000]
     found = rows(models.predict_new_overlap(spark, data_dir))
     expected = [
         (a, b, rank, math.sqrt(len(past[a]) * len(past[b]))) for rank, (a, b) in enumerate(best, 1)
@@ -198,6 +208,7 @@ def test_new_overlap(spark, data_dir, learnable):
     assert_same_rows(found, expected)
     if learnable:
         predicted, overall = (
-            np.mean([not now[a].isdisjoint(now[b]) for a, b in pairs]) for pairs in (best, candidates)
+            np.mean([not now[a].isdisjoint(now[b]) for a, b in pairs])
+            for pairs in (best, candidates)
         )
         assert predicted > 8 * overall

@@ -127,8 +127,8 @@ def test_threads_that_everyone_is_in_are_not_expanded(spark):
     assert co_commenters(comments, 3).count() == 50_000
 
 
-@pytest.mark.parametrize("head_size", [1, 6, 12, 100])
-def test_pruned_suggestions_equal_scoring_everything(spark, head_size):
+@pytest.mark.parametrize("strip_width, first_strips", [(2, 1), (4, 3), (32, 4)])
+def test_pruned_suggestions_equal_scoring_everything(spark, strip_width, first_strips):
     members = random_members(4, 150, 30, 520) + [("loner", "nowhere")]
     own = sets_by_first(members)
     weights = Counter((a, b) for mine in own.values() for a in mine for b in mine if a != b)
@@ -145,8 +145,8 @@ def test_pruned_suggestions_equal_scoring_everything(spark, head_size):
         [(*pair, weight) for pair, weight in weights.items()],
         "community string, candidate string, weight bigint",
     )
-    suggestions = best_candidates(table(spark, members, MEMBERS), links, 3, head_size)
-    assert sorted(rows(suggestions)) == sorted(expected)
+    found = best_candidates(table(spark, members, MEMBERS), links, 3, strip_width, first_strips)
+    assert sorted(rows(found)) == sorted(expected)
 
 
 def cover_by_hand(audience, limit):

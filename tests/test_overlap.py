@@ -133,7 +133,8 @@ def test_plan_scans_two_columns_once_and_stays_in_the_jvm(spark, small_dir):
     assert plan.count("FileScan") == 1
     assert "ReadSchema: struct<author:string,subreddit:string>" in plan
     assert "PushedFilters: [IsNotNull(subreddit)]" in plan
-    assert not any(word in plan for word in ("Python", "Cartesian", "NestedLoop", "SinglePartition"))
+    for unwanted in ("Python", "Cartesian", "NestedLoop", "SinglePartition"):
+        assert unwanted not in plan
 
 
 def test_job_saves_the_pairs_and_never_overwrites(spark, small_dir, tmp_path):

@@ -1,6 +1,9 @@
 """Exports, stored tables and scratch space."""
 
+from itertools import product
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -17,8 +20,8 @@ COUNTS = Table("counts", {"name": "string", "count": "bigint"}, ("name",))
 
 
 def test_any_name_survives_csv(spark, tmp_path):
-    pieces = ['"', '""', "\\", ",", "\n", "\r", "\r\n", "\t", " ", "#", "\x00", "﻿", "a", ""]
-    names = ODD_NAMES + ["null", "a", "b"] + [x + y + z for x in pieces for y in pieces for z in pieces]
+    pieces = ['"', '""', "\\", ",", "\n", "\r", "\r\n", "\t", " ", "#", "\x00", "\ufeff", "a", ""]
+    names = [*ODD_NAMES, "null", "a", "b", *map("".join, product(pieces, repeat=3))]
     pairs = [(name, name[::-1], number) for number, name in enumerate(names)]
     written = write_csv(table(spark, pairs, "a string, b string, n bigint"), str(tmp_path / "csv"))
     assert sorted(rows(written), key=lambda row: row[2]) == pairs
@@ -107,6 +110,17 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared in path for path in workspace.materialize(spark.range(3)).inputFiles())
 
 
+def test_a_block_frees_its_own_scratch_tables_only(spark):
+    def exists(frame):
+        return Path(urlparse(frame.inputFiles()[0]).path).exists()
+
+    before = workspace.materialize(spark.range(1))
+    with workspace.short_lived_scratch(spark):
+        inside = workspace.materialize(before)
+        assert exists(inside)
+    assert not exists(inside) and exists(before) and exists(workspace.materialize(before))
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

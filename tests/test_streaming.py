@@ -49,7 +49,8 @@ def test_a_late_comment_joins_two_sessions(feed, bots):
     job = partial(AuthorSessions, excluded=bots)
     first = [("ann", "a", 1000), ("ann", "b", 2800), ("ann", "b", 6400), ("ann", "c", 6401)]
     noise = [("ann", "a", 8202), ("bot", "a", 1), ("bot", "b", 2), ("ann", "z", None)]
-    assert sorted(feed(job, first + noise)) == [("ann", 1000, 2800, 2, 2), ("ann", 6400, 6401, 2, 2)]
+    apart = [("ann", 1000, 2800, 2, 2), ("ann", 6400, 6401, 2, 2)]
+    assert sorted(feed(job, first + noise)) == apart
     assert feed(job, [("ann", "a", 4600)], crash=True) == [("ann", 1000, 6401, 5, 3)]
     assert feed(job, [("ann", "d", 0), ("ann", "a", 7000)]) == [("ann", 0, 8202, 8, 4)]
 
@@ -84,7 +85,8 @@ def test_a_late_comment_amends_its_own_week(feed, bots):
 
 
 def test_repeated_deliveries_are_dropped_across_restarts(feed):
-    first, second = [("1", None, None), ("1", "a", 5), (None, "a", 5)], [("1", None, None), ("2", "a", 5)]
+    first = [("1", None, None), ("1", "a", 5), (None, "a", 5)]
+    second = [("1", None, None), ("2", "a", 5)]
     feed(UniqueComments, first + first, UniqueComments.SCHEMA, crash=True)
     assert_same_rows(feed(UniqueComments, second, UniqueComments.SCHEMA), [first[1], *second])
 
@@ -92,7 +94,8 @@ def test_repeated_deliveries_are_dropped_across_restarts(feed):
 def test_each_line_is_stored_once_in_the_table_or_the_quarantine(spark, feed, tmp_path):
     schema = "line_id bigint, archive_month string, line string"
     # The cut line is made up for the test.
-    feed(LineIngest, [(1, "2022-01", '{"author":"a"}'), (2, "2022-01", '{"aut')], schema, crash=True)
+    first = [(1, "2022-01", '{"author":"a"}'), (2, "2022-01", '{"aut')]
+    feed(LineIngest, first, schema, crash=True)
     stored = feed(LineIngest, [(3, "2022-02", '{"author":"a"}'), (4, "2022-02", "")], schema)
     assert sorted(stored) == [(1, "2022-01", "a", None, None), (3, "2022-02", "a", None, None)]
     quarantine = LineIngest(spark, str(tmp_path / "job")).quarantine()
