@@ -10,12 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coaudience.operators.activity import (
-    ACTIVITY_THRESHOLD,
-    author_total,
-    community_totals,
-    count_memberships,
-)
+from coaudience.operators.activity import ACTIVITY_THRESHOLD, author_total, count_memberships
 from coaudience.operators.pairs import PAIR, attach_to_both, member_pairs
 from coaudience.sources.upsert_store import Delivery, Table, UpsertStore
 from coaudience.workspace import materialize
@@ -79,20 +74,19 @@ class StoredOverlap:
         differences = materialize(differences)
         in_scope = self._affected_scope(differences)
 
-        def stored(table: Table, matching: DataFrame, *key: str) -> DataFrame:
-            return self.store.versions(table, matching.select(*self._scope, *key)).where(in_scope)
+        def stored(table: Table, matching: DataFrame | None = None) -> DataFrame:
+            return self.store.versions(table, matching).where(in_scope)
 
-        known = stored(self._memberships, differences, "author")
+        known = stored(self._memberships, differences.select(*self._scope, "author"))
         authored = differences.where("author IS NOT NULL")
         memberships = materialize(_add(self._memberships, known, authored))
         delivery.upsert(self._memberships, memberships.where("comments <> before"), "comments = 0")
 
-        totals = community_totals(differences, self._scope)
-        sizes = _add(self._sizes, stored(self._sizes, totals, "community"), totals)
-        delivery.upsert(self._sizes, sizes, "comments = 0")
+        sizes = _add(self._sizes, stored(self._sizes), differences)
+        delivery.upsert(self._sizes, sizes.where("comments <> before"), "comments = 0")
 
         moved = materialize(self._pair_differences(memberships))
-        pairs = _add(self._pairs, stored(self._pairs, moved, *PAIR), moved)
+        pairs = _add(self._pairs, stored(self._pairs, moved.select(*self._pairs.key)), moved)
         pairs = pairs.withColumnRenamed("before", "shared_before")
         delivery.upsert(self._pairs, pairs, "shared_authors = 0")
 

@@ -1,8 +1,8 @@
 """Which communities without a shared author will gain one, by preferential attachment.
 
-Authors move between two communities roughly in proportion to both audiences (Liben-Nowell and
-Kleinberg, 2003). That score rises with either audience, so the best unlinked pairs are found
-exactly from the communities' ranks, without looking at all pairs.
+Authors move between two communities roughly in proportion to both their sizes (Liben-Nowell and
+Kleinberg, 2003). That score rises with either size, so the best unlinked pairs are found exactly
+from the communities' ranks, without looking at all pairs.
 """
 
 import math
@@ -11,36 +11,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coaudience.graph.community_graph import CommunityGraph
+from coaudience.operators.activity import keep_active
 from coaudience.operators.pairs import PAIR, both_directions
 from coaudience.operators.ranking import top_ranked, with_global_rank
+from coaudience.workspace import parallelism
 
 
-def likely_links(graph: CommunityGraph, limit: int) -> DataFrame:
+def likely_links(memberships: DataFrame, limit: int) -> DataFrame:
     """The ``limit`` unlinked pairs with the highest ``link_score``, and their ``pair_rank``.
 
-    The score is the geometric mean of the two audiences.
+    Only active authors link communities, and only communities with one are paired. The score is
+    the geometric mean of the two numbers of authors. It includes the inactive ones, because they
+    create links as they become active.
     """
+    graph = CommunityGraph(keep_active(memberships))
+    visitors = memberships.groupBy("community").agg(F.count("author").alias("visitors"))
     degrees = (
         both_directions(graph.matrix)
         .groupBy(F.col("community_a").alias("community"))
-        .agg(F.max("shared_authors").alias("audience"), F.expr("count(*) - 1 AS degree"))
+        .agg(F.expr("count(*) - 1 AS degree"))
     )
-    ranked = with_global_rank(degrees, [F.desc("audience"), "community"], "place")
+    order = [F.desc("visitors"), "community"]
+    ranked = with_global_rank(degrees.join(visitors, "community"), order, "place")
+    unlinked = _contenders(ranked, graph, limit).join(graph.pairs(), list(PAIR), "left_anti")
+    best = top_ranked(unlinked, [F.desc("link_score"), *PAIR], limit, "pair_rank")
+    return best.select(*PAIR, "pair_rank", "link_score")
+
+
+def _contenders(ranked: DataFrame, graph: CommunityGraph, limit: int) -> DataFrame:
+    """Scored pairs, linked or not, that include ``limit`` unlinked ones with the best scores."""
     # These leaders alone have `limit` unlinked pairs, which no pair of other communities beats.
-    leaders = ranked.where(F.col("place") <= math.isqrt(2 * (graph.edge_count + limit)) + 2)
+    last_leader = min(math.isqrt(2 * (graph.edge_count + limit)) + 2, graph.node_count - 1)
     # After passing all its links and `limit` more communities, a leader has met its best partners.
     places = f"sequence(place + 1, least(place + degree + {limit}, {graph.node_count}))"
-    partners = ranked.selectExpr("place", "community AS partner", "audience AS partner_audience")
-    candidates = (
-        leaders.where(F.col("place") < graph.node_count)
-        .selectExpr("community", "audience", f"explode({places}) AS place")
+    partners = ranked.selectExpr("place", "community AS partner", "visitors AS partner_visitors")
+    return (
+        ranked.where(F.col("place") <= last_leader)
+        .repartition(parallelism(ranked.sparkSession), "place")
+        .selectExpr("community", "visitors", f"explode({places}) AS place")
         .join(partners, "place")
         .selectExpr(
             "least(community, partner) AS community_a",
             "greatest(community, partner) AS community_b",
-            "sqrt(double(audience) * partner_audience) AS link_score",
+            "sqrt(double(visitors) * partner_visitors) AS link_score",
         )
-        .join(graph.pairs(), list(PAIR), "left_anti")
     )
-    best = top_ranked(candidates, [F.desc("link_score"), *PAIR], limit, "pair_rank")
-    return best.select(*PAIR, "pair_rank", "link_score")

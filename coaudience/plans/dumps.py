@@ -109,9 +109,8 @@ def _restore_lines(spark: SparkSession, data_dir: str) -> str:
 def _restore_archives(
     spark: SparkSession, data_dir: str, report_path: str | None = None
 ) -> Archives:
-    folder = scratch_path(spark, "archives")
-    listing = save_payloads(read_table(spark, data_dir, "archive_files"), folder)
-    return Archives(folder, listing, report_path)
+    files = read_table(spark, data_dir, "archive_files")
+    return Archives(save_payloads(files), files, report_path)
 
 
 def _save_overlap(lines: DataFrame, path: str, threshold: int, fraction: float) -> DataFrame:

@@ -47,7 +47,7 @@ def approx_similar_authors(
     spark: SparkSession, data_dir: str, jaccard: float = 0.8, min_communities: int = 8
 ) -> DataFrame:
     """Pairs of authors who use nearly the same communities, such as second accounts."""
-    memberships = count_memberships(inputs.genuine_comments(spark, data_dir))
+    memberships = inputs.genuine_memberships(spark, data_dir)
     return minhash.similar_authors(memberships, jaccard, min_communities)
 
 

@@ -41,12 +41,17 @@ def all_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_active(count_memberships(comments(spark, data_dir)))
 
 
-def genuine_members(spark: SparkSession, data_dir: str, before: int | None = None) -> DataFrame:
-    """The memberships of active authors who are not excluded, optionally only ``before`` a time."""
+def genuine_memberships(spark: SparkSession, data_dir: str, before: int | None = None) -> DataFrame:
+    """The memberships of all authors who are not excluded, optionally only ``before`` a time."""
     rows = comments(spark, data_dir)
     if before is not None:
         rows = rows.where(rows.created_utc < before)
-    return keep_active(without_authors(count_memberships(rows), excluded_authors(spark, data_dir)))
+    return without_authors(count_memberships(rows), excluded_authors(spark, data_dir))
+
+
+def genuine_members(spark: SparkSession, data_dir: str, before: int | None = None) -> DataFrame:
+    """The `genuine_memberships` of active authors."""
+    return keep_active(genuine_memberships(spark, data_dir, before))
 
 
 def genuine_graph(spark: SparkSession, data_dir: str) -> CommunityGraph:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coaudience.graph.community_graph import CommunityGraph
 from coaudience.models.bots import score_bots
 from coaudience.models.embeddings import embed_communities
 from coaudience.models.labels import with_label
@@ -66,5 +65,4 @@ def predict_new_overlap(
     spark: SparkSession, data_dir: str, cutoff: int = NEW_MONTH, limit: int = 1000
 ) -> DataFrame:
     """The pairs without a shared author before a cutoff that are likeliest to gain one."""
-    past = CommunityGraph(inputs.genuine_members(spark, data_dir, before=cutoff))
-    return likely_links(past, limit)
+    return likely_links(inputs.genuine_memberships(spark, data_dir, before=cutoff), limit)

@@ -35,11 +35,12 @@ REPORT_SCHEMA = pa.schema(
 Batches = Iterator[pa.RecordBatch]
 
 
-def save_payloads(files: DataFrame, folder: str) -> DataFrame:
-    """Write each row's ``payload`` to ``folder`` under its ``file_name``; returns the listing."""
+def save_payloads(files: DataFrame) -> str:
+    """Write each row's ``payload`` under its ``file_name`` to a new scratch folder, and name it."""
+    folder = scratch_path(files.sparkSession, "archives")
     task = partial(_save_files, Folder(files.sparkSession, folder).uri())
     files.select("file_name", "payload").mapInArrow(task, "file_name string").count()
-    return files.select("file_name", "listed_sha256")
+    return folder
 
 
 def list_folder(spark: SparkSession, folder: str, checksums: str | None = None) -> DataFrame:

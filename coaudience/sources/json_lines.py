@@ -103,31 +103,37 @@ def quarantine(lines: DataFrame, path: str) -> DataFrame:
 
 
 def schema_drift(lines: DataFrame) -> DataFrame:
-    """How many object lines of each ``archive_month`` have each top-level key with each type.
+    """How many object lines of each ``archive_month`` have each top-level key with each type."""
+    json_type = """CASE chr(initial) WHEN 'n' THEN 'null' WHEN ' ' THEN 'string'
+                        WHEN '{' THEN 'object' WHEN '[' THEN 'array'
+                        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
+    month_objects = "sum(if(field_name IS NULL, line_count, 0)) OVER (PARTITION BY archive_month)"
+    return (
+        _top_level_keys(lines)
+        .groupBy("archive_month", "field_name", "initial")
+        .count()
+        .groupBy("archive_month", "field_name", F.expr(json_type).alias("json_type"))
+        .agg(F.sum("count").alias("line_count"))
+        .selectExpr("*", f"{month_objects} AS month_objects")
+        .where("field_name IS NOT NULL")
+    )
+
+
+def _top_level_keys(lines: DataFrame) -> DataFrame:
+    """Each object's keys with the code of their last value's ``initial``, and one null key.
 
     Read as text, the string ``"1"`` looks like the number ``1``. So the line is read a second
     time with a space after every quote. That keeps it valid and its keys in place, and makes
     exactly the strings begin with a space; the first character of a value then gives its type.
     """
-    json_type = """CASE coalesce(left(value, 1), '') WHEN '' THEN 'null' WHEN ' ' THEN 'string'
-                        WHEN '{' THEN 'object' WHEN '[' THEN 'array'
-                        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
     spaced = """map_values(from_json(replace(line, '"', '" '), 'map<string, string>'))"""
-    objects = (
+    overridden = "repeats AND array_contains(slice(names, place + 2, size(names)), field_name)"
+    return (
         with_json_object(lines, F.col("line"), "map<string, string>", "entries")
         .where("entries IS NOT NULL")
         .selectExpr("archive_month", "map_keys(entries) AS names", f"{spaced} AS texts")
-    )
-    # Each object also yields one null name, which counts the objects in the same pass.
-    keys = objects.selectExpr("*", "posexplode(array_append(names, NULL)) AS (place, field_name)")
-    overridden = "array_contains(slice(names, place + 2, size(names)), field_name)"
-    counts = (
-        keys.where(f"field_name IS NULL OR NOT {overridden}")
-        .selectExpr("archive_month", "field_name", "get(texts, place) AS value")
-        .groupBy("archive_month", "field_name", F.expr(json_type).alias("json_type"))
-        .agg(F.count("*").alias("line_count"))
-    )
-    month_objects = "sum(if(field_name IS NULL, line_count, 0)) OVER (PARTITION BY archive_month)"
-    return counts.selectExpr("*", f"{month_objects} AS month_objects").where(
-        "field_name IS NOT NULL"
+        .selectExpr("*", "size(array_distinct(names)) < size(names) AS repeats")
+        .selectExpr("*", "posexplode(array_append(names, NULL)) AS (place, field_name)")
+        .where(f"field_name IS NULL OR NOT ({overridden})")
+        .selectExpr("archive_month", "field_name", "ascii(nvl(get(texts, place), 'n')) AS initial")
     )

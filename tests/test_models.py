@@ -18,7 +18,7 @@ from coaudience.plans.inputs_sql import ALL_STAGES, GENUINE_COMMENTS, stages
 from coaudience.sources.tables import read_table
 from tests.helpers import assert_same_rows, audiences, rows, sets_by_first, sql_rows
 
-PAST_STAGES = stages(f"(SELECT * FROM {GENUINE_COMMENTS} WHERE created_utc < {NEW_MONTH})")
+PAST = f"(SELECT * FROM {GENUINE_COMMENTS} WHERE created_utc < {NEW_MONTH})"
 
 
 @pytest.fixture(params=["large_dir", "awkward_dir"])
@@ -174,7 +174,7 @@ def test_themes(spark, data_dir, learnable):
 
 
 def test_recommendations(spark, data_dir, learnable):
-    audience = audiences(data_dir, PAST_STAGES)
+    audience = audiences(data_dir, stages(PAST))
     own = communities_of(audience)
     lists = {author: [] for author in own}
     found = rows(models.recommend_communities(spark, data_dir))
@@ -198,13 +198,12 @@ def test_recommendations(spark, data_dir, learnable):
 
 
 def test_new_overlap(spark, data_dir, learnable):
-    past, now = audiences(data_dir, PAST_STAGES), audiences(data_dir)
+    past, now = audiences(data_dir, stages(PAST)), audiences(data_dir)
     candidates = [(a, b) for a, b in combinations(sorted(past), 2) if past[a].isdisjoint(past[b])]
-    best = sorted(candidates, key=lambda pair: -len(past[pair[0]]) * len(past[pair[1]]))[:1000]
+    size = {name: len(own) for name, own in audiences(data_dir, stages(PAST, "true")).items()}
+    best = sorted(candidates, key=lambda pair: -size[pair[0]] * size[pair[1]])[:1000]
     found = rows(models.predict_new_overlap(spark, data_dir))
-    expected = [
-        (a, b, rank, math.sqrt(len(past[a]) * len(past[b]))) for rank, (a, b) in enumerate(best, 1)
-    ]
+    expected = [(a, b, rank, math.sqrt(size[a] * size[b])) for rank, (a, b) in enumerate(best, 1)]
     assert_same_rows(found, expected)
     if learnable:
         predicted, overall = (
