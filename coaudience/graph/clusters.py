@@ -2,7 +2,7 @@
 
 Nodes move to the neighboring cluster that raises modularity most, the clusters become the nodes
 of a coarser graph, and so on until nothing moves. Blocks move their nodes at the same time. To
-keep nodes of different blocks from swapping places forever, only a random half may move in each
+keep nodes of different blocks from swapping places forever, only a random share may move in each
 sweep, as in Hamann et al. (2018).
 """
 
@@ -31,6 +31,7 @@ from coaudience.workspace import broadcast_if_small, materialize, materialize_me
 ship_with_tasks(__name__)
 
 SWEEPS_PER_LEVEL = 8
+MOVING_SHARE = 0.75
 # A level ends early once no more than this share of its nodes would still like to move.
 SETTLED_SHARE = 0.02
 LOCAL_SWEEPS = 30
@@ -71,7 +72,7 @@ def _move_nodes(graph: DataFrame, size: dict[str, int], blocks: int) -> tuple[Da
     placement = graph.groupBy(F.col("src").alias("dst"), F.col("src").alias("label")).agg(
         F.sum("weight").alias("volume")
     )
-    sweeps, share = (SWEEPS_PER_LEVEL, 0.5) if blocks > 1 else (1, 1.0)
+    sweeps, share = (SWEEPS_PER_LEVEL, MOVING_SHARE) if blocks > 1 else (1, 1.0)
     for sweep in range(sweeps):
         summed = (
             in_blocks(graph.join(broadcast_if_small(placement, 3 * size["nodes"]), "dst"), blocks)

@@ -24,7 +24,6 @@ PULL = 0.8
 PUSH = 0.45
 # The map settles within the unit circle, which this many cells span in each direction.
 GRID_CELLS = 16
-SOFTENING = (1 / GRID_CELLS) ** 2
 
 AXES = ("x", "y")
 
@@ -62,7 +61,8 @@ def _grid(places: DataFrame) -> str:
 
 def _step(places: DataFrame, springs: DataFrame) -> DataFrame:
     def moved(place: int, axis: str) -> str:
-        spacing = f"pow(x - cell[0], 2) + pow(y - cell[1], 2) + {SOFTENING}D"
+        # A cell pushes like a disc as large as its share, so nothing is flung away from its center.
+        spacing = "pow(x - cell[0], 2) + pow(y - cell[1], 2) + cell[2]"
         force = f"cell[2] * ({axis} - cell[{place}]) / ({spacing})"
         repulsion = f"aggregate(grid, 0D, (total, cell) -> total + {force})"
         attraction = f"coalesce(target_{axis} - {axis}, 0)"

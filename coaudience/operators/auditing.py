@@ -1,5 +1,7 @@
 """Checks of the input and accounts of a run, for deciding whether to trust its result."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ from coaudience.workspace import materialize
 DIGEST_BYTES = 32
 
 
+def stack(*tables: DataFrame) -> DataFrame:
+    """Put unrelated tables under each other, so that one aggregate can report on all of them."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
 def field_profile(rows: DataFrame) -> DataFrame:
     """Rows, nulls, distinct values and the count of the commonest value, for every column.
 
@@ -108,9 +115,7 @@ def stage_counts(comments: DataFrame, threshold: int = ACTIVITY_THRESHOLD) -> Da
         (F.sum("comments") > threshold).alias("active"),
     )
     cells = count_shared(keep_active(placed, threshold), with_self=True)
-    facts = communities.unionByName(authors, allowMissingColumns=True).unionByName(
-        cells.selectExpr("community_a = community_b AS diagonal"), allowMissingColumns=True
-    )
+    facts = stack(communities, authors, cells.selectExpr("community_a = community_b AS diagonal"))
     totals = {
         "input_comments": "sum(community_comments)",
         "placed_comments": "sum(community_comments) FILTER (WHERE community IS NOT NULL)",

@@ -9,7 +9,7 @@ squared, and a large group is spread over the whole cluster. Ordinary groups are
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coaudience.workspace import parallelism
@@ -40,44 +40,54 @@ def member_pairs(
 
     The rows are streamed, so an aggregate on top of them sums pairs before any is shuffled.
     """
-    marked = involving or "true"
-    ordered = Window.partitionBy(*group).orderBy(*([F.desc(involving)] if involving else []), item)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     fields = [item, *carry]
-    placed = members.select(
-        *group,
-        *fields,
-        F.expr(marked).alias("_marked"),
-        F.row_number().over(ordered).alias("_place"),
-        F.count("*").over(whole).alias("_size"),
-        F.count_if(F.expr(marked)).over(whole).alias("_marks"),
+    lined_up = _line_up(members, group, item, involving)
+    if not with_self:
+        lined_up = lined_up.where("_size > 1")
+    tiles = _tiles(lined_up, group, fields, block_size)
+    both_members = (f"{side}.{name} AS {name}_{side}" for name in fields for side in "ab")
+    return (
+        tiles.selectExpr(*group, "_seconds", "explode(_firsts) AS a")
+        .selectExpr(*group, "a", "explode(_seconds) AS b")
+        .where("a._place <= b._place" if with_self else "a._place < b._place")
+        .selectExpr(*group, *both_members)
+    )
+
+
+def _line_up(members: DataFrame, group: Sequence[str], item: str, marked: str | None) -> DataFrame:
+    """Add each member's ``_place``, marked ones first, and the group's ``_size`` and ``_marks``."""
+    order = f"{marked} DESC, {item}" if marked else item
+    ordered = f"PARTITION BY {', '.join(group)} ORDER BY {order}"
+    whole = f"{ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    return members.selectExpr(
+        "*",
+        f"row_number() OVER ({ordered}) AS _place",
+        f"count(*) OVER ({whole}) AS _size",
+        f"count_if({marked or 'true'}) OVER ({whole}) AS _marks",
     ).where("_marks > 0")
 
-    last_partner = f"(if(_marked, _size, _marks) - 1) div {block_size}"
-    copies = placed.selectExpr(
-        *group,
-        f"struct(_place, {', '.join(fields)}) AS _member",
-        "_marked",
-        f"(_place - 1) div {block_size} AS _block",
-        f"explode(sequence(0, {last_partner})) AS _partner",
-    ).selectExpr("*", "least(_block, _partner) AS _low", "greatest(_block, _partner) AS _high")
 
+def _tiles(
+    lined_up: DataFrame, group: Sequence[str], fields: Sequence[str], block_size: int
+) -> DataFrame:
+    """Each tile's ``_firsts``, the marked members of its lower block, and its ``_seconds``."""
+    last_partner = f"(if(_place <= _marks, _size, _marks) - 1) div {block_size}"
+    member = f"struct(_place, {', '.join(fields)})"
     tile = [*group, "_low", "_high"]
-    tiles = (
-        copies.repartition(parallelism(members.sparkSession), *tile)
+    return (
+        lined_up.selectExpr(
+            "*",
+            f"(_place - 1) div {block_size} AS _block",
+            f"explode(sequence(0, {last_partner})) AS _partner",
+        )
+        .selectExpr("*", "least(_block, _partner) AS _low", "greatest(_block, _partner) AS _high")
+        .repartition(parallelism(lined_up.sparkSession), *tile)
         .groupBy(*tile)
         .agg(
-            F.expr("collect_list(if(_block = _low AND _marked, _member, NULL)) AS _firsts"),
-            F.expr("collect_list(if(_block = _high, _member, NULL)) AS _seconds"),
+            F.expr(f"collect_list(if(_block = _low AND _place <= _marks, {member}, NULL)) _firsts"),
+            F.expr(f"collect_list(if(_block = _high, {member}, NULL)) _seconds"),
         )
     )
-    both_members = (f"{side}.{name} AS {name}_{side}" for name in fields for side in "ab")
-    return (
-        tiles.selectExpr(*group, "_seconds", "explode(_firsts) AS a")
-        .selectExpr(*group, "a", "explode(_seconds) AS b")
-        .where("a._place <= b._place" if with_self else "a._place < b._place")
-        .selectExpr(*group, *both_members)
-    )
 
 
 def count_shared(

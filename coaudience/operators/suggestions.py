@@ -17,7 +17,7 @@ from coaudience.operators.ranking import top_per_group, with_global_rank
 from coaudience.workspace import materialize, parallelism
 
 STRIP_WIDTH = 32
-FIRST_STRIPS = 4
+FIRST_STRIPS = 8
 
 # Scores must stay below this. A link to itself as far below zero rules a community out for members.
 SCORE_LIMIT = 2**56
@@ -48,13 +48,15 @@ def best_candidates(
 
     def best(scores: DataFrame) -> DataFrame:
         order = [F.desc("score"), "community"]
-        return top_per_group(scores, ["author"], order, limit, "suggestion_rank")
+        ranked = top_per_group(scores, ["author"], order, limit, "suggestion_rank")
+        return ranked.select("author", "community", "suggestion_rank", "score")
 
     early = materialize(best(scored(members, strips.where(is_first))))
-    unsettled = _unsettled(members, strips.where(~is_first), early, limit)
+    unsettled = materialize(_unsettled(members, strips.where(~is_first), early, limit))
+    if unsettled.isEmpty():
+        return early
     late = scored(members.join(unsettled, "author", "left_semi"), strips.where(~is_first))
-    final = best(early.drop("suggestion_rank").unionByName(late))
-    return final.select("author", "community", "suggestion_rank", "score")
+    return best(early.drop("suggestion_rank").unionByName(late))
 
 
 def _slots(links: DataFrame, width: int) -> DataFrame:

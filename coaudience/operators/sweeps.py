@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coaudience.functions.hashing import sample_step
+from coaudience.functions.vectors import array_of
 from coaudience.operators.activity import (
     ACTIVITY_THRESHOLD,
     author_total,
@@ -17,6 +18,7 @@ from coaudience.operators.activity import (
     count_memberships,
     keep_active,
 )
+from coaudience.operators.auditing import stack
 from coaudience.operators.overlap import strongest_pairs
 from coaudience.operators.pairs import PAIR, attach_to_both, member_pairs
 from coaudience.workspace import materialize
@@ -30,66 +32,71 @@ class SampleSweep:
     def __init__(
         self, comments: DataFrame, steps: int = SAMPLE_STEPS, threshold: int = ACTIVITY_THRESHOLD
     ):
-        self.steps = range(1, steps + 1)
-        self.memberships = materialize(
+        self._steps = range(1, steps + 1)
+        self._threshold = threshold
+        self._counts = materialize(
             comments.select("author", "subreddit", sample_step(steps).alias("step"))
             .groupBy("author", F.col("subreddit").alias("community"))
-            .agg(*(F.expr(f"count_if(step <= {step}) AS upto_{step}") for step in self.steps))
+            .agg(*(F.expr(f"count_if(step <= {step}) AS upto_{step}") for step in self._steps))
         )
-        counts_at = (
-            F.when((F.col(f"upto_{step}") > 0) & (author_total(f"upto_{step}") > threshold), step)
-            for step in self.steps
-        )
-        # A membership's `since` is the first step that holds it and makes its author active.
-        self.members = materialize(
-            self.memberships.where("community IS NOT NULL")
-            .select("author", "community", F.coalesce(*counts_at).alias("since"))
-            .where("since IS NOT NULL")
-        )
-
-    @staticmethod
-    def _pairs(members: DataFrame) -> DataFrame:
-        pairs = member_pairs(members, carry=["since"])
-        return pairs.selectExpr(*PAIR, "greatest(since_a, since_b) AS since")
+        self._memberships = self._counts.where("community IS NOT NULL")
 
     def run(self) -> tuple[DataFrame, DataFrame]:
         """Comments, active authors and pairs at each step; and the last step's overlap table."""
         pairs = materialize(
-            self._pairs(self.members)
+            _pairs_since(self._members())
             .groupBy(*PAIR)
             .agg(F.count("*").alias("shared_authors"), F.min("since").alias("since"))
         )
-        authors = self.members.groupBy("author").agg(F.min("since").alias("author_since"))
-        facts = self.memberships.unionByName(authors, allowMissingColumns=True).unionByName(
-            pairs.selectExpr("since AS pair_since"), allowMissingColumns=True
+        authors = (
+            self._memberships.where("author IS NOT NULL")
+            .groupBy("author")
+            .agg(*(F.expr(f"sum(upto_{step}) AS activity_{step}") for step in self._steps))
         )
-        per_step = (
+        per_step = array_of(
             f"""struct({step} AS step,
                        coalesce(sum(upto_{step}), 0) AS sampled_comments,
-                       count_if(author_since <= {step}) AS active_authors,
-                       count_if(pair_since <= {step}) AS pair_count)"""
-            for step in self.steps
+                       count_if(activity_{step} > {self._threshold}) AS active_authors,
+                       count_if(since <= {step}) AS pair_count)"""
+            for step in self._steps
         )
-        summary = facts.selectExpr(f"inline(array({', '.join(per_step)}))")
-        sizes = community_totals(self.memberships, size=f"upto_{self.steps[-1]}")
+        summary = stack(self._counts, authors, pairs).selectExpr(f"inline({per_step})")
+        sizes = community_totals(self._memberships, size=f"upto_{self._steps[-1]}")
         return summary, attach_to_both(pairs.drop("since"), sizes)
 
     def bias(self, limit: int) -> DataFrame:
         """The share of each of the ``limit`` strongest overlaps that survives at each step."""
-        strongest = materialize(strongest_pairs(self.members, limit))
+        members = materialize(self._members())
+        strongest = materialize(strongest_pairs(members, limit))
         involved = strongest.select(F.explode(F.array(*PAIR)).alias("community"))
-        arrivals = (
-            self._pairs(self.members.join(involved, "community", "left_semi"))
+        per_step = array_of(
+            f"struct({step} AS step, count_if(since <= {step}) AS sampled_authors)"
+            for step in self._steps
+        )
+        retained = "sampled_authors / shared_authors AS retained"
+        return (
+            _pairs_since(members.join(involved, "community", "left_semi"))
             .join(strongest, list(PAIR))
             .groupBy(*PAIR, "shared_authors")
+            .agg(F.expr(f"inline({per_step})"))
+            .selectExpr(*PAIR, "step", "shared_authors", "sampled_authors", retained)
         )
-        per_step = (
-            f"struct({step} AS step, count_if(since <= {step}) AS sampled_authors)"
-            for step in self.steps
+
+    def _members(self) -> DataFrame:
+        """Memberships with ``since``: the first step that has them and makes the author active."""
+        counted_at = (
+            F.when(
+                (F.col(f"upto_{step}") > 0) & (author_total(f"upto_{step}") > self._threshold), step
+            )
+            for step in self._steps
         )
-        counts = arrivals.agg(F.expr(f"inline(array({', '.join(per_step)}))"))
-        retained = "sampled_authors / shared_authors AS retained"
-        return counts.selectExpr(*PAIR, "step", "shared_authors", "sampled_authors", retained)
+        since = F.coalesce(*counted_at).alias("since")
+        return self._memberships.select("author", "community", since).where("since IS NOT NULL")
+
+
+def _pairs_since(members: DataFrame) -> DataFrame:
+    pairs = member_pairs(members, carry=["since"])
+    return pairs.selectExpr(*PAIR, "greatest(since_a, since_b) AS since")
 
 
 def threshold_sweep(comments: DataFrame, thresholds: Sequence[int]) -> DataFrame:
@@ -104,7 +111,7 @@ def threshold_sweep(comments: DataFrame, thresholds: Sequence[int]) -> DataFrame
         .groupBy(*PAIR)
         .agg(F.max("author_comments_a").alias("busiest_author"))
     )
-    per_threshold = (
+    per_threshold = array_of(
         f"""struct({threshold} AS threshold,
                    count_if(author_comments > {threshold}) AS active_authors,
                    count_if(busiest_author > {threshold}) AS pair_count,
@@ -112,5 +119,4 @@ def threshold_sweep(comments: DataFrame, thresholds: Sequence[int]) -> DataFrame
                        AS shared_total)"""
         for threshold in map(int, thresholds)
     )
-    facts = authors.unionByName(pairs, allowMissingColumns=True)
-    return facts.selectExpr(f"inline(array({', '.join(per_threshold)}))")
+    return stack(authors, pairs).selectExpr(f"inline({per_threshold})")
