@@ -10,8 +10,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coaudience.operators.activity import ACTIVITY_THRESHOLD, author_total, count_memberships
-from coaudience.operators.pairs import PAIR, attach_to_both, member_pairs
+from coaudience.operators.activity import (
+    ACTIVITY_THRESHOLD,
+    author_total,
+    community_totals,
+    count_memberships,
+    keep_active,
+)
+from coaudience.operators.pairs import PAIR, attach_to_both, count_shared, member_pairs
 from coaudience.sources.upsert_store import Delivery, Table, UpsertStore
 from coaudience.workspace import materialize
 
@@ -33,34 +39,41 @@ class StoredOverlap:
     ):
         scope = dict(scope or {})
 
-        def table(name: str, key: Sequence[str], counts: Sequence[str]) -> Table:
-            columns = scope | dict.fromkeys(key, "string") | dict.fromkeys(counts, "bigint")
-            return Table(name, columns, (*scope, *key))
+        def table(name: str, key: Sequence[str], **values: str) -> Table:
+            return Table(name, scope | dict.fromkeys(key, "string") | values, (*scope, *key))
 
         self._threshold = threshold
         self._scope = list(scope)
-        self._memberships = table("memberships", ["author", "community"], ["comments"])
-        self._sizes = table("sizes", ["community"], ["comments"])
-        self._pairs = table("pairs", PAIR, ["shared_before", "shared_authors"])
+        self._memberships = table("memberships", ["author", "community"], comments="bigint")
+        self._sizes = table("sizes", ["community"], comments="bigint")
+        self._pairs = table(
+            "pairs", PAIR, shared_authors="bigint", before="bigint", changed_by="string"
+        )
         tables = [self._memberships, self._sizes, self._pairs, *more_tables]
         self.store = UpsertStore(spark, path, tables)
 
     def pairs(self) -> DataFrame:
         """The current pairs and their ``shared_authors``."""
-        return self.store.read(self._pairs).drop("shared_before")
+        return self.store.read(self._pairs).select(*self._pairs.key, "shared_authors")
+
+    def pairs_since(self, last_delivery: str) -> DataFrame:
+        """The current `pairs`, with the count that each had as ``shared_before`` that delivery."""
+        changed = F.col("changed_by") == last_delivery
+        before = F.when(changed, F.col("before")).otherwise(F.col("shared_authors"))
+        columns = [*self._pairs.key, before.alias("shared_before"), "shared_authors"]
+        return self.store.read(self._pairs).select(*columns)
 
-    def pairs_with_sizes(self) -> DataFrame:
-        """The current pairs as `community_overlap` would compute them."""
-        return attach_to_both(self.pairs(), self.store.read(self._sizes), scope=self._scope)
+    def with_sizes(self, pairs: DataFrame) -> DataFrame:
+        """Add both communities' current sizes to some pairs, as `community_overlap` does."""
+        return attach_to_both(pairs, self.store.read(self._sizes), scope=self._scope)
 
     def changed_pairs(self, delivery: str) -> DataFrame:
         """The pairs that a delivery added, changed or removed, with both counts."""
-        kind = "if(shared_before = 0, 'added', if(deleted, 'removed', 'changed'))"
         return self.store.changes(self._pairs, delivery).selectExpr(
             *self._pairs.key,
-            "shared_before",
+            "before AS shared_before",
             "shared_authors AS shared_after",
-            f"{kind} AS change_kind",
+            "if(before = 0, 'added', if(deleted, 'removed', 'changed')) AS change_kind",
         )
 
     def add_comments(self, comments: DataFrame, delivery: str) -> None:
@@ -71,24 +84,37 @@ class StoredOverlap:
 
     def stage(self, delivery: Delivery, differences: DataFrame) -> None:
         """Stage the effects of memberships gaining ``comments``, or losing them if negative."""
-        differences = materialize(differences)
+        changed_rows = self._first_rows if self.store.is_empty() else self._changed_rows
+        memberships, sizes, pairs = changed_rows(materialize(differences))
+        delivery.upsert(self._memberships, memberships, deleted="comments = 0")
+        delivery.upsert(self._sizes, sizes, deleted="comments = 0")
+        signed = pairs.withColumn("changed_by", F.lit(delivery.name))
+        delivery.upsert(self._pairs, signed, deleted="shared_authors = 0")
+
+    def _first_rows(self, memberships: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The memberships, sizes and pairs of a first delivery, which has nothing to look up."""
+        members = keep_active(memberships, self._threshold, self._scope)
+        return (
+            memberships.where("author IS NOT NULL"),
+            community_totals(memberships, self._scope),
+            count_shared(members, self._scope).selectExpr("*", "0 AS before"),
+        )
+
+    def _changed_rows(self, differences: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The new values of the memberships, sizes and pairs that a later delivery changes."""
         in_scope = self._affected_scope(differences)
 
         def stored(table: Table, matching: DataFrame | None = None) -> DataFrame:
             return self.store.versions(table, matching).where(in_scope)
 
-        known = stored(self._memberships, differences.select(*self._scope, "author"))
         authored = differences.where("author IS NOT NULL")
-        memberships = materialize(_add(self._memberships, known, authored))
-        delivery.upsert(self._memberships, memberships.where("comments <> before"), "comments = 0")
-
-        sizes = _add(self._sizes, stored(self._sizes), differences)
-        delivery.upsert(self._sizes, sizes.where("comments <> before"), "comments = 0")
-
+        known = stored(self._memberships, authored.select(*self._scope, "author"))
+        memberships = materialize(_add(known, authored, self._memberships.key, "comments"))
+        sizes = _add(stored(self._sizes), differences, self._sizes.key, "comments")
         moved = materialize(self._pair_differences(memberships))
-        pairs = _add(self._pairs, stored(self._pairs, moved.select(*self._pairs.key)), moved)
-        pairs = pairs.withColumnRenamed("before", "shared_before")
-        delivery.upsert(self._pairs, pairs, "shared_authors = 0")
+        known = stored(self._pairs, moved.select(*self._pairs.key))
+        pairs = _add(known, moved, self._pairs.key, "shared_authors")
+        return memberships.where("comments <> before"), sizes.where("comments <> before"), pairs
 
     def _affected_scope(self, differences: DataFrame) -> Column:
         """A filter that reaches the Parquet scans, so that other periods' rows are not read."""
@@ -102,27 +128,26 @@ class StoredOverlap:
         """Each pair's change in ``shared_authors``, given all memberships of some authors."""
         counted = {
             name: (F.col(count) > 0) & (author_total(count, self._scope) > self._threshold)
-            for name, count in (("was", "before"), ("is", "comments"))
+            for name, count in (("old", "before"), ("new", "comments"))
         }
-        members = memberships.withColumns(counted).where("was OR is")
+        members = memberships.withColumns(counted).where("old OR new")
         pairs = member_pairs(
-            members.selectExpr("*", "was <> is AS changed"),
+            members.selectExpr("*", "old <> new AS changed"),
             [*self._scope, "author"],
-            carry=["was", "is"],
+            carry=["old", "new"],
             involving="changed",
         )
         ends = [F.least(*PAIR).alias("community_a"), F.greatest(*PAIR).alias("community_b")]
-        difference = F.expr("sum(int(is_a AND is_b) - int(was_a AND was_b)) AS shared_authors")
+        difference = F.expr("sum(int(new_a AND new_b) - int(old_a AND old_b)) AS shared_authors")
         return pairs.groupBy(*self._scope, *ends).agg(difference).where("shared_authors <> 0")
 
 
-def _add(table: Table, versions: DataFrame, differences: DataFrame) -> DataFrame:
-    """Add to the count in the table's last column, keeping its newest value as ``before``."""
-    count = list(table.columns)[-1]
+def _add(versions: DataFrame, differences: DataFrame, key: Sequence[str], count: str) -> DataFrame:
+    """Add ``differences`` to each key's newest ``count``, which is kept as ``before``."""
     before = f"max_by({count}, version)"
     return (
-        versions.selectExpr(*table.key, count, "version", "0L AS difference")
-        .union(differences.selectExpr(*table.key, "0L", "0L", count))
-        .groupBy(*table.key)
+        versions.selectExpr(*key, count, "version", "0L AS difference")
+        .union(differences.selectExpr(*key, "0L", "0L", count))
+        .groupBy(*key)
         .agg(F.expr(f"{before} AS before"), F.expr(f"{before} + sum(difference) AS {count}"))
     )

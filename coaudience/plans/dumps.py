@@ -41,7 +41,7 @@ def overlap_of_archive_folder(
     fraction: float = 1.0,
 ) -> DataFrame:
     """Save the overlap of downloaded archives as ``pairs``, and the bad files as ``rejected``."""
-    archives = Archives(input_path, list_folder(spark, input_path, checksums_path))
+    archives = Archives(list_folder(spark, input_path, checksums_path))
     return _save_archive_overlap(archives, output_path, threshold, fraction)
 
 
@@ -95,9 +95,9 @@ def unpack_archives(
 ) -> DataFrame:
     """Verify the archives and unpack the sound ones to ``lines``, with a ``report`` per file."""
     output_path = output_path or scratch_path(spark, "unpacked")
-    archives = _restore_archives(spark, data_dir, f"{output_path}/report")
+    archives = _restore_archives(spark, data_dir)
     archives.unpack(f"{output_path}/lines")
-    return archives.report
+    return write_parquet(archives.report(), f"{output_path}/report")
 
 
 def _restore_lines(spark: SparkSession, data_dir: str) -> str:
@@ -106,11 +106,8 @@ def _restore_lines(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def _restore_archives(
-    spark: SparkSession, data_dir: str, report_path: str | None = None
-) -> Archives:
-    files = read_table(spark, data_dir, "archive_files")
-    return Archives(save_payloads(files), files, report_path)
+def _restore_archives(spark: SparkSession, data_dir: str) -> Archives:
+    return Archives(save_payloads(read_table(spark, data_dir, "archive_files")))
 
 
 def _save_overlap(lines: DataFrame, path: str, threshold: int, fraction: float) -> DataFrame:

@@ -48,13 +48,7 @@ def overlap_add_month(
     stored = StoredOverlap(spark, output_path or scratch_path(spark, "stored-overlap"))
     stored.add_comments(comments.where(is_old), f"before-{cutoff}")
     stored.add_comments(comments.where(~is_old), f"since-{cutoff}")
-    changed = stored.changed_pairs(f"since-{cutoff}")
-    before = "coalesce(shared_before, shared_authors) AS shared_before"
-    return (
-        stored.pairs_with_sizes()
-        .join(changed, list(PAIR), "left")
-        .selectExpr(*PAIR, before, "shared_authors", "comments_a", "comments_b")
-    )
+    return stored.with_sizes(stored.pairs_since(f"since-{cutoff}"))
 
 
 def upsert_recrawled_comments(

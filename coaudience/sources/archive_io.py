@@ -27,17 +27,14 @@ ZSTD_READ_BYTES = 2**13
 DECODING_ERRORS = (EOFError, gzip.BadGzipFile, zlib.error, zstandard.ZstdError)
 
 
-def locate(folder: str, file_name: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of a file, whose name may not lead out of the URI ``folder``."""
-    if {"", ".", ".."} & set(file_name.split("/")):
-        raise ValueError(f"not a path inside the archive folder: {file_name!r}")
-    filesystem, root = fs.FileSystem.from_uri(quote(folder.replace("s3a://", "s3://"), ":/@"))
-    return filesystem, f"{root}/{file_name}"
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a URI as Hadoop writes it, which is without percent escapes."""
+    return fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://"), ":/@"))
 
 
-def save(folder: str, file_name: str, payload: bytes) -> None:
+def save(uri: str, payload: bytes) -> None:
     """Write a file so that it appears whole or not at all, however often the task is tried."""
-    filesystem, path = locate(folder, file_name)
+    filesystem, path = _locate(uri)
     parent = path.rpartition("/")[0]
     filesystem.create_dir(parent)
     partial = f"{parent}/.partial-{uuid.uuid4().hex}"
@@ -65,13 +62,13 @@ def _unzstd(stream: BinaryIO) -> Iterator[bytes]:
         raise EOFError("the file ends inside a Zstandard frame")
 
 
-def unpacked(folder: str, file_name: str) -> Iterator[bytes]:
+def unpacked(uri: str) -> Iterator[bytes]:
     """The file's content in pieces, decompressed as its suffix says."""
-    filesystem, path = locate(folder, file_name)
+    filesystem, path = _locate(uri)
     with filesystem.open_input_file(path) as stream:
-        if file_name.endswith(".zst"):
+        if uri.endswith(".zst"):
             yield from _unzstd(stream)
-        elif not file_name.endswith(".gz"):
+        elif not uri.endswith(".gz"):
             yield from _pieces(stream)
         elif stream.size() == 0:
             raise EOFError("an empty file is not gzip")
@@ -79,8 +76,8 @@ def unpacked(folder: str, file_name: str) -> Iterator[bytes]:
             yield from _pieces(gzip.GzipFile(fileobj=stream, mode="rb"))
 
 
-def _sha256(folder: str, file_name: str) -> str:
-    filesystem, path = locate(folder, file_name)
+def _sha256(uri: str) -> str:
+    filesystem, path = _locate(uri)
     digest = hashlib.sha256()
     with filesystem.open_input_file(path) as stream:
         for piece in _pieces(stream):
@@ -88,16 +85,16 @@ def _sha256(folder: str, file_name: str) -> str:
     return digest.hexdigest()
 
 
-def inspect(folder: str, file_name: str, listed_sha256: str | None) -> dict:
+def inspect(uri: str, listed_sha256: str | None) -> dict:
     """The file's ``status`` and, if it is sound, the size, lines and checksum of its content.
 
     Storage errors are not a verdict on the file, so they are raised and Spark retries the task.
     """
-    if listed_sha256 is not None and listed_sha256 != _sha256(folder, file_name):
+    if listed_sha256 is not None and listed_sha256 != _sha256(uri):
         return {"status": "bad_checksum"}
     digest, size, line_feeds, last_byte = hashlib.sha256(), 0, 0, b"\n"
     try:
-        for piece in filter(None, unpacked(folder, file_name)):
+        for piece in filter(None, unpacked(uri)):
             digest.update(piece)
             size += len(piece)
             line_feeds += piece.count(b"\n")
@@ -112,10 +109,10 @@ def inspect(folder: str, file_name: str, listed_sha256: str | None) -> dict:
     }
 
 
-def line_runs(folder: str, file_name: str) -> Iterator[bytes]:
+def line_runs(uri: str) -> Iterator[bytes]:
     """The content as runs of whole lines, each run without its last line feed."""
     pending = []
-    for piece in unpacked(folder, file_name):
+    for piece in unpacked(uri):
         lines, line_feed, rest = piece.rpartition(b"\n")
         if line_feed:
             yield b"".join([*pending, lines])

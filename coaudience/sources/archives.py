@@ -1,10 +1,10 @@
-"""Downloaded archives: Zstandard, gzip or plain JSON-lines files in a shared folder.
+"""Downloaded archives: Zstandard, gzip or plain JSON-lines files on shared storage.
 
-A *listing* is a table of each ``file_name`` and its publisher's ``listed_sha256``, or null.
+A *listing* has each file's ``file_name``, its ``uri``, and the publisher's ``listed_sha256`` or
+null.
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,40 +15,38 @@ from coaudience.filesystem import Folder
 from coaudience.shipping import ship_with_tasks
 from coaudience.sources.archive_io import inspect, line_runs, save
 from coaudience.sources.json_lines import write_lines
-from coaudience.workspace import parallelism, scratch_path, write_parquet
+from coaudience.workspace import materialize, parallelism, scratch_path
 
 ship_with_tasks(__name__)
 
 # A compressed file is decoded by one task. Above this unpacked size, others share its lines.
-LARGE_FILE_BYTES = 64 * 2**20
-
-REPORT_SCHEMA = pa.schema(
-    [
-        ("file_name", pa.string()),
-        ("status", pa.string()),
-        ("unpacked_bytes", pa.int64()),
-        ("line_count", pa.int64()),
-        ("unpacked_sha256", pa.string()),
-    ]
+LARGE_FILE_BYTES = 16 * 2**20
+
+VERDICT_SCHEMA = pa.schema(
+    {
+        "file_name": pa.string(),
+        "uri": pa.string(),
+        "status": pa.string(),
+        "unpacked_bytes": pa.int64(),
+        "line_count": pa.int64(),
+        "unpacked_sha256": pa.string(),
+    }
 )
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def save_payloads(files: DataFrame) -> str:
-    """Write each row's ``payload`` under its ``file_name`` to a new scratch folder, and name it."""
-    folder = scratch_path(files.sparkSession, "archives")
-    task = partial(_save_files, Folder(files.sparkSession, folder).uri())
-    files.select("file_name", "payload").mapInArrow(task, "file_name string").count()
-    return folder
-
-
-def list_folder(spark: SparkSession, folder: str, checksums: str | None = None) -> DataFrame:
-    """The listing of the dumps in ``folder``. ``checksums`` is a file as ``sha256sum`` writes."""
-    names = Folder(spark, folder).glob("*.{zst,gz,json}")
-    files = spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
+def list_folder(spark: SparkSession, path: str, checksums: str | None = None) -> DataFrame:
+    """The listing of the dumps in a folder. ``checksums`` is a file as ``sha256sum`` writes it."""
+    folder = Folder(spark, path)
+    names, root = folder.glob("*.{zst,gz,json}"), folder.uri()
+    if not names:
+        raise FileNotFoundError(f"no .zst, .gz or .json files in {path}")
+    files = spark.createDataFrame(
+        pa.table({"file_name": names, "uri": [f"{root}/{name}" for name in names]})
+    )
     if checksums is None:
-        return files.selectExpr("file_name", "string(NULL) AS listed_sha256")
+        return files.selectExpr("*", "string(NULL) AS listed_sha256")
     listed = spark.read.text(checksums).selectExpr(
         "substring(value, 67) AS file_name", "lower(left(value, 64)) AS listed_sha256"
     )
@@ -56,34 +54,33 @@ def list_folder(spark: SparkSession, folder: str, checksums: str | None = None)
     return files.join(one_per_file, "file_name", "left")
 
 
+def save_payloads(files: DataFrame) -> DataFrame:
+    """Write each row's ``payload`` as a file in a new scratch folder, and return the listing."""
+    spark = files.sparkSession
+    root = Folder(spark, scratch_path(spark, "archives")).uri()
+    # With a prefix and without slashes, no name in the data can lead out of the folder.
+    placed = files.withColumn("uri", F.concat(F.lit(f"{root}/dump-"), F.url_encode("file_name")))
+    placed.select("uri", "payload").mapInArrow(_save_files, "uri string").count()
+    return placed.select("file_name", "uri", "listed_sha256")
+
+
 class Archives:
-    """The listed files of a folder, verified before any of their lines is used.
-
-    ``report`` has one row per file, whose ``status`` is ``ok``, ``bad_checksum`` or
-    ``undecodable``. It is stored at ``report_path``, or in scratch space.
-    """
-
-    def __init__(
-        self,
-        folder: str,
-        listing: DataFrame,
-        report_path: str | None = None,
-        large_file_bytes: int = LARGE_FILE_BYTES,
-    ):
-        spark = listing.sparkSession
-        self._folder = Folder(spark, folder).uri()
-        self._tasks = parallelism(spark)
+    """The files of a ``listing``, each verified in full before any of its lines is used."""
+
+    def __init__(self, listing: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES):
+        self._tasks = parallelism(listing.sparkSession)
         self._large_file_bytes = large_file_bytes
-        files = listing.select("file_name", "listed_sha256").repartition(self._tasks)
-        task = partial(_inspect_files, self._folder)
-        self.report = write_parquet(
-            files.mapInArrow(task, from_arrow_schema(REPORT_SCHEMA)),
-            report_path or scratch_path(spark, "archive-report"),
-        )
+        files = listing.repartition(self._tasks)
+        verdicts = files.mapInArrow(_inspect_files, from_arrow_schema(VERDICT_SCHEMA))
+        self._verdicts = materialize(verdicts)
+
+    def report(self) -> DataFrame:
+        """One row per file, whose ``status`` is ``ok``, ``bad_checksum`` or ``undecodable``."""
+        return self._verdicts.drop("uri")
 
     def rejected(self) -> DataFrame:
         """The files none of whose lines are used, and why."""
-        return self.report.where("status <> 'ok'").select("file_name", "status")
+        return self._verdicts.where("status <> 'ok'").select("file_name", "status")
 
     def lines(self) -> DataFrame:
         """Each ``line`` of the sound files."""
@@ -94,34 +91,35 @@ class Archives:
         write_lines(self._line_runs().selectExpr("string(run) AS line"), path)
 
     def _line_runs(self) -> DataFrame:
-        sound = self.report.where("status = 'ok'")
+        sound = self._verdicts.where("status = 'ok'")
         is_large = F.col("unpacked_bytes") > self._large_file_bytes
         runs = self._decode(sound.where(~is_large))
         if sound.where(is_large).isEmpty():
             return runs
-        shared = self._decode(sound.where(is_large)).repartition(self._tasks, F.xxhash64("run"))
+        shared = self._decode(sound.where(is_large)).repartition(self._tasks, "uri", "number")
         return runs.unionByName(shared)
 
     def _decode(self, files: DataFrame) -> DataFrame:
-        spread = files.select("file_name").repartition(self._tasks)
-        return spread.mapInArrow(partial(_decode_files, self._folder), "run binary")
+        spread = files.select("uri").repartition(self._tasks)
+        return spread.mapInArrow(_decode_files, "uri string, number bigint, run binary")
 
 
-def _save_files(folder: str, batches: Batches) -> Batches:
+def _save_files(batches: Batches) -> Batches:
     for batch in batches:
-        for name, payload in zip(batch["file_name"], batch["payload"]):
-            save(folder, name.as_py(), payload.as_buffer())
-        yield batch.select(["file_name"])
+        for uri, payload in zip(batch["uri"], batch["payload"]):
+            save(uri.as_py(), payload.as_buffer())
+        yield batch.select(["uri"])
 
 
-def _inspect_files(folder: str, batches: Batches) -> Batches:
+def _inspect_files(batches: Batches) -> Batches:
     for batch in batches:
-        verdicts = [file | inspect(folder, **file) for file in batch.to_pylist()]
-        yield pa.RecordBatch.from_pylist(verdicts, REPORT_SCHEMA)
+        files = batch.to_pylist()
+        verdicts = [file | inspect(file["uri"], file["listed_sha256"]) for file in files]
+        yield pa.RecordBatch.from_pylist(verdicts, VERDICT_SCHEMA)
 
 
-def _decode_files(folder: str, batches: Batches) -> Batches:
+def _decode_files(batches: Batches) -> Batches:
     for batch in batches:
-        for name in batch["file_name"].to_pylist():
-            for run in line_runs(folder, name):
-                yield pa.record_batch({"run": pa.array([run], pa.binary())})
+        for uri in batch["uri"].to_pylist():
+            for number, run in enumerate(line_runs(uri)):
+                yield pa.record_batch({"uri": [uri], "number": [number], "run": [run]})

@@ -54,7 +54,8 @@ class Commit(NamedTuple):
 class Delivery:
     """The not yet visible changes of one delivery."""
 
-    def __init__(self, path: str, version: int):
+    def __init__(self, name: str, path: str, version: int):
+        self.name = name
         self._path = path
         self._version = version
 
@@ -87,6 +88,10 @@ class UpsertStore:
         markers = (unquote(path.partition("/")[2]) for path in self._folder.glob("_commits/[0-9]*"))
         self._commits = [Commit(*marker.split(".", 2)) for marker in markers]
 
+    def is_empty(self) -> bool:
+        """Whether no delivery has been applied yet."""
+        return not self._commits
+
     def has(self, delivery: str) -> bool:
         """Whether the delivery of that name has been applied."""
         return any(commit.delivery == delivery for commit in self._commits)
@@ -127,7 +132,7 @@ class UpsertStore:
             raise ValueError(f"a delivery needs a name that has not been used, not {name!r}")
         if len(self._live_commits()) >= self._max_versions:
             self.compact()
-        kind = CHANGES if self._commits else SNAPSHOT
+        kind = SNAPSHOT if self.is_empty() else CHANGES
         with short_lived_scratch(self._spark), self._commit(kind, name) as delivery:
             yield delivery
 
@@ -141,7 +146,7 @@ class UpsertStore:
     def _commit(self, kind: str, name: str) -> Iterator[Delivery]:
         version = int(self._commits[-1].folder.partition("-")[0]) + 1 if self._commits else 1
         folder = f"{version:010d}-{uuid.uuid4().hex[:8]}"
-        yield Delivery(self._folder / folder, version)
+        yield Delivery(name, self._folder / folder, version)
         for table in self._tables:
             self._folder.make(f"{folder}/{table.name}")
         self._folder.touch(f"_commits/{folder}.{kind}.{quote(name, safe='')}")

@@ -23,7 +23,7 @@ class RunningOverlap(StreamingJob):
         self._overlap.add_comments(comments, batch_name(batch_id))
 
     def result(self) -> DataFrame:
-        return self._overlap.pairs_with_sizes()
+        return self._overlap.with_sizes(self._overlap.pairs())
 
 
 class WeeklyOverlap(StreamingJob):

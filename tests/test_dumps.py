@@ -11,7 +11,7 @@ import pytest
 from coaudience import community_overlap
 from coaudience.plans import dumps
 from coaudience.sources import archive_io, json_lines
-from coaudience.sources.archives import Archives, list_folder
+from coaudience.sources.archives import Archives, list_folder, save_payloads
 from tests.helpers import assert_same_rows, physical_plan, rows, sql_rows, table
 from tests.made_up import ODD_LINES, zstd
 
@@ -83,8 +83,8 @@ def test_archives_are_judged_whole_and_unpacked_exactly(
     spark, downloads, tmp_path, large_file_bytes
 ):
     listing = list_folder(spark, str(downloads), str(downloads / "sums.txt"))
-    archives = Archives(str(downloads), listing, large_file_bytes=large_file_bytes)
-    assert_same_rows(rows(archives.report), [report_row(n, o) for n, (_, o) in FILES.items()])
+    archives = Archives(listing, large_file_bytes)
+    assert_same_rows(rows(archives.report()), [report_row(n, o) for n, (_, o) in FILES.items()])
     expected = sound_lines(outcome for _, outcome in FILES.values())
     archives.unpack(str(tmp_path / "lines"))
     assert written_lines(tmp_path / "lines") == expected
@@ -103,14 +103,23 @@ def test_overlap_of_a_folder_lists_the_rejected_files(spark, downloads, tmp_path
 def test_a_line_may_be_longer_than_a_read(tmp_path):
     lines = [b"short", b"x" * (3 * archive_io.READ_BYTES), b"", b"last"]
     (tmp_path / "long.json").write_bytes(b"\n".join(lines))
-    runs = archive_io.line_runs(tmp_path.as_uri(), "long.json")
+    runs = archive_io.line_runs(f"file:{tmp_path}/long.json")
     assert [line for run in runs for line in run.split(b"\n")] == lines
 
 
-@pytest.mark.parametrize("name", ["../outside.json", "/absolute.json", "a/../../b.json"])
-def test_file_names_cannot_leave_the_folder(tmp_path, name):
-    with pytest.raises(ValueError):
-        archive_io.save((tmp_path / "inner").as_uri(), name, b"")
+def test_file_names_cannot_leave_the_scratch_folder(spark):
+    names = ["../outside.json", "/absolute.json", "..", "", "a b%20.json", "a+b%20.json"]
+    files = [(name, None, name.encode()) for name in names]
+    schema = "file_name string, listed_sha256 string, payload binary"
+    listing = save_payloads(table(spark, files, schema))
+    assert len({uri.rpartition("/")[0] for _, uri, _ in rows(listing)}) == 1
+    expected = [report_row(name, name.encode()) for name in names]
+    assert_same_rows(rows(Archives(listing).report()), expected)
+
+
+def test_a_folder_without_dumps_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        list_folder(spark, str(tmp_path / "misspelt"))
 
 
 def unpack_with_arrow(name, listed_sha256, payload):

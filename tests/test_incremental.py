@@ -27,7 +27,7 @@ def test_an_author_who_becomes_active_brings_their_old_communities(spark, tmp_pa
         stored = StoredOverlap(spark, str(tmp_path))
         stored.add_comments(comments("c"), "february")
     expected = [("a", "b", 1, 2, 1), ("a", "c", 1, 2, 1), ("b", "c", 1, 1, 1)]
-    assert sorted(rows(stored.pairs_with_sizes())) == expected
+    assert sorted(rows(stored.with_sizes(stored.pairs()))) == expected
 
 
 def test_an_author_who_falls_to_the_threshold_leaves_all_their_pairs(spark, tmp_path):
@@ -45,7 +45,7 @@ def test_an_author_who_falls_to_the_threshold_leaves_all_their_pairs(spark, tmp_
     ]
     assert stored.overlap.changed_pairs("second under another name").isEmpty()
     expected = [("a", "b", 1, 4, 2), ("a", "y", 1, 4, 1), ("b", "y", 1, 2, 1)]
-    assert sorted(rows(stored.overlap.pairs_with_sizes())) == expected
+    assert sorted(rows(stored.overlap.with_sizes(stored.overlap.pairs()))) == expected
 
 
 def test_merging_a_crawl_survives_a_stop_and_a_repeat(spark, awkward_dir, tmp_path, monkeypatch):

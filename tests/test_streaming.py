@@ -102,6 +102,20 @@ def test_each_line_is_stored_once_in_the_table_or_the_quarantine(spark, feed, tm
     assert sorted(rows(quarantine)) == [(2, "2022-01", '{"aut'), (4, "2022-02", "")]
 
 
+def test_a_job_can_keep_running_between_batches(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = RunningOverlap(spark, str(tmp_path / "job"), threshold=0)
+    query = job.start(spark.readStream.schema(EVENTS).parquet(str(inbox)), every="1 second")
+    try:
+        for community, expected in (("a", []), ("b", [("a", "b", 1, 1, 1)])):
+            table(spark, [("ann", community, 0)], EVENTS).write.mode("append").parquet(str(inbox))
+            query.processAllAvailable()
+            assert rows(job.result()) == expected
+    finally:
+        query.stop()
+
+
 def test_replay_runs_the_batches_asked_for_and_leaves_the_session_alone(spark, small_dir, tmp_path):
     settings = spark.conf.getAll
     comments = inputs.comments(spark, small_dir).repartition(3)
