@@ -5,6 +5,7 @@ they outlive a lost executor, and their real sizes let Spark decide what is safe
 """
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -26,6 +27,7 @@ MAX_BROADCAST_VALUES = 2_000_000
 
 _application_folders: dict[tuple[str, str], str] = {}
 _block_folder: ContextVar[str | None] = ContextVar("scratch folder", default=None)
+_settings_lock = threading.RLock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -100,11 +102,12 @@ def parallelism(spark: SparkSession) -> int:
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Within the block, fill in the settings that the session leaves unset."""
-    missing = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
+    with _settings_lock:
+        missing = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in missing:
-            spark.conf.unset(key)
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in missing:
+                spark.conf.unset(key)

@@ -1,8 +1,9 @@
-"""Every job against its SQL statement, and on empty tables."""
+"""Every job against its SQL statement: on sample tables, on awkward ones and on empty ones."""
 
 import importlib
 import importlib.util
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -20,23 +21,21 @@ def statement_of(name):
 TABLE_JOBS = [name for name, job in JOBS.items() if "data_dir" in inspect.signature(job).parameters]
 
 
-def assert_matches_statement(spark, name, data_dir):
-    actual = JOBS[name](spark, data_dir).toArrow()
-    expected = sql_table(data_dir, statement_of(name))
-    assert actual.column_names == expected.column_names
-    assert_same_rows(arrow_rows(actual), arrow_rows(expected))
-    return len(actual)
-
-
 @pytest.mark.parametrize("name", [name for name in TABLE_JOBS if statement_of(name)])
-def test_job_returns_what_its_statement_says(spark, name, data_dir, awkward_dir):
-    returned = assert_matches_statement(spark, name, data_dir)
-    assert returned or data_dir != awkward_dir, "the made-up tables should exercise every job"
-
-
-@pytest.mark.parametrize("name", TABLE_JOBS)
-def test_job_survives_empty_tables(spark, name, empty_dir):
-    if statement_of(name):
-        assert_matches_statement(spark, name, empty_dir)
-    else:
-        assert JOBS[name](spark, empty_dir).collect() == []
+def test_job_returns_what_its_statement_says(spark, name, small_dir, awkward_dir, empty_dir):
+    def run(data_dir):
+        return data_dir, JOBS[name](spark, data_dir).toArrow()
+
+    # On such small tables a job is mostly planning, which leaves the other cores free.
+    with ThreadPoolExecutor() as pool:
+        results = dict(pool.map(run, [small_dir, awkward_dir, empty_dir]))
+    assert len(results[awkward_dir]), "the made-up tables should exercise every job"
+    for data_dir, actual in results.items():
+        expected = sql_table(data_dir, statement_of(name))
+        assert actual.column_names == expected.column_names
+        assert_same_rows(arrow_rows(actual), arrow_rows(expected))
+
+
+@pytest.mark.parametrize("name", [name for name in TABLE_JOBS if not statement_of(name)])
+def test_job_without_a_statement_survives_empty_tables(spark, name, empty_dir):
+    assert JOBS[name](spark, empty_dir).collect() == []
