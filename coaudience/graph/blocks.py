@@ -1,8 +1,8 @@
 """Block-centric processing (Tian et al., 2013): a task advances many nodes in one step.
 
 Nodes are hashed into blocks of bounded size. A task sees the arcs inside its block one by one,
-and those that leave it only as sums that Spark has prepared, so even a node that is linked to all
-others adds little to its task. Changes then spread within a block without a Spark job per hop.
+and those that leave it only as sums that Spark has prepared. Changes then spread within a block
+without a Spark job per hop, and between blocks through the shuffle of the next step.
 """
 
 import math

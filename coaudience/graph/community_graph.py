@@ -1,24 +1,28 @@
 """The overlap as a graph: communities are nodes, and shared authors weigh the edges."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coaudience.operators.pairs import count_shared
 from coaudience.operators.similarity import UNION_SIZE, with_jaccard
-from coaudience.workspace import materialize_measured
+from coaudience.workspace import materialize
 
 
 class CommunityGraph:
-    """The graph of some ``members``, computed once and stored."""
+    """The graph of some ``members``, stored as the upper half of their co-occurrence ``matrix``."""
 
     def __init__(self, members: DataFrame):
-        self.matrix, counts = materialize_measured(
-            count_shared(members, with_self=True),
-            nodes="count_if(community_a = community_b)",
-            edges="count_if(community_a <> community_b)",
-        )
-        self.node_count: int = counts["nodes"]
-        self.edge_count: int = counts["edges"]
+        self.matrix = materialize(count_shared(members, with_self=True))
+
+    @cached_property
+    def node_count(self) -> int:
+        return self.audiences().count()
+
+    @cached_property
+    def edge_count(self) -> int:
+        return self.matrix.count() - self.node_count
 
     def audiences(self) -> DataFrame:
         """Every ``community`` with its ``audience``, including those without an edge."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from coaudience.workspace import materialize, materialize_measured
 
 DAMPING = 0.85
-STEPS_PER_CHECK = 6
+STEPS_PER_CHECK = 9
 
 
 def pagerank(arcs: DataFrame, damping: float = DAMPING, tolerance: float = 9e-4) -> DataFrame:

@@ -14,6 +14,9 @@ from coaudience.workspace import materialize, materialize_measured, parallelism
 
 ship_with_tasks(__name__)
 
+# With fewer searches than this, a task would spend more on its copy of the arcs than on them.
+MIN_SEARCHES_PER_COPY = 64
+
 
 def _levels(
     start: DataFrame, advance: Callable[[DataFrame], DataFrame], key: Sequence[str]
@@ -52,9 +55,12 @@ def betweenness(arcs: DataFrame, max_copied_arcs: int = ARCS_PER_BLOCK) -> DataF
     It takes one search from every node. Up to ``max_copied_arcs``, each task gets a copy of the
     arcs and a share of the searches. Beyond that, all searches advance together as joins.
     """
-    arcs, size = materialize_measured(arcs.select("src", "dst"), arcs="count(*)")
-    search = _search_in_tasks if size["arcs"] <= max_copied_arcs else _search_by_joins
-    return search(arcs).groupBy("node").agg(F.expr("sum(dependency) / 2 AS betweenness"))
+    arcs, size = materialize_measured(
+        arcs.select("src", "dst"), arcs="count(*)", nodes="count(DISTINCT src)"
+    )
+    is_small = size["arcs"] <= max_copied_arcs
+    dependencies = _search_in_tasks(arcs, size["nodes"]) if is_small else _search_by_joins(arcs)
+    return dependencies.groupBy("node").agg(F.expr("sum(dependency) / 2 AS betweenness"))
 
 
 def _search_by_joins(arcs: DataFrame) -> DataFrame:
@@ -77,8 +83,8 @@ def _search_by_joins(arcs: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, settled)
 
 
-def _search_in_tasks(arcs: DataFrame) -> DataFrame:
-    shares = parallelism(arcs.sparkSession)
+def _search_in_tasks(arcs: DataFrame, nodes: int) -> DataFrame:
+    shares = min(parallelism(arcs.sparkSession), nodes // MIN_SEARCHES_PER_COPY + 1)
     copies = arcs.selectExpr("*", f"explode(sequence(0, {shares - 1})) AS block")
     task = partial(_search_share, shares)
     return per_block(copies, shares, task, "node string, dependency double")

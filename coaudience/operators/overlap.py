@@ -30,6 +30,7 @@ def community_overlap(
     threshold: int = ACTIVITY_THRESHOLD,
     fraction: float = 1.0,
     *,
+    sample_key: str = "id",
     seed: int = SEED,
     top_n: int | None = None,
     size_column: str = "*",
@@ -42,7 +43,7 @@ def community_overlap(
 
     The steps apply in this order, and each sees only what the earlier ones left:
 
-    1. Sample a repeatable ``fraction`` of the comments by ``id`` and ``seed``.
+    1. Sample a repeatable ``fraction`` of the comments by ``sample_key`` and ``seed``.
     2. Size each community by its comments, or by those with a non-null ``size_column``.
     3. Keep the ``top_n`` largest communities, or all of them.
     4. Drop the authors in ``excluded``. Otherwise placeholders and bots are ordinary authors.
@@ -52,7 +53,7 @@ def community_overlap(
     ``author`` and ``community`` name the key columns, so any actor-and-group log will do.
     Returns ``community_a < community_b``, ``shared_authors``, ``comments_a`` and ``comments_b``.
     """
-    sample = hash_sample(comments, fraction, seed=seed)
+    sample = hash_sample(comments, fraction, sample_key, seed)
     activity = [F.count(activity_column).alias("activity")]
     memberships = count_memberships(sample, extras=activity, author=author, community=community)
     if top_n is None and excluded is None and size_column == activity_column:
