@@ -34,7 +34,7 @@ def _winners(
     identified = crawl.where("id IS NOT NULL")
     order = [F.desc(column) for column in ("retrieved_on", *tie_breakers)]
     newest = top_per_group(identified, ["id"], order, 1, "place").drop("place")
-    stored = store.read(table, identified.select("id").distinct())
+    stored = store.lookup(table, identified.select("id").distinct())
     old = stored.selectExpr("id", "struct(retrieved_on, author, subreddit) AS old")
     return newest.join(old, "id", "left").where(
         "old.retrieved_on IS NULL OR retrieved_on >= old.retrieved_on"

@@ -27,7 +27,10 @@ def co_commenters(comments: DataFrame, min_shared: int, crowd_size: int = CROWD_
     Returns their ``shared_threads`` and each one's ``threads_a`` and ``threads_b``.
     """
     visits = materialize(comments.select("author", "link_id").dropna().distinct())
-    profiles = materialize(_profiles(visits, min_shared, crowd_size))
+    sizes = visits.groupBy("link_id").agg(F.count("*").alias("crowd"))
+    crowds = materialize(sizes.where(F.col("crowd") > crowd_size))
+    crowded_visits = join_skewed(visits, crowds, "link_id", "crowd")
+    profiles = materialize(_profiles(visits, crowded_visits, min_shared))
     expanded = (
         join_skewed(visits, profiles, "author", "threads")
         .where("NOT array_contains(aside.link_id, link_id)")
@@ -39,17 +42,15 @@ def co_commenters(comments: DataFrame, min_shared: int, crowd_size: int = CROWD_
         .agg(F.expr("count(*) AS met"), F.expr("max(greatest(unseen_a, unseen_b)) AS unseen"))
         .where(F.expr("met + unseen") >= min_shared)
     )
-    counted = _add_threads_set_aside(attach_to_both(candidates, profiles, "author"), visits)
+    counted = _add_threads_set_aside(attach_to_both(candidates, profiles, "author"), crowded_visits)
     return counted.where(F.col("shared_threads") >= min_shared)
 
 
-def _profiles(visits: DataFrame, min_shared: int, crowd_size: int) -> DataFrame:
+def _profiles(visits: DataFrame, crowded_visits: DataFrame, min_shared: int) -> DataFrame:
     """Each eligible author's number of ``threads``, and those set ``aside``, smallest first."""
-    crowds = visits.groupBy("link_id").agg(F.count("*").alias("crowd"))
-    crowded = join_skewed(visits, crowds.where(F.col("crowd") > crowd_size), "link_id", "crowd")
     order = [F.desc("crowd"), F.desc("link_id")]
     aside = (
-        top_per_group(crowded, ["author"], order, min_shared - 1, "place")
+        top_per_group(crowded_visits, ["author"], order, min_shared - 1, "place")
         .groupBy("author")
         .agg(F.expr("sort_array(collect_list(struct(crowd, link_id))) AS aside"))
     )
@@ -61,7 +62,7 @@ def _profiles(visits: DataFrame, min_shared: int, crowd_size: int) -> DataFrame:
     )
 
 
-def _add_threads_set_aside(candidates: DataFrame, visits: DataFrame) -> DataFrame:
+def _add_threads_set_aside(candidates: DataFrame, crowded_visits: DataFrame) -> DataFrame:
     """Complete each pair's count of ``met`` threads into ``shared_threads``.
 
     An author sets aside all of their threads from some size upwards. Whoever starts at the smaller
@@ -77,10 +78,10 @@ def _add_threads_set_aside(candidates: DataFrame, visits: DataFrame) -> DataFram
         f"explode_outer(if({a_covers}, aside_a, aside_b).link_id) AS link_id",
     )
     return (
-        lookups.join(visits.selectExpr("*", "true AS found"), ["author", "link_id"], "left")
+        lookups.join(crowded_visits, ["author", "link_id"], "left")
         .groupBy(*AUTHORS)
         .agg(
-            F.expr("max(met) + count(found) AS shared_threads"),
+            F.expr("max(met) + count(crowd) AS shared_threads"),
             F.max("threads_a").alias("threads_a"),
             F.max("threads_b").alias("threads_b"),
         )

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from coaudience.filesystem import Folder
 from coaudience.sources.tables import empty_table
-from coaudience.workspace import short_lived_scratch
+from coaudience.workspace import PLAIN_ENCODING, short_lived_scratch, write_parquet
 
 # Readers merge at most this many versions; then they are folded into a new snapshot.
 MAX_VERSIONS = 16
@@ -31,7 +31,7 @@ SNAPSHOT, CHANGES = "snapshot", "changes"
 
 @dataclass(frozen=True)
 class Table:
-    """A table's folder name, its columns with their types, and which of them form the key."""
+    """A table's folder name, its columns with their types, and the non-null key columns."""
 
     name: str
     columns: dict[str, str]
@@ -67,8 +67,7 @@ class Delivery:
         path = f"{self._path}/{table.name}"
         typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items())
         staged = rows.selectExpr(*typed, f"{deleted} AS deleted", f"{self._version}L AS version")
-        staged.write.parquet(path)
-        return rows.sparkSession.read.schema(table.stored_schema).parquet(path).drop("version")
+        return write_parquet(staged, path, **PLAIN_ENCODING).drop("version")
 
 
 class UpsertStore:
@@ -107,13 +106,19 @@ class UpsertStore:
             return versions
         return versions.join(matching, matching.columns, "left_semi")
 
-    def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows among the `versions`."""
-        versions = self.versions(table, matching)
-        if len(self._live_commits()) > 1:
-            newest = F.max("version").over(Window.partitionBy(*table.key))
-            versions = versions.withColumn("newest", newest).where("version = newest")
-        return versions.where("NOT deleted").select(*table.columns)
+    def lookup(self, table: Table, matching: DataFrame) -> DataFrame:
+        """The current rows among the `versions` that agree with a row of ``matching``."""
+        return _present(table, _newest(table, self.versions(table, matching)))
+
+    def read(self, table: Table) -> DataFrame:
+        """All current rows. The snapshot is shuffled only if many keys have changed since."""
+        live = self._live_commits()
+        snapshot = self._scan(table, live[:1])
+        if len(live) <= 1:
+            return _present(table, snapshot)
+        changes = self._scan(table, live[1:])
+        unchanged = snapshot.join(changes, list(table.key), "left_anti")
+        return _present(table, unchanged.unionByName(_newest(table, changes)))
 
     def changes(self, table: Table, delivery: str) -> DataFrame:
         """The rows that a delivery wrote, with a ``deleted`` flag."""
@@ -161,3 +166,12 @@ class UpsertStore:
             return empty_table(self._spark, table.stored_schema)
         paths = [self._folder / f"{commit.folder}/{table.name}" for commit in commits]
         return self._spark.read.schema(table.stored_schema).parquet(*paths)
+
+
+def _newest(table: Table, versions: DataFrame) -> DataFrame:
+    newest = F.max("version").over(Window.partitionBy(*table.key))
+    return versions.withColumn("newest", newest).where("version = newest").drop("newest")
+
+
+def _present(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.where("NOT deleted").select(*table.columns)

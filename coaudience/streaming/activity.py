@@ -97,7 +97,7 @@ class ActiveAuthors(StreamingJob):
         timed = comments.where("created_utc IS NOT NULL").select("author", "created_utc")
         earliest = top_per_group(timed, ["author"], ["created_utc"], needed, "place")
         parts = (
-            self._store.read(AUTHORS, memberships.select("author"))
+            self._store.lookup(AUTHORS, memberships.select("author"))
             .union(memberships.selectExpr("author", "comments", "0L", "NULL"))
             .union(first_visits.selectExpr("author", "0L", "1L", "NULL"))
             .union(earliest.selectExpr("author", "0L", "0L", "array(created_utc)"))

@@ -68,7 +68,7 @@ class AuthorSessions(StreamingJob):
             (F.max("end") + self._gap).alias("latest"),
         )
         return (
-            self._store.read(PARTS, reach.select("author"))
+            self._store.lookup(PARTS, reach.select("author"))
             .join(reach, "author")
             .where("session_end >= earliest AND session_start <= latest")
             .selectExpr(

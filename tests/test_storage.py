@@ -85,7 +85,7 @@ def test_store_inserts_updates_and_deletes(spark, tmp_path, max_versions):
     store = reopen()
     assert all(map(store.has, deliveries)) and not store.has("fifth")
     assert sorted(rows(store.read(COUNTS))) == [("a", 2), ("b", 7), ("d", 1)]
-    assert rows(store.read(COUNTS, table(spark, zip("ace"), "name string"))) == [("a", 2)]
+    assert rows(store.lookup(COUNTS, table(spark, zip("ace"), "name string"))) == [("a", 2)]
     assert sorted(rows(store.changes(COUNTS, "third"))) == [("c", 0, True), ("d", 1, False)]
     versions_read = {path.rpartition("/")[0] for path in store.read(COUNTS).inputFiles()}
     assert len(versions_read) <= max_versions
