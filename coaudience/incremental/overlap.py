@@ -23,7 +23,7 @@ from coaudience.workspace import materialize
 
 
 class StoredOverlap:
-    """The overlap under ``path``; always open it with the same ``threshold`` and ``scope``.
+    """The overlap under ``path``, which keeps the ``threshold`` and ``scope`` it was built with.
 
     ``scope`` maps period columns, such as a week, to their types; each period stands alone.
     ``more_tables`` are kept in the same store and can change in the same deliveries.
@@ -50,7 +50,8 @@ class StoredOverlap:
             "pairs", PAIR, shared_authors="bigint", before="bigint", changed_by="string"
         )
         tables = [self._memberships, self._sizes, self._pairs, *more_tables]
-        self.store = UpsertStore(spark, path, tables)
+        settings = " per ".join([f"threshold {threshold}", *scope])
+        self.store = UpsertStore(spark, path, tables, settings=settings)
 
     def pairs(self) -> DataFrame:
         """The current pairs and their ``shared_authors``."""

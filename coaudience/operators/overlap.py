@@ -17,7 +17,7 @@ from coaudience.operators.activity import (
 from coaudience.operators.pairs import PAIR, attach_to_both, both_directions, count_shared
 from coaudience.operators.ranking import top_ranked, with_global_rank
 from coaudience.operators.selection import hash_sample, largest_communities
-from coaudience.workspace import materialize
+from coaudience.workspace import broadcast_if_small, materialize
 
 
 def strongest_first() -> list[Column | str]:
@@ -63,7 +63,8 @@ def community_overlap(
         by_community = sample.groupBy(F.col(community).alias("community"))
         sizes = by_community.agg(F.count(size_column).alias("comments"))
     if top_n is not None:
-        sizes = largest_communities(sizes, top_n, "comments").drop("size_rank")
+        largest = largest_communities(sizes, top_n, "comments").drop("size_rank")
+        sizes = broadcast_if_small(largest, top_n)
         memberships = memberships.join(sizes, "community", "left_semi")
     if excluded is not None:
         memberships = without_authors(memberships, excluded)

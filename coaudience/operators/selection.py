@@ -7,6 +7,7 @@ from coaudience.functions.hashing import HASH_RANGE, SEED, sample_hash
 from coaudience.operators.activity import ACTIVITY_THRESHOLD, active_authors, community_sizes
 from coaudience.operators.ranking import top_ranked
 from coaudience.operators.skew import join_skewed
+from coaudience.workspace import broadcast_if_small
 
 # The columns that the overlap job keeps, and those that exploratory analyses keep.
 OVERLAP_COLUMNS = ("author", "subreddit", "subreddit_id")
@@ -50,7 +51,7 @@ def largest_communities(sizes: DataFrame, limit: int, size: str = "comment_count
 
 def in_largest_communities(comments: DataFrame, limit: int) -> DataFrame:
     """The comments of the ``limit`` communities with most comments."""
-    largest = largest_communities(community_sizes(comments), limit)
+    largest = broadcast_if_small(largest_communities(community_sizes(comments), limit), limit)
     return comments.join(largest, F.col("subreddit") == F.col("community"), "left_semi")
 
 

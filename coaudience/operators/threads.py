@@ -21,12 +21,17 @@ CROWD_SIZE = 64
 AUTHORS = ("author_a", "author_b")
 
 
-def co_commenters(comments: DataFrame, min_shared: int, crowd_size: int = CROWD_SIZE) -> DataFrame:
-    """Pairs ``author_a < author_b`` with at least ``min_shared`` threads in common.
+def thread_visits(comments: DataFrame) -> DataFrame:
+    """Each ``author`` once for every thread, or ``link_id``, that they commented in."""
+    return comments.select("author", "link_id").dropna().distinct()
+
+
+def co_commenters(visits: DataFrame, min_shared: int, crowd_size: int = CROWD_SIZE) -> DataFrame:
+    """Pairs ``author_a < author_b`` with at least ``min_shared`` `thread_visits` in common.
 
     Returns their ``shared_threads`` and each one's ``threads_a`` and ``threads_b``.
     """
-    visits = materialize(comments.select("author", "link_id").dropna().distinct())
+    visits = materialize(visits)
     sizes = visits.groupBy("link_id").agg(F.count("*").alias("crowd"))
     crowds = materialize(sizes.where(F.col("crowd") > crowd_size))
     crowded_visits = join_skewed(visits, crowds, "link_id", "crowd")

@@ -1,4 +1,4 @@
-"""How audiences move over time. Comments without an author or a usable time are ignored."""
+"""How audiences move over time, from `monthly_memberships` or `timed_memberships`."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,26 +11,30 @@ from coaudience.workspace import materialize
 
 
 def monthly_memberships(comments: DataFrame) -> DataFrame:
-    """Memberships per ``month``, which is a `month_number`."""
+    """Memberships per ``month``, a `month_number`, of comments with an author and a usable time."""
     dated = comments.where(is_dated()).where("author IS NOT NULL")
     return count_memberships(dated.withColumn("month", month_number()), ["month"])
 
 
-def month_changes(
-    comments: DataFrame, limit: int, threshold: int = ACTIVITY_THRESHOLD
-) -> DataFrame:
+def timed_memberships(comments: DataFrame) -> DataFrame:
+    """Memberships with the time at which the author ``entered`` the community."""
+    timed = comments.where("created_utc IS NOT NULL")
+    return count_memberships(timed, extras=[F.min("created_utc").alias("entered")])
+
+
+def month_changes(monthly: DataFrame, limit: int, threshold: int = ACTIVITY_THRESHOLD) -> DataFrame:
     """Each month's ``limit`` pairs whose overlap moved most since the month before.
 
     Activity is judged within each month. A month counts if it and the one before have comments.
     """
-    memberships = materialize(monthly_memberships(comments))
+    memberships = materialize(monthly)
     months = memberships.select("month").distinct()
     comparable = months.intersect(months.selectExpr("month + 1"))
-    monthly = count_shared(keep_active(memberships, threshold, ["month"]), ["month"])
+    pairs = count_shared(keep_active(memberships, threshold, ["month"]), ["month"])
     as_current = "struct(month, 0L AS previous, shared_authors AS current)"
     as_previous = "struct(month + 1 AS month, shared_authors AS previous, 0L AS current)"
     changes = (
-        monthly.selectExpr(*PAIR, f"inline(array({as_current}, {as_previous}))")
+        pairs.selectExpr(*PAIR, f"inline(array({as_current}, {as_previous}))")
         .join(comparable, "month", "left_semi")
         .groupBy("month", *PAIR)
         .agg(F.sum("previous").alias("shared_previous"), F.sum("current").alias("shared_authors"))
@@ -42,12 +46,10 @@ def month_changes(
     return largest.select(name_of_month("month").alias("comment_month"), *largest.columns[1:])
 
 
-def arrival_order(comments: DataFrame, threshold: int = ACTIVITY_THRESHOLD) -> DataFrame:
+def arrival_order(timed: DataFrame, threshold: int = ACTIVITY_THRESHOLD) -> DataFrame:
     """For each pair, how many shared active authors first commented in one or the other."""
-    timed = comments.where("created_utc IS NOT NULL")
-    memberships = count_memberships(timed, extras=[F.min("created_utc").alias("entered")])
     return (
-        member_pairs(keep_active(memberships, threshold), carry=["entered"])
+        member_pairs(keep_active(timed, threshold), carry=["entered"])
         .groupBy(*PAIR)
         .agg(
             F.expr("count_if(entered_a < entered_b) AS a_first"),
@@ -57,15 +59,11 @@ def arrival_order(comments: DataFrame, threshold: int = ACTIVITY_THRESHOLD) -> D
     )
 
 
-def migrations(comments: DataFrame, threshold: int = ACTIVITY_THRESHOLD) -> DataFrame:
+def migrations(monthly: DataFrame, threshold: int = ACTIVITY_THRESHOLD) -> DataFrame:
     """Active authors whose most used community differs from that of the month before."""
-    homes = (
-        monthly_memberships(comments)
-        .groupBy("author", "month")
-        .agg(
-            F.expr("min(struct(-comments, community)).community AS to_community"),
-            F.sum("comments").alias("comments"),
-        )
+    homes = monthly.groupBy("author", "month").agg(
+        F.expr("min(struct(-comments, community)).community AS to_community"),
+        F.sum("comments").alias("comments"),
     )
     by_month = Window.partitionBy("author").orderBy("month")
     all_months = by_month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -82,12 +80,11 @@ def migrations(comments: DataFrame, threshold: int = ACTIVITY_THRESHOLD) -> Data
     )
 
 
-def retention(comments: DataFrame) -> DataFrame:
+def retention(monthly: DataFrame) -> DataFrame:
     """How many of each community's newcomers of a month comment there in each later month."""
     first_month = F.min("month").over(Window.partitionBy("author", "community"))
     returning = (
-        monthly_memberships(comments)
-        .withColumn("cohort", first_month)
+        monthly.withColumn("cohort", first_month)
         .groupBy("community", "cohort", "month")
         .agg(F.count("*").alias("authors"))
     )

@@ -1,6 +1,6 @@
 """Jobs on raw dumps.
 
-`overlap_of_json_files` and `overlap_of_archive_folder` work on files. The other jobs take the
+`json_files_to_overlap` and `archive_folder_to_overlap` work on files. The other jobs take the
 dumps from the tables ``archive_lines`` and ``archive_files``, and restore them to files in scratch
 space where the work is done on files.
 """
@@ -20,7 +20,7 @@ from coaudience.workspace import scratch_path, write_parquet
 log = logging.getLogger(__name__)
 
 
-def overlap_of_json_files(
+def json_files_to_overlap(
     spark: SparkSession,
     input_path: str | Sequence[str],
     output_path: str,
@@ -32,7 +32,7 @@ def overlap_of_json_files(
     return _save_overlap(lines, output_path, threshold, fraction)
 
 
-def overlap_of_archive_folder(
+def archive_folder_to_overlap(
     spark: SparkSession,
     input_path: str,
     output_path: str,
@@ -50,7 +50,7 @@ def overlap_from_json_files(
 ) -> DataFrame:
     """Save the overlap of the stored dump lines, read as JSON-lines files."""
     output_path = output_path or scratch_path(spark, "overlap")
-    return overlap_of_json_files(spark, _restore_lines(spark, data_dir), output_path)
+    return json_files_to_overlap(spark, _restore_lines(spark, data_dir), output_path)
 
 
 def overlap_from_archives(

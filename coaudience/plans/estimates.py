@@ -33,7 +33,7 @@ def approx_overlap_by_author_sample(
     spark: SparkSession, data_dir: str, one_in: int = 6
 ) -> DataFrame:
     """Estimate overlap without bias from a sample of the authors who are not excluded."""
-    return activity.overlap_from_author_sample(inputs.genuine_comments(spark, data_dir), one_in)
+    return activity.overlap_from_author_sample(inputs.genuine(spark, data_dir), one_in)
 
 
 def approx_similar_communities(
@@ -47,8 +47,7 @@ def approx_similar_authors(
     spark: SparkSession, data_dir: str, jaccard: float = 0.8, min_communities: int = 8
 ) -> DataFrame:
     """Pairs of authors who use nearly the same communities, such as second accounts."""
-    memberships = inputs.genuine_memberships(spark, data_dir)
-    return minhash.similar_authors(memberships, jaccard, min_communities)
+    return minhash.similar_authors(inputs.genuine(spark, data_dir), jaccard, min_communities)
 
 
 def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

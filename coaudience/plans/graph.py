@@ -13,7 +13,7 @@ from coaudience.graph.triangles import triangle_counts
 from coaudience.operators.pairs import PAIR
 from coaudience.operators.selection import largest_communities
 from coaudience.operators.similarity import with_jaccard
-from coaudience.operators.threads import co_commenters
+from coaudience.operators.threads import co_commenters, thread_visits
 from coaudience.plans import inputs
 
 
@@ -27,7 +27,7 @@ def overlap_families(spark: SparkSession, data_dir: str, one_in: int = 10) -> Da
 
 def author_circles(spark: SparkSession, data_dir: str, min_threads: int = 3) -> DataFrame:
     """Circles of authors connected by shared threads, to find cliques and second accounts."""
-    links = co_commenters(inputs.genuine_comments(spark, data_dir), min_threads)
+    links = co_commenters(inputs.genuine(spark, data_dir, thread_visits), min_threads)
     circles = named_components(links.selectExpr("author_a AS src", "author_b AS dst"))
     return circles.toDF("author", "circle_name", "circle_size")
 

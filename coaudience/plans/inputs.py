@@ -1,5 +1,7 @@
 """The views of a data folder that many jobs start from."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coaudience.graph.community_graph import CommunityGraph
@@ -31,27 +33,30 @@ def community_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "community_labels").toDF("community", "topic")
 
 
-def genuine_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The comments that are not by an excluded author."""
-    return without_authors(comments(spark, data_dir), excluded_authors(spark, data_dir))
-
-
 def all_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The memberships of all active authors, placeholders and bots included."""
     return keep_active(count_memberships(comments(spark, data_dir)))
 
 
-def genuine_memberships(spark: SparkSession, data_dir: str, before: int | None = None) -> DataFrame:
-    """The memberships of all authors who are not excluded, optionally only ``before`` a time."""
+def genuine(
+    spark: SparkSession,
+    data_dir: str,
+    summarize: Callable[[DataFrame], DataFrame] = count_memberships,
+    before: int | None = None,
+) -> DataFrame:
+    """A per-author summary of the comments, or of those ``before`` a time, less excluded authors.
+
+    The excluded authors have the most comments of all, so they are summed before they are joined.
+    """
     rows = comments(spark, data_dir)
     if before is not None:
         rows = rows.where(rows.created_utc < before)
-    return without_authors(count_memberships(rows), excluded_authors(spark, data_dir))
+    return without_authors(summarize(rows), excluded_authors(spark, data_dir))
 
 
 def genuine_members(spark: SparkSession, data_dir: str, before: int | None = None) -> DataFrame:
-    """The `genuine_memberships` of active authors."""
-    return keep_active(genuine_memberships(spark, data_dir, before))
+    """The memberships of the active authors who are not excluded."""
+    return keep_active(genuine(spark, data_dir, before=before))
 
 
 def genuine_graph(spark: SparkSession, data_dir: str) -> CommunityGraph:

@@ -65,4 +65,4 @@ def predict_new_overlap(
     spark: SparkSession, data_dir: str, cutoff: int = NEW_MONTH, limit: int = 1000
 ) -> DataFrame:
     """The pairs without a shared author before a cutoff that are likeliest to gain one."""
-    return likely_links(inputs.genuine_memberships(spark, data_dir, before=cutoff), limit)
+    return likely_links(inputs.genuine(spark, data_dir, before=cutoff), limit)

@@ -7,7 +7,7 @@ from coaudience.operators.cover import greedy_cover
 from coaudience.operators.itemsets import frequent_sets
 from coaudience.operators.pairs import both_directions, count_shared
 from coaudience.operators.suggestions import best_candidates
-from coaudience.operators.threads import co_commenters
+from coaudience.operators.threads import co_commenters, thread_visits
 from coaudience.plans import inputs
 from coaudience.plans.inputs import SHORT_LIST
 from coaudience.workspace import materialize
@@ -46,7 +46,7 @@ def topic_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def co_commenting_authors(spark: SparkSession, data_dir: str, min_threads: int = 3) -> DataFrame:
     """Pairs of authors who keep commenting in the same threads."""
-    return co_commenters(inputs.genuine_comments(spark, data_dir), min_threads)
+    return co_commenters(inputs.genuine(spark, data_dir, thread_visits), min_threads)
 
 
 def recommend_by_overlap(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:

@@ -9,19 +9,19 @@ from coaudience.plans.inputs import SHORT_LIST
 
 def overlap_month_change(spark: SparkSession, data_dir: str, limit: int = SHORT_LIST) -> DataFrame:
     """The pairs whose overlap changed most from each month to the next."""
-    return trends.month_changes(inputs.genuine_comments(spark, data_dir), limit)
+    return trends.month_changes(inputs.genuine(spark, data_dir, trends.monthly_memberships), limit)
 
 
 def overlap_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which community of each pair its shared authors reached first."""
-    return trends.arrival_order(inputs.genuine_comments(spark, data_dir))
+    return trends.arrival_order(inputs.genuine(spark, data_dir, trends.timed_memberships))
 
 
 def author_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many authors change their main community from one month to the next."""
-    return trends.migrations(inputs.genuine_comments(spark, data_dir))
+    return trends.migrations(inputs.genuine(spark, data_dir, trends.monthly_memberships))
 
 
 def audience_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's newcomers to a community comment there in later months."""
-    return trends.retention(inputs.genuine_comments(spark, data_dir))
+    return trends.retention(inputs.genuine(spark, data_dir, trends.monthly_memberships))

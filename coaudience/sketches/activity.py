@@ -38,14 +38,15 @@ def activity_quantiles(comments: DataFrame) -> DataFrame:
 
 
 def overlap_from_author_sample(
-    comments: DataFrame, one_in: int, threshold: int = ACTIVITY_THRESHOLD
+    memberships: DataFrame, one_in: int, threshold: int = ACTIVITY_THRESHOLD
 ) -> DataFrame:
     """``approx_shared`` authors per pair, from one in ``one_in`` authors with all their comments.
 
     Unlike a sample of comments, this leaves activity and memberships intact, so it is unbiased.
+    The choice depends on the author alone, so Spark applies it already while scanning.
     """
-    sample = hash_sample(comments, 1 / one_in, key="author")
-    shared = count_shared(keep_active(count_memberships(sample), threshold))
+    sample = hash_sample(memberships, 1 / one_in, key="author")
+    shared = count_shared(keep_active(sample, threshold))
     return shared.select(*PAIR, (F.col("shared_authors") * one_in).alias("approx_shared"))
 
 

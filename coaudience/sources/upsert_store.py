@@ -71,7 +71,10 @@ class Delivery:
 
 
 class UpsertStore:
-    """The ``tables`` under ``path``, which need not exist yet."""
+    """The ``tables`` under ``path``, which need not exist yet.
+
+    ``settings`` names whatever else the contents depend on; it cannot change once there are any.
+    """
 
     def __init__(
         self,
@@ -79,13 +82,16 @@ class UpsertStore:
         path: str,
         tables: Sequence[Table],
         max_versions: int = MAX_VERSIONS,
+        settings: str = "defaults",
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._tables = tables
         self._max_versions = max_versions
-        markers = (unquote(path.partition("/")[2]) for path in self._folder.glob("_commits/[0-9]*"))
-        self._commits = [Commit(*marker.split(".", 2)) for marker in markers]
+        self._settings = settings
+        self._commits = [Commit(*marker.split(".", 2)) for marker in self._markers("_commits")]
+        if others := set(self._markers("_settings")) - {settings}:
+            raise ValueError(f"{path} was built with {others.pop()}, not with {settings}")
 
     def is_empty(self) -> bool:
         """Whether no delivery has been applied yet."""
@@ -154,8 +160,17 @@ class UpsertStore:
         yield Delivery(name, self._folder / folder, version)
         for table in self._tables:
             self._folder.make(f"{folder}/{table.name}")
-        self._folder.touch(f"_commits/{folder}.{kind}.{quote(name, safe='')}")
-        self._commits.append(Commit(folder, kind, name))
+        if self.is_empty() and not self._markers("_settings"):
+            self._mark("_settings", self._settings)
+        commit = Commit(folder, kind, name)
+        self._mark("_commits", ".".join(commit))
+        self._commits.append(commit)
+
+    def _mark(self, folder: str, text: str) -> None:
+        self._folder.touch(f"{folder}/{quote(text, safe='')}")
+
+    def _markers(self, folder: str) -> list[str]:
+        return [unquote(path.partition("/")[2]) for path in self._folder.glob(f"{folder}/[!.]*")]
 
     def _live_commits(self) -> list[Commit]:
         snapshots = [place for place, commit in enumerate(self._commits) if commit.kind == SNAPSHOT]

@@ -92,7 +92,7 @@ def test_archives_are_judged_whole_and_unpacked_exactly(
 
 
 def test_overlap_of_a_folder_lists_the_rejected_files(spark, downloads, tmp_path):
-    pairs = dumps.overlap_of_archive_folder(
+    pairs = dumps.archive_folder_to_overlap(
         spark, str(downloads), str(tmp_path / "out"), str(downloads / "sums.txt")
     )
     assert Counter(row[2:] for row in rows(pairs)) == {(7, 4 * 600, 4 * 600): 10}
@@ -207,7 +207,7 @@ def test_files_to_files_job_samples_by_id(spark, tmp_path):
     (tmp_path / "dump.json").write_bytes(CONTENT + "\n".join(ODD_LINES).encode())
     dump, output = str(tmp_path / "dump.json"), str(tmp_path / "pairs")
     expected = community_overlap(json_lines.read_comments(spark, dump), 200, 0.5)
-    saved = rows(dumps.overlap_of_json_files(spark, dump, output, 200, 0.5))
+    saved = rows(dumps.json_files_to_overlap(spark, dump, output, 200, 0.5))
     assert saved and all(row[3] < 400 for row in saved)
     assert_same_rows(saved, rows(expected))
 

@@ -28,6 +28,8 @@ def test_an_author_who_becomes_active_brings_their_old_communities(spark, tmp_pa
         stored.add_comments(comments("c"), "february")
     expected = [("a", "b", 1, 2, 1), ("a", "c", 1, 2, 1), ("b", "c", 1, 1, 1)]
     assert sorted(rows(stored.with_sizes(stored.pairs()))) == expected
+    with pytest.raises(ValueError, match="built with threshold 3"):
+        StoredOverlap(spark, str(tmp_path), threshold=1)
 
 
 def test_an_author_who_falls_to_the_threshold_leaves_all_their_pairs(spark, tmp_path):

@@ -14,7 +14,7 @@ from coaudience.operators.ranking import with_global_rank
 from coaudience.operators.selection import hash_sample
 from coaudience.operators.skew import join_skewed
 from coaudience.operators.suggestions import best_candidates
-from coaudience.operators.threads import co_commenters
+from coaudience.operators.threads import co_commenters, thread_visits
 from coaudience.plans import activity, similarity
 from tests.helpers import audiences, rows, sets_by_first, sql_rows, table
 
@@ -117,14 +117,14 @@ def test_setting_crowded_threads_aside_changes_no_count(spark, min_shared, crowd
     ]
     odd = [(None, "c0"), ("a0", None), *visits[:20]]
     comments = table(spark, visits + odd, "author string, link_id string")
-    assert sorted(rows(co_commenters(comments, min_shared, crowd_size))) == expected
+    assert sorted(rows(co_commenters(thread_visits(comments), min_shared, crowd_size))) == expected
 
 
 def test_threads_that_everyone_is_in_are_not_expanded(spark):
     comments = spark.range(100_000).selectExpr(
         "string(id) AS author", "explode(array('huge', 'vast', string(id div 2))) AS link_id"
     )
-    assert co_commenters(comments, 3).count() == 50_000
+    assert co_commenters(thread_visits(comments), 3).count() == 50_000
 
 
 @pytest.mark.parametrize("strip_width, first_strips", [(2, 1), (4, 3), (32, 4)])
