@@ -14,7 +14,12 @@ from coaudience.workspace import scratch_path
 def overlap_by_fraction(
     spark: SparkSession, data_dir: str, steps: int = SAMPLE_STEPS, output_path: str | None = None
 ) -> DataFrame:
-    """How the overlap grows with the sample fraction; saves the full result as Parquet."""
+    """How the overlap grows with the sample fraction; saves the full result as Parquet.
+
+    Step s is the whole job on s out of ``steps`` parts of the comments. Activity is judged within
+    each sample, so pairs do not grow in proportion, which matters when sizing a cluster from a
+    trial.
+    """
     summary, pairs = SampleSweep(inputs.comments(spark, data_dir), steps).run()
     pairs.write.parquet(output_path or scratch_path(spark, "overlap"))
     return summary
@@ -23,14 +28,20 @@ def overlap_by_fraction(
 def overlap_sampling_bias(
     spark: SparkSession, data_dir: str, steps: int = SAMPLE_STEPS, limit: int = SHORT_LIST
 ) -> DataFrame:
-    """How much of the strongest overlaps survives at each sample fraction."""
+    """How much of the strongest overlaps survives at each sample fraction.
+
+    ``retained`` is a pair's count within the sample of that step, divided by its full count.
+    """
     return SampleSweep(inputs.comments(spark, data_dir), steps).bias(limit)
 
 
 def overlap_by_threshold(
     spark: SparkSession, data_dir: str, thresholds: Sequence[int] = (0, 1, 3, 10, 30, 100)
 ) -> DataFrame:
-    """How the overlap shrinks as the activity threshold rises, to help choose one."""
+    """How the overlap shrinks as the activity threshold rises, to help choose one.
+
+    ``shared_total`` is the sum of all pairs' shared authors at that threshold.
+    """
     return threshold_sweep(inputs.comments(spark, data_dir), thresholds)
 
 
@@ -40,12 +51,19 @@ def overlap_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hub_authors(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
-    """The authors who create the most pairs, as candidates for exclusion."""
+    """The authors who create the most pairs, as candidates for exclusion.
+
+    ``sole_pairs`` are the pairs that would disappear with that author.
+    """
     return auditing.hub_authors(inputs.all_members(spark, data_dir), limit)
 
 
 def community_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Communities that the overlap would split or merge, because it goes by name and not by id."""
+    """Communities that the overlap would split or merge, because it goes by name and not by id.
+
+    One row for each name and id seen together, where the name has several ids or the id several
+    names.
+    """
     return auditing.id_conflicts(inputs.comments(spark, data_dir))
 
 

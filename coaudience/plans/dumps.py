@@ -27,7 +27,10 @@ def json_files_to_overlap(
     threshold: int = ACTIVITY_THRESHOLD,
     fraction: float = 1.0,
 ) -> DataFrame:
-    """From files to files: save the overlap of JSON-lines dumps as Parquet."""
+    """From files to files: save the overlap of JSON-lines dumps as Parquet.
+
+    ``input_path`` is a file, a folder or a glob. Lines that are not one JSON object are skipped.
+    """
     lines = json_lines.read_lines(spark, input_path)
     return _save_overlap(lines, output_path, threshold, fraction)
 
@@ -40,7 +43,11 @@ def archive_folder_to_overlap(
     threshold: int = ACTIVITY_THRESHOLD,
     fraction: float = 1.0,
 ) -> DataFrame:
-    """Save the overlap of downloaded archives as ``pairs``, and the bad files as ``rejected``."""
+    """Save the overlap of downloaded archives as ``pairs``, and the bad files as ``rejected``.
+
+    A file is rejected whole if it does not decompress completely or differs from its checksum in
+    ``checksums_path``, a list as ``sha256sum`` writes it.
+    """
     archives = Archives(list_folder(spark, input_path, checksums_path))
     return _save_archive_overlap(archives, output_path, threshold, fraction)
 
@@ -62,7 +69,11 @@ def overlap_from_archives(
 
 
 def read_comment_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the dump lines into the documented comment fields, with the same types every month."""
+    """Read the dump lines into the documented comment fields, with the same types every month.
+
+    Quoted integers are accepted, an edit time means edited, and any other odd value is null. Lines
+    that are not one JSON object are skipped.
+    """
     return json_lines.read_comments(spark, _restore_lines(spark, data_dir))
 
 
@@ -77,14 +88,22 @@ def read_archive_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which keys occur in each month's dumps, and with which JSON types."""
+    """Which keys occur in each month's dumps, and with which JSON types.
+
+    No list of keys is assumed, so this is the way to find out that a new month looks different.
+    ``line_count`` of the month's ``month_objects`` lines have that top-level key with that type.
+    """
     return json_lines.schema_drift(read_table(spark, data_dir, "archive_lines"))
 
 
 def quarantine_bad_lines(
     spark: SparkSession, data_dir: str, output_path: str | None = None
 ) -> DataFrame:
-    """Set aside, with a reason, the dump lines that cannot link an author to a community."""
+    """Set aside, with a reason, the dump lines that cannot link an author to a community.
+
+    The reason is ``blank``, ``malformed``, ``no_community`` or ``no_author``. Accepted and rejected
+    lines are both stored, with their raw text.
+    """
     lines = read_table(spark, data_dir, "archive_lines")
     rejected = json_lines.quarantine(lines, output_path or scratch_path(spark, "checked-lines"))
     return rejected.select("line_id", "file_name", "reason")
@@ -93,7 +112,11 @@ def quarantine_bad_lines(
 def unpack_archives(
     spark: SparkSession, data_dir: str, output_path: str | None = None
 ) -> DataFrame:
-    """Verify the archives and unpack the sound ones to ``lines``, with a ``report`` per file."""
+    """Verify the archives and unpack the sound ones to ``lines``, with a ``report`` per file.
+
+    A file's status is ``ok``, ``bad_checksum`` or ``undecodable``. A bad file does not stop the
+    job, and none of its lines is written.
+    """
     output_path = output_path or scratch_path(spark, "unpacked")
     archives = _restore_archives(spark, data_dir)
     archives.unpack(f"{output_path}/lines")

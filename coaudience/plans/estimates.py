@@ -13,7 +13,10 @@ from coaudience.workspace import scratch_path, write_parquet
 def approx_audience_sizes(
     spark: SparkSession, data_dir: str, output_path: str | None = None
 ) -> DataFrame:
-    """Store a sketch per community and month, and estimate distinct authors from those alone."""
+    """Store a sketch per community and month, and estimate distinct authors from those alone.
+
+    The ``time_span`` is a month or ``all``. Estimates are typically within 2%.
+    """
     sketches = audiences.monthly_size_sketches(inputs.comments(spark, data_dir))
     stored = write_parquet(sketches, output_path or scratch_path(spark, "size-sketches"))
     return audiences.estimate_sizes(stored)
@@ -39,14 +42,22 @@ def approx_overlap_by_author_sample(
 def approx_similar_communities(
     spark: SparkSession, data_dir: str, jaccard: float = 0.3
 ) -> DataFrame:
-    """Pairs of communities with much the same audience, without counting every pair."""
+    """Pairs of communities with much the same audience, without counting every pair.
+
+    Nearly all pairs with a score of ``jaccard`` or more are found, and some just below. Excluded
+    authors are left out.
+    """
     return minhash.similar_communities(inputs.genuine_members(spark, data_dir), jaccard)
 
 
 def approx_similar_authors(
     spark: SparkSession, data_dir: str, jaccard: float = 0.8, min_communities: int = 8
 ) -> DataFrame:
-    """Pairs of authors who use nearly the same communities, such as second accounts."""
+    """Pairs of authors who use nearly the same communities, such as second accounts.
+
+    Smaller sets than ``min_communities`` match by chance. A few pairs may be missed, but none with
+    equal sets, and the scores are exact. Excluded authors are left out.
+    """
     return minhash.similar_authors(inputs.genuine(spark, data_dir), jaccard, min_communities)
 
 
@@ -56,5 +67,8 @@ def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_authors(spark: SparkSession, data_dir: str, one_in: int = 1000) -> DataFrame:
-    """The authors who hold a large share of all comments, from one cheap pass."""
+    """The authors who hold a large share of all comments, from one cheap pass.
+
+    Everyone with one in ``one_in`` comments is reported, and perhaps some with a little less.
+    """
     return activity.heavy_authors(inputs.comments(spark, data_dir), one_in)

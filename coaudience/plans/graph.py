@@ -18,7 +18,11 @@ from coaudience.plans import inputs
 
 
 def overlap_families(spark: SparkSession, data_dir: str, one_in: int = 10) -> DataFrame:
-    """Families of communities that chains of strong overlap connect."""
+    """Families of communities that chains of strong overlap connect.
+
+    Overlap is strong if one in ``one_in`` of the two communities' authors is in both. A family is
+    known by its smallest name.
+    """
     graph = inputs.genuine_graph(spark, data_dir)
     loops = graph.audiences().select("community", "community")
     families = named_components(graph.strong_edges(one_in).union(loops))
@@ -26,33 +30,50 @@ def overlap_families(spark: SparkSession, data_dir: str, one_in: int = 10) -> Da
 
 
 def author_circles(spark: SparkSession, data_dir: str, min_threads: int = 3) -> DataFrame:
-    """Circles of authors connected by shared threads, to find cliques and second accounts."""
+    """Circles of authors connected by shared threads, to find cliques and second accounts.
+
+    Two authors are linked by ``min_threads`` common threads. A circle is known by its smallest
+    name.
+    """
     links = co_commenters(inputs.genuine(spark, data_dir, thread_visits), min_threads)
     circles = named_components(links.selectExpr("author_a AS src", "author_b AS dst"))
     return circles.toDF("author", "circle_name", "circle_size")
 
 
 def community_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clusters of communities that share more authors than their sizes suggest."""
+    """Clusters of communities that share more authors than their sizes suggest.
+
+    The clusters maximise modularity, are each connected, and are known by their smallest name.
+    """
     clusters = modularity_clusters(inputs.genuine_graph(spark, data_dir).arcs())
     return clusters.toDF("community", "cluster_name", "cluster_size")
 
 
 def community_pagerank(spark: SparkSession, data_dir: str, damping: float = DAMPING) -> DataFrame:
-    """How central each community is in the weighted overlap graph."""
+    """How central each community is in the weighted overlap graph.
+
+    The ranks add up to 1, and each is within 0.1% of its exact value.
+    """
     ranks = pagerank(inputs.genuine_graph(spark, data_dir).arcs(), damping)
     return ranks.withColumnRenamed("node", "community")
 
 
 def overlap_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How deep each community lies in the densely overlapping core of the site."""
+    """How deep each community lies in the densely overlapping core of the site.
+
+    Its ``core_number`` is the greatest k for which it belongs to a set of communities that each
+    overlap with k others of the set.
+    """
     graph = inputs.genuine_graph(spark, data_dir)
     cores = core_numbers(graph.arcs()).withColumnRenamed("node", "community")
     return graph.audiences().select("community").join(cores, "community", "left").fillna(0)
 
 
 def overlap_hops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many steps of shared authors lie between the largest audience and each community."""
+    """How many steps of shared authors lie between the largest audience and each community.
+
+    ``via_community`` is the step before. Both are null for communities that cannot be reached.
+    """
     graph = inputs.genuine_graph(spark, data_dir)
     source = largest_communities(graph.audiences(), 1, "audience").selectExpr("community AS node")
     reached = hops_from(source, graph.arcs()).toDF("community", "hops", "via_community")
@@ -60,7 +81,10 @@ def overlap_hops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overlap_spanning_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tree of the most similar links: the skeleton of a map or a hierarchy of communities."""
+    """The tree of the most similar links: the skeleton of a map or a hierarchy of communities.
+
+    Links are taken by falling Jaccard score, unless their ends are already connected.
+    """
     graph = inputs.genuine_graph(spark, data_dir)
     columns = (*PAIR, "shared_authors", "jaccard")
     edges = with_jaccard(graph.pairs(), graph.audiences()).select(*columns)
@@ -69,12 +93,19 @@ def overlap_spanning_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overlap_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each community's neighbors also overlap with one another."""
+    """How far each community's neighbors also overlap with one another.
+
+    The ``clustering_coefficient`` is the share of its pairs of neighbors that do.
+    """
     triangles = triangle_counts(inputs.genuine_graph(spark, data_dir).edges())
     return triangles.withColumnRenamed("node", "community")
 
 
 def bridge_communities(spark: SparkSession, data_dir: str, one_in: int = 20) -> DataFrame:
-    """The communities that connect otherwise separate audiences, by betweenness."""
+    """The communities that connect otherwise separate audiences, by betweenness.
+
+    Communities are linked if one in ``one_in`` of their authors is in both. Betweenness sums, over
+    all pairs of others, the share of their shortest paths that pass through the community.
+    """
     links = inputs.genuine_graph(spark, data_dir).strong_edges(one_in)
     return betweenness(as_arcs(links)).withColumnRenamed("node", "community")

@@ -17,7 +17,10 @@ from coaudience.sources.tables import read_table
 
 
 def community_embeddings(spark: SparkSession, data_dir: str, dimensions: int = 16) -> DataFrame:
-    """A short vector per community that puts related ones close; topics are only shown beside."""
+    """A short vector per community that puts related ones close; topics are only shown beside.
+
+    The vectors have length 1. A community that overlaps with no other has none.
+    """
     graph = inputs.genuine_graph(spark, data_dir)
     topics = inputs.community_topics(spark, data_dir)
     return (
@@ -28,28 +31,45 @@ def community_embeddings(spark: SparkSession, data_dir: str, dimensions: int = 1
 
 
 def community_map_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A two-dimensional map on which communities that share many authors lie close together."""
+    """A two-dimensional map on which communities that share many authors lie close together.
+
+    The map is about the unit disc. Only distances mean something, not the axes.
+    """
     return map_layout(inputs.genuine_graph(spark, data_dir))
 
 
 def classify_community_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every community's topic, predicted from its audience and the partly labelled directory."""
+    """Every community's topic, predicted from its audience and the partly labelled directory.
+
+    ``label_use`` says whether its own label was used to ``train``, held out as a ``test``, or
+    missing or disputed, which is ``unlabelled``.
+    """
     topics = inputs.community_topics(spark, data_dir)
     return classify_topics(inputs.genuine_graph(spark, data_dir), topics)
 
 
 def audience_themes(spark: SparkSession, data_dir: str, themes: int = 12) -> DataFrame:
-    """Overlapping interest themes: each theme's communities, and each author's mix of themes."""
+    """Overlapping interest themes: each theme's communities, and each author's mix of themes.
+
+    Rows of ``kind`` community give a theme's weights, which add up to 1 per theme. Rows of kind
+    author give an active author's mix, which adds up to 1 per author.
+    """
     return learn_themes(inputs.genuine_members(spark, data_dir), themes)
 
 
 def author_segments(spark: SparkSession, data_dir: str, segments: int = 12) -> DataFrame:
-    """The active authors, divided into segments by the communities they use."""
+    """The active authors, divided into segments by the communities they use.
+
+    ``squared_distance`` says how untypical an author is of their segment.
+    """
     return segment_authors(inputs.genuine_members(spark, data_dir), segments)
 
 
 def detect_bot_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each active author is a bot, learned from the labelled accounts."""
+    """How likely each active author is a bot, learned from the labelled accounts.
+
+    A quarter of the labelled authors are held out; their ``label_use`` is ``test``.
+    """
     labels = read_table(spark, data_dir, "author_labels")
     return score_bots(inputs.comments(spark, data_dir), labels)
 
@@ -57,12 +77,18 @@ def detect_bot_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_communities(
     spark: SparkSession, data_dir: str, cutoff: int = NEW_MONTH, limit: int = 10
 ) -> DataFrame:
-    """The communities that each active author is likely to join, learned before a cutoff."""
+    """The communities that each active author is likely to join, learned before a cutoff.
+
+    ``cutoff`` is in epoch seconds, so that later comments can be used to judge the suggestions.
+    """
     return recommend(inputs.genuine_members(spark, data_dir, before=cutoff), limit)
 
 
 def predict_new_overlap(
     spark: SparkSession, data_dir: str, cutoff: int = NEW_MONTH, limit: int = 1000
 ) -> DataFrame:
-    """The pairs without a shared author before a cutoff that are likeliest to gain one."""
+    """The pairs without a shared author before a cutoff that are likeliest to gain one.
+
+    ``cutoff`` is in epoch seconds. The ``link_score`` orders the pairs; it is not a probability.
+    """
     return likely_links(inputs.genuine(spark, data_dir, before=cutoff), limit)

@@ -23,7 +23,12 @@ def community_overlap(
     fraction: float = 1.0,
     output_path: str | None = None,
 ) -> DataFrame:
-    """Save, as Parquet, the active authors that each pair of communities shares, and both sizes."""
+    """Save, as Parquet, the active authors that each pair of communities shares, and both sizes.
+
+    An author is active with more than ``threshold`` comments in a repeatable ``fraction`` of the
+    data. Sizes count comments, also those of inactive and unknown authors. Returns the rows as read
+    back from the folder.
+    """
     pairs = overlap.community_overlap(inputs.comments(spark, data_dir), threshold, fraction)
     return write_parquet(pairs, output_path or scratch_path(spark, "overlap"))
 
@@ -60,13 +65,19 @@ def non_null_overlap(
 
 
 def top_pairs(spark: SparkSession, data_dir: str, limit: int = SHORT_LIST) -> DataFrame:
-    """The pairs of communities that share the most active authors."""
+    """The pairs of communities that share the most active authors.
+
+    Placeholders and bots count like anyone else. Equal counts are ranked by name.
+    """
     members = inputs.all_members(spark, data_dir).select("author", "community")
     return overlap.strongest_pairs(materialize(members), limit)
 
 
 def author_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who stands behind each count: every active author's ordered pairs, self-pairs included."""
+    """Who stands behind each count: every active author's ordered pairs, self-pairs included.
+
+    An author in k communities has k * k rows, so filter the result before storing it.
+    """
     return both_directions(member_pairs(inputs.all_members(spark, data_dir), with_self=True))
 
 
@@ -86,7 +97,10 @@ def directed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overlap_to_csv(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Export the overlap as CSV files with a header, and read them back."""
+    """Export the overlap as CSV files with a header, and read them back.
+
+    Every value is quoted, so names with commas, quotes, line breaks or outer spaces survive.
+    """
     pairs = overlap.community_overlap(inputs.comments(spark, data_dir))
     return write_csv(pairs, output_path or scratch_path(spark, "overlap-csv"))
 
@@ -94,7 +108,11 @@ def overlap_to_csv(spark: SparkSession, data_dir: str, output_path: str | None =
 def overlap_graph_export(
     spark: SparkSession, data_dir: str, output_path: str | None = None
 ) -> DataFrame:
-    """Export node and edge tables with dense integer ids, for graph tools; returns the nodes."""
+    """Export node and edge tables with dense integer ids, for graph tools; returns the nodes.
+
+    Every community is a node, numbered from 0 in name order, with its comments, its number of edges
+    as ``degree`` and their summed shared authors as ``strength``.
+    """
     memberships = count_memberships(inputs.comments(spark, data_dir))
     pairs = count_shared(keep_active(memberships))
     path = output_path or scratch_path(spark, "overlap-graph")

@@ -14,22 +14,37 @@ from coaudience.workspace import materialize
 
 
 def overlap_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores that compare overlap across community sizes: Jaccard, cosine, containment and lift."""
+    """Scores that compare overlap across community sizes: Jaccard, cosine, containment and lift.
+
+    All four are based on audiences, which count active authors and not comments. Lift is the shared
+    authors over what two independent audiences of these sizes would share.
+    """
     return similarity.similarity_scores(inputs.genuine_members(spark, data_dir))
 
 
 def nearest_communities(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """For every community, those with the most similar audience."""
+    """For every community, those with the most similar audience.
+
+    Similarity is the Jaccard score of the audiences. The relation need not be mutual.
+    """
     return similarity.nearest_communities(inputs.genuine_members(spark, data_dir), limit)
 
 
 def weighted_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overlap in which regulars count more than passers-by."""
+    """Overlap in which regulars count more than passers-by.
+
+    ``shared_comments`` sums the smaller of each active author's two comment counts, and ``cosine``
+    compares the two communities' vectors of such counts.
+    """
     return similarity.weighted_overlap(inputs.genuine_members(spark, data_dir))
 
 
 def overlap_backbone(spark: SparkSession, data_dir: str, significance: float = 0.05) -> DataFrame:
-    """The edges that carry an unusually large share of a community's overlap."""
+    """The edges that carry an unusually large share of a community's overlap.
+
+    An edge stays if, at one of its ends, chance alone would give it that much less often than
+    ``significance``. Unlike a fixed cut, this keeps the main links of small communities.
+    """
     return similarity.backbone(inputs.genuine_members(spark, data_dir), significance)
 
 
@@ -39,18 +54,28 @@ def audience_exclusivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overlap rolled up from communities to topics, without counting an author twice."""
+    """Overlap rolled up from communities to topics, without counting an author twice.
+
+    An active author belongs to every topic that the directory gives any of their communities.
+    """
     topics = inputs.community_topics(spark, data_dir)
     return similarity.topic_overlap(inputs.genuine_members(spark, data_dir), topics)
 
 
 def co_commenting_authors(spark: SparkSession, data_dir: str, min_threads: int = 3) -> DataFrame:
-    """Pairs of authors who keep commenting in the same threads."""
+    """Pairs of authors who keep commenting in the same threads.
+
+    A pair needs ``min_threads`` threads in common. An author counts once per thread, and every
+    thread counts, however large.
+    """
     return co_commenters(inputs.genuine(spark, data_dir, thread_visits), min_threads)
 
 
 def recommend_by_overlap(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
-    """For every active author, the communities that overlap most with those they already use."""
+    """For every active author, the communities that overlap most with those they already use.
+
+    A community's ``overlap_score`` is the sum of the authors it shares with each of theirs.
+    """
     members = materialize(inputs.genuine_members(spark, data_dir).select("author", "community"))
     links = both_directions(count_shared(members)).toDF("community", "candidate", "weight")
     best = best_candidates(members, materialize(links), limit)
@@ -60,10 +85,16 @@ def recommend_by_overlap(spark: SparkSession, data_dir: str, limit: int = 5) ->
 def frequent_community_sets(
     spark: SparkSession, data_dir: str, min_authors: int = 3, one_in: int = 200
 ) -> DataFrame:
-    """All sets of communities, of any size, that many active authors have in common."""
+    """All sets of communities, of any size, that many active authors have in common.
+
+    A set needs at least ``min_authors`` of them, and at least one in ``one_in``.
+    """
     return frequent_sets(inputs.genuine_members(spark, data_dir), min_authors, one_in)
 
 
 def audience_cover(spark: SparkSession, data_dir: str, limit: int = SHORT_LIST) -> DataFrame:
-    """The few communities that together reach the most active authors, picked greedily."""
+    """The few communities that together reach the most active authors, picked greedily.
+
+    Each pick is the community that adds most ``new_authors`` to those covered by earlier picks.
+    """
     return greedy_cover(inputs.genuine_members(spark, data_dir), limit)

@@ -24,7 +24,10 @@ def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_unique_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop repeated deliveries from the comment stream."""
+    """Drop repeated deliveries from the comment stream.
+
+    Two rows are the same comment if their id, community and time are equal.
+    """
     comments = inputs.comments(spark, data_dir).select(*UniqueComments.IDENTITY)
     return replay(comments, partial(UniqueComments, spark, scratch_path(spark, "unique")))
 
@@ -38,26 +41,38 @@ def stream_top_communities(
 
 
 def stream_active_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the active authors current, with the moment each passed the threshold."""
+    """Keep the active authors current, with the moment each passed the threshold.
+
+    ``active_since`` is the time of their fourth comment, so a late comment can move it earlier.
+    """
     comments = inputs.comments(spark, data_dir).select(*EVENT_COLUMNS)
     return replay(comments, partial(ActiveAuthors, spark, scratch_path(spark, "active")))
 
 
 def stream_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the whole overlap table current."""
+    """Keep the whole overlap table current.
+
+    A batch updates only the pairs that it changes, without reading earlier comments again.
+    """
     comments = inputs.comments(spark, data_dir).select("author", "subreddit")
     return replay(comments, partial(RunningOverlap, spark, scratch_path(spark, "overlap")))
 
 
 def stream_weekly_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each week's overlap current, correcting past weeks when late comments come."""
+    """Keep each week's overlap current, correcting past weeks when late comments come.
+
+    Weeks start on Monday, activity is judged within each, and excluded authors are left out.
+    """
     excluded = inputs.excluded_authors(spark, data_dir)
     job = partial(WeeklyOverlap, spark, scratch_path(spark, "weekly"), excluded)
     return replay(inputs.comments(spark, data_dir).select(*EVENT_COLUMNS), job)
 
 
 def stream_author_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the sittings in which an author moves across several communities."""
+    """Find the sittings in which an author moves across several communities.
+
+    A pause of more than half an hour ends a sitting. Excluded authors are left out.
+    """
     excluded = inputs.excluded_authors(spark, data_dir)
     job = partial(AuthorSessions, spark, scratch_path(spark, "sessions"), excluded)
     return replay(inputs.comments(spark, data_dir).select(*EVENT_COLUMNS), job)

@@ -8,20 +8,34 @@ from coaudience.plans.inputs import SHORT_LIST
 
 
 def overlap_month_change(spark: SparkSession, data_dir: str, limit: int = SHORT_LIST) -> DataFrame:
-    """The pairs whose overlap changed most from each month to the next."""
+    """The pairs whose overlap changed most from each month to the next.
+
+    Activity is judged within each month. ``delta`` is a month's count less that of the month
+    before.
+    """
     return trends.month_changes(inputs.genuine(spark, data_dir, trends.monthly_memberships), limit)
 
 
 def overlap_direction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which community of each pair its shared authors reached first."""
+    """Which community of each pair its shared authors reached first.
+
+    An author reaches a community with their earliest comment there.
+    """
     return trends.arrival_order(inputs.genuine(spark, data_dir, trends.timed_memberships))
 
 
 def author_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many authors change their main community from one month to the next."""
+    """How many authors change their main community from one month to the next.
+
+    The main community is the one with most of an active author's comments in that month. A month
+    without comments breaks the chain.
+    """
     return trends.migrations(inputs.genuine(spark, data_dir, trends.monthly_memberships))
 
 
 def audience_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each month's newcomers to a community comment there in later months."""
+    """How many of each month's newcomers to a community comment there in later months.
+
+    All authors count, active or not, and they may skip months.
+    """
     return trends.retention(inputs.genuine(spark, data_dir, trends.monthly_memberships))

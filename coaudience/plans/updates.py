@@ -16,13 +16,19 @@ from coaudience.plans.inputs import NEW_MONTH
 from coaudience.sources.tables import read_table
 from coaudience.workspace import scratch_path
 
+# The names under which the jobs deliver to their stored tables.
+HISTORY, ADDITION = "history", "addition"
 FIRST_CRAWL, RECRAWL = "forum_comments", "comment_recrawls"
 
 
 def monthly_comment_table(
     spark: SparkSession, data_dir: str, output_path: str | None = None
 ) -> DataFrame:
-    """Store the analysis columns by month, replacing months already there, and summarise each."""
+    """Store the analysis columns by month, replacing months already there, and summarise each.
+
+    Later runs can then read only the months they need. Comments without a usable time are stored
+    under the month ``unknown``.
+    """
     table = months.comment_table(spark, output_path or scratch_path(spark, "monthly-comments"))
     months.load_comments(table, inputs.comments(spark, data_dir))
     return months.month_summary(table.read())
@@ -31,7 +37,11 @@ def monthly_comment_table(
 def monthly_overlap_backfill(
     spark: SparkSession, data_dir: str, trial_months: int = 2, output_path: str | None = None
 ) -> DataFrame:
-    """Store every month's overlap: a trial run stops after a few, and a second does the rest."""
+    """Store every month's overlap: a trial run stops after a few, and a second does the rest.
+
+    Each month stands alone, for activity and for sizes. Finished months are never computed again,
+    and a half-written one does not count as finished.
+    """
     output_path = output_path or scratch_path(spark, "monthly-overlap")
     for max_months in (trial_months, None):
         table = months.overlap_table(spark, output_path)
@@ -42,19 +52,27 @@ def monthly_overlap_backfill(
 def overlap_add_month(
     spark: SparkSession, data_dir: str, cutoff: int = NEW_MONTH, output_path: str | None = None
 ) -> DataFrame:
-    """Store the overlap up to a cutoff, then add the later comments; shows both counts."""
+    """Store the overlap up to a cutoff, then add the later comments; shows both counts.
+
+    ``cutoff`` is in epoch seconds, and comments without a time count as later. The update does not
+    read the old comments, yet equals a full recomputation. A repeated delivery is skipped.
+    """
     comments = inputs.comments(spark, data_dir)
     is_old = F.coalesce(F.col("created_utc") < cutoff, F.lit(False))
     stored = StoredOverlap(spark, output_path or scratch_path(spark, "stored-overlap"))
-    stored.add_comments(comments.where(is_old), f"before-{cutoff}")
-    stored.add_comments(comments.where(~is_old), f"since-{cutoff}")
-    return stored.with_sizes(stored.pairs_since(f"since-{cutoff}"))
+    stored.add_comments(comments.where(is_old), HISTORY)
+    stored.add_comments(comments.where(~is_old), ADDITION)
+    return stored.with_sizes(stored.pairs_since(ADDITION))
 
 
 def upsert_recrawled_comments(
     spark: SparkSession, data_dir: str, output_path: str | None = None
 ) -> DataFrame:
-    """Merge the second crawl into the stored comments, and say what it did to each."""
+    """Merge the second crawl into the stored comments, and say what it did to each.
+
+    The most recently fetched version of each id wins, and the second crawl wins a tie. The outcome
+    is ``inserted``, ``updated`` or ``kept``. A repeated crawl is skipped, and a stop loses nothing.
+    """
     stored = CrawledComments(spark, output_path or scratch_path(spark, "stored-comments"))
     for crawl in (FIRST_CRAWL, RECRAWL):
         stored.merge(read_table(spark, data_dir, crawl), crawl)
@@ -66,7 +84,12 @@ def upsert_recrawled_comments(
 def overlap_after_recrawl(
     spark: SparkSession, data_dir: str, output_path: str | None = None
 ) -> DataFrame:
-    """Correct the stored overlap for the second crawl, and list the pairs that changed."""
+    """Correct the stored overlap for the second crawl, and list the pairs that changed.
+
+    Each comment id counts once, in its newest version. A pair is ``added``, ``changed`` or
+    ``removed``; an author who is no longer active leaves all of theirs. A repeated crawl is
+    skipped.
+    """
     stored = CrawledOverlap(spark, output_path or scratch_path(spark, "stored-overlap"))
     for crawl in (FIRST_CRAWL, RECRAWL):
         stored.merge(read_table(spark, data_dir, crawl), crawl)
