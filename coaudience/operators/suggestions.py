@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from coaudience.functions.vectors import array_of
 from coaudience.operators.ranking import top_per_group, with_global_rank
-from coaudience.workspace import materialize, parallelism
+from coaudience.workspace import broadcast_if_small, materialize, parallelism
 
 STRIP_WIDTH = 32
 FIRST_STRIPS = 8
 
-# Scores must stay below this. A link to itself as far below zero rules a community out for members.
+# Scores must stay below this. Each community links to itself with minus as much, which keeps it
+# off the lists of its own members.
 SCORE_LIMIT = 2**56
 
 
@@ -42,6 +43,7 @@ def best_candidates(
     is_first = F.col("strip") < first_strips
 
     def scored(authors: DataFrame, against: DataFrame) -> DataFrame:
+        against = broadcast_if_small(against, against.count() * strip_width)
         leaders = _strip_leaders(authors, against, limit, strip_width)
         named = leaders.join(slots, ["strip", "slot"])
         return named.selectExpr("author", "candidate AS community", "score")

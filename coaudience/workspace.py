@@ -23,7 +23,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 # names to a size that it takes for small, and would broadcast or hand to a single task.
 PLAIN_ENCODING = {"parquet.enable.dictionary": "false"}
 
-MAX_BROADCAST_VALUES = 2_000_000
+# About 32 MB of numbers, or a few times that of names.
+MAX_BROADCAST_VALUES = 4_000_000
 
 _application_folders: dict[tuple[str, str], str] = {}
 _block_folder: ContextVar[str | None] = ContextVar("scratch folder", default=None)
