@@ -7,7 +7,7 @@ from coaudience.functions.hashing import HASH_RANGE, SEED, sample_hash
 from coaudience.operators.activity import ACTIVITY_THRESHOLD, active_authors, community_sizes
 from coaudience.operators.ranking import top_ranked
 from coaudience.operators.skew import join_skewed
-from coaudience.workspace import broadcast_if_small
+from coaudience.workspace import broadcast_if_small, materialize
 
 # The columns that the overlap job keeps, and those that exploratory analyses keep.
 OVERLAP_COLUMNS = ("author", "subreddit", "subreddit_id")
@@ -55,6 +55,22 @@ def in_largest_communities(comments: DataFrame, limit: int) -> DataFrame:
     return comments.join(largest, F.col("subreddit") == F.col("community"), "left_semi")
 
 
+def under_usual_names(comments: DataFrame) -> DataFrame:
+    """Give every comment the community name that its ``subreddit_id`` has most often.
+
+    Equal counts go to the smaller name. Comments that lack the name or the id stay as they are.
+    """
+    key = ["subreddit_id", "subreddit"]
+    uses = comments.select(*key).dropna().groupBy(*key).count()
+    usual = uses.groupBy("subreddit_id").agg(
+        F.expr("min(struct(-count, subreddit)).subreddit AS usual_name")
+    )
+    variants = materialize(uses.join(usual, "subreddit_id").where("subreddit <> usual_name"))
+    renamed = comments.join(variants.drop("count"), key, "left")
+    name = F.coalesce("usual_name", "subreddit")
+    return renamed.withColumn("subreddit", name).select(*comments.columns)
+
+
 def by_active_authors(comments: DataFrame, threshold: int = ACTIVITY_THRESHOLD) -> DataFrame:
     """The comments, in any community, of authors with more than ``threshold`` such comments."""
     attributed = comments.where("author IS NOT NULL AND subreddit IS NOT NULL")

@@ -68,6 +68,18 @@ def weighted_overlap(members: DataFrame) -> DataFrame:
     )
 
 
+def discounted_overlap(members: DataFrame) -> DataFrame:
+    """Overlap in which an author in k communities adds 1/(k - 1) to each pair (Newman, 2001)."""
+    return (
+        member_pairs(members, carry=["community_count"])
+        .groupBy(*PAIR)
+        .agg(
+            F.count("*").alias("shared_authors"),
+            F.expr("sum(1 / (community_count_a - 1)) AS tie_strength"),
+        )
+    )
+
+
 def backbone(members: DataFrame, significance: float) -> DataFrame:
     """The pairs that pass the disparity filter of Serrano, Boguna and Vespignani (2009).
 

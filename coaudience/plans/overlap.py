@@ -10,6 +10,8 @@ from coaudience.operators.activity import (
     keep_active,
 )
 from coaudience.operators.pairs import both_directions, count_shared, member_pairs, one_direction
+from coaudience.operators.selection import under_usual_names
+from coaudience.operators.similarity import discounted_overlap
 from coaudience.plans import inputs
 from coaudience.plans.inputs import SHORT_LIST, TOP_COMMUNITIES, TOP_THRESHOLD
 from coaudience.sources.exports import write_csv, write_graph
@@ -44,6 +46,23 @@ def overlap_without_excluded(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlap.community_overlap(inputs.comments(spark, data_dir), excluded=excluded)
 
 
+def hub_discounted_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overlap with accounts that comment everywhere counting for little, without a list.
+
+    Each active author gives each of their communities a ``tie_strength`` of 1, shared evenly among
+    their other communities. So bots that nobody has listed yet barely affect it.
+    """
+    return discounted_overlap(inputs.all_members(spark, data_dir))
+
+
+def overlap_with_merged_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overlap with renamed or differently spelt communities counted as one.
+
+    Every comment goes under the name that its community id has most often.
+    """
+    return overlap.community_overlap(under_usual_names(inputs.comments(spark, data_dir)))
+
+
 def top_community_overlap(
     spark: SparkSession, data_dir: str, top_n: int = TOP_COMMUNITIES, threshold: int = TOP_THRESHOLD
 ) -> DataFrame:

@@ -13,6 +13,13 @@ from coaudience.plans.inputs_sql import (
 _RANKED_EDGES = f"SELECT *, row_number() OVER (ORDER BY {STRONGEST_FIRST}) AS pair_rank FROM edges"
 _HALF = f"(SELECT * FROM forum_comments WHERE {sample_hash()} < 2147483648)"
 _AUTHORED = "(SELECT * FROM forum_comments WHERE author IS NOT NULL)"
+_RENAMED = """(
+    SELECT author, if(subreddit IS NULL, NULL, coalesce(usual_name, subreddit)) AS subreddit
+    FROM forum_comments LEFT JOIN (
+        SELECT subreddit_id, subreddit AS usual_name FROM forum_comments
+        WHERE subreddit IS NOT NULL GROUP BY subreddit_id, subreddit
+        QUALIFY row_number() OVER (PARTITION BY subreddit_id ORDER BY count(*) DESC, subreddit) = 1
+    ) USING (subreddit_id))"""
 
 COMMUNITY_OVERLAP = f"{ALL_STAGES} SELECT * FROM overlap"
 
@@ -21,6 +28,13 @@ SAMPLED_OVERLAP = f"{stages(_HALF)} SELECT * FROM overlap"
 OVERLAP_WITHOUT_EXCLUDED = f"""
     {stages(active=f"count(*) > 3 AND {NOT_EXCLUDED}")} SELECT * FROM overlap"""
 
+HUB_DISCOUNTED_OVERLAP = f"""{ALL_STAGES},
+    reach AS (SELECT author, count(*) - 1 AS others FROM members GROUP BY author)
+    SELECT community_a, community_b, count(*) AS shared_authors, sum(1 / others) AS tie_strength
+    FROM author_pairs JOIN reach USING (author) WHERE community_a < community_b GROUP BY ALL"""
+
+OVERLAP_WITH_MERGED_NAMES = f"{stages(_RENAMED)} SELECT * FROM overlap"
+
 TOP_COMMUNITY_OVERLAP = f"{TOP_STAGES} {_RANKED_EDGES}"
 
 NON_NULL_OVERLAP = f"{stages(in_top_communities(_AUTHORED), 'count(body) > 1')} {_RANKED_EDGES}"
