@@ -12,12 +12,18 @@ from pyspark.sql import functions as F
 
 from coaudience.operators.activity import (
     ACTIVITY_THRESHOLD,
-    author_total,
+    author_sum,
     community_totals,
     count_memberships,
     keep_active,
 )
-from coaudience.operators.pairs import PAIR, attach_to_both, count_shared, member_pairs
+from coaudience.operators.pairs import (
+    PAIR,
+    attach_to_both,
+    count_shared,
+    member_pairs,
+    smaller_first,
+)
 from coaudience.sources.upsert_store import Delivery, Table, UpsertStore
 from coaudience.workspace import materialize
 
@@ -128,7 +134,7 @@ class StoredOverlap:
     def _pair_differences(self, memberships: DataFrame) -> DataFrame:
         """Each pair's change in ``shared_authors``, given all memberships of some authors."""
         counted = {
-            name: (F.col(count) > 0) & (author_total(count, self._scope) > self._threshold)
+            name: (F.col(count) > 0) & (author_sum(count, self._scope) > self._threshold)
             for name, count in (("old", "before"), ("new", "comments"))
         }
         members = memberships.withColumns(counted).where("old OR new")
@@ -138,9 +144,9 @@ class StoredOverlap:
             carry=["old", "new"],
             involving="changed",
         )
-        ends = [F.least(*PAIR).alias("community_a"), F.greatest(*PAIR).alias("community_b")]
         difference = F.expr("sum(int(new_a AND new_b) - int(old_a AND old_b)) AS shared_authors")
-        return pairs.groupBy(*self._scope, *ends).agg(difference).where("shared_authors <> 0")
+        summed = smaller_first(pairs).groupBy(*self._pairs.key).agg(difference)
+        return summed.where("shared_authors <> 0")
 
 
 def _add(versions: DataFrame, differences: DataFrame, key: Sequence[str], count: str) -> DataFrame:

@@ -43,7 +43,7 @@ def per_author(scope: Sequence[str] = ()) -> WindowSpec:
     return ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def author_total(count: str, scope: Sequence[str] = ()) -> Column:
+def author_sum(count: str, scope: Sequence[str] = ()) -> Column:
     """The sum of ``count`` over an author's memberships; null for the null author."""
     return F.sum(F.expr(f"if(author IS NOT NULL, {count}, NULL)")).over(per_author(scope))
 
@@ -60,7 +60,7 @@ def keep_active(
     """
     totals = memberships.select(
         "*",
-        author_total(activity, scope).alias("author_comments"),
+        author_sum(activity, scope).alias("author_comments"),
         F.count("*").over(per_author(scope)).alias("community_count"),
     )
     return totals.where(F.col("author_comments") > threshold)
@@ -68,7 +68,7 @@ def keep_active(
 
 def mask_inactive(memberships: DataFrame, threshold: int = ACTIVITY_THRESHOLD) -> DataFrame:
     """Set inactive authors to null, so that a community without any active one keeps a row."""
-    active = author_total("comments") > threshold
+    active = author_sum("comments") > threshold
     return memberships.withColumn("author", F.when(active, F.col("author")))
 
 
@@ -84,6 +84,14 @@ def community_totals(
     return memberships.groupBy(*scope, "community").agg(F.sum(size).alias("comments"))
 
 
+def author_totals(memberships: DataFrame) -> DataFrame:
+    """Each named author's ``author_comments`` and ``community_count``."""
+    per_name = memberships.where("author IS NOT NULL").groupBy("author")
+    return per_name.agg(
+        F.sum("comments").alias("author_comments"), F.count("*").alias("community_count")
+    )
+
+
 def audience_sizes(members: DataFrame) -> DataFrame:
     """Each community's ``audience``: its number of members."""
     return members.groupBy("community").agg(F.count("*").alias("audience"))

@@ -5,9 +5,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coaudience.operators.activity import ACTIVITY_THRESHOLD, keep_active
-from coaudience.operators.pairs import PAIR, count_shared, member_pairs
-from coaudience.operators.ranking import top_ranked
+from coaudience.operators.activity import (
+    ACTIVITY_THRESHOLD,
+    author_totals,
+    community_totals,
+    keep_active,
+)
+from coaudience.operators.hubs import Hub
+from coaudience.operators.pairs import PAIR, member_pairs, smaller_first
 from coaudience.workspace import materialize
 
 DIGEST_BYTES = 32
@@ -76,30 +81,6 @@ def id_conflicts(comments: DataFrame) -> DataFrame:
     )
 
 
-def hub_authors(members: DataFrame, limit: int) -> DataFrame:
-    """The ``limit`` authors in most communities, with the pairs that exist only through each."""
-    members = materialize(members.select("author", "community", "community_count"))
-    linking = members.where("community_count > 1")
-    reach = linking.select("author", "community_count").distinct()
-    hubs = materialize(top_ranked(reach, [F.desc("community_count"), "author"], limit, "hub_rank"))
-    ranked = linking.join(hubs.select("author", "hub_rank"), "author", "left")
-    sole_pairs = (
-        member_pairs(ranked, carry=["hub_rank"])
-        .groupBy(*PAIR)
-        .agg(F.count("*").alias("shared_authors"), F.min("hub_rank_a").alias("hub_rank"))
-        .where("shared_authors = 1")
-        .groupBy("hub_rank")
-        .count()
-    )
-    return hubs.join(sole_pairs, "hub_rank", "left").selectExpr(
-        "author",
-        "int(hub_rank) AS hub_rank",
-        "community_count",
-        "community_count * (community_count - 1) div 2 AS pair_count",
-        "coalesce(count, 0) AS sole_pairs",
-    )
-
-
 def stage_counts(comments: DataFrame, threshold: int = ACTIVITY_THRESHOLD) -> DataFrame:
     """One row that says how many comments, authors and pairs each stage of the job leaves."""
     counted = materialize(
@@ -107,26 +88,28 @@ def stage_counts(comments: DataFrame, threshold: int = ACTIVITY_THRESHOLD) -> Da
             F.count("*").alias("comments")
         )
     )
-    placed = counted.where("author IS NOT NULL AND community IS NOT NULL")
-    communities = counted.groupBy("community").agg(F.sum("comments").alias("community_comments"))
-    authors = placed.groupBy("author").agg(
-        F.sum("comments").alias("author_comments"),
-        F.count("*").alias("reach"),
-        (F.sum("comments") > threshold).alias("active"),
+    placed = counted.where("community IS NOT NULL")
+    authors = author_totals(placed).withColumn("active", F.col("author_comments") > threshold)
+    hub = Hub(authors.where("active"))
+    members = keep_active(hub.mark_outside(placed), threshold)
+    other_cells = (
+        smaller_first(member_pairs(members, with_self=True, involving="outside"))
+        .select(*PAIR)
+        .distinct()
     )
-    cells = count_shared(keep_active(placed, threshold), with_self=True)
-    facts = stack(communities, authors, cells.selectExpr("community_a = community_b AS diagonal"))
+    pairs = f"({hub.pair_count}L + count_if(community_a < community_b))"
     totals = {
-        "input_comments": "sum(community_comments)",
-        "placed_comments": "sum(community_comments) FILTER (WHERE community IS NOT NULL)",
+        "input_comments": "sum(comments)",
+        "placed_comments": "sum(comments) FILTER (WHERE community IS NOT NULL)",
         "communities": "count(community)",
         "authors": "count(author)",
         "active_authors": "count_if(active)",
         "active_comments": "sum(author_comments) FILTER (WHERE active)",
-        "memberships": "sum(reach) FILTER (WHERE active)",
-        "author_pairs": "sum(reach * reach) FILTER (WHERE active)",
-        "matrix_cells": "count_if(diagonal) + 2 * count_if(NOT diagonal)",
-        "directed_pairs": "2 * count_if(NOT diagonal)",
-        "unordered_pairs": "count_if(NOT diagonal)",
+        "memberships": "sum(community_count) FILTER (WHERE active)",
+        "author_pairs": "sum(community_count * community_count) FILTER (WHERE active)",
+        "matrix_cells": f"2 * {pairs} + {hub.reach} + count_if(community_a = community_b)",
+        "directed_pairs": f"2 * {pairs}",
+        "unordered_pairs": pairs,
     }
+    facts = stack(community_totals(counted), authors, other_cells)
     return facts.selectExpr(*(f"coalesce({total}, 0) AS {name}" for name, total in totals.items()))

@@ -110,11 +110,14 @@ def both_directions(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr(f"inline({directions})", *others).select(*pairs.columns)
 
 
+def smaller_first(pairs: DataFrame) -> DataFrame:
+    """Put the smaller name of each pair into ``community_a``. No other column is swapped."""
+    return pairs.withColumns({"community_a": F.least(*PAIR), "community_b": F.greatest(*PAIR)})
+
+
 def one_direction(matrix: DataFrame) -> DataFrame:
     """Reduce a symmetric matrix to ``community_a < community_b``; mirror images are not summed."""
-    off_diagonal = matrix.where("community_a <> community_b")
-    ordered = {"community_a": F.least(*PAIR), "community_b": F.greatest(*PAIR)}
-    return off_diagonal.withColumns(ordered).distinct()
+    return smaller_first(matrix.where("community_a <> community_b")).distinct()
 
 
 def attach_to_both(

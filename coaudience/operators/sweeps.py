@@ -13,14 +13,16 @@ from coaudience.functions.hashing import sample_step
 from coaudience.functions.vectors import array_of
 from coaudience.operators.activity import (
     ACTIVITY_THRESHOLD,
-    author_total,
+    author_sum,
+    author_totals,
     community_totals,
     count_memberships,
     keep_active,
 )
 from coaudience.operators.auditing import stack
+from coaudience.operators.hubs import Hub
 from coaudience.operators.overlap import strongest_pairs
-from coaudience.operators.pairs import PAIR, attach_to_both, member_pairs
+from coaudience.operators.pairs import PAIR, attach_to_both, member_pairs, smaller_first
 from coaudience.workspace import materialize
 
 SAMPLE_STEPS = 6
@@ -86,7 +88,7 @@ class SampleSweep:
         """Memberships with ``since``: the first step that has them and makes the author active."""
         counted_at = (
             F.when(
-                (F.col(f"upto_{step}") > 0) & (author_total(f"upto_{step}") > self._threshold), step
+                (F.col(f"upto_{step}") > 0) & (author_sum(f"upto_{step}") > self._threshold), step
             )
             for step in self._steps
         )
@@ -101,22 +103,22 @@ def _pairs_since(members: DataFrame) -> DataFrame:
 
 def threshold_sweep(comments: DataFrame, thresholds: Sequence[int]) -> DataFrame:
     """Active authors, pairs and summed overlap at each activity threshold."""
-    members = keep_active(count_memberships(comments), min(thresholds))
-    authors = members.groupBy("author").agg(
-        F.max("author_comments").alias("author_comments"),
-        F.expr("count(*) * (count(*) - 1) div 2 AS own_pairs"),
-    )
-    pairs = (
-        member_pairs(members, carry=["author_comments"])
+    memberships = materialize(count_memberships(comments))
+    own_pairs = "community_count * (community_count - 1) div 2 AS own_pairs"
+    authors = author_totals(memberships).selectExpr("*", own_pairs)
+    hub = Hub(authors.where(F.col("author_comments") > max(thresholds)))
+    members = keep_active(hub.mark_outside(memberships), min(thresholds))
+    other_pairs = (
+        smaller_first(member_pairs(members, carry=["author_comments"], involving="outside"))
         .groupBy(*PAIR)
         .agg(F.max("author_comments_a").alias("busiest_author"))
     )
     per_threshold = array_of(
         f"""struct({threshold} AS threshold,
                    count_if(author_comments > {threshold}) AS active_authors,
-                   count_if(busiest_author > {threshold}) AS pair_count,
+                   {hub.pair_count}L + count_if(busiest_author > {threshold}) AS pair_count,
                    coalesce(sum(if(author_comments > {threshold}, own_pairs, 0)), 0)
                        AS shared_total)"""
         for threshold in map(int, thresholds)
     )
-    return stack(authors, pairs).selectExpr(f"inline({per_threshold})")
+    return stack(authors, other_pairs).selectExpr(f"inline({per_threshold})")

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coaudience.operators import auditing
+from coaudience.operators import auditing, hubs
 from coaudience.operators.sweeps import SAMPLE_STEPS, SampleSweep, threshold_sweep
 from coaudience.plans import inputs
 from coaudience.plans.inputs import SHORT_LIST
@@ -55,7 +55,7 @@ def hub_authors(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFra
 
     ``sole_pairs`` are the pairs that would disappear with that author.
     """
-    return auditing.hub_authors(inputs.all_members(spark, data_dir), limit)
+    return hubs.hub_authors(inputs.all_members(spark, data_dir), limit)
 
 
 def community_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,16 @@ from itertools import combinations, combinations_with_replacement
 import pytest
 from pyspark.sql import functions as F
 
+from coaudience.operators.activity import count_memberships, keep_active
+from coaudience.operators.auditing import stage_counts
 from coaudience.operators.cover import greedy_cover
+from coaudience.operators.hubs import hub_authors
 from coaudience.operators.pairs import member_pairs
 from coaudience.operators.ranking import with_global_rank
 from coaudience.operators.selection import hash_sample
 from coaudience.operators.skew import join_skewed
 from coaudience.operators.suggestions import best_candidates
+from coaudience.operators.sweeps import threshold_sweep
 from coaudience.operators.threads import co_commenters, thread_visits
 from coaudience.plans import activity, similarity
 from tests.helpers import audiences, rows, sets_by_first, sql_rows, table
@@ -66,6 +70,23 @@ def test_one_large_group_is_spread_over_the_tasks(spark):
     assert max(per_task.values()) < sum(per_task.values()) / 4
 
 
+def test_counting_jobs_do_not_expand_the_widest_author(spark):
+    reach = 200_000
+    everywhere = spark.range(reach).selectExpr("'[deleted]' AS author", "string(id) AS subreddit")
+    elsewhere = [("ann", name) for name in ("0", "1", "own", "own")]
+    comments = everywhere.union(table(spark, elsewhere, "author string, subreddit string"))
+    hub_pairs = math.comb(reach, 2)
+    assert rows(threshold_sweep(comments, [3, 4])) == [
+        (3, 2, hub_pairs + 2, hub_pairs + 3),
+        (4, 1, hub_pairs, hub_pairs),
+    ]
+    assert stage_counts(comments).first().matrix_cells == reach**2 + 5
+    assert sorted(rows(hub_authors(keep_active(count_memberships(comments)), 5))) == [
+        ("[deleted]", 1, reach, hub_pairs, hub_pairs - 1),
+        ("ann", 2, 3, 3, 2),
+    ]
+
+
 def test_global_rank_runs_on_across_partitions(spark):
     values = spark.range(5000).selectExpr("id", "pmod(hash(id), 7) AS size")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
