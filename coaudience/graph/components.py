@@ -11,10 +11,10 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coaudience.graph.blocks import ARCS_PER_BLOCK, positions
 from coaudience.graph.community_graph import follow_labels, relabel
 from coaudience.operators.skew import join_skewed
 from coaudience.shipping import ship_with_tasks
@@ -22,15 +22,17 @@ from coaudience.workspace import materialize, materialize_measured
 
 ship_with_tasks(__name__)
 
-SIGHTING_SCHEMA = "node string, label string, priority bigint"
+EDGES_PER_CHUNK = 1_000_000
 
 
-def component_labels(edges: DataFrame, chunk_size: int = ARCS_PER_BLOCK) -> DataFrame:
+def component_labels(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) -> DataFrame:
     """Each ``node`` of the edges with a ``label`` that it shares with exactly its component.
 
-    A self-loop stands for a node that may have no other edge. No task holds more than
-    ``chunk_size`` edges at a time.
+    Nodes are strings, numbers or bytes. A self-loop stands for a node that may have no other edge.
+    No task holds more than ``chunk_size`` edges at a time.
     """
+    node_type = edges.schema["src"].dataType.simpleString()
+    schema = f"node {node_type}, label {node_type}, priority bigint"
     levels = []
     for level in count():
         prioritized = edges.selectExpr(
@@ -39,9 +41,7 @@ def component_labels(edges: DataFrame, chunk_size: int = ARCS_PER_BLOCK) -> Data
             f"xxhash64(src, {level}) AS src_priority",
             f"xxhash64(dst, {level}) AS dst_priority",
         ).hint("rebalance", "src")
-        sightings = materialize(
-            prioritized.mapInArrow(partial(_label_chunks, chunk_size), SIGHTING_SCHEMA)
-        )
+        sightings = materialize(prioritized.mapInArrow(partial(_label_chunks, chunk_size), schema))
         labels, found = materialize_measured(
             sightings.groupBy("node").agg(
                 F.expr("min_by(label, struct(priority, label)) AS label"),
@@ -56,7 +56,7 @@ def component_labels(edges: DataFrame, chunk_size: int = ARCS_PER_BLOCK) -> Data
         edges = relabel(stars, labels).where("src <> dst").distinct()
 
 
-def named_components(edges: DataFrame, chunk_size: int = ARCS_PER_BLOCK) -> DataFrame:
+def named_components(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) -> DataFrame:
     """Each ``node`` with the smallest ``name`` in its component and the component's ``size``."""
     labels = component_labels(edges, chunk_size)
     components = labels.groupBy("label").agg(
@@ -88,11 +88,17 @@ def _label_chunk(edges: pa.Table) -> pa.RecordBatch:
     distinct = ends.group_by(["node", "priority"], use_threads=False).aggregate([])
     ranked = distinct.sort_by([("priority", "ascending"), ("node", "ascending")])
     nodes, priorities = ranked["node"].combine_chunks(), ranked["priority"].combine_chunks()
-    src, dst = positions(edges["src"], nodes), positions(edges["dst"], nodes)
-    root = np.arange(len(nodes))
+    src, dst = (pc.index_in(edges[end], value_set=nodes).to_numpy() for end in ("src", "dst"))
+    root = lowest_connected(len(nodes), src, dst)
+    columns = {"node": nodes, "label": nodes.take(root), "priority": priorities.take(root)}
+    return pa.record_batch(columns)
+
+
+def lowest_connected(nodes: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """For each of a task's numbered nodes, the lowest number that its edges connect it to."""
+    root = np.arange(nodes)
     while (root[src] != root[dst]).any():
         np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
         while (root[root] != root).any():
             root = root[root]
-    columns = {"node": nodes, "label": nodes.take(root), "priority": priorities.take(root)}
-    return pa.record_batch(columns)
+    return root

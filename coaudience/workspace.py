@@ -7,7 +7,8 @@ they outlive a lost executor, and their real sizes let Spark decide what is safe
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -28,7 +29,8 @@ MAX_BROADCAST_VALUES = 4_000_000
 
 _application_folders: dict[tuple[str, str], str] = {}
 _block_folder: ContextVar[str | None] = ContextVar("scratch folder", default=None)
-_settings_lock = threading.RLock()
+_settings_lock = threading.Lock()
+_setting_users: Counter[tuple[int, str]] = Counter()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,18 +53,34 @@ def _application_folder(spark: SparkSession) -> str:
     return _application_folders[key]
 
 
+def _scratch_folder(spark: SparkSession) -> str:
+    return _block_folder.get() or _application_folder(spark)
+
+
+def _unused_path(folder: str, label: str) -> str:
+    return f"{folder}/{label}-{uuid.uuid4().hex[:12]}"
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path inside a folder of this application's own, which goes when it ends."""
-    return f"{_block_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    return _unused_path(_scratch_folder(spark), label)
 
 
 @contextmanager
-def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
-    """Free the block's scratch space when it ends, so that a stream does not pile it up."""
+def short_lived_scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the block's scratch space when it ends, so that loops and streams do not pile it up.
+
+    Yields a function that materializes a table outside that space, for results that must last.
+    """
+    lasting = _scratch_folder(spark)
+
+    def keep(rows: DataFrame) -> DataFrame:
+        return write_parquet(rows, _unused_path(lasting, "table"), **PLAIN_ENCODING)
+
     with Folder(spark, _application_folder(spark)).new_for_block() as path:
         outer = _block_folder.set(path)
         try:
-            yield
+            yield keep
         finally:
             _block_folder.reset(outer)
 
@@ -94,21 +112,33 @@ def parallelism(spark: SparkSession) -> int:
     """Tasks for a stage whose output dwarfs its input.
 
     Adaptive execution sizes a stage by the bytes it reads, so it would squeeze such a stage into
-    too few tasks. These stages use every core, or more tasks if the session asks for more.
+    too few tasks. These stages are as wide as any other shuffle starts out, and use every core.
     """
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
-    return max(configured, spark.sparkContext.defaultParallelism)
+    shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_width, spark.sparkContext.defaultParallelism)
 
 
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, fill in the settings that the session leaves unset."""
+    """Within the block, fill in the settings that the session leaves unset.
+
+    Blocks may overlap in several threads; a setting is unset again when the last one ends.
+    """
+    session = id(spark)
     with _settings_lock:
-        missing = [key for key in defaults if spark.conf.get(key, None) is None]
-        for key in missing:
+        filled = [
+            key
+            for key in defaults
+            if _setting_users[session, key] or spark.conf.get(key, None) is None
+        ]
+        for key in filled:
             spark.conf.set(key, defaults[key])
-        try:
-            yield
-        finally:
-            for key in missing:
-                spark.conf.unset(key)
+            _setting_users[session, key] += 1
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            for key in filled:
+                _setting_users[session, key] -= 1
+                if not _setting_users[session, key]:
+                    spark.conf.unset(key)
