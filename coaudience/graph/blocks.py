@@ -11,7 +11,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coaudience.shipping import ship_with_tasks
@@ -19,11 +19,12 @@ from coaudience.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 ARCS_PER_BLOCK = 1_000_000
+MIN_BLOCKS = 4
 
 
-def block_count(arcs: int, arcs_per_block: int) -> int:
-    """How many blocks a graph with this many arcs needs."""
-    return max(1, math.ceil(arcs / arcs_per_block))
+def block_count(spark: SparkSession, arcs: int, arcs_per_block: int) -> int:
+    """Enough blocks to bound the arcs of each, and to give every core one."""
+    return max(MIN_BLOCKS, spark.sparkContext.defaultParallelism, math.ceil(arcs / arcs_per_block))
 
 
 def in_blocks(arcs: DataFrame, blocks: int) -> DataFrame:
@@ -37,11 +38,10 @@ def in_blocks(arcs: DataFrame, blocks: int) -> DataFrame:
 
 
 def per_block(
-    arcs: DataFrame, blocks: int, task: Callable[[int, pa.Table], pa.Table], schema: str
+    arcs: DataFrame, blocks: int, task: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """Run ``task`` on the number and the rows of each ``block``, in a Spark task of its own."""
-    grouped = arcs.repartitionById(blocks, F.col("block")).groupBy("block")
-    return grouped.applyInArrow(lambda key, rows: task(key[0].as_py(), rows), schema)
+    """Run ``task`` on the rows of each ``block``, in a Spark task of its own."""
+    return arcs.repartitionById(blocks, F.col("block")).groupBy("block").applyInArrow(task, schema)
 
 
 def positions(names: pa.ChunkedArray, among: pa.Array) -> np.ndarray:

@@ -1,137 +1,125 @@
-"""Modularity clustering by the Louvain method (Blondel et al., 2008), block by block.
+"""Modularity clustering by the Louvain method with synchronous moves (Hamann et al., 2018).
 
 Nodes move to the neighboring cluster that raises modularity most, the clusters become the nodes
-of a coarser graph, and so on until nothing moves. Blocks move their nodes at the same time. To
-keep nodes of different blocks from swapping places forever, only a random share may move in each
-sweep, as in Hamann et al. (2018).
+of a coarser graph, and so on until nothing is left to gain. A sweep is a join and two sums. Who
+may move in it is decided by hashes of names, so the result does not depend on the partitioning.
 """
 
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coaudience.graph.blocks import (
-    ARCS_PER_BLOCK,
-    Adjacency,
-    block_count,
-    in_blocks,
-    per_block,
-    positions,
-)
+from coaudience.convergence import Stopping
 from coaudience.graph.community_graph import follow_labels, relabel
 from coaudience.graph.components import named_components
 from coaudience.operators.skew import join_skewed
-from coaudience.shipping import ship_with_tasks
-from coaudience.workspace import broadcast_if_small, materialize, materialize_measured
+from coaudience.workspace import (
+    broadcast_if_small,
+    fits_broadcast,
+    materialize,
+    materialize_measured,
+    short_lived_scratch,
+)
 
-ship_with_tasks(__name__)
+TOLERANCE = 0.002
 
-SWEEPS_PER_LEVEL = 8
-MOVING_SHARE = 0.75
-# A level ends early once no more than this share of its nodes would still like to move.
-SETTLED_SHARE = 0.02
-LOCAL_SWEEPS = 30
+# If all nodes followed their wish at once, they would overshoot.
+MOVING_PERCENT = 85
 # A move must gain more than this share of the node's strength; less is floating-point noise.
 MIN_GAIN = 1e-9
 
-STATE_SCHEMA = "node string, label string, strength bigint, restless boolean"
 
-
-def modularity_clusters(arcs: DataFrame, arcs_per_block: int = ARCS_PER_BLOCK) -> DataFrame:
+def modularity_clusters(arcs: DataFrame, stopping: Stopping = Stopping(TOLERANCE)) -> DataFrame:
     """Each ``node`` with the smallest ``name`` in its cluster and the cluster's ``size``.
 
-    ``arcs`` have an integer ``weight``. A cluster that its own edges do not hold together is split
-    into its connected parts, which can only raise modularity.
+    ``arcs`` have an integer ``weight``. A level has converged when the gains of all moves that
+    nodes still wish for add up to no more than the tolerated share of the modularity. A cluster
+    that its own edges do not hold together is split, which can only raise modularity.
     """
-    loops = arcs.selectExpr("src", "src AS dst", "0L AS weight").distinct()
-    sizes = {"arcs": "count(*)", "nodes": "count_if(src = dst)", "weight": "sum(weight)"}
-    finest, size = materialize_measured(arcs.unionByName(loops), **sizes)
-    graph, levels = finest, []
-    while True:
-        labels, clusters = _move_nodes(graph, size, block_count(size["arcs"], arcs_per_block))
-        levels.append(labels)
-        if clusters == size["nodes"]:
-            break
-        merged = relabel(graph, labels).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-        graph, size = materialize_measured(merged, **sizes)
-    labels = materialize(follow_labels(levels))
-    inner = (
-        finest.where("src <= dst")
-        .join(labels.toDF("src", "label"), "src")
-        .join(labels.toDF("dst", "label"), ["dst", "label"], "left_semi")
-    )
-    return named_components(inner, arcs_per_block)
+    with short_lived_scratch(arcs.sparkSession) as keep:
+        loops = arcs.selectExpr("src", "src AS dst", "0L AS weight").distinct()
+        finest = materialize(arcs.unionByName(loops))
+        graph, levels, merged_any = finest, [], True
+        while merged_any:
+            labels, merged_any = _move_nodes(graph, stopping)
+            levels.append(labels)
+            merged = relabel(graph, labels).groupBy("src", "dst")
+            if merged_any:
+                graph = materialize(merged.agg(F.sum("weight").alias("weight")))
+        labels = materialize(follow_labels(levels))
+        inner = (
+            finest.where("src <= dst")
+            .join(labels.toDF("src", "label"), "src")
+            .join(labels.toDF("dst", "label"), ["dst", "label"], "left_semi")
+        )
+        return keep(named_components(inner))
 
 
-def _move_nodes(graph: DataFrame, size: dict[str, int], blocks: int) -> tuple[DataFrame, int]:
-    """Cluster one level, starting from single nodes; also returns the number of clusters."""
-    placement = graph.groupBy(F.col("src").alias("dst"), F.col("src").alias("label")).agg(
-        F.sum("weight").alias("volume")
+def _move_nodes(graph: DataFrame, stopping: Stopping) -> tuple[DataFrame, bool]:
+    """Each ``node``'s ``label`` on one level, and whether any two nodes now share one."""
+    state, total = materialize_measured(
+        graph.groupBy(F.col("src").alias("node"))
+        .agg(F.sum("weight").alias("strength"))
+        .withColumn("label", F.col("node")),
+        nodes="count(*)",
+        weight="coalesce(sum(strength), 1)",
     )
-    sweeps, share = (SWEEPS_PER_LEVEL, MOVING_SHARE) if blocks > 1 else (1, 1.0)
-    for sweep in range(sweeps):
-        summed = (
-            in_blocks(graph.join(broadcast_if_small(placement, 3 * size["nodes"]), "dst"), blocks)
-            .groupBy("block", "src", "dst", "label", "volume")
-            .agg(F.sum("weight").alias("weight"))
-        )
-        task = partial(_move_block, size["weight"], share, sweep)
-        state, found = materialize_measured(
-            per_block(summed, blocks, task, STATE_SCHEMA),
-            restless="count_if(restless)",
-            clusters="count(DISTINCT label)",
+    arcs = materialize(graph.join(state.selectExpr("node AS src", "strength"), "src"))
+    for sweep in stopping.steps("clustering"):
+        moved, found = materialize_measured(
+            _sweep(arcs.join(_placement(state, total["nodes"]), "dst"), total["weight"], sweep),
+            wished="coalesce(sum(wish), 0)",
+            modularity="coalesce(sum(modularity), 0)",
+            clusters="count(DISTINCT home)",
         )
-        if found["restless"] <= SETTLED_SHARE * size["nodes"]:
+        if found["wished"] <= stopping.tolerance * max(found["modularity"], 0):
             break
-        volumes = state.groupBy("label").agg(
-            F.sum("strength").alias("volume"), F.count("*").alias("size")
-        )
-        placed = join_skewed(state, volumes, "label", "size")
-        placement = placed.selectExpr("node AS dst", "label", "volume")
-    return state.select("node", "label"), found["clusters"]
+        state = moved
+    return state.select("node", "label"), found["clusters"] < total["nodes"]
 
 
-def _move_block(
-    total_weight: int, share: float, sweep: int, number: int, arcs: pa.Table
-) -> pa.Table:
-    """Move a ``share`` of one block's nodes. A node's self-loop tells its own cluster."""
-    block = Adjacency(arcs)
-    size = len(block.nodes)
-    names = pc.unique(block.arcs["label"]).sort()
-    far_cluster, weight = positions(block.arcs["label"], names), block.arcs["weight"].to_numpy()
-    is_loop = block.src == block.dst
-    cluster = far_cluster[is_loop]
-    strength = np.bincount(block.src, weight, size)
-    volume = np.zeros(len(names))
-    volume[far_cluster] = block.arcs["volume"].to_numpy()
-    pull = np.where(is_loop, 0, weight)
+def _placement(state: DataFrame, nodes: int) -> DataFrame:
+    """Each node as ``dst``, with the ``label`` and the ``volume`` of its cluster."""
+    volumes = state.groupBy("label").agg(
+        F.sum("strength").alias("volume"), F.count("*").alias("size")
+    )
+    if fits_broadcast(3 * nodes):
+        placed = state.join(F.broadcast(volumes), "label")
+    else:
+        placed = join_skewed(state, volumes, "label", "size")
+    return broadcast_if_small(placed.selectExpr("node AS dst", "label", "volume"), 3 * nodes)
 
-    def better_cluster(node: int) -> int | None:
-        own = block.leaving(node)
-        around = np.where(block.dst[own] < 0, far_cluster[own], cluster[block.dst[own]])
-        options, slots = np.unique(around, return_inverse=True)
-        staying = options == cluster[node]
-        others = volume[options] - staying * strength[node]
-        gains = np.bincount(slots, pull[own]) - others * strength[node] / total_weight
-        best = np.argmax(gains + staying * MIN_GAIN * strength[node])
-        return None if staying[best] else options[best]
 
-    random = np.random.default_rng([sweep, number])
-    may_move, restless = random.random(size) < share, np.zeros(size, dtype=bool)
-    for _ in range(LOCAL_SWEEPS):
-        before = cluster.copy()
-        for node in random.permutation(size):
-            target = better_cluster(node)
-            restless[node] |= target is not None
-            if target is not None and may_move[node]:
-                volume[cluster[node]] -= strength[node]
-                volume[target] += strength[node]
-                cluster[node] = target
-        if (cluster == before).all():
-            break
-    columns = [block.nodes, names.take(cluster), strength.astype(np.int64), restless]
-    return pa.table(columns, names=["node", "label", "strength", "restless"])
+def _sweep(arcs: DataFrame, total_weight: int, sweep: int) -> DataFrame:
+    """Each node's new ``label``, with its old ``home`` and what it would gain by its ``wish``.
+
+    A node's self-loop tells its own cluster. Gains and ``modularity`` are in units of weight.
+    """
+    expected = f"strength / {total_weight}D"
+    # Moves go only one way between two clusters in a sweep, so nodes never just swap places.
+    may_move = f"""
+        xxhash64({sweep}, best.label) < xxhash64({sweep}, own.label)
+        AND pmod(xxhash64(src, {sweep}), 100) < {MOVING_PERCENT}
+    """
+    return (
+        arcs.groupBy("src", "strength", "label", "volume")
+        .agg(
+            F.expr("sum(if(src = dst, 0, weight)) AS pull"),
+            F.expr("max(if(src = dst, weight, NULL)) AS loop"),
+        )
+        .selectExpr("*", f"pull - (volume - nvl2(loop, strength, 0)) * ({expected}) AS gain")
+        .groupBy("src", "strength")
+        .agg(
+            F.expr("max(struct(gain, label)) AS best"),
+            F.expr("max(nvl2(loop, struct(gain, label), NULL)) AS own"),
+            F.expr(f"max(loop + pull - volume * ({expected})) AS modularity"),
+        )
+        .selectExpr("*", f"best.gain - own.gain > {MIN_GAIN}D * strength AS is_restless")
+        .selectExpr(
+            "src AS node",
+            "strength",
+            f"if(is_restless AND {may_move}, best.label, own.label) AS label",
+            "own.label AS home",
+            "if(is_restless, best.gain - own.gain, 0) AS wish",
+            "modularity",
+        )
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from coaudience.graph.blocks import ARCS_PER_BLOCK, Adjacency, block_count, in_blocks, per_block
 from coaudience.shipping import ship_with_tasks
-from coaudience.workspace import materialize_measured
+from coaudience.workspace import materialize_measured, short_lived_scratch
 
 ship_with_tasks(__name__)
 
@@ -23,21 +23,21 @@ def core_numbers(arcs: DataFrame, arcs_per_block: int = ARCS_PER_BLOCK) -> DataF
     degrees = arcs.groupBy(F.col("src").alias("node")).agg(
         F.count("*").alias("degree"), F.count("*").alias("core_number")
     )
-    bounds, total = materialize_measured(degrees, bounds="coalesce(sum(core_number), 0)")
-    blocks = block_count(total["bounds"], arcs_per_block)
-    while True:
-        bounded = arcs.join(bounds.selectExpr("node AS dst", "core_number AS bound"), "dst")
-        summed = in_blocks(bounded, blocks).groupBy("block", "src", "dst", "bound").count()
-        previous = total
-        bounds, total = materialize_measured(
-            per_block(summed, blocks, _peel_block, CORE_SCHEMA),
-            bounds="coalesce(sum(core_number), 0)",
-        )
-        if blocks == 1 or total == previous:
-            return bounds
-
-
-def _peel_block(_: int, arcs: pa.Table) -> pa.Table:
+    total_bound = {"bounds": "coalesce(sum(core_number), 0)"}
+    with short_lived_scratch(arcs.sparkSession) as keep:
+        bounds, total = materialize_measured(degrees, **total_bound)
+        blocks, previous = block_count(arcs.sparkSession, total["bounds"], arcs_per_block), None
+        while total != previous:
+            bounded = arcs.join(bounds.selectExpr("node AS dst", "core_number AS bound"), "dst")
+            summed = in_blocks(bounded, blocks).groupBy("block", "src", "dst", "bound").count()
+            previous = total
+            bounds, total = materialize_measured(
+                per_block(summed, blocks, _peel_block, CORE_SCHEMA), **total_bound
+            )
+        return keep(bounds)
+
+
+def _peel_block(arcs: pa.Table) -> pa.Table:
     block = Adjacency(arcs)
     size = len(block.nodes)
     counts, bounds = block.arcs["count"].to_numpy(), block.arcs["bound"].to_numpy()

@@ -1,76 +1,32 @@
-"""Maximum spanning forest by Boruvka-style contraction.
+"""Maximum spanning forest by the contraction method of Boruvka.
 
-Each block finds the spanning forest of the graph in which all nodes outside the block are one
-node. Merging nodes only takes edges out of the forest, so whatever a block finds belongs to the
-true forest. Every node gains an edge that way, so merging along them at least halves the nodes.
+Every node's best edge belongs to the forest. Merging the nodes along those edges at least halves
+their number, and the same then holds for the merged nodes.
 """
 
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coaudience.graph.blocks import ARCS_PER_BLOCK, block_count, in_blocks, per_block, positions
 from coaudience.graph.community_graph import as_arcs, relabel
 from coaudience.graph.components import component_labels
-from coaudience.shipping import ship_with_tasks
-from coaudience.workspace import materialize, materialize_measured
+from coaudience.workspace import materialize, short_lived_scratch
 
-ship_with_tasks(__name__)
 
-EDGE_ORDER = ("cost", "first", "second")
-CHOSEN_SCHEMA = "first string, second string"
-
-
-def maximum_spanning_forest(edges: DataFrame, arcs_per_block: int = ARCS_PER_BLOCK) -> DataFrame:
+def maximum_spanning_forest(edges: DataFrame) -> DataFrame:
     """The ``edges`` whose ends no heavier edges connect; equal ``weight`` goes by their names."""
-    edges, size = materialize_measured(edges, edges="count(*)")
-    original = "struct(-weight AS cost, src AS first, dst AS second) AS edge"
-    remaining = edges.selectExpr("src", "dst", original)
-    found = []
-    while True:
-        blocks = block_count(2 * size["edges"], arcs_per_block)
-        best_arcs = (
-            in_blocks(as_arcs(remaining), blocks)
-            .where("dst IS NULL OR src < dst")
-            .groupBy("block", "src", "dst")
-            .agg(F.min("edge").alias("edge"))
-            .select("block", "src", "dst", "edge.*")
-        )
-        chosen = materialize(per_block(best_arcs, blocks, _block_forest, CHOSEN_SCHEMA))
-        found.append(chosen.toDF("src", "dst"))
-        if blocks == 1:
-            return edges.join(reduce(DataFrame.union, found), ["src", "dst"], "left_semi")
-        links = remaining.select("src", "dst", "edge.*").join(chosen, chosen.columns, "left_semi")
-        remaining, size = materialize_measured(
-            relabel(remaining, component_labels(links, arcs_per_block))
-            .where("src <> dst")
-            .groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-            .agg(F.min("edge").alias("edge")),
-            edges="count(*)",
-        )
-
-
-def _block_forest(_: int, arcs: pa.Table) -> pa.Table:
-    """Kruskal's algorithm on one block. Position -1, the spare last one, is the outside."""
-    arcs = arcs.sort_by([(column, "ascending") for column in EDGE_ORDER])
-    nodes = pc.unique(pa.chunked_array(arcs["src"].chunks + arcs["dst"].chunks)).drop_null()
-    parent = list(range(len(nodes))) + [-1]
-
-    def root(node: int) -> int:
-        while parent[node] != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    keep = np.zeros(len(arcs), dtype=bool)
-    ends = zip(positions(arcs["src"], nodes).tolist(), positions(arcs["dst"], nodes).tolist())
-    for place, (src, dst) in enumerate(ends):
-        src, dst = root(src), root(dst)
-        if src != dst:
-            parent[src] = dst
-            keep[place] = True
-    return arcs.filter(keep).select(["first", "second"])
+    original = "struct(-weight AS cost, src AS first, dst AS second, struct(*) AS row) AS edge"
+    with short_lived_scratch(edges.sparkSession) as keep:
+        remaining = materialize(edges.selectExpr("src", "dst", original))
+        found = [remaining.limit(0)]
+        while not remaining.isEmpty():
+            best = as_arcs(remaining).groupBy("src").agg(F.expr("min(struct(edge, dst)) AS best"))
+            found.append(materialize(best.select("src", "best.dst", "best.edge")))
+            remaining = materialize(
+                relabel(remaining, component_labels(found[-1]))
+                .where("src <> dst")
+                .groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+                .agg(F.min("edge").alias("edge"))
+            )
+        return keep(reduce(DataFrame.union, found).select("edge.row.*").distinct())

@@ -6,7 +6,7 @@ from itertools import islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coaudience.workspace import materialize, materialize_measured
+from coaudience.workspace import materialize, materialize_measured, short_lived_scratch
 
 DAMPING = 0.85
 STEPS_PER_CHECK = 9
@@ -20,6 +20,11 @@ def pagerank(arcs: DataFrame, damping: float = DAMPING, tolerance: float = 9e-4)
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("the damping must be at least 0 and below 1, and the tolerance positive")
+    with short_lived_scratch(arcs.sparkSession) as keep:
+        return keep(_converged_ranks(arcs, damping, tolerance))
+
+
+def _converged_ranks(arcs: DataFrame, damping: float, tolerance: float) -> DataFrame:
     strengths = arcs.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
     nodes, total = materialize_measured(
         strengths.withColumn("id", F.monotonically_increasing_id()),

@@ -1,21 +1,17 @@
 """Shortest paths in an undirected graph whose edges all have length one."""
 
 from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coaudience.graph.blocks import ARCS_PER_BLOCK, Adjacency, per_block
-from coaudience.shipping import ship_with_tasks
-from coaudience.workspace import materialize, materialize_measured, parallelism
+from coaudience.graph.community_graph import relabel
+from coaudience.operators.ranking import with_global_rank
+from coaudience.workspace import materialize, short_lived_scratch
 
-ship_with_tasks(__name__)
-
-# With fewer searches than this, a task would spend more on its copy of the arcs than on them.
-MIN_SEARCHES_PER_COPY = 64
+# Searches that advance together. A batch stores at most so many rows per node.
+SOURCES_PER_BATCH = 512
 
 
 def _levels(
@@ -49,21 +45,28 @@ def hops_from(sources: DataFrame, arcs: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, _levels(start, advance, ["node"]))
 
 
-def betweenness(arcs: DataFrame, max_copied_arcs: int = ARCS_PER_BLOCK) -> DataFrame:
+def betweenness(arcs: DataFrame, sources_per_batch: int = SOURCES_PER_BATCH) -> DataFrame:
     """The exact ``betweenness`` of each ``node`` with an arc, by the method of Brandes (2001).
 
-    It takes one search from every node. Up to ``max_copied_arcs``, each task gets a copy of the
-    arcs and a share of the searches. Beyond that, all searches advance together as joins.
+    It takes one search from every node. The searches of a batch advance together as joins, and
+    are added to the running totals and freed before the next batch starts.
     """
-    arcs, size = materialize_measured(
-        arcs.select("src", "dst"), arcs="count(*)", nodes="count(DISTINCT src)"
-    )
-    is_small = size["arcs"] <= max_copied_arcs
-    dependencies = _search_in_tasks(arcs, size["nodes"]) if is_small else _search_by_joins(arcs)
-    return dependencies.groupBy("node").agg(F.expr("sum(dependency) / 2 AS betweenness"))
-
+    with short_lived_scratch(arcs.sparkSession) as keep:
+        nodes = with_global_rank(arcs.selectExpr("src AS node").distinct(), ["node"], "label", 0)
+        numbered = materialize(relabel(arcs.select("src", "dst"), nodes))
+        totals = nodes.selectExpr("label AS node", "0D AS dependency")
+        for first in range(0, nodes.count(), sources_per_batch):
+            sources = nodes.where(F.col("label").between(first, first + sources_per_batch - 1))
+            with short_lived_scratch(arcs.sparkSession) as keep_totals:
+                added = totals.union(_dependencies(sources, numbered)).groupBy("node")
+                totals = keep_totals(added.agg(F.sum("dependency").alias("dependency")))
+        named = nodes.join(totals.withColumnRenamed("node", "label"), "label")
+        return keep(named.selectExpr("node", "dependency / 2 AS betweenness"))
+
+
+def _dependencies(sources: DataFrame, arcs: DataFrame) -> DataFrame:
+    """For each source and each ``node`` it reaches, how much its shortest paths depend on it."""
 
-def _search_by_joins(arcs: DataFrame) -> DataFrame:
     def spread(level: DataFrame, amount: str, name: str) -> DataFrame:
         return (
             level.selectExpr("source", "node AS src", f"{amount} AS amount")
@@ -72,7 +75,7 @@ def _search_by_joins(arcs: DataFrame) -> DataFrame:
             .agg(F.sum("amount").alias(name))
         )
 
-    start = arcs.selectExpr("src AS source", "src AS node", "1D AS paths").distinct()
+    start = sources.selectExpr("label AS source", "label AS node", "1D AS paths")
     levels = _levels(start, lambda level: spread(level, "paths", "paths"), ["source", "node"])
     settled = [levels[-1].selectExpr("*", "0D AS dependency")]
     for level in reversed(levels[1:-1]):
@@ -80,32 +83,4 @@ def _search_by_joins(arcs: DataFrame) -> DataFrame:
         credited = level.join(returned, ["source", "node"], "left")
         dependency = "paths * coalesce(credit, 0) AS dependency"
         settled.append(materialize(credited.selectExpr(*level.columns, dependency)))
-    return reduce(DataFrame.unionByName, settled)
-
-
-def _search_in_tasks(arcs: DataFrame, nodes: int) -> DataFrame:
-    shares = min(parallelism(arcs.sparkSession), nodes // MIN_SEARCHES_PER_COPY + 1)
-    copies = arcs.selectExpr("*", f"explode(sequence(0, {shares - 1})) AS block")
-    task = partial(_search_share, shares)
-    return per_block(copies, shares, task, "node string, dependency double")
-
-
-def _search_share(shares: int, share: int, arcs: pa.Table) -> pa.Table:
-    graph = Adjacency(arcs)
-    size = len(graph.nodes)
-    total = np.zeros(size)
-    for source in range(share, size, shares):
-        paths, dependency = np.zeros(size), np.zeros(size)
-        paths[source] = 1
-        frontier, steps = np.array([source]), []
-        while len(frontier):
-            onward = graph.leaving_any(frontier)
-            onward = onward[paths[graph.dst[onward]] == 0]
-            near, far = graph.src[onward], graph.dst[onward]
-            np.add.at(paths, far, paths[near])
-            steps.append((near, far))
-            frontier = np.unique(far)
-        for near, far in reversed(steps[1:]):
-            np.add.at(dependency, near, paths[near] / paths[far] * (1 + dependency[far]))
-        total += dependency
-    return pa.table({"node": graph.nodes, "dependency": total})
+    return reduce(DataFrame.unionByName, settled).select("node", "dependency")

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coaudience.graph.clusters import modularity_clusters
+from coaudience.convergence import MAX_STEPS, Stopping
+from coaudience.graph.clusters import TOLERANCE, modularity_clusters
 from coaudience.graph.community_graph import as_arcs
 from coaudience.graph.components import named_components
 from coaudience.graph.cores import core_numbers
@@ -40,12 +41,16 @@ def author_circles(spark: SparkSession, data_dir: str, min_threads: int = 3) ->
     return circles.toDF("author", "circle_name", "circle_size")
 
 
-def community_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def community_clusters(
+    spark: SparkSession, data_dir: str, tolerance: float = TOLERANCE, max_steps: int = MAX_STEPS
+) -> DataFrame:
     """Clusters of communities that share more authors than their sizes suggest.
 
     The clusters maximise modularity, are each connected, and are known by their smallest name.
+    Communities move until further moves would add no more than ``tolerance`` times the modularity.
     """
-    clusters = modularity_clusters(inputs.genuine_graph(spark, data_dir).arcs())
+    arcs = inputs.genuine_graph(spark, data_dir).arcs()
+    clusters = modularity_clusters(arcs, Stopping(tolerance, max_steps))
     return clusters.toDF("community", "cluster_name", "cluster_size")
 
 

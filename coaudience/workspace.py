@@ -103,9 +103,14 @@ def materialize_measured(rows: DataFrame, /, **aggregates: str) -> tuple[DataFra
     return stored, dict(zip(aggregates, values))
 
 
+def fits_broadcast(values: int) -> bool:
+    """Whether a table in which the caller has counted so many ``values`` may be broadcast."""
+    return values <= MAX_BROADCAST_VALUES
+
+
 def broadcast_if_small(rows: DataFrame, values: int) -> DataFrame:
     """Broadcast ``rows`` if the caller has counted few enough ``values`` in them."""
-    return F.broadcast(rows) if values <= MAX_BROADCAST_VALUES else rows
+    return F.broadcast(rows) if fits_broadcast(values) else rows
 
 
 def parallelism(spark: SparkSession) -> int:

@@ -1,11 +1,17 @@
-"""Graph algorithms against textbook versions: as jobs, and cut into many small blocks."""
+"""Graph algorithms against textbook versions: as jobs, and cut into small pieces."""
 
 import random
 from functools import cache
 from itertools import combinations, pairwise
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from coaudience import workspace
+from coaudience.graph import blocks
 from coaudience.graph.clusters import modularity_clusters
 from coaudience.graph.community_graph import as_arcs
 from coaudience.graph.components import named_components
@@ -14,7 +20,7 @@ from coaudience.graph.forest import maximum_spanning_forest
 from coaudience.graph.pagerank import pagerank
 from coaudience.graph.paths import betweenness
 from coaudience.graph.triangles import triangle_counts
-from coaudience.plans import graph
+from coaudience.plans import graph, inputs
 from tests import plain_graphs
 from tests.helpers import assert_same_rows, audiences, jaccard, rows, table
 from tests.made_up import ODD_NAMES
@@ -35,8 +41,8 @@ def made_up_edges():
 
 
 EDGES = made_up_edges()
-# Makes four blocks of these edges.
-SMALL_BLOCK = len(EDGES) // 2 + 25
+# Makes about ten blocks of these edges.
+SMALL_BLOCK = len(EDGES) // 5
 
 
 def edge_table(spark, edges):
@@ -73,25 +79,43 @@ def test_components_of_a_long_chain_in_small_chunks(spark):
     assert_same_rows(rows(found), plain_graphs.components(whole))
 
 
-def test_spanning_forest_in_blocks(edges):
-    forest = maximum_spanning_forest(edges, arcs_per_block=60)
-    assert_same_rows(rows(forest), plain_graphs.spanning_forest(EDGES))
+def test_spanning_forest_with_many_equal_weights(edges):
+    assert_same_rows(rows(maximum_spanning_forest(edges)), plain_graphs.spanning_forest(EDGES))
 
 
 def test_core_numbers_in_blocks(edges):
     assert_same_rows(rows(core_numbers(as_arcs(edges), SMALL_BLOCK)), plain_graphs.cores(EDGES))
 
 
-def test_clusters_in_blocks(edges):
-    assert_good_clusters(rows(modularity_clusters(as_arcs(edges), SMALL_BLOCK)), EDGES)
+def test_even_a_small_graph_is_peeled_by_several_tasks(spark, small_dir):
+    arcs = inputs.genuine_graph(spark, small_dir).arcs()
+    count = blocks.block_count(spark, arcs.count(), blocks.ARCS_PER_BLOCK)
+    sizes = blocks.per_block(
+        blocks.in_blocks(arcs, count), count, lambda own: pa.table({"n": [len(own)]}), "n bigint"
+    )
+    per_task = dict(rows(sizes.groupBy(F.spark_partition_id()).sum()))
+    assert len(per_task) >= 4 and max(per_task.values()) < arcs.count() / 2
 
 
-@pytest.mark.parametrize("max_copied_arcs", [0, 10_000])
-def test_betweenness_by_joins_and_in_tasks(edges, max_copied_arcs):
-    found = betweenness(as_arcs(edges), max_copied_arcs)
+def test_clusters_do_not_depend_on_the_partitioning(edges, monkeypatch):
+    found = rows(modularity_clusters(as_arcs(edges)))
+    assert_good_clusters(found, EDGES)
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_VALUES", 0)
+    assert_same_rows(rows(modularity_clusters(as_arcs(edges).repartition(5))), found)
+
+
+@pytest.mark.parametrize("sources_per_batch", [32, 512])
+def test_betweenness_in_batches_of_searches(edges, sources_per_batch):
+    found = betweenness(as_arcs(edges), sources_per_batch)
     assert_same_rows(rows(found), plain_graphs.betweenness(EDGES))
 
 
+def test_an_iteration_leaves_only_its_result_in_scratch_space(spark, edges):
+    with workspace.short_lived_scratch(spark):
+        result = Path(urlparse(pagerank(as_arcs(edges)).inputFiles()[0]).path).parent
+        assert list(result.parent.iterdir()) == [result]
+
+
 def test_triangles_across_several_bitmaps(edges):
     found = triangle_counts(edges, words=1).drop("clustering_coefficient")
     assert_same_rows(rows(found), plain_graphs.triangles(EDGES))
