@@ -118,7 +118,7 @@ def directed_overlap(members: DataFrame) -> DataFrame:
         "community_a", "shared_authors AS audience"
     )
     directed = both_directions(matrix.where("community_a <> community_b"))
-    shares = directed.join(audiences, "community_a").selectExpr(
-        *PAIR, "shared_authors", "shared_authors / audience AS share_of_a"
+    ranked = with_global_rank(directed, strongest_first(), "pair_rank")
+    return ranked.join(audiences, "community_a").selectExpr(
+        *PAIR, "shared_authors", "shared_authors / audience AS share_of_a", "pair_rank"
     )
-    return with_global_rank(shares, strongest_first(), "pair_rank")

@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coaudience.workspace import parallelism
+from coaudience.operators.skew import join_skewed
+from coaudience.workspace import materialize, parallelism
 
 BLOCK_SIZE = 256
 
@@ -38,7 +39,8 @@ def member_pairs(
     at a cost in proportion to their number, and the first member is a marked one instead of the
     smaller one.
 
-    The rows are streamed, so an aggregate on top of them sums pairs before any is shuffled.
+    The rows are streamed, so an aggregate on top of them sums pairs before any is shuffled. One
+    task numbers a group's members, so use `crowd_pairs` for groups that grow with the data.
     """
     fields = [item, *carry]
     lined_up = _line_up(members, group, item, involving)
@@ -90,6 +92,62 @@ def _tiles(
     )
 
 
+def crowd_pairs(
+    members: DataFrame,
+    group: str,
+    item: str,
+    *,
+    carry: Sequence[str] = (),
+    involving: str = "true",
+    block_size: int = BLOCK_SIZE,
+) -> DataFrame:
+    """`member_pairs` of different items, the smaller first, for groups of unbounded size.
+
+    Members find their block by a hash and the group's counted size, so no task sees a whole group.
+    Those for which the SQL condition ``involving`` holds have blocks of their own, and only pairs
+    with one of them are generated.
+    """
+    fields = [item, *carry]
+    member = f"struct({', '.join(fields)}, {involving} AS _marked) AS _member"
+    members = materialize(members.selectExpr(group, member))
+    shapes = materialize(
+        members.groupBy(group)
+        .agg(
+            F.count("*").alias("_size"),
+            F.expr(f"ceil(count_if(_member._marked) / {block_size}) AS _marked_blocks"),
+            F.expr(f"ceil(count_if(NOT _member._marked) / {block_size}) AS _other_blocks"),
+        )
+        .where("_size > 1 AND _marked_blocks > 0")
+    )
+    block = f"""if(_member._marked, pmod(xxhash64(_member.{item}), _marked_blocks),
+                   _marked_blocks + pmod(xxhash64(_member.{item}), _other_blocks))"""
+    partners = "sequence(0, _marked_blocks + if(_member._marked, _other_blocks, 0) - 1)"
+    in_order = f"a.{item} < b.{item}"
+    tile = [group, "_low", "_high"]
+    return (
+        join_skewed(members, shapes, group, "_size")
+        .selectExpr(group, "_member", f"{block} AS _block", f"explode({partners}) AS _partner")
+        .selectExpr("*", "least(_block, _partner) AS _low", "greatest(_block, _partner) AS _high")
+        .repartition(parallelism(members.sparkSession), *tile)
+        .groupBy(*tile)
+        .agg(
+            F.expr("collect_list(if(_block = _low, _member, NULL)) AS _firsts"),
+            F.expr("collect_list(if(_block = _high, _member, NULL)) AS _seconds"),
+        )
+        .selectExpr(group, "_low < _high AS _apart", "_seconds", "explode(_firsts) AS a")
+        .selectExpr(group, "_apart", "a", "explode(_seconds) AS b")
+        .where(f"_apart OR {in_order}")
+        .selectExpr(
+            group,
+            *(
+                f"if({in_order}, {side}.{name}, {other}.{name}) AS {name}_{side}"
+                for name in fields
+                for side, other in ("ab", "ba")
+            ),
+        )
+    )
+
+
 def count_shared(
     members: DataFrame, scope: Sequence[str] = (), with_self: bool = False
 ) -> DataFrame:
@@ -115,11 +173,6 @@ def smaller_first(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns({"community_a": F.least(*PAIR), "community_b": F.greatest(*PAIR)})
 
 
-def one_direction(matrix: DataFrame) -> DataFrame:
-    """Reduce a symmetric matrix to ``community_a < community_b``; mirror images are not summed."""
-    return smaller_first(matrix.where("community_a <> community_b")).distinct()
-
-
 def attach_to_both(
     pairs: DataFrame, facts: DataFrame, item: str = "community", scope: Sequence[str] = ()
 ) -> DataFrame:

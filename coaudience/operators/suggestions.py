@@ -6,18 +6,29 @@ memberships times communities. Instead the candidates are ordered by popularity
 
 Everyone is scored against the first few strips. As in the threshold algorithm of Fagin, Lotem and
 Naor (2001), the heaviest remaining link of each of an author's communities bounds the score of
-all other candidates. Only the authors whose list that bound could still change get the rest.
+all other candidates. Only the authors whose list that bound could still change go on to the next
+strips, after which their list is better and the bound lower, and so on.
 """
 
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coaudience.functions.vectors import array_of
+from coaudience.operators.activity import audience_sizes
 from coaudience.operators.ranking import top_per_group, with_global_rank
-from coaudience.workspace import broadcast_if_small, materialize, parallelism
+from coaudience.operators.skew import join_skewed
+from coaudience.workspace import fits_broadcast, materialize, parallelism, short_lived_scratch
 
 STRIP_WIDTH = 32
 FIRST_STRIPS = 8
+# Each further pass takes the strips up to so many times as far as the one before.
+GROWTH = 1.5
+
+# If the strips are too many to broadcast, a community's members are joined in parts of this size.
+MEMBERS_PER_PART = 2000
 
 # Scores must stay below this. Each community links to itself with minus as much, which keeps it
 # off the lists of its own members.
@@ -38,27 +49,27 @@ def best_candidates(
     ``author``, ``community``, ``suggestion_rank`` and ``score``. Both inputs should be stored.
     """
     members = members.select("author", "community")
-    slots = _slots(links, strip_width)
-    strips = materialize(_strips(links, slots, strip_width))
-    is_first = F.col("strip") < first_strips
-
-    def scored(authors: DataFrame, against: DataFrame) -> DataFrame:
-        against = broadcast_if_small(against, against.count() * strip_width)
-        leaders = _strip_leaders(authors, against, limit, strip_width)
-        named = leaders.join(slots, ["strip", "slot"])
-        return named.selectExpr("author", "candidate AS community", "score")
-
-    def best(scores: DataFrame) -> DataFrame:
-        order = [F.desc("score"), "community"]
-        ranked = top_per_group(scores, ["author"], order, limit, "suggestion_rank")
-        return ranked.select("author", "community", "suggestion_rank", "score")
-
-    early = materialize(best(scored(members, strips.where(is_first))))
-    unsettled = materialize(_unsettled(members, strips.where(~is_first), early, limit))
-    if unsettled.isEmpty():
-        return early
-    late = scored(members.join(unsettled, "author", "left_semi"), strips.where(~is_first))
-    return best(early.drop("suggestion_rank").unionByName(late))
+    order = [F.desc("score"), "community"]
+    with short_lived_scratch(members.sparkSession) as keep:
+        slots = _slots(links, strip_width)
+        strips = materialize(_strips(links, slots, strip_width))
+        start, stop, settled, unfinished = 0, first_strips, [], []
+        while True:
+            current = strips.where(F.col("strip").between(start, stop - 1))
+            leaders = _strip_leaders(_joined(members, current, strip_width), limit, strip_width)
+            named = leaders.join(slots, ["strip", "slot"])
+            found = named.selectExpr("author", "candidate AS community", "score")
+            scores = reduce(DataFrame.unionByName, unfinished, found)
+            lists = materialize(top_per_group(scores, ["author"], order, limit, "suggestion_rank"))
+            later = strips.where(F.col("strip") >= stop)
+            unsettled = materialize(_unsettled(members, later, lists, limit))
+            settled.append(lists.join(unsettled, "author", "left_anti"))
+            if unsettled.isEmpty():
+                final = reduce(DataFrame.union, settled)
+                return keep(final.select("author", "community", "suggestion_rank", "score"))
+            members = materialize(members.join(unsettled, "author", "left_semi"))
+            unfinished = [lists.join(unsettled, "author", "left_semi").drop("suggestion_rank")]
+            start, stop = stop, math.ceil(stop * GROWTH)
 
 
 def _slots(links: DataFrame, width: int) -> DataFrame:
@@ -81,14 +92,27 @@ def _strips(links: DataFrame, slots: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _strip_leaders(members: DataFrame, strips: DataFrame, limit: int, width: int) -> DataFrame:
+def _joined(members: DataFrame, strips: DataFrame, width: int) -> DataFrame:
+    """Each membership with each of its community's strips, spread evenly over the tasks."""
+    tasks = parallelism(members.sparkSession)
+    if fits_broadcast(strips.count() * width):
+        return members.repartition(tasks, "author").join(F.broadcast(strips), "community")
+    parts = F.ceil(F.col("audience") / MEMBERS_PER_PART)
+    sizes = materialize(audience_sizes(members).withColumn("parts", parts))
+    dealt = join_skewed(members, sizes, "community", "audience").selectExpr(
+        "author", "community", "pmod(xxhash64(author), parts) AS part"
+    )
+    copies = strips.join(sizes, "community").selectExpr("*", "explode(sequence(0, parts - 1)) part")
+    key = ["community", "part"]
+    return dealt.repartition(tasks, *key).join(copies.repartition(tasks, *key), key)
+
+
+def _strip_leaders(joined: DataFrame, limit: int, width: int) -> DataFrame:
     """Each author's ``limit`` best slots of each strip. Score and slot are sorted as one number."""
     packed = array_of(f"sum(weights[{slot}]) * {width} + {slot}" for slot in range(width))
     leading = f"slice(sort_array(entries), -{min(limit, width)}, {limit})"
     return (
-        members.repartition(parallelism(members.sparkSession), "author")
-        .join(strips, "community")
-        .groupBy("author", "strip")
+        joined.groupBy("author", "strip")
         .agg(F.expr(packed).alias("entries"))
         .selectExpr("*", f"explode({leading}) AS entry")
         .selectExpr("author", "strip", f"entry % {width} AS slot", f"entry div {width} AS score")
@@ -96,10 +120,10 @@ def _strip_leaders(members: DataFrame, strips: DataFrame, limit: int, width: int
     )
 
 
-def _unsettled(members: DataFrame, strips: DataFrame, early: DataFrame, limit: int) -> DataFrame:
-    """The authors for whom a candidate in ``strips`` might tie or beat the last of ``early``."""
+def _unsettled(members: DataFrame, strips: DataFrame, lists: DataFrame, limit: int) -> DataFrame:
+    """The authors for whom a candidate in ``strips`` might tie or beat the last of ``lists``."""
     linked = strips.where("heaviest > 0")
     heaviest = linked.groupBy("community").agg(F.max("heaviest").alias("margin"))
-    last = early.where(F.col("suggestion_rank") == limit).selectExpr("author", "-score AS margin")
+    last = lists.where(F.col("suggestion_rank") == limit).selectExpr("author", "-score AS margin")
     margins = members.join(heaviest, "community").select("author", "margin").unionByName(last)
     return margins.groupBy("author").agg(F.sum("margin").alias("margin")).where("margin >= 0")

@@ -23,7 +23,7 @@ from coaudience.operators.auditing import stack
 from coaudience.operators.hubs import Hub
 from coaudience.operators.overlap import strongest_pairs
 from coaudience.operators.pairs import PAIR, attach_to_both, member_pairs, smaller_first
-from coaudience.workspace import materialize
+from coaudience.workspace import materialize, write_parquet
 
 SAMPLE_STEPS = 6
 
@@ -43,13 +43,18 @@ class SampleSweep:
         )
         self._memberships = self._counts.where("community IS NOT NULL")
 
-    def run(self) -> tuple[DataFrame, DataFrame]:
-        """Comments, active authors and pairs at each step; and the last step's overlap table."""
-        pairs = materialize(
+    def run(self, path: str) -> DataFrame:
+        """Comments, active authors and pairs at each step.
+
+        Saves the last step's overlap table, with the step ``since`` which each pair exists.
+        """
+        counted = (
             _pairs_since(self._members())
             .groupBy(*PAIR)
             .agg(F.count("*").alias("shared_authors"), F.min("since").alias("since"))
         )
+        sizes = community_totals(self._memberships, size=f"upto_{self._steps[-1]}")
+        pairs = write_parquet(attach_to_both(counted, sizes), path).select("since")
         authors = (
             self._memberships.where("author IS NOT NULL")
             .groupBy("author")
@@ -62,9 +67,7 @@ class SampleSweep:
                        count_if(since <= {step}) AS pair_count)"""
             for step in self._steps
         )
-        summary = stack(self._counts, authors, pairs).selectExpr(f"inline({per_step})")
-        sizes = community_totals(self._memberships, size=f"upto_{self._steps[-1]}")
-        return summary, attach_to_both(pairs.drop("since"), sizes)
+        return stack(self._counts, authors, pairs).selectExpr(f"inline({per_step})")
 
     def bias(self, limit: int) -> DataFrame:
         """The share of each of the ``limit`` strongest overlaps that survives at each step."""

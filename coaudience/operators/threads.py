@@ -1,22 +1,27 @@
 """Pairs of authors who keep meeting in the same threads.
 
 A huge thread cannot be expanded into pairs of its authors, and almost none of those pairs would
-meet anywhere else. Two authors with n threads in common still meet after each has set n - 1
-threads aside, which is the prefix filter of Chaudhuri, Ganti and Kaushik (2006). So everyone sets
-their most crowded threads aside, pairs come from the remaining threads, and the threads set aside
-are looked up only for the pairs that could still qualify. The result is exact.
+meet anywhere else. So only small threads are expanded. Authors who meet in crowded threads alone
+share at least two of them, and are found by grouping on two crowded threads at once.
+
+That does not pay for a *roamer*, who is in very many crowded threads, and so is paired with
+everyone in them. Two authors with n threads in common still meet after each has set their n - 1
+most crowded threads aside, which is the prefix filter of Chaudhuri, Ganti and Kaushik (2006).
+Threads that were not expanded are looked up for the pairs that could qualify. The result is exact.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coaudience.operators.pairs import attach_to_both, member_pairs
+from coaudience.operators.pairs import attach_to_both, crowd_pairs
 from coaudience.operators.ranking import top_per_group
 from coaudience.operators.skew import join_skewed
 from coaudience.workspace import materialize
 
 # Threads with no more authors than this are cheaper to expand than to look up.
 CROWD_SIZE = 64
+# An author in more crowded threads than this is a roamer.
+LISTED_CROWDS = 32
 
 AUTHORS = ("author_a", "author_b")
 
@@ -26,61 +31,107 @@ def thread_visits(comments: DataFrame) -> DataFrame:
     return comments.select("author", "link_id").dropna().distinct()
 
 
-def co_commenters(visits: DataFrame, min_shared: int, crowd_size: int = CROWD_SIZE) -> DataFrame:
+def co_commenters(
+    visits: DataFrame,
+    min_shared: int,
+    crowd_size: int = CROWD_SIZE,
+    listed_crowds: int = LISTED_CROWDS,
+) -> DataFrame:
     """Pairs ``author_a < author_b`` with at least ``min_shared`` `thread_visits` in common.
 
     Returns their ``shared_threads`` and each one's ``threads_a`` and ``threads_b``.
     """
     visits = materialize(visits)
-    sizes = visits.groupBy("link_id").agg(F.count("*").alias("crowd"))
-    crowds = materialize(sizes.where(F.col("crowd") > crowd_size))
-    crowded_visits = join_skewed(visits, crowds, "link_id", "crowd")
-    profiles = materialize(_profiles(visits, crowded_visits, min_shared))
-    expanded = (
-        join_skewed(visits, profiles, "author", "threads")
-        .where("NOT array_contains(aside.link_id, link_id)")
-        .selectExpr("author", "link_id", "size(aside) AS unseen")
-    )
+    sizes = materialize(visits.groupBy("link_id").agg(F.count("*").alias("crowd")))
+    sized = materialize(join_skewed(visits, sizes, "link_id", "crowd"))
+    is_crowded = f"crowd > {crowd_size}"
+    profiles = materialize(_profiles(sized, is_crowded, min_shared, listed_crowds))
+    members = _thread_members(sized, profiles, is_crowded).union(_twin_members(profiles, min_shared))
     candidates = (
-        member_pairs(expanded, ["link_id"], "author", carry=["unseen"])
+        crowd_pairs(members, "place", "author", carry=["crowds"], involving="is_expanded")
         .groupBy(*AUTHORS)
-        .agg(F.expr("count(*) AS met"), F.expr("max(greatest(unseen_a, unseen_b)) AS unseen"))
+        .agg(
+            F.expr("count_if(place.second IS NULL) AS met"),
+            F.expr("max(least(crowds_a, crowds_b)) AS unseen"),
+        )
         .where(F.expr("met + unseen") >= min_shared)
     )
-    counted = _add_threads_set_aside(attach_to_both(candidates, profiles, "author"), crowded_visits)
+    described = attach_to_both(candidates, profiles, "author")
+    counted = _add_unexpanded_threads(described, sized.where(is_crowded))
     return counted.where(F.col("shared_threads") >= min_shared)
 
 
-def _profiles(visits: DataFrame, crowded_visits: DataFrame, min_shared: int) -> DataFrame:
-    """Each eligible author's number of ``threads``, and those set ``aside``, smallest first."""
+def _profiles(visits: DataFrame, is_crowded: str, min_shared: int, listed_crowds: int) -> DataFrame:
+    """Each eligible author's numbers of ``threads`` and of ``crowds``, and if the author ``roams``.
+
+    ``listed`` has their crowded threads from the largest down: all of them, unless they roam.
+    ``aside`` has those that are set aside, smallest first.
+    """
     order = [F.desc("crowd"), F.desc("link_id")]
-    aside = (
-        top_per_group(crowded_visits, ["author"], order, min_shared - 1, "place")
+    listed = (
+        top_per_group(visits.where(is_crowded), ["author"], order, listed_crowds + min_shared, "n")
         .groupBy("author")
-        .agg(F.expr("sort_array(collect_list(struct(crowd, link_id))) AS aside"))
+        .agg(F.expr("sort_array(collect_list(struct(crowd, link_id)), false) AS listed"))
+    )
+    return (
+        visits.groupBy("author")
+        .agg(F.count("*").alias("threads"), F.expr(f"count_if({is_crowded}) AS crowds"))
+        .where(F.col("threads") >= min_shared)
+        .join(listed, "author", "left")
+        .withColumn("listed", F.coalesce("listed", F.array()))
+        .selectExpr(
+            "author",
+            "threads",
+            "crowds",
+            f"crowds > {listed_crowds if min_shared > 1 else 0} AS roams",
+            "listed.link_id AS listed",
+            f"reverse(slice(listed, 1, {min_shared - 1})) AS aside",
+        )
+    )
+
+
+def _thread_members(visits: DataFrame, profiles: DataFrame, is_crowded: str) -> DataFrame:
+    """The visits that are not set aside. In a crowded thread, only roamers are expanded."""
+    return (
+        join_skewed(visits, profiles.drop("listed"), "author", "threads")
+        .where("crowd > 1 AND NOT array_contains(aside.link_id, link_id)")
+        .selectExpr(
+            "struct(link_id AS first, string(NULL) AS second) AS place",
+            "author",
+            "crowds",
+            f"roams OR NOT {is_crowded} AS is_expanded",
+        )
     )
-    threads = visits.groupBy("author").agg(F.count("*").alias("threads"))
+
+
+def _twin_members(profiles: DataFrame, min_shared: int) -> DataFrame:
+    """Each author under every two crowded threads that could be the smallest they share."""
+    eligible = f"slice(listed, {max(min_shared - 1, 1)}, size(listed)) AS eligible"
     return (
-        threads.where(F.col("threads") >= min_shared)
-        .join(aside, "author", "left")
-        .selectExpr("author", "threads", "coalesce(aside, array()) AS aside")
+        profiles.where("NOT roams")
+        .selectExpr("author", "crowds", eligible)
+        .selectExpr("*", "posexplode(eligible) AS (earlier, first)")
+        .selectExpr("*", "explode(slice(eligible, 1, earlier)) AS second")
+        .selectExpr("struct(first, second) AS place", "author", "crowds", "true AS is_expanded")
     )
 
 
-def _add_threads_set_aside(candidates: DataFrame, crowded_visits: DataFrame) -> DataFrame:
+def _add_unexpanded_threads(candidates: DataFrame, crowded_visits: DataFrame) -> DataFrame:
     """Complete each pair's count of ``met`` threads into ``shared_threads``.
 
-    An author sets aside all of their threads from some size upwards. Whoever starts at the smaller
-    thread has therefore set aside every common thread that either of the two has.
+    Without a roamer, no crowded thread has been counted, and both lists of them are complete. With
+    one, those set aside are missing. An author sets aside all of their threads from some size
+    upwards, so whoever starts at the smaller thread has set aside every missing one.
     """
+    roaming = "(roams_a OR roams_b)"
     a_covers = "size(aside_b) = 0 OR coalesce(get(aside_a, 0) <= get(aside_b, 0), false)"
     lookups = candidates.selectExpr(
         *AUTHORS,
-        "met",
+        f"met + if({roaming}, 0, size(array_intersect(listed_a, listed_b))) AS met",
         "threads_a",
         "threads_b",
         f"if({a_covers}, author_b, author_a) AS author",
-        f"explode_outer(if({a_covers}, aside_a, aside_b).link_id) AS link_id",
+        f"explode_outer(if({roaming}, if({a_covers}, aside_a, aside_b).link_id, NULL)) AS link_id",
     )
     return (
         lookups.join(crowded_visits, ["author", "link_id"], "left")

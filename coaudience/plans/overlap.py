@@ -9,7 +9,7 @@ from coaudience.operators.activity import (
     count_memberships,
     keep_active,
 )
-from coaudience.operators.pairs import both_directions, count_shared, member_pairs, one_direction
+from coaudience.operators.pairs import both_directions, count_shared, member_pairs
 from coaudience.operators.selection import under_usual_names
 from coaudience.operators.similarity import discounted_overlap
 from coaudience.plans import inputs
@@ -107,7 +107,7 @@ def cooccurrence_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canonical_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The co-occurrence matrix without its diagonal and mirror images: a plain edge list."""
-    return one_direction(cooccurrence_matrix(spark, data_dir))
+    return count_shared(inputs.all_members(spark, data_dir))
 
 
 def directed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

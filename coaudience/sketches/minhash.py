@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coaudience.functions.vectors import array_of
-from coaudience.operators.pairs import PAIR, attach_to_both, member_pairs
-from coaudience.operators.skew import join_skewed
+from coaudience.operators.pairs import PAIR, attach_to_both, crowd_pairs
 from coaudience.sketches.audiences import overlap_sketches
 from coaudience.workspace import materialize, parallelism
 
@@ -45,8 +44,7 @@ def candidate_pairs(elements: DataFrame, owner: str, element: str, target: float
         .agg(F.expr(array_of(map(bucket, range(bands_per_row)))).alias("buckets"))
         .selectExpr(owner, "explode(buckets) AS bucket")
     )
-    pairs = member_pairs(buckets, ["bucket"], owner).drop("bucket")
-    return pairs.where(f"{owner}_a <> {owner}_b").distinct()
+    return crowd_pairs(buckets, "bucket", owner).drop("bucket").distinct()
 
 
 def similar_communities(members: DataFrame, target: float, margin: float = 0.05) -> DataFrame:
@@ -79,16 +77,13 @@ def similar_authors(memberships: DataFrame, min_jaccard: float, min_communities:
     memberships = materialize(memberships.select("author", "community").dropna())
     fingerprints = memberships.groupBy("author").agg(F.expr(taste))
     authors = materialize(fingerprints.where(F.col("taste.size") >= min_communities))
-    tastes = materialize(
-        authors.groupBy("taste").agg(F.min("author").alias("author"), F.count("*").alias("copies"))
-    )
+    tastes = materialize(authors.groupBy("taste").agg(F.min("author").alias("author")))
 
-    copied = join_skewed(authors, tastes.where("copies > 1"), "taste", "copies", "left_semi")
-    equal = member_pairs(copied, ["taste"], "author").selectExpr(
+    equal = crowd_pairs(authors, "taste", "author").selectExpr(
         "author_a", "author_b", "taste.size AS shared_communities", "1D AS jaccard"
     )
     close = (
-        _close_tastes(memberships, tastes.drop("copies"), min_jaccard)
+        _close_tastes(memberships, tastes, min_jaccard)
         .join(authors.toDF("one", "taste_a"), "taste_a")
         .join(authors.toDF("other", "taste_b"), "taste_b")
         .selectExpr("least(one, other)", "greatest(one, other)", "shared_communities", "jaccard")

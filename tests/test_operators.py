@@ -2,17 +2,20 @@
 
 import math
 import random
+import re
 from collections import Counter
 from itertools import combinations, combinations_with_replacement
 
 import pytest
 from pyspark.sql import functions as F
 
+from coaudience import workspace
+from coaudience.operators import suggestions
 from coaudience.operators.activity import count_memberships, keep_active
 from coaudience.operators.auditing import stage_counts
 from coaudience.operators.cover import greedy_cover
 from coaudience.operators.hubs import hub_authors
-from coaudience.operators.pairs import member_pairs
+from coaudience.operators.pairs import crowd_pairs, member_pairs
 from coaudience.operators.ranking import with_global_rank
 from coaudience.operators.selection import hash_sample
 from coaudience.operators.skew import join_skewed
@@ -20,7 +23,7 @@ from coaudience.operators.suggestions import best_candidates
 from coaudience.operators.sweeps import threshold_sweep
 from coaudience.operators.threads import co_commenters, thread_visits
 from coaudience.plans import activity, similarity
-from tests.helpers import audiences, rows, sets_by_first, sql_rows, table
+from tests.helpers import audiences, physical_plan, rows, sets_by_first, sql_rows, table
 
 MEMBERS = "author string, community string"
 
@@ -70,6 +73,32 @@ def test_one_large_group_is_spread_over_the_tasks(spark):
     assert max(per_task.values()) < sum(per_task.values()) / 4
 
 
+@pytest.mark.parametrize("block_size", [2, 256])
+def test_hashed_blocks_yield_each_pair_with_a_marked_member_once(spark, block_size):
+    members = random_members(2, 12, 20, 120)
+    marked = set(random.Random(2).sample(members, 40))
+    frame = table(spark, [(*m, m in marked) for m in members], f"{MEMBERS}, new boolean")
+    pairs = crowd_pairs(
+        frame, "author", "community", carry=["new"], involving="new", block_size=block_size
+    )
+    assert "Window" not in physical_plan(pairs)
+    assert sorted(rows(pairs)) == sorted(
+        (author, a, b, (author, a) in marked, (author, b) in marked)
+        for author, own in sets_by_first(members).items()
+        for a, b in combinations(sorted(own), 2)
+        if {(author, a), (author, b)} & marked
+    )
+
+
+def test_tiles_get_the_full_width_before_executors_have_registered(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    members = session.range(9).selectExpr("id % 2 AS author", "id AS community")
+    plan = member_pairs(members)._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"hashpartitioning\(.*?(\d+)\)", plan) == ["200", "200"]
+
+
 def test_counting_jobs_do_not_expand_the_widest_author(spark):
     reach = 200_000
     everywhere = spark.range(reach).selectExpr("'[deleted]' AS author", "string(id) AS subreddit")
@@ -127,8 +156,10 @@ def test_random_sample_is_a_fair_sixth_of_every_group(spark, medium_dir):
             assert abs(kept[group] - size / 6) <= 2 * math.sqrt(size) + 3
 
 
-@pytest.mark.parametrize("min_shared, crowd_size", [(3, 0), (3, 9), (2, 5), (1, 5)])
-def test_setting_crowded_threads_aside_changes_no_count(spark, min_shared, crowd_size):
+@pytest.mark.parametrize(
+    "min_shared, crowd_size, listed", [(3, 0, 6), (3, 9, 32), (4, 7, 0), (2, 5, 4), (1, 5, 32)]
+)
+def test_not_expanding_crowded_threads_changes_no_count(spark, min_shared, crowd_size, listed):
     visits = random_members(3, 40, 25, 330)
     threads = sets_by_first(visits)
     expected = [
@@ -138,7 +169,8 @@ def test_setting_crowded_threads_aside_changes_no_count(spark, min_shared, crowd
     ]
     odd = [(None, "c0"), ("a0", None), *visits[:20]]
     comments = table(spark, visits + odd, "author string, link_id string")
-    assert sorted(rows(co_commenters(thread_visits(comments), min_shared, crowd_size))) == expected
+    found = co_commenters(thread_visits(comments), min_shared, crowd_size, listed)
+    assert sorted(rows(found)) == expected
 
 
 def test_threads_that_everyone_is_in_are_not_expanded(spark):
@@ -148,8 +180,24 @@ def test_threads_that_everyone_is_in_are_not_expanded(spark):
     assert co_commenters(thread_visits(comments), 3).count() == 50_000
 
 
-@pytest.mark.parametrize("strip_width, first_strips", [(2, 1), (4, 3), (32, 4)])
-def test_pruned_suggestions_equal_scoring_everything(spark, strip_width, first_strips):
+def test_three_crowded_threads_per_author_are_not_expanded(spark):
+    # Each of 900 threads has 600 authors, but any two of them have just two authors in common.
+    row, column = "id div 2 div 300", "id div 2 % 300"
+    threads = f"array({row}, 300 + {column}, 600 + ({row} + {column}) % 300)"
+    comments = spark.range(180_000).selectExpr("id", f"explode({threads}) AS thread")
+    visits = comments.selectExpr("string(id) AS author", "string(thread) AS link_id")
+    assert co_commenters(visits, 3).count() == 90_000
+
+
+@pytest.mark.parametrize(
+    "strip_width, first_strips, broadcast", [(2, 1, True), (4, 3, False), (32, 4, True)]
+)
+def test_pruned_suggestions_equal_scoring_everything(
+    spark, monkeypatch, strip_width, first_strips, broadcast
+):
+    if not broadcast:
+        monkeypatch.setattr(workspace, "MAX_BROADCAST_VALUES", 0)
+        monkeypatch.setattr(suggestions, "MEMBERS_PER_PART", 7)
     members = random_members(4, 150, 30, 520) + [("loner", "nowhere")]
     own = sets_by_first(members)
     weights = Counter((a, b) for mine in own.values() for a in mine for b in mine if a != b)

@@ -137,6 +137,11 @@ def test_plan_scans_two_columns_once_and_stays_in_the_jvm(spark, small_dir):
         assert unwanted not in plan
 
 
+def test_the_edge_list_shuffles_its_pairs_once(spark, small_dir):
+    plan = physical_plan(overlap.canonical_pairs(spark, small_dir))
+    assert plan.count("Exchange hashpartitioning(community_a") == 1
+
+
 def test_job_saves_the_pairs_and_never_overwrites(spark, small_dir, tmp_path):
     path = str(tmp_path / "pairs")
     returned = sorted(rows(overlap.community_overlap(spark, small_dir, 2, 0.5, path)))
