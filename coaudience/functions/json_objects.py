@@ -7,18 +7,35 @@ STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"
 
 END_KEY = "__end_of_line__"
 
+# Spark's parser passes numbers other than short integers through a double, and gives up on a line
+# with a very long one. Such *odd numbers* are parsed as strings that start with this tag.
+NUMBER_TAG = "__number_as_written__"
+MAYBE_ODD_NUMBER = r"[:,\[]\s*+(?:-0|-?[0-9]{1,18}+[0-9.eE])"
+NO_ODD_NUMBER = r'[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?[0-9]{1,18}+(?![0-9.eE])'
+NUMBER_VALUE = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=\s*+[,}\]])"
+
+
+def replace_odd_numbers(text: Column, replacement: str) -> Column:
+    """JSON with its odd numbers replaced; ``$2`` stands for the number. Most lines have none."""
+    replaced = F.regexp_replace(
+        text, rf"\G((?:{NO_ODD_NUMBER})*+)({NUMBER_VALUE})", f"$1{replacement}"
+    )
+    return F.when(text.rlike(MAYBE_ODD_NUMBER), replaced).otherwise(text)
+
 
 def with_json_object(lines: DataFrame, text: Column, object_type: str, name: str) -> DataFrame:
     """Add ``text`` parsed as column ``name``: null unless it is exactly one JSON object.
 
-    ``object_type`` is a map of strings, or a struct that has the string field `END_KEY`.
+    ``object_type`` is a map of strings, or a struct that has the string field `END_KEY`. Read its
+    strings through `as_written`.
 
     ``from_json`` alone ignores whatever follows the first value, so it would accept two lines
     run together. Here the text is parsed inside an array, followed by an end marker that holds
     the text's hash; only a single complete object leaves that marker in second place.
     """
     marker = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{END_KEY}":"'), marker, F.lit('"}]'))
+    tagged = replace_odd_numbers(text, f'"{NUMBER_TAG}$2"')
+    wrapped = F.concat(F.lit("["), tagged, F.lit(f',{{"{END_KEY}":"'), marker, F.lit('"}]'))
     parsed = lines.select(
         "*",
         marker.alias("_marker"),
@@ -30,6 +47,12 @@ def with_json_object(lines: DataFrame, text: Column, object_type: str, name: str
     return parsed.selectExpr("*", only_object).drop("_marker", "_values")
 
 
+def as_written(text: str) -> str:
+    """SQL for a parsed string, with the odd numbers in it spelled as in the line."""
+    untagged = rf"""regexp_replace({text}, r'\A{NUMBER_TAG}|"{NUMBER_TAG}([^"]*)"', '$1')"""
+    return f"if(contains({text}, '{NUMBER_TAG}'), {untagged}, {text})"
+
+
 def lenient_integer(text: str) -> Column:
     """A JSON integer, quoted or not, that fits 64 bits; anything else is null."""
     return F.expr(rf"if({text} RLIKE r'\A-?[0-9]+\z', try_cast({text} AS BIGINT), NULL)")
@@ -39,5 +62,6 @@ def boolean_or_number(variant: str) -> Column:
     """A JSON boolean, with any number read as true; anything else is null."""
     return F.expr(
         f"""CASE WHEN schema_of_variant({variant}) = 'BOOLEAN' THEN CAST({variant} AS BOOLEAN)
-                 WHEN schema_of_variant({variant}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)' THEN true END"""
+                 WHEN schema_of_variant({variant}) = 'BIGINT' THEN true
+                 WHEN startswith(CAST({variant} AS STRING), '{NUMBER_TAG}') THEN true END"""
     )

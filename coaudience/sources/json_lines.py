@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from coaudience.functions.json_objects import (
     END_KEY,
     STANDARD_JSON,
+    as_written,
     boolean_or_number,
     lenient_integer,
+    replace_odd_numbers,
     with_json_object,
 )
 from coaudience.sources.tables import COMMENT_FIELDS
@@ -39,7 +41,10 @@ def _typed(field: str) -> Column:
     raw = f"_comment.{field}"
     if field == EDITED:
         return boolean_or_number(raw)
-    return lenient_integer(raw) if COMMENT_FIELDS[field] == "bigint" else F.col(raw)
+    if COMMENT_FIELDS[field] == "boolean":
+        return F.col(raw)
+    text = as_written(raw)
+    return lenient_integer(text) if COMMENT_FIELDS[field] == "bigint" else F.expr(text)
 
 
 def with_comment_fields(lines: DataFrame, fields: Iterable[str] = COMMENT_FIELDS) -> DataFrame:
@@ -126,11 +131,12 @@ def _top_level_keys(lines: DataFrame) -> DataFrame:
     time with a space after every quote. That keeps it valid and its keys in place, and makes
     exactly the strings begin with a space; the first character of a value then gives its type.
     """
-    spaced = """map_values(from_json(replace(line, '"', '" '), 'map<string, string>'))"""
+    spaced = """map_values(from_json(replace(tamed, '"', '" '), 'map<string, string>'))"""
     overridden = "repeats AND array_contains(slice(names, place + 2, size(names)), field_name)"
     return (
         with_json_object(lines, F.col("line"), "map<string, string>", "entries")
         .where("entries IS NOT NULL")
+        .withColumn("tamed", replace_odd_numbers(F.col("line"), "-1"))
         .selectExpr("archive_month", "map_keys(entries) AS names", f"{spaced} AS texts")
         .selectExpr("*", "size(array_distinct(names)) < size(names) AS repeats")
         .selectExpr("*", "posexplode(array_append(names, NULL)) AS (place, field_name)")
