@@ -17,6 +17,9 @@ def _add_parameters(parser: argparse.ArgumentParser, job: Callable) -> None:
         kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
         if parameter.default is parameter.empty:
             parser.add_argument(parameter.name, type=kind)
+        elif parameter.name == "output_path":
+            # Its default is scratch space, which is gone when the command ends.
+            parser.add_argument("--output-path", required=True, help="where to keep the output")
         else:
             parser.add_argument(
                 f"--{parameter.name.replace('_', '-')}",

@@ -1,25 +1,40 @@
 """Jobs on raw dumps.
 
-`json_files_to_overlap` and `archive_folder_to_overlap` work on files. The other jobs take the
-dumps from the tables ``archive_lines`` and ``archive_files``, and restore them to files in scratch
-space where the work is done on files.
+`import_dumps`, `json_files_to_overlap` and `archive_folder_to_overlap` work on files. The other
+jobs take the dumps from the tables ``archive_lines`` and ``archive_files``, and restore them to
+files in scratch space where the work is done on files.
 """
 
 import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coaudience.operators.activity import ACTIVITY_THRESHOLD
 from coaudience.operators.overlap import community_overlap
 from coaudience.sources import json_lines
-from coaudience.sources.archives import Archives, list_folder, save_payloads
+from coaudience.sources.archives import Archives, save_payloads
+from coaudience.sources.comment_table import CommentTable
+from coaudience.sources.listing import list_dumps
 from coaudience.sources.tables import read_table
 from coaudience.workspace import scratch_path, write_parquet
 
 log = logging.getLogger(__name__)
 
 
+def import_dumps(
+    spark: SparkSession, input_path: str, output_path: str, checksums_path: str | None = None
+) -> DataFrame:
+    """Add downloaded dumps to the comment table that the other jobs read, each file only once.
+
+    ``input_path`` is a file, a folder with its subfolders, or a glob. For other jobs to find the
+    table, let ``output_path`` be ``forum_comments.parquet`` in their data folder. A file that is
+    damaged, or differs from its checksum in ``checksums_path``, is reported and adds nothing.
+    """
+    return _import(list_dumps(spark, input_path, checksums_path), output_path)
+
+
 def json_files_to_overlap(
     spark: SparkSession,
     input_path: str | Sequence[str],
@@ -45,13 +60,29 @@ def archive_folder_to_overlap(
 ) -> DataFrame:
     """Save the overlap of downloaded archives as ``pairs``, and the bad files as ``rejected``.
 
-    A file is rejected whole if it does not decompress completely or differs from its checksum in
-    ``checksums_path``, a list as ``sha256sum`` writes it.
+    ``input_path`` is a file, a folder with its subfolders, or a glob. A file is rejected whole if
+    it does not decompress completely or differs from its checksum in ``checksums_path``, a list as
+    ``sha256sum`` writes it.
     """
-    archives = Archives(list_folder(spark, input_path, checksums_path))
+    archives = Archives(list_dumps(spark, input_path, checksums_path))
     return _save_archive_overlap(archives, output_path, threshold, fraction)
 
 
+def import_dumps_to_table(
+    spark: SparkSession, data_dir: str, output_path: str | None = None
+) -> DataFrame:
+    """Import the stored archives into a comment table: the first month, and then all of them.
+
+    Every comment keeps the ``file_name`` and ``archive_month`` of its dump. Files that are already
+    in the table are skipped, so the job can be run again.
+    """
+    output_path = output_path or scratch_path(spark, "comments")
+    listing = save_payloads(read_table(spark, data_dir, "archive_files"))
+    (first_month,) = listing.agg(F.min("archive_month")).first()
+    _import(listing.where(F.col("archive_month") == first_month), output_path)
+    return _import(listing, output_path)
+
+
 def overlap_from_json_files(
     spark: SparkSession, data_dir: str, output_path: str | None = None
 ) -> DataFrame:
@@ -133,6 +164,13 @@ def _restore_archives(spark: SparkSession, data_dir: str) -> Archives:
     return Archives(save_payloads(read_table(spark, data_dir, "archive_files")))
 
 
+def _import(listing: DataFrame, path: str) -> DataFrame:
+    table = CommentTable(listing.sparkSession, path)
+    if rejected := table.load(listing):
+        log.warning("%d archives were rejected; see %s/load=*/_files", rejected, path)
+    return table.read()
+
+
 def _save_overlap(lines: DataFrame, path: str, threshold: int, fraction: float) -> DataFrame:
     fields = ["author", "subreddit"] if fraction == 1 else ["author", "subreddit", "id"]
     comments = json_lines.parse_comments(lines, fields)
@@ -142,6 +180,7 @@ def _save_overlap(lines: DataFrame, path: str, threshold: int, fraction: float)
 def _save_archive_overlap(
     archives: Archives, path: str, threshold: int = ACTIVITY_THRESHOLD, fraction: float = 1.0
 ) -> DataFrame:
-    if rejected := write_parquet(archives.rejected(), f"{path}/rejected").count():
+    archives.rejected().write.parquet(f"{path}/rejected")
+    if rejected := archives.rejected_count:
         log.warning("%d archives were rejected; they are listed in %s/rejected", rejected, path)
     return _save_overlap(archives.lines(), f"{path}/pairs", threshold, fraction)

@@ -20,21 +20,21 @@ from coaudience.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 MAX_WINDOW = 2**31
-READ_BYTES = 2**20
+READ_BYTES = 2**17
 # Small, because all that one such piece expands to is held in memory at once.
 ZSTD_READ_BYTES = 2**13
 
 DECODING_ERRORS = (EOFError, gzip.BadGzipFile, zlib.error, zstandard.ZstdError)
 
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of a URI as Hadoop writes it, which is without percent escapes."""
     return fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://"), ":/@"))
 
 
 def save(uri: str, payload: bytes) -> None:
     """Write a file so that it appears whole or not at all, however often the task is tried."""
-    filesystem, path = _locate(uri)
+    filesystem, path = locate(uri)
     parent = path.rpartition("/")[0]
     filesystem.create_dir(parent)
     partial = f"{parent}/.partial-{uuid.uuid4().hex}"
@@ -62,60 +62,79 @@ def _unzstd(stream: BinaryIO) -> Iterator[bytes]:
         raise EOFError("the file ends inside a Zstandard frame")
 
 
-def unpacked(uri: str) -> Iterator[bytes]:
-    """The file's content in pieces, decompressed as its suffix says."""
-    filesystem, path = _locate(uri)
-    with filesystem.open_input_file(path) as stream:
-        if uri.endswith(".zst"):
-            yield from _unzstd(stream)
-        elif not uri.endswith(".gz"):
-            yield from _pieces(stream)
-        elif stream.size() == 0:
-            raise EOFError("an empty file is not gzip")
-        else:
-            yield from _pieces(gzip.GzipFile(fileobj=stream, mode="rb"))
+class _Digested:
+    """A stream that keeps a checksum of all that is read from it."""
 
+    def __init__(self, stream: BinaryIO):
+        self._stream = stream
+        self.digest = hashlib.sha256()
 
-def _sha256(uri: str) -> str:
-    filesystem, path = _locate(uri)
-    digest = hashlib.sha256()
-    with filesystem.open_input_file(path) as stream:
-        for piece in _pieces(stream):
-            digest.update(piece)
-    return digest.hexdigest()
+    def read(self, size: int) -> bytes:
+        piece = self._stream.read(size)
+        self.digest.update(piece)
+        return piece
 
 
-def inspect(uri: str, listed_sha256: str | None) -> dict:
-    """The file's ``status`` and, if it is sound, the size, lines and checksum of its content.
+class Reading:
+    """One pass over a file, which decompresses it as its suffix says and judges it.
 
     Storage errors are not a verdict on the file, so they are raised and Spark retries the task.
     """
-    if listed_sha256 is not None and listed_sha256 != _sha256(uri):
-        return {"status": "bad_checksum"}
-    digest, size, line_feeds, last_byte = hashlib.sha256(), 0, 0, b"\n"
-    try:
-        for piece in filter(None, unpacked(uri)):
-            digest.update(piece)
-            size += len(piece)
-            line_feeds += piece.count(b"\n")
-            last_byte = piece[-1:]
-    except DECODING_ERRORS:
-        return {"status": "undecodable"}
-    return {
-        "status": "ok",
-        "unpacked_bytes": size,
-        "line_count": line_feeds + (last_byte != b"\n"),
-        "unpacked_sha256": digest.hexdigest(),
-    }
-
-
-def line_runs(uri: str) -> Iterator[bytes]:
-    """The content as runs of whole lines, each run without its last line feed."""
+
+    def __init__(self, uri: str, listed_sha256: str | None = None):
+        self._uri = uri
+        self._listed_sha256 = listed_sha256
+        self.verdict: dict = {}
+
+    def line_runs(self) -> Iterator[bytes]:
+        """The content as runs of whole lines, each run without its last line feed.
+
+        Afterwards `verdict` has the file's ``status``, which says whether the runs can be trusted,
+        and, if so, the size, lines and checksum of the content.
+        """
+        filesystem, path = locate(self._uri)
+        with filesystem.open_input_file(path) as file:
+            stream = _Digested(file)
+            try:
+                yield from self._measured(_runs(self._unpacked(stream, file.size())))
+            except DECODING_ERRORS:
+                self.verdict = {"status": "undecodable"}
+            while self._listed_sha256 is not None and stream.read(READ_BYTES):
+                continue
+        if self._listed_sha256 not in (None, stream.digest.hexdigest()):
+            self.verdict = {"status": "bad_checksum"}
+
+    def _unpacked(self, stream: BinaryIO, size: int) -> Iterator[bytes]:
+        if self._uri.endswith(".zst"):
+            return _unzstd(stream)
+        if not self._uri.endswith(".gz"):
+            return _pieces(stream)
+        if size == 0:
+            raise EOFError("an empty file is not gzip")
+        return _pieces(gzip.GzipFile(fileobj=stream, mode="rb"))
+
+    def _measured(self, runs: Iterator[bytes]) -> Iterator[bytes]:
+        digest, size, lines = hashlib.sha256(), 0, 0
+        for run in runs:
+            digest.update(run)
+            size += len(run)
+            lines += run.count(b"\n", 0, -1) + 1
+            yield run.removesuffix(b"\n")
+        self.verdict = {
+            "status": "ok",
+            "unpacked_bytes": size,
+            "line_count": lines,
+            "unpacked_sha256": digest.hexdigest(),
+        }
+
+
+def _runs(pieces: Iterator[bytes]) -> Iterator[bytes]:
+    """The same bytes, cut only after line feeds."""
     pending = []
-    for piece in unpacked(uri):
+    for piece in pieces:
         lines, line_feed, rest = piece.rpartition(b"\n")
         if line_feed:
-            yield b"".join([*pending, lines])
+            yield b"".join([*pending, lines, line_feed])
             pending = []
         pending.append(rest)
     if any(pending):

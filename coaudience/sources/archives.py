@@ -1,31 +1,44 @@
 """Downloaded archives: Zstandard, gzip or plain JSON-lines files on shared storage.
 
-A *listing* has each file's ``file_name``, its ``uri``, and the publisher's ``listed_sha256`` or
-null.
+A *listing* has each file's ``file_name``, ``uri``, ``size``, ``archive_month``, and the publisher's
+``listed_sha256`` or null.
 """
 
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from coaudience.filesystem import Folder
 from coaudience.shipping import ship_with_tasks
-from coaudience.sources.archive_io import inspect, line_runs, save
+from coaudience.sources.archive_io import Reading, save
 from coaudience.sources.json_lines import write_lines
-from coaudience.workspace import materialize, parallelism, scratch_path
+from coaudience.workspace import (
+    broadcast_if_small,
+    materialize,
+    materialize_measured,
+    parallelism,
+    scratch_path,
+)
 
 ship_with_tasks(__name__)
 
-# A compressed file is decoded by one task. Above this unpacked size, others share its lines.
-LARGE_FILE_BYTES = 16 * 2**20
+# Opening a file costs about as much as decoding so many bytes.
+OPENING_BYTES = 2**12
+# Files are dealt out by a hash if so many of them would fit into one task's share of the bytes.
+SMALL_FILES_PER_SHARE = 16
+
+BATCH_BYTES = 2**22
 
-VERDICT_SCHEMA = pa.schema(
+STAGED_SCHEMA = pa.schema(
     {
         "file_name": pa.string(),
+        "archive_month": pa.string(),
         "uri": pa.string(),
+        "size": pa.int64(),
+        "run": pa.binary(),
         "status": pa.string(),
         "unpacked_bytes": pa.int64(),
         "line_count": pa.int64(),
@@ -36,90 +49,96 @@ VERDICT_SCHEMA = pa.schema(
 Batches = Iterator[pa.RecordBatch]
 
 
-def list_folder(spark: SparkSession, path: str, checksums: str | None = None) -> DataFrame:
-    """The listing of the dumps in a folder. ``checksums`` is a file as ``sha256sum`` writes it."""
-    folder = Folder(spark, path)
-    names, root = folder.glob("*.{zst,gz,json}"), folder.uri()
-    if not names:
-        raise FileNotFoundError(f"no .zst, .gz or .json files in {path}")
-    files = spark.createDataFrame(
-        pa.table({"file_name": names, "uri": [f"{root}/{name}" for name in names]})
-    )
-    if checksums is None:
-        return files.selectExpr("*", "string(NULL) AS listed_sha256")
-    listed = spark.read.text(checksums).selectExpr(
-        "substring(value, 67) AS file_name", "lower(left(value, 64)) AS listed_sha256"
-    )
-    one_per_file = listed.groupBy("file_name").agg(F.min("listed_sha256").alias("listed_sha256"))
-    return files.join(one_per_file, "file_name", "left")
-
-
 def save_payloads(files: DataFrame) -> DataFrame:
-    """Write each row's ``payload`` as a file in a new scratch folder, and return the listing."""
+    """Write each row's ``payload`` as a file in scratch space, a folder per month; lists them."""
     spark = files.sparkSession
     root = Folder(spark, scratch_path(spark, "archives")).uri()
-    # With a prefix and without slashes, no name in the data can lead out of the folder.
-    placed = files.withColumn("uri", F.concat(F.lit(f"{root}/dump-"), F.url_encode("file_name")))
-    placed.select("uri", "payload").mapInArrow(_save_files, "uri string").count()
-    return placed.select("file_name", "uri", "listed_sha256")
+
+    def part(prefix: str, column: str) -> Column:
+        # With a prefix and without slashes, no name in the data can lead out of the folder.
+        return F.concat(F.lit(f"/{prefix}-"), F.url_encode(column))
+
+    uri = F.concat(F.lit(root), part("month", "archive_month"), part("dump", "file_name"))
+    size = F.length("payload").cast("bigint").alias("size")
+    placed = files.select(
+        "file_name", uri.alias("uri"), size, "listed_sha256", "archive_month", "payload"
+    )
+    return materialize(placed.mapInArrow(_save_files, placed.drop("payload").schema))
+
+
+def balanced_by_size(listing: DataFrame, tasks: int) -> DataFrame:
+    """The files in about so many partitions, none with more than its share of bytes and one file.
+
+    Large files are laid end to end and cut into shares. That takes one task, but there are at most
+    `SMALL_FILES_PER_SHARE` of them per share.
+    """
+    cost = F.col("size") + OPENING_BYTES
+    share = (listing.agg(F.sum(cost)).first()[0] or 0) // tasks + 1
+    is_large = cost * SMALL_FILES_PER_SHARE > share
+    middle = F.sum(cost).over(Window.partitionBy(is_large).orderBy(cost.desc(), "uri")) - cost / 2
+    large = listing.where(is_large).withColumn("task", (middle / share).cast("int"))
+    small = listing.where(~is_large).withColumn("task", tasks + F.pmod(F.hash("uri"), F.lit(tasks)))
+    return large.union(small).repartitionById(2 * tasks, "task").drop("task")
 
 
 class Archives:
-    """The files of a ``listing``, each verified in full before any of its lines is used."""
+    """The files of a ``listing``, each verified in full before any of its lines is used.
+
+    A file is read once. Its lines are staged in scratch space while it is checked, where any number
+    of tasks can read them, and those of the files that prove unsound are never passed on.
+    """
+
+    def __init__(self, listing: DataFrame):
+        files = balanced_by_size(listing, parallelism(listing.sparkSession))
+        self._staged, found = materialize_measured(
+            files.mapInArrow(_read_files, from_arrow_schema(STAGED_SCHEMA)),
+            rejected="count_if(status <> 'ok')",
+        )
+        self.rejected_count = found["rejected"]
 
-    def __init__(self, listing: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES):
-        self._tasks = parallelism(listing.sparkSession)
-        self._large_file_bytes = large_file_bytes
-        files = listing.repartition(self._tasks)
-        verdicts = files.mapInArrow(_inspect_files, from_arrow_schema(VERDICT_SCHEMA))
-        self._verdicts = materialize(verdicts)
+    def verdicts(self) -> DataFrame:
+        """Each file with its ``status``: ``ok``, ``bad_checksum`` or ``undecodable``."""
+        return self._staged.where("status IS NOT NULL").drop("run")
 
     def report(self) -> DataFrame:
-        """One row per file, whose ``status`` is ``ok``, ``bad_checksum`` or ``undecodable``."""
-        return self._verdicts.drop("uri")
+        """Each file's name and status, and the size, lines and checksum of a sound one."""
+        return self.verdicts().drop("archive_month", "uri", "size")
 
     def rejected(self) -> DataFrame:
         """The files none of whose lines are used, and why."""
-        return self._verdicts.where("status <> 'ok'").select("file_name", "status")
+        return self._staged.where("status <> 'ok'").select("file_name", "status")
 
     def lines(self) -> DataFrame:
-        """Each ``line`` of the sound files."""
-        return self._line_runs().selectExpr(r"explode(split(string(run), '\n')) AS line")
+        """Each ``line`` of the sound files, with its ``file_name`` and ``archive_month``."""
+        line = r"explode(split(string(run), '\n')) AS line"
+        return self._line_runs().selectExpr("file_name", "archive_month", line)
 
     def unpack(self, path: str) -> None:
         """Write the lines of the sound files, byte for byte, as text files in a new folder."""
         write_lines(self._line_runs().selectExpr("string(run) AS line"), path)
 
     def _line_runs(self) -> DataFrame:
-        sound = self._verdicts.where("status = 'ok'")
-        is_large = F.col("unpacked_bytes") > self._large_file_bytes
-        runs = self._decode(sound.where(~is_large))
-        if sound.where(is_large).isEmpty():
-            return runs
-        shared = self._decode(sound.where(is_large)).repartition(self._tasks, "uri", "number")
-        return runs.unionByName(shared)
-
-    def _decode(self, files: DataFrame) -> DataFrame:
-        spread = files.select("uri").repartition(self._tasks)
-        return spread.mapInArrow(_decode_files, "uri string, number bigint, run binary")
+        unsound = self._staged.where("status <> 'ok'").select("uri")
+        runs = self._staged.where("run IS NOT NULL")
+        return runs.join(broadcast_if_small(unsound, self.rejected_count), "uri", "left_anti")
 
 
 def _save_files(batches: Batches) -> Batches:
     for batch in batches:
         for uri, payload in zip(batch["uri"], batch["payload"]):
             save(uri.as_py(), payload.as_buffer())
-        yield batch.select(["uri"])
-
-
-def _inspect_files(batches: Batches) -> Batches:
-    for batch in batches:
-        files = batch.to_pylist()
-        verdicts = [file | inspect(file["uri"], file["listed_sha256"]) for file in files]
-        yield pa.RecordBatch.from_pylist(verdicts, VERDICT_SCHEMA)
-
-
-def _decode_files(batches: Batches) -> Batches:
-    for batch in batches:
-        for uri in batch["uri"].to_pylist():
-            for number, run in enumerate(line_runs(uri)):
-                yield pa.record_batch({"uri": [uri], "number": [number], "run": [run]})
+        yield batch.drop_columns("payload")
+
+
+def _read_files(batches: Batches) -> Batches:
+    rows, size = [], 0
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        reading = Reading(file["uri"], file["listed_sha256"])
+        for run in reading.line_runs():
+            rows.append(file | {"run": run})
+            size += len(run)
+            if size > BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, STAGED_SCHEMA)
+                rows, size = [], 0
+        rows.append(file | reading.verdict)
+    yield pa.RecordBatch.from_pylist(rows, STAGED_SCHEMA)

@@ -41,8 +41,9 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the input tables with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read one of the input tables with its declared schema, and without any partition columns."""
+    stored = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return stored.selectExpr(*(column.split()[0] for column in SCHEMAS[name].split(",")))
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

@@ -20,6 +20,12 @@ def test_options_reach_the_job_and_the_result_is_saved(spark, small_dir, tmp_pat
     assert sorted(row[0] for row in rows(spark.read.parquet(saved))) == [2, 5]
 
 
+def test_a_job_that_saves_must_be_told_where(small_dir, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["overlap_to_csv", small_dir])
+    assert "required: --output-path" in capsys.readouterr().err
+
+
 def test_without_a_path_the_result_is_shown(spark, small_dir, capsys):
     cli.main(["top_communities", small_dir, "--top-n", "2"])
     assert "size_rank" in capsys.readouterr().out

@@ -7,11 +7,14 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from coaudience import community_overlap
-from coaudience.plans import dumps
+from coaudience import cli, community_overlap
+from coaudience.plans import auditing, dumps, overlap
 from coaudience.sources import archive_io, json_lines
-from coaudience.sources.archives import Archives, list_folder, save_payloads
+from coaudience.sources.archives import Archives, _read_files, balanced_by_size, save_payloads
+from coaudience.sources.comment_table import CommentTable
+from coaudience.sources.listing import list_dumps
 from tests.helpers import assert_same_rows, physical_plan, rows, sql_rows, table
 from tests.made_up import ODD_LINES, zstd
 
@@ -78,12 +81,9 @@ def downloads(tmp_path):
     return folder
 
 
-@pytest.mark.parametrize("large_file_bytes", [10, 10**9])
-def test_archives_are_judged_whole_and_unpacked_exactly(
-    spark, downloads, tmp_path, large_file_bytes
-):
-    listing = list_folder(spark, str(downloads), str(downloads / "sums.txt"))
-    archives = Archives(listing, large_file_bytes)
+def test_archives_are_judged_whole_and_unpacked_exactly(spark, downloads, tmp_path):
+    listing = list_dumps(spark, str(downloads), str(downloads / "sums.txt"))
+    archives = Archives(listing)
     assert_same_rows(rows(archives.report()), [report_row(n, o) for n, (_, o) in FILES.items()])
     expected = sound_lines(outcome for _, outcome in FILES.values())
     archives.unpack(str(tmp_path / "lines"))
@@ -100,26 +100,82 @@ def test_overlap_of_a_folder_lists_the_rejected_files(spark, downloads, tmp_path
     assert rejected == {name: why for name, (_, why) in FILES.items() if isinstance(why, str)}
 
 
+def test_each_file_is_opened_and_read_once(spark, downloads, monkeypatch):
+    listing = list_dumps(spark, str(downloads), str(downloads / "sums.txt")).toArrow()
+    opened, bytes_read = Counter(), []
+    locate, read = archive_io.locate, archive_io._Digested.read
+
+    def counted_read(stream, size):
+        bytes_read.append(len(piece := read(stream, size)))
+        return piece
+
+    monkeypatch.setattr(archive_io, "locate", lambda uri: opened.update([uri]) or locate(uri))
+    monkeypatch.setattr(archive_io._Digested, "read", counted_read)
+    list(_read_files(listing.to_batches()))
+    assert opened == Counter(listing["uri"].to_pylist()) and len(opened) == len(FILES)
+    assert sum(bytes_read) <= sum(listing["size"].to_pylist())
+
+
+def test_lines_come_from_the_staged_copy_and_not_from_a_second_read(spark, downloads):
+    archives = Archives(list_dumps(spark, f"{downloads}/two_*"))
+    for name in FILES:
+        (downloads / name).write_bytes(b"")
+    assert archives.lines().count() == 2 * len(split_lines(CONTENT))
+
+
+def test_tasks_are_balanced_by_bytes(spark):
+    sizes = [10**9] * 4 + [10**8] * 20 + [10**6] * 2000
+    files = table(spark, [(str(n), size) for n, size in enumerate(sizes)], "uri string, size bigint")
+    loads = rows(balanced_by_size(files, 8).groupBy(F.spark_partition_id()).sum("size"))
+    assert sum(load for _, load in loads) == sum(sizes)
+    assert max(load for _, load in loads) <= 1.1 * sum(sizes) / 8
+
+
+def test_dumps_are_imported_once_by_file_glob_or_folder(spark, tmp_path):
+    dumps_at = {"2022-01/a.json.zst": zstd(CONTENT), "deep/er/RC_2022-02.json": CONTENT}
+    dumps_at |= {"2022-03/a.json.zst": zstd(CONTENT)[:-3], "2022-03/notes.txt": b"{}"}
+    for name, payload in dumps_at.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(payload)
+    path = f"{tmp_path}/data/forum_comments.parquet"
+    stored = CommentTable(spark, path)
+
+    def after_importing(chosen):
+        cli.main(["import_dumps", f"{tmp_path}/in/{chosen}", path])
+        return dict(rows(stored.read().groupBy("archive_month").count()))
+
+    assert after_importing("2022-01/a.json.zst") == {"2022-01": 3000}
+    assert after_importing("2022-0[13]/*") == {"2022-01": 3000}
+    assert sorted(rows(stored.files()["archive_month", "status"])) == [
+        ("2022-01", "ok"),
+        ("2022-03", "undecodable"),
+    ]
+    (tmp_path / "in" / "2022-03" / "a.json.zst").write_bytes(zstd(CONTENT))
+    assert after_importing("") == {"2022-01": 3000, "2022-02": 3000, "2022-03": 3000}
+    assert overlap.top_community_overlap(spark, f"{tmp_path}/data").count() == 10
+    assert auditing.comment_field_profile(spark, f"{tmp_path}/data").count() == 20
+
+
 def test_a_line_may_be_longer_than_a_read(tmp_path):
     lines = [b"short", b"x" * (3 * archive_io.READ_BYTES), b"", b"last"]
     (tmp_path / "long.json").write_bytes(b"\n".join(lines))
-    runs = archive_io.line_runs(f"file:{tmp_path}/long.json")
+    runs = archive_io.Reading(f"file:{tmp_path}/long.json").line_runs()
     assert [line for run in runs for line in run.split(b"\n")] == lines
 
 
 def test_file_names_cannot_leave_the_scratch_folder(spark):
     names = ["../outside.json", "/absolute.json", "..", "", "a b%20.json", "a+b%20.json"]
-    files = [(name, None, name.encode()) for name in names]
-    schema = "file_name string, listed_sha256 string, payload binary"
+    files = [(name, "..", None, name.encode()) for name in names]
+    schema = "file_name string, archive_month string, listed_sha256 string, payload binary"
     listing = save_payloads(table(spark, files, schema))
-    assert len({uri.rpartition("/")[0] for _, uri, _ in rows(listing)}) == 1
+    assert {uri.split("/")[-2] for _, uri, *_ in rows(listing)} == {"month-.."}
     expected = [report_row(name, name.encode()) for name in names]
     assert_same_rows(rows(Archives(listing).report()), expected)
 
 
 def test_a_folder_without_dumps_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        list_folder(spark, str(tmp_path / "misspelt"))
+        list_dumps(spark, str(tmp_path / "misspelt"))
 
 
 def unpack_with_arrow(name, listed_sha256, payload):
@@ -167,6 +223,10 @@ def test_archive_jobs_agree_with_another_decoder(spark, request, tables, tmp_pat
     ]
     read = dumps.read_archive_comments(spark, data_dir).select("author", "subreddit")
     assert_same_rows(rows(read), comments)
+    for _ in range(2):
+        imported = dumps.import_dumps_to_table(spark, data_dir, str(tmp_path / "table"))
+        assert_same_rows(rows(imported["author", "subreddit"]), comments)
+    assert {name for (name,) in rows(imported[["file_name"]])} <= outcomes.keys()
     expected = community_overlap(table(spark, comments, "author string, subreddit string"))
     assert_same_rows(rows(dumps.overlap_from_archives(spark, data_dir)), rows(expected))
 
@@ -191,6 +251,26 @@ def test_a_repeated_key_counts_once_with_its_last_value(spark):
     ]
 
 
+def test_numbers_keep_their_spelling_and_never_cost_a_line(spark):
+    decimal, vast = "12345678901234567890.123456789", "9" * 1200
+    expected = {
+        '{"author":1.50,"score":1.50,"edited":1.50}': ("1.50", None, True),
+        '{"author": 1.5 ,"score":9223372036854775807}': ("1.5", 2**63 - 1, None),
+        '{"author":1e400,"score":-0,"edited":-1E-400}': ("1e400", 0, True),
+        f'{{"author":{decimal},"edited":"1.50"}}': (decimal, None, None),
+        f'{{"unused":{vast},"author":"a","score":3}}': ("a", 3, None),
+        f'{{"author":{vast},"score":{vast},"edited":{vast}}}': (vast, None, True),
+        '{"author":[1.50,{"x":-0.0},7],"edited":[1.5]}': ('[1.50,{"x":-0.0},7]', None, None),
+        r'{"author":"\":1.50,\\","\u0073core":2,"x":0.10}': ('":1.50,\\', 2, None),
+    }
+    malformed = ['{"author":1.}', '{"author":01.5}', "{1.5:1.5}", '{"x":1.5,2.5}', '{"x":1.5']
+    values = [("m", line) for line in [*expected, *malformed]]
+    lines = table(spark, values, "archive_month string, line string")
+    found = rows(json_lines.parse_comments(lines, ["author", "score", "edited"]))
+    assert found == list(expected.values())
+    assert ("m", "unused", "number", 1, 8) in rows(json_lines.schema_drift(lines))
+
+
 def test_extensions_of_json_are_malformed(spark):
     lines = ['{"score":NaN}', '{"score":01}', '{"score":1,}', '{score:1}', '{"id":"a\tb"}', "{}//"]
     assert json_lines.parse_comments(table(spark, zip(lines), "line string")).isEmpty()
