@@ -31,6 +31,10 @@ class Folder:
         matches = self._fs.globStatus(self._resolve(pattern)) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
+    def size(self, relative: str) -> int:
+        """The bytes of all files in a subfolder."""
+        return self._fs.getContentSummary(self._resolve(relative)).getLength()
+
     def touch(self, relative: str) -> None:
         """Create an empty file and its parents; fails if the file exists."""
         self._fs.create(self._resolve(relative), False).close()

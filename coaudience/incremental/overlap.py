@@ -7,7 +7,7 @@ pairs that involve one of those. An author in k communities who enters one more
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coaudience.operators.activity import (
@@ -31,7 +31,8 @@ from coaudience.workspace import materialize
 class StoredOverlap:
     """The overlap under ``path``, which keeps the ``threshold`` and ``scope`` it was built with.
 
-    ``scope`` maps period columns, such as a week, to their types; each period stands alone.
+    ``scope`` maps period columns, such as a week, to their types; each period stands alone, and
+    has folders of its own that only deliveries for that period read.
     ``more_tables`` are kept in the same store and can change in the same deliveries.
     """
 
@@ -44,9 +45,11 @@ class StoredOverlap:
         more_tables: Sequence[Table] = (),
     ):
         scope = dict(scope or {})
+        self._period = f"concat_ws('_', {', '.join(scope)})" if scope else None
 
         def table(name: str, key: Sequence[str], **values: str) -> Table:
-            return Table(name, scope | dict.fromkeys(key, "string") | values, (*scope, *key))
+            columns = scope | dict.fromkeys(key, "string") | values
+            return Table(name, columns, (*scope, *key), self._period)
 
         self._threshold = threshold
         self._scope = list(scope)
@@ -109,10 +112,10 @@ class StoredOverlap:
 
     def _changed_rows(self, differences: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The new values of the memberships, sizes and pairs that a later delivery changes."""
-        in_scope = self._affected_scope(differences)
+        periods = self._period and differences.agg(F.collect_set(F.expr(self._period))).first()[0]
 
         def stored(table: Table, matching: DataFrame | None = None) -> DataFrame:
-            return self.store.versions(table, matching).where(in_scope)
+            return self.store.versions(table, matching, periods)
 
         authored = differences.where("author IS NOT NULL")
         known = stored(self._memberships, authored.select(*self._scope, "author"))
@@ -123,30 +126,28 @@ class StoredOverlap:
         pairs = _add(known, moved, self._pairs.key, "shared_authors")
         return memberships.where("comments <> before"), sizes.where("comments <> before"), pairs
 
-    def _affected_scope(self, differences: DataFrame) -> Column:
-        """A filter that reaches the Parquet scans, so that other periods' rows are not read."""
-        condition = F.lit(True)
-        for column in self._scope:
-            periods = differences.agg(F.collect_set(column)).first()[0]
-            condition &= F.col(column).isin(periods)
-        return condition
-
     def _pair_differences(self, memberships: DataFrame) -> DataFrame:
         """Each pair's change in ``shared_authors``, given all memberships of some authors."""
         counted = {
             name: (F.col(count) > 0) & (author_sum(count, self._scope) > self._threshold)
             for name, count in (("old", "before"), ("new", "comments"))
         }
-        members = memberships.withColumns(counted).where("old OR new")
-        pairs = member_pairs(
-            members.selectExpr("*", "old <> new AS changed"),
-            [*self._scope, "author"],
-            carry=["old", "new"],
-            involving="changed",
-        )
-        difference = F.expr("sum(int(new_a AND new_b) - int(old_a AND old_b)) AS shared_authors")
-        summed = smaller_first(pairs).groupBy(*self._pairs.key).agg(difference)
-        return summed.where("shared_authors <> 0")
+        return pair_differences(memberships.withColumns(counted), self._scope)
+
+
+def pair_differences(memberships: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Each pair's change in ``shared_authors``, if not 0, from all memberships of some authors.
+
+    ``old`` and ``new`` say whether a membership counted before the change, and counts after it.
+    """
+    pairs = member_pairs(
+        memberships.where("old OR new").selectExpr("*", "old <> new AS changed"),
+        [*scope, "author"],
+        carry=["old", "new"],
+        involving="changed",
+    )
+    difference = F.expr("sum(int(new_a AND new_b) - int(old_a AND old_b)) AS shared_authors")
+    return smaller_first(pairs).groupBy(*scope, *PAIR).agg(difference).where("shared_authors <> 0")
 
 
 def _add(versions: DataFrame, differences: DataFrame, key: Sequence[str], count: str) -> DataFrame:

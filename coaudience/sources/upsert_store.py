@@ -5,12 +5,12 @@
 
 A delivery writes only the rows it changes, and a table is the newest version of each key. The
 marker is written last, so a delivery that fails is invisible and can simply be tried again, while
-one that has a marker is recognised by its name. Nothing is overwritten or deleted; the folders
-before the newest snapshot are left to the storage's retention rules. One writer at a time.
+one that has a marker is recognised by its name. Nothing is overwritten or deleted; folders
+that have been folded are left to the storage's retention rules. One writer at a time.
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -21,21 +21,28 @@ from pyspark.sql import functions as F
 
 from coaudience.filesystem import Folder
 from coaudience.sources.tables import empty_table
-from coaudience.workspace import PLAIN_ENCODING, short_lived_scratch, write_parquet
+from coaudience.workspace import PLAIN_ENCODING, short_lived_scratch
 
-# Readers merge at most this many versions; then they are folded into a new snapshot.
+# Readers merge at most this many versions; then the small ones are folded into one.
 MAX_VERSIONS = 16
 
-SNAPSHOT, CHANGES = "snapshot", "changes"
+# A commit holds everything, or one delivery, or all that happened since the version after the dash.
+SNAPSHOT, CHANGES, FOLDED = "snapshot", "changes", "since-"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's folder name, its columns with their types, and the non-null key columns."""
+    """A table's folder name, its columns with their types, and the non-null key columns.
+
+    ``partition`` is SQL over a row that names its subfolder, so that lookups can skip the others.
+    If a column is ``summed``, deliveries add to it and need not look anything up.
+    """
 
     name: str
     columns: dict[str, str]
     key: tuple[str, ...]
+    partition: str | None = None
+    summed: str | None = None
 
     @property
     def stored_schema(self) -> str:
@@ -50,6 +57,15 @@ class Commit(NamedTuple):
     kind: str
     delivery: str
 
+    @property
+    def version(self) -> int:
+        return int(self.folder.partition("-")[0])
+
+    @property
+    def since(self) -> int:
+        """The first version whose changes it holds."""
+        return int({SNAPSHOT: 0, CHANGES: self.version}.get(self.kind, self.kind[len(FOLDED) :]))
+
 
 class Delivery:
     """The not yet visible changes of one delivery."""
@@ -67,7 +83,12 @@ class Delivery:
         path = f"{self._path}/{table.name}"
         typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items())
         staged = rows.selectExpr(*typed, f"{deleted} AS deleted", f"{self._version}L AS version")
-        return write_parquet(staged, path, **PLAIN_ENCODING).drop("version")
+        writer = staged.write
+        if table.partition:
+            parted = staged.withColumn("part", F.expr(table.partition))
+            writer = parted.hint("rebalance", "part").write.partitionBy("part")
+        writer.options(**PLAIN_ENCODING).parquet(path)
+        return rows.sparkSession.read.schema(staged.schema).parquet(path).drop("version", "part")
 
 
 class UpsertStore:
@@ -101,30 +122,36 @@ class UpsertStore:
         """Whether the delivery of that name has been applied."""
         return any(commit.delivery == delivery for commit in self._commits)
 
-    def versions(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
+    def versions(
+        self, table: Table, matching: DataFrame | None = None, parts: Collection[str] | None = None
+    ) -> DataFrame:
         """Every ``version`` of the table's rows, or of those that agree with a row of ``matching``.
 
         ``matching`` has some of the key columns. If it is small, Spark broadcasts it, and only the
-        rows that it finds are ever shuffled.
+        rows that it finds are ever shuffled. Given ``parts``, no other partition is opened.
         """
-        versions = self._scan(table, self._live_commits())
+        versions = self._scan(table, self._live_commits(), parts)
         if matching is None:
             return versions
         return versions.join(matching, matching.columns, "left_semi")
 
-    def lookup(self, table: Table, matching: DataFrame) -> DataFrame:
+    def lookup(
+        self, table: Table, matching: DataFrame, parts: Collection[str] | None = None
+    ) -> DataFrame:
         """The current rows among the `versions` that agree with a row of ``matching``."""
-        return _present(table, _newest(table, self.versions(table, matching)))
+        return _present(table, _merged(table, self.versions(table, matching, parts)))
 
     def read(self, table: Table) -> DataFrame:
-        """All current rows. The snapshot is shuffled only if many keys have changed since."""
+        """All current rows. Unless summed, the snapshot is shuffled only if many keys changed."""
         live = self._live_commits()
         snapshot = self._scan(table, live[:1])
         if len(live) <= 1:
             return _present(table, snapshot)
+        if table.summed:
+            return _present(table, _merged(table, self._scan(table, live)))
         changes = self._scan(table, live[1:])
         unchanged = snapshot.join(changes, list(table.key), "left_anti")
-        return _present(table, unchanged.unionByName(_newest(table, changes)))
+        return _present(table, unchanged.unionByName(_merged(table, changes)))
 
     def changes(self, table: Table, delivery: str) -> DataFrame:
         """The rows that a delivery wrote, with a ``deleted`` flag."""
@@ -142,20 +169,29 @@ class UpsertStore:
         if not name or self.has(name):
             raise ValueError(f"a delivery needs a name that has not been used, not {name!r}")
         if len(self._live_commits()) >= self._max_versions:
-            self.compact()
+            self._fold_newest()
         kind = SNAPSHOT if self.is_empty() else CHANGES
         with short_lived_scratch(self._spark), self._commit(kind, name) as delivery:
             yield delivery
 
-    def compact(self) -> None:
-        """Write every table anew with one row per key, so that reading it needs no merge."""
-        with self._commit(SNAPSHOT, "") as snapshot:
+    def _fold_newest(self) -> None:
+        """Merge the newest versions, back to one that is larger than all of them together.
+
+        A row is then rewritten only each time that the version holding it doubles in size.
+        """
+        live = self._live_commits()
+        sizes = [self._folder.size(commit.folder) for commit in live]
+        first = max(0, len(live) - 2)
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        with self._commit(f"{FOLDED}{live[first].since}", "") as folded:
             for table in self._tables:
-                snapshot.upsert(table, self.read(table))
+                rows = _merged(table, self._scan(table, live[first:]))
+                folded.upsert(table, rows if first else rows.where("NOT deleted"), "deleted")
 
     @contextmanager
     def _commit(self, kind: str, name: str) -> Iterator[Delivery]:
-        version = int(self._commits[-1].folder.partition("-")[0]) + 1 if self._commits else 1
+        version = self._commits[-1].version + 1 if self._commits else 1
         folder = f"{version:010d}-{uuid.uuid4().hex[:8]}"
         yield Delivery(name, self._folder / folder, version)
         for table in self._tables:
@@ -173,17 +209,29 @@ class UpsertStore:
         return [unquote(path.partition("/")[2]) for path in self._folder.glob(f"{folder}/[!.]*")]
 
     def _live_commits(self) -> list[Commit]:
-        snapshots = [place for place, commit in enumerate(self._commits) if commit.kind == SNAPSHOT]
-        return self._commits[max(snapshots, default=0) :]
-
-    def _scan(self, table: Table, commits: Sequence[Commit]) -> DataFrame:
-        if not commits:
+        live = []
+        for commit in reversed(self._commits):
+            if not live or commit.version < live[0].since:
+                live.insert(0, commit)
+        return live
+
+    def _scan(
+        self, table: Table, commits: Sequence[Commit], parts: Collection[str] | None = None
+    ) -> DataFrame:
+        folders = [f"{commit.folder}/{table.name}" for commit in commits]
+        if table.partition:
+            stored = (part for folder in folders for part in self._folder.glob(f"{folder}/part=*"))
+            folders = [part for part in stored if parts is None or part.split("=")[-1] in parts]
+        if not folders:
             return empty_table(self._spark, table.stored_schema)
-        paths = [self._folder / f"{commit.folder}/{table.name}" for commit in commits]
+        paths = (self._folder / folder for folder in folders)
         return self._spark.read.schema(table.stored_schema).parquet(*paths)
 
 
-def _newest(table: Table, versions: DataFrame) -> DataFrame:
+def _merged(table: Table, versions: DataFrame) -> DataFrame:
+    if table.summed:
+        sums = versions.groupBy(*table.key).agg(F.sum(table.summed).alias(table.summed))
+        return sums.withColumn("deleted", F.col(table.summed) == 0)
     newest = F.max("version").over(Window.partitionBy(*table.key))
     return versions.withColumn("newest", newest).where("version = newest").drop("newest")
 

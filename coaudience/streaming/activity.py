@@ -4,26 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from coaudience.operators.activity import ACTIVITY_THRESHOLD, count_memberships
-from coaudience.operators.ranking import top_per_group
+from coaudience.operators.activity import ACTIVITY_THRESHOLD
 from coaudience.operators.selection import largest_communities
-from coaudience.sources.upsert_store import Table, UpsertStore
-from coaudience.streaming.job import StreamingJob, batch_name
-from coaudience.workspace import materialize
+from coaudience.sources.upsert_store import Delivery, Table, UpsertStore
+from coaudience.streaming.histories import author_histories
+from coaudience.streaming.job import StreamingJob, deliver_updates
 
 LEADERS = Table(
     "leaders",
     {"community": "string", "comment_count": "bigint", "size_rank": "bigint"},
     ("size_rank",),
 )
-VISITS = Table("visits", {"author": "string", "community": "string"}, ("author", "community"))
 AUTHORS = Table(
     "authors",
     {
         "author": "string",
         "comment_count": "bigint",
         "community_count": "bigint",
-        "earliest": "array<bigint>",
+        "active_since": "bigint",
     },
     ("author",),
 )
@@ -45,20 +43,15 @@ class LargestCommunities(StreamingJob):
         counts = stream.groupBy(F.col("subreddit").alias("community")).agg(
             F.count("*").alias("comment_count")
         )
-        return counts.writeStream.outputMode("update").foreachBatch(self._apply)
+        return deliver_updates(counts, self._store, self._stage)
 
-    def _apply(self, raised: DataFrame, batch_id: int) -> None:
-        if self._store.has(batch_name(batch_id)):
-            # A replayed batch must still be read, or Spark's state would miss it.
-            raised.write.format("noop").mode("append").save()
-            return
+    def _stage(self, delivery: Delivery, raised: DataFrame) -> None:
         contenders = (
             raised.unionByName(self.result().drop("size_rank"))
             .groupBy("community")
             .agg(F.max("comment_count").alias("comment_count"))
         )
-        with self._store.deliver(batch_name(batch_id)) as delivery:
-            delivery.upsert(LEADERS, largest_communities(contenders, self._limit))
+        delivery.upsert(LEADERS, largest_communities(contenders, self._limit))
 
     def result(self) -> DataFrame:
         return self._store.read(LEADERS)
@@ -67,48 +60,28 @@ class LargestCommunities(StreamingJob):
 class ActiveAuthors(StreamingJob):
     """The active authors, with the time of the comment that took each over the threshold.
 
-    An author's state is two counts and their few earliest times, whatever their volume.
+    Spark's state holds each author's count, communities and few earliest times, so a batch reads
+    nothing from the stored table and upserts only its own authors.
     """
 
     def __init__(self, spark: SparkSession, path: str, threshold: int = ACTIVITY_THRESHOLD):
         super().__init__(spark, path)
         self._threshold = threshold
-        self._store = UpsertStore(spark, self.output_path, [VISITS, AUTHORS])
+        settings = f"threshold {threshold}"
+        self._store = UpsertStore(spark, self.output_path, [AUTHORS], settings=settings)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        attributed = stream.where("author IS NOT NULL AND subreddit IS NOT NULL")
-        narrow = attributed.select("author", "subreddit", "created_utc")
-        return narrow.writeStream.foreachBatch(self._apply)
-
-    def _apply(self, comments: DataFrame, batch_id: int) -> None:
-        if self._store.has(batch_name(batch_id)):
-            return
-        with self._store.deliver(batch_name(batch_id)) as delivery:
-            memberships = materialize(count_memberships(comments))
-            visits = memberships.select(*VISITS.key)
-            known = self._store.versions(VISITS, visits)
-            first_visits = delivery.upsert(VISITS, visits.join(known, visits.columns, "left_anti"))
-            delivery.upsert(AUTHORS, self._updated_authors(comments, memberships, first_visits))
-
-    def _updated_authors(
-        self, comments: DataFrame, memberships: DataFrame, first_visits: DataFrame
-    ) -> DataFrame:
-        needed = self._threshold + 1
-        timed = comments.where("created_utc IS NOT NULL").select("author", "created_utc")
-        earliest = top_per_group(timed, ["author"], ["created_utc"], needed, "place")
-        parts = (
-            self._store.lookup(AUTHORS, memberships.select("author"))
-            .union(memberships.selectExpr("author", "comments", "0L", "NULL"))
-            .union(first_visits.selectExpr("author", "0L", "1L", "NULL"))
-            .union(earliest.selectExpr("author", "0L", "0L", "array(created_utc)"))
-        )
-        return parts.groupBy("author").agg(
-            F.sum("comment_count").alias("comment_count"),
-            F.sum("community_count").alias("community_count"),
-            F.expr(f"slice(sort_array(flatten(collect_list(earliest))), 1, {needed}) AS earliest"),
+        histories = author_histories(stream.where("author IS NOT NULL"), self._threshold + 1)
+        return deliver_updates(histories, self._store, self._stage)
+
+    def _stage(self, delivery: Delivery, histories: DataFrame) -> None:
+        active = histories.where(F.col("comments") > self._threshold).selectExpr(
+            "author",
+            "comments AS comment_count",
+            "size(communities) AS community_count",
+            f"get(earliest, {self._threshold}) AS active_since",
         )
+        delivery.upsert(AUTHORS, active)
 
     def result(self) -> DataFrame:
-        active = self._store.read(AUTHORS).where(F.col("comment_count") > self._threshold)
-        since = F.get("earliest", self._threshold).alias("active_since")
-        return active.select("author", "comment_count", "community_count", since)
+        return self._store.read(AUTHORS)

@@ -1,10 +1,12 @@
 """What all streaming jobs share: where they keep things, and how they start."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from coaudience.sources.upsert_store import Delivery, UpsertStore
 from coaudience.workspace import parallelism, session_defaults
 
 # Without a watermark state only grows, so it is kept on disk and checkpointed as a change log.
@@ -49,3 +51,19 @@ class StreamingJob(ABC):
 def batch_name(batch_id: int) -> str:
     """The delivery name of a micro-batch, which is the same when Spark replays the batch."""
     return f"batch-{batch_id}"
+
+
+def deliver_updates(
+    updates: DataFrame, store: UpsertStore, stage: Callable[[Delivery, DataFrame], None]
+) -> DataStreamWriter:
+    """A sink that lets ``stage`` turn each batch of a stateful stream into one delivery."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if store.has(batch_name(batch_id)):
+            # A replayed batch must still be read, or Spark's state would miss it.
+            batch.write.format("noop").mode("append").save()
+            return
+        with store.deliver(batch_name(batch_id)) as delivery:
+            stage(delivery, batch)
+
+    return updates.writeStream.outputMode("update").foreachBatch(apply)

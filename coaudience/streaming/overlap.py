@@ -1,29 +1,59 @@
 """Overlap tables that follow a comment stream."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from coaudience.functions.times import is_dated, week_start
-from coaudience.incremental.overlap import StoredOverlap
+from coaudience.incremental.overlap import StoredOverlap, pair_differences
 from coaudience.operators.activity import ACTIVITY_THRESHOLD, without_authors
-from coaudience.streaming.job import StreamingJob, batch_name
+from coaudience.operators.pairs import PAIR, attach_to_both
+from coaudience.sources.upsert_store import Delivery, Table, UpsertStore
+from coaudience.streaming.histories import author_histories
+from coaudience.streaming.job import StreamingJob, batch_name, deliver_updates
+from coaudience.workspace import materialize
+
+
+def _counts(name: str, key: tuple[str, ...], count: str) -> Table:
+    return Table(name, dict.fromkeys(key, "string") | {count: "bigint"}, key, summed=count)
+
+
+PAIRS = _counts("pairs", PAIR, "shared_authors")
+SIZES = _counts("sizes", ("community",), "comments")
 
 
 class RunningOverlap(StreamingJob):
-    """The whole overlap table, with community sizes. Each batch upserts the pairs it changes."""
+    """The whole overlap table, with community sizes.
+
+    Spark's state knows each author's communities. A batch adds to the stored counts of just the
+    pairs that its authors newly share, and reads nothing that earlier batches stored.
+    """
 
     def __init__(self, spark: SparkSession, path: str, threshold: int = ACTIVITY_THRESHOLD):
         super().__init__(spark, path)
-        self._overlap = StoredOverlap(spark, self.output_path, threshold)
+        self._threshold = threshold
+        settings = f"sums at threshold {threshold}"
+        self._store = UpsertStore(spark, self.output_path, [PAIRS, SIZES], settings=settings)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.select("author", "subreddit").writeStream.foreachBatch(self._apply)
+        return deliver_updates(author_histories(stream), self._store, self._stage)
 
-    def _apply(self, comments: DataFrame, batch_id: int) -> None:
-        self._overlap.add_comments(comments, batch_name(batch_id))
+    def _stage(self, delivery: Delivery, histories: DataFrame) -> None:
+        memberships = materialize(
+            histories.selectExpr("*", "posexplode(communities) AS (place, community)").selectExpr(
+                "author",
+                "community",
+                "arrived[place] AS arrived",
+                f"place < communities_before AND comments_before > {self._threshold} AS old",
+                f"comments > {self._threshold} AS new",
+            )
+        )
+        grown = memberships.where("arrived > 0").groupBy("community")
+        delivery.upsert(SIZES, grown.agg(F.sum("arrived").alias("comments")))
+        delivery.upsert(PAIRS, pair_differences(memberships.where("author IS NOT NULL")))
 
     def result(self) -> DataFrame:
-        return self._overlap.with_sizes(self._overlap.pairs())
+        return attach_to_both(self._store.read(PAIRS), self._store.read(SIZES))
 
 
 class WeeklyOverlap(StreamingJob):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from coaudience.functions.times import is_dated
+from coaudience.functions.times import SECONDS_PER_DAY, is_dated
 from coaudience.operators.activity import count_memberships, without_authors
 from coaudience.sources.upsert_store import Table, UpsertStore
 from coaudience.streaming.job import StreamingJob, batch_name
@@ -13,11 +13,22 @@ from coaudience.workspace import materialize
 GAP_SECONDS = 1800
 
 SESSION_SPAN = {"author": "string", "session_start": "bigint", "session_end": "bigint"}
+
+# Sessions are filed under the period in which they start. Those that last longer than a period are
+# filed apart, so that a comment can only touch these and those of its own or the period before.
+PERIOD_SECONDS = 7 * SECONDS_PER_DAY
+LONG = "long"
+FILING = f"""
+    if(session_end - session_start > {PERIOD_SECONDS}, '{LONG}',
+       string(session_start div {PERIOD_SECONDS}))
+"""
+
 # One row for each community of each session.
 PARTS = Table(
     "session_parts",
     SESSION_SPAN | {"community": "string", "comments": "bigint"},
     ("author", "session_start", "community"),
+    FILING,
 )
 SESSIONS = Table(
     "sessions",
@@ -67,8 +78,12 @@ class AuthorSessions(StreamingJob):
             (F.min("start") - self._gap).alias("earliest"),
             (F.max("end") + self._gap).alias("latest"),
         )
+        first = f"(start - {self._gap}) div {PERIOD_SECONDS} - 1"
+        last = f"(end + {self._gap}) div {PERIOD_SECONDS}"
+        periods = arrived.selectExpr(f"explode(sequence({first}, {last}))").distinct().collect()
+        parts = {LONG, *(str(period) for (period,) in periods)}
         return (
-            self._store.lookup(PARTS, reach.select("author"))
+            self._store.lookup(PARTS, reach.select("author"), parts)
             .join(reach, "author")
             .where("session_end >= earliest AND session_start <= latest")
             .selectExpr(

@@ -5,20 +5,19 @@ import sys
 
 from pyspark import cloudpickle
 
-from coaudience.graph import clusters, components, cores, forest, paths
+from coaudience.graph import components, cores
 from coaudience.sketches import activity
-from coaudience.sources import archives
+from coaudience.sources import archives, listing
+from coaudience.streaming import histories
 
 TASKS = [
     archives._save_files,
-    archives._inspect_files,
-    archives._decode_files,
+    archives._read_files,
+    listing._open_entries,
     activity._summarize,
-    clusters._move_block,
+    histories._summarize,
     components._label_chunks,
     cores._peel_block,
-    forest._block_forest,
-    paths._search_share,
 ]
 
 LOAD_WITHOUT_PACKAGE = """

@@ -38,7 +38,7 @@ def test_exported_edges_name_the_exported_nodes(spark, awkward_dir, tmp_path):
 
 def test_fraction_sweep_saves_the_full_overlap(spark, awkward_dir, tmp_path):
     auditing.overlap_by_fraction(spark, awkward_dir, output_path=f"{tmp_path}/pairs")
-    saved = rows(spark.read.parquet(f"{tmp_path}/pairs"))
+    saved = rows(spark.read.parquet(f"{tmp_path}/pairs").drop("since"))
     assert_same_rows(saved, sql_rows(awkward_dir, COMMUNITY_OVERLAP))
 
 
@@ -93,6 +93,25 @@ def test_store_inserts_updates_and_deletes(spark, tmp_path, max_versions):
         deliver(spark, store, "third", {})
 
 
+def test_folding_small_versions_leaves_a_large_one_alone(spark, tmp_path):
+    store = UpsertStore(spark, str(tmp_path), [COUNTS], max_versions=3)
+    deliver(spark, store, "large", {f"name {number}": 1 for number in range(50_000)})
+    large = set(store.read(COUNTS).inputFiles())
+    for number in range(5):
+        deliver(spark, store, f"small {number}", {f"name {number}": 0, "latest": number})
+    current = UpsertStore(spark, str(tmp_path), [COUNTS]).read(COUNTS)
+    assert large < set(current.inputFiles())
+    assert rows(current.selectExpr("count(*)", "max(count)")) == [(49_996, 4)]
+
+
+def test_summed_columns_add_up_across_folds(spark, tmp_path):
+    sums = Table("counts", COUNTS.columns, COUNTS.key, summed="count")
+    store = UpsertStore(spark, str(tmp_path), [sums], max_versions=2)
+    for number, counts in enumerate([{"a": 1, "b": 2}, {"a": 10}, {"b": -2}, {"a": 100, "c": 1}]):
+        deliver(spark, store, str(number), counts)
+    assert sorted(rows(store.read(sums))) == [("a", 111), ("c", 1)]
+
+
 def test_a_failed_delivery_changes_nothing_and_can_be_retried(spark, tmp_path):
     store = UpsertStore(spark, str(tmp_path), [COUNTS])
     deliver(spark, store, "first", {"a": 1})

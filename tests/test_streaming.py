@@ -1,6 +1,7 @@
 """Late rows, restarts and replayed batches."""
 
 import datetime
+from contextlib import contextmanager
 from functools import partial
 
 import pytest
@@ -17,19 +18,32 @@ EVENTS = "author string, subreddit string, created_utc bigint"
 MONDAY = 1_641_168_000
 
 
+@contextmanager
+def spoiled(folder, pattern):
+    contents = {file: file.read_bytes() for file in folder.glob(pattern)} if pattern else {}
+    assert contents or not pattern
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 @pytest.fixture
 def feed(spark, tmp_path):
     """Lets one batch arrive, runs a newly opened job on it, and returns the job's result.
 
     With ``crash``, Spark is made to forget that the batch finished, as after a failure between
-    the job's write and the checkpoint's, so that the next run processes the batch again.
+    the job's write and the checkpoint's, so that the next run processes the batch again. Stored
+    files that match ``unread`` are unreadable while the batch runs.
     """
 
-    def run(job_class, values, schema=EVENTS, crash=False):
+    def run(job_class, values, schema=EVENTS, crash=False, unread=None):
         inbox = str(tmp_path / "inbox")
         table(spark, values, schema).coalesce(1).write.mode("append").parquet(inbox)
         job = job_class(spark, str(tmp_path / "job"))
-        job.start(spark.readStream.schema(schema).parquet(inbox)).awaitTermination()
+        with spoiled(tmp_path / "job" / "output", unread):
+            job.start(spark.readStream.schema(schema).parquet(inbox)).awaitTermination()
         if crash:
             commits = tmp_path / "job" / "checkpoint" / "commits"
             last = max(int(file.name) for file in commits.glob("[0-9]*"))
@@ -84,6 +98,30 @@ def test_a_late_comment_amends_its_own_week(feed, bots):
     assert feed(job, late) == [(datetime.date(2021, 12, 27), "a", "b", 1)]
 
 
+def test_a_batch_for_one_week_reads_no_other_week(feed, bots):
+    job = partial(WeeklyOverlap, excluded=bots, threshold=1)
+    feed(job, [("ann", "a", MONDAY - 1), ("ann", "b", MONDAY - 1), ("ann", "a", MONDAY)])
+    found = feed(job, [("ann", "c", MONDAY)], unread="**/part=2021-12-27/*.parquet")
+    assert [row[1:] for row in sorted(found)] == [("a", "b", 1), ("a", "c", 1)]
+
+
+def test_a_batch_reads_only_sessions_near_it_and_very_long_ones(feed, bots):
+    job, month = partial(AuthorSessions, excluded=bots), 30 * 86_400
+    sleepless = [("owl", "a", time) for time in range(0, month + 1, 1800)]
+    feed(job, [("ann", "a", 0), ("ann", "b", 0), *sleepless[:9]])
+    feed(job, sleepless[9:])
+    found = feed(job, [("owl", "b", month), ("ann", "c", month)], unread="**/part=0/*.parquet")
+    assert sorted(found) == [("ann", 0, 0, 2, 2), ("owl", 0, month, len(sleepless) + 1, 2)]
+
+
+@pytest.mark.parametrize(
+    "job, expected", [(ActiveAuthors, [("ann", 5, 2, 3)]), (RunningOverlap, [("a", "b", 1, 4, 1)])]
+)
+def test_a_batch_reads_nothing_that_earlier_ones_stored(feed, job, expected):
+    feed(job, [("ann", "a", time) for time in (1, 2, 3, 4)])
+    assert feed(job, [("ann", "b", 0)], unread="**/*.parquet") == expected
+
+
 def test_repeated_deliveries_are_dropped_across_restarts(feed):
     first = [("1", None, None), ("1", "a", 5), (None, "a", 5)]
     second = [("1", None, None), ("2", "a", 5)]
