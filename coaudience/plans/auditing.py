@@ -4,11 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coaudience.operators import auditing, hubs
+from coaudience.operators import auditing, hubs, replies
 from coaudience.operators.sweeps import SAMPLE_STEPS, SampleSweep, threshold_sweep
 from coaudience.plans import inputs
 from coaudience.plans.inputs import SHORT_LIST
-from coaudience.workspace import scratch_path
+from coaudience.sources.tables import read_table
+from coaudience.workspace import materialize, scratch_path
 
 
 def overlap_by_fraction(
@@ -20,9 +21,8 @@ def overlap_by_fraction(
     each sample, so pairs do not grow in proportion, which matters when sizing a cluster from a
     trial.
     """
-    summary, pairs = SampleSweep(inputs.comments(spark, data_dir), steps).run()
-    pairs.write.parquet(output_path or scratch_path(spark, "overlap"))
-    return summary
+    sweep = SampleSweep(inputs.comments(spark, data_dir), steps)
+    return sweep.run(output_path or scratch_path(spark, "overlap"))
 
 
 def overlap_sampling_bias(
@@ -67,6 +67,21 @@ def community_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return auditing.id_conflicts(inputs.comments(spark, data_dir))
 
 
+def missing_comment_audit(
+    spark: SparkSession, data_dir: str, output_path: str | None = None
+) -> DataFrame:
+    """Each community's crawl gaps, from replies to absent comments; saves the ids left to fetch.
+
+    Of the distinct comments that a community's replies cite, some are missing from the first crawl,
+    and some of those were recovered by the second. Replies without a community form one more row.
+    """
+    recrawls = read_table(spark, data_dir, "comment_recrawls")
+    cited = materialize(replies.citations(inputs.comments(spark, data_dir), recrawls))
+    to_fetch = cited.where("missing AND NOT recovered").select("id").distinct()
+    to_fetch.write.parquet(output_path or scratch_path(spark, "ids-to-fetch"))
+    return replies.crawl_gaps(cited)
+
+
 def comment_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values, distinct values and the weight of the hottest value of every field."""
     return auditing.field_profile(inputs.comments(spark, data_dir))

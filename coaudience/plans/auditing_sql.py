@@ -76,3 +76,17 @@ COMMENT_FIELD_PROFILE = " UNION ALL ".join(
     FROM forum_comments"""
     for field in COMMENT_FIELDS
 )
+
+MISSING_COMMENT_AUDIT = """
+    WITH cited AS (
+        SELECT DISTINCT subreddit AS community, parent_id[4:] AS id
+        FROM forum_comments WHERE starts_with(parent_id, 't1_')),
+    judged AS (
+        SELECT community,
+               NOT EXISTS (FROM forum_comments c WHERE c.id = cited.id) AS missing,
+               EXISTS (FROM comment_recrawls r WHERE r.id = cited.id) AS recrawled
+        FROM cited)
+    SELECT community, count(*) AS cited_ids, count(*) FILTER (missing) AS missing_ids,
+           count(*) FILTER (missing AND recrawled) AS recovered_ids,
+           missing_ids / cited_ids AS missing_share
+    FROM judged GROUP BY community"""

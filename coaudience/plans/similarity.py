@@ -6,6 +6,7 @@ from coaudience.operators import similarity
 from coaudience.operators.cover import greedy_cover
 from coaudience.operators.itemsets import frequent_sets
 from coaudience.operators.pairs import both_directions, count_shared
+from coaudience.operators.replies import reply_flows
 from coaudience.operators.suggestions import best_candidates
 from coaudience.operators.threads import co_commenters, thread_visits
 from coaudience.plans import inputs
@@ -71,6 +72,16 @@ def co_commenting_authors(spark: SparkSession, data_dir: str, min_threads: int =
     return co_commenters(inputs.genuine(spark, data_dir, thread_visits), min_threads)
 
 
+def audience_reply_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which audiences talk to each other: replies between active authors, by their homes.
+
+    An author's home is the community with most of their comments. A reply counts wherever it was
+    written, from its author's home to that of the author it answers, unless they are the same
+    author. Each comment id counts once, in its newest version.
+    """
+    return reply_flows(inputs.comments(spark, data_dir), inputs.excluded_authors(spark, data_dir))
+
+
 def recommend_by_overlap(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
     """For every active author, the communities that overlap most with those they already use.
 

@@ -1,6 +1,6 @@
 """What the jobs in `coaudience.plans.similarity` return, as DuckDB statements."""
 
-from coaudience.plans.inputs_sql import GENUINE_COMMENTS, GENUINE_STAGES
+from coaudience.plans.inputs_sql import GENUINE_COMMENTS, GENUINE_STAGES, NOT_EXCLUDED, stages
 
 OVERLAP_SIMILARITY = f"""{GENUINE_STAGES}
     SELECT *, shared_authors / sqrt(audience_a * audience_b) AS cosine,
@@ -75,3 +75,19 @@ FREQUENT_COMMUNITY_SETS = f"""{GENUINE_STAGES},
                 >= (SELECT greatest(3, count(*) / 200) FROM active))
     SELECT communities, CAST(len(communities) AS INTEGER) AS set_size, count(*) AS shared_authors
     FROM held WHERE len(communities) > 1 GROUP BY communities"""
+
+NEWEST_GENUINE_COMMENTS = f"""(
+    SELECT * FROM (
+        SELECT DISTINCT ON (id) * FROM forum_comments WHERE id IS NOT NULL
+        ORDER BY retrieved_on DESC NULLS LAST, author DESC NULLS LAST,
+                 subreddit DESC NULLS LAST, parent_id DESC NULLS LAST)
+    WHERE {NOT_EXCLUDED})"""
+
+AUDIENCE_REPLY_FLOWS = f"""{stages(NEWEST_GENUINE_COMMENTS)},
+    homes AS (SELECT DISTINCT ON (author) author, community AS home
+              FROM members ORDER BY comments DESC, community),
+    housed AS (SELECT * FROM placed JOIN homes USING (author))
+    SELECT reply.home AS from_community, answered.home AS to_community,
+           count(*) AS replies, count(DISTINCT reply.author) AS repliers
+    FROM housed reply JOIN housed answered ON reply.parent_id = 't1_' || answered.id
+    WHERE reply.author <> answered.author GROUP BY ALL"""

@@ -138,6 +138,10 @@ def awkward_tables():
     comments += [{"id": f"i{n}", "author": "sailor", "subreddit": f"isle{n % 2}"} for n in range(4)]
     recrawls = [_comment(rng, rng.randrange(1400)) for _ in range(300)]
     recrawls += [{}, {"id": "i0", "author": "[deleted]"}, *rng.sample(recrawls + comments, 30)]
+    parents = random.Random(8)
+    for row in filter(None, comments):
+        answered = f"t1_c{_skewed(parents, range(1400))}"
+        row["parent_id"] = parents.choice([answered] * 6 + [None, "t3_c1", "T1_c1", "t1_", "t1x1"])
 
     lines = [json.dumps(row, ensure_ascii=rng.random() < 0.5) for row in comments[:300]]
     lines += ODD_LINES + lines[:10]
