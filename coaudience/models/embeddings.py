@@ -1,26 +1,65 @@
 """Short vectors for communities, by regularised spectral embedding (Qin and Rohe, 2013).
 
-Random vectors are multiplied a few times by the normalised co-occurrence matrix, which turns them
-towards its leading eigenvectors (Halko, Martinsson and Tropp, 2011). Each product is a join and a
-sum. Only the small Gram matrix of the result is collected, to even out the dimensions.
+Random vectors are multiplied again and again by the normalised co-occurrence matrix, which turns
+them towards its leading eigenvectors (Halko, Martinsson and Tropp, 2011). Each product is a join
+and a sum. Only the vectors' small Gram matrix is collected, to keep them orthonormal and to tell
+when they have converged.
 """
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coaudience.convergence import Stopping
 from coaudience.functions.vectors import array_of, dot, noise
 from coaudience.graph.community_graph import CommunityGraph
 from coaudience.operators.pairs import attach_to_both, both_directions
-from coaudience.workspace import broadcast_if_small, materialize, materialize_measured
+from coaudience.workspace import (
+    broadcast_if_small,
+    materialize,
+    materialize_measured,
+    short_lived_scratch,
+)
 
-POWER_STEPS = 3
+EMBEDDING_TOLERANCE = 0.003
+PRODUCTS_PER_STEP = 3
 # Directions weaker than this share of the strongest are rounding noise, and are not magnified.
 MIN_VARIANCE = 1e-12
 
 
-def embed_communities(graph: CommunityGraph, dimensions: int) -> DataFrame:
-    """A unit-length ``embedding`` for each ``community`` that has an edge."""
+def embed_communities(
+    graph: CommunityGraph, dimensions: int, stopping: Stopping = Stopping(EMBEDDING_TOLERANCE)
+) -> DataFrame:
+    """A unit-length ``embedding`` for each ``community`` that has an edge.
+
+    The vectors have converged when a step changes the sum of the eigenvalues that they capture by
+    no more than the tolerated share.
+    """
+    axes = range(dimensions)
+    start = array_of(noise("community", axis) for axis in axes)
+    product = array_of(f"sum(entry * vector[{axis}])" for axis in axes)
+    with short_lived_scratch(graph.matrix.sparkSession) as keep:
+        matrix = _normalised_matrix(graph)
+        diagonal = matrix.where("community = community_b")
+        vectors, captured = diagonal.selectExpr("community", f"{start} AS vector"), 0.0
+        for _ in stopping.steps("the embedding"):
+            for _ in range(PRODUCTS_PER_STEP):
+                known = broadcast_if_small(vectors, graph.node_count * dimensions)
+                vectors = (
+                    matrix.join(known, "community")
+                    .groupBy(F.col("community_b").alias("community"))
+                    .agg(F.expr(product).alias("vector"))
+                )
+            vectors, variances = _whiten(vectors, dimensions)
+            before, captured = captured, np.sum(variances ** (0.5 / PRODUCTS_PER_STEP))
+            if abs(captured - before) <= stopping.tolerance * captured:
+                break
+        length = "sqrt(aggregate(vector, 0D, (total, value) -> total + value * value)) AS length"
+        unit = "transform(vector, value -> value / length) AS embedding"
+        return keep(vectors.selectExpr("*", length).selectExpr("community", unit))
+
+
+def _normalised_matrix(graph: CommunityGraph) -> DataFrame:
     cells = both_directions(graph.matrix)
     volumes, mean = materialize_measured(
         cells.groupBy(F.col("community_a").alias("community"))
@@ -30,40 +69,26 @@ def embed_communities(graph: CommunityGraph, dimensions: int) -> DataFrame:
     )
     # Adding the mean volume keeps tiny, nearly isolated groups from taking up the dimensions.
     scales = volumes.selectExpr("community", f"1 / sqrt(volume + {mean['volume']}D) AS scale")
-    matrix = materialize(
+    return materialize(
         attach_to_both(cells, scales).selectExpr(
             "community_a AS community", "community_b", "shared_authors * scale_a * scale_b AS entry"
         )
     )
 
-    axes = range(dimensions)
-    start = array_of(noise("community", axis) for axis in axes)
-    product = array_of(f"sum(entry * vector[{axis}])" for axis in axes)
-    vectors = volumes.selectExpr("community", f"{start} AS vector")
-    for _ in range(POWER_STEPS):
-        vectors = (
-            matrix.join(broadcast_if_small(vectors, graph.node_count * dimensions), "community")
-            .groupBy(F.col("community_b").alias("community"))
-            .agg(F.expr(product).alias("vector"))
-        )
-    length = "sqrt(aggregate(vector, 0D, (total, value) -> total + value * value)) AS length"
-    return (
-        _whiten(vectors, dimensions)
-        .selectExpr("*", length)
-        .selectExpr("community", "transform(vector, value -> value / length) AS embedding")
-    )
 
+def _whiten(vectors: DataFrame, dimensions: int) -> tuple[DataFrame, np.ndarray]:
+    """Rescale each ``vector`` by the one symmetric map that makes the dimensions orthonormal.
 
-def _whiten(vectors: DataFrame, dimensions: int) -> DataFrame:
-    """Rescale each ``vector`` by the one symmetric map that makes the dimensions orthonormal."""
+    Also returns the variances along the principal directions before that.
+    """
     rows, columns = np.tril_indices(dimensions)
     sums = array_of(f"coalesce(sum(vector[{i}] * vector[{j}]), 0)" for i, j in zip(rows, columns))
     vectors, measured = materialize_measured(vectors, gram=sums)
     gram = np.zeros((dimensions, dimensions))
     gram[rows, columns] = measured["gram"]
     if not gram.any():
-        return vectors
+        return vectors, np.zeros(dimensions)
     variances, basis = np.linalg.eigh(gram, UPLO="L")
-    stretch = basis / np.sqrt(np.maximum(variances, MIN_VARIANCE * variances.max())) @ basis.T
-    mapped = array_of(dot("vector", row) for row in stretch)
-    return vectors.selectExpr("community", f"{mapped} AS vector")
+    variances = np.maximum(variances, MIN_VARIANCE * variances.max())
+    mapped = array_of(dot("vector", row) for row in basis / np.sqrt(variances) @ basis.T)
+    return vectors.selectExpr("community", f"{mapped} AS vector"), variances

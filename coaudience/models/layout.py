@@ -2,20 +2,22 @@
 
 Each community is pulled towards those it shares authors with and pushed away from all others. The
 push comes from the cells of a fixed grid instead of from single communities, so a step is one pass
-over the edges. Starting from the embedding, a few steps are enough.
+over the edges. It starts from the embedding.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coaudience.convergence import Stopping
 from coaudience.functions.vectors import array_of, noise
 from coaudience.graph.community_graph import CommunityGraph
 from coaudience.models.embeddings import embed_communities
 from coaudience.operators.pairs import PAIR, both_directions
 from coaudience.operators.similarity import with_jaccard
-from coaudience.workspace import materialize
+from coaudience.workspace import materialize, materialize_measured, short_lived_scratch
 
-STEPS = 8
+# Half a percent of the map's width.
+LAYOUT_TOLERANCE = 0.01
 START_DIMENSIONS = 12
 # Tells apart communities with the same audience. Those without any edge start anywhere.
 JITTER = 0.02
@@ -25,19 +27,48 @@ PUSH = 0.45
 # The map settles within the unit circle, which this many cells span in each direction.
 GRID_CELLS = 16
 
+# Communities that share nobody with any other lie on a circle around the map.
+RIM = 1.2
+
 AXES = ("x", "y")
 
 
-def map_layout(graph: CommunityGraph, steps: int = STEPS) -> DataFrame:
-    """Every ``community`` with its ``audience`` and a position ``x``, ``y`` around the origin."""
+def map_layout(graph: CommunityGraph, stopping: Stopping = Stopping(LAYOUT_TOLERANCE)) -> DataFrame:
+    """The graph's every ``community`` with its ``audience`` and a position ``x``, ``y``.
+
+    The map has converged when communities move no further than the tolerance on average.
+    """
     # A community's slack spring to itself carries its own position through a step.
     tension = "if(community_a = community_b, 0, shared_authors * jaccard) AS tension"
     similar = with_jaccard(graph.matrix, graph.audiences())
-    springs = materialize(both_directions(similar.selectExpr(*PAIR, tension)))
-    places = _first_places(graph)
-    for _ in range(steps):
-        places = _step(materialize(places), springs)
-    return graph.audiences().join(places, "community")
+    with short_lived_scratch(graph.matrix.sparkSession) as keep:
+        springs = materialize(both_directions(similar.selectExpr(*PAIR, tension)))
+        places = materialize(_first_places(graph))
+        for _ in stopping.steps("the map layout"):
+            places, mean = materialize_measured(_step(places, springs), moved="nvl(avg(moved), 0)")
+            if mean["moved"] <= stopping.tolerance:
+                break
+        return keep(graph.audiences().join(places.drop("moved"), "community"))
+
+
+def with_remaining(places: DataFrame, communities: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Add the ``communities`` that have no place yet, with an ``audience`` of 0.
+
+    Each goes to the middle of the other places where its authors have ``memberships``, or, if there
+    are none, onto the rim.
+    """
+    middle = [F.avg(axis).alias(axis) for axis in AXES]
+    visitors = memberships.join(places, "community", "left_anti")
+    elsewhere = memberships.join(visitors, "author", "left_semi").join(places, "community")
+    haunts = elsewhere.groupBy("author").agg(*middle)
+    near = visitors.join(haunts, "author").groupBy("community").agg(*middle)
+    angle = f"pi() * {noise('community', 0)}"
+    positions = (
+        f"coalesce({axis} + {JITTER}D * {noise('community', seed)}, {RIM}D * {wave}({angle}))"
+        for seed, (axis, wave) in enumerate(zip(AXES, ("cos", "sin")))
+    )
+    remaining = communities.join(places, "community", "left_anti").join(near, "community", "left")
+    return places.union(remaining.selectExpr("community", "0L", *positions))
 
 
 def _first_places(graph: CommunityGraph) -> DataFrame:
@@ -60,13 +91,13 @@ def _grid(places: DataFrame) -> str:
 
 
 def _step(places: DataFrame, springs: DataFrame) -> DataFrame:
-    def moved(place: int, axis: str) -> str:
+    def shift(place: int, axis: str) -> str:
         # A cell pushes like a disc as large as its share, so nothing is flung away from its center.
         spacing = "pow(x - cell[0], 2) + pow(y - cell[1], 2) + cell[2]"
         force = f"cell[2] * ({axis} - cell[{place}]) / ({spacing})"
         repulsion = f"aggregate(grid, 0D, (total, cell) -> total + {force})"
         attraction = f"coalesce(target_{axis} - {axis}, 0)"
-        return f"{axis} + {PULL}D * {attraction} + {PUSH}D * ({repulsion} - {axis}) AS {axis}"
+        return f"{PULL}D * {attraction} + {PUSH}D * ({repulsion} - {axis}) AS d{axis}"
 
     own = (f"max(if(community_a = community_b, {axis}, NULL)) AS {axis}" for axis in AXES)
     target = (f"try_divide(sum(tension * {axis}), sum(tension)) AS target_{axis}" for axis in AXES)
@@ -75,5 +106,6 @@ def _step(places: DataFrame, springs: DataFrame) -> DataFrame:
         .groupBy(F.col("community_a").alias("community"))
         .agg(*map(F.expr, [*own, *target]))
         .withColumn("grid", F.expr(_grid(places)))
-        .selectExpr("community", *(moved(*axis) for axis in enumerate(AXES)))
+        .selectExpr("community", *AXES, *(shift(*axis) for axis in enumerate(AXES)))
+        .selectExpr("community", "x + dx AS x", "y + dy AS y", "hypot(dx, dy) AS moved")
     )

@@ -9,14 +9,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coaudience.convergence import Stopping
 from coaudience.functions.vectors import array_of
 from coaudience.operators.activity import audience_sizes, per_author
 from coaudience.operators.selection import largest_communities
-from coaudience.workspace import materialize, materialize_measured
+from coaudience.workspace import (
+    broadcast_if_small,
+    materialize,
+    materialize_measured,
+    short_lived_scratch,
+)
 
-MAX_ITERATIONS = 20
-# Stop once an iteration lowers the mean squared distance by less than this.
-MIN_IMPROVEMENT = 2e-3
+SEGMENT_TOLERANCE = 0.002
 
 
 @dataclass(frozen=True)
@@ -37,22 +41,30 @@ class _Centers:
         return f"1 + {self.squared_length[segment]}D - 2 * {product}"
 
 
-def segment_authors(members: DataFrame, segments: int) -> DataFrame:
+def segment_authors(
+    members: DataFrame, segments: int, stopping: Stopping = Stopping(SEGMENT_TOLERANCE)
+) -> DataFrame:
     """Each author's ``segment_id`` and ``squared_distance`` to the mean of that segment.
 
-    The largest communities each seed a segment, and the last one starts with everyone else.
+    The largest communities each seed a segment, and the last one starts with everyone else. The
+    segments have converged when a step lowers the mean squared distance by at most the tolerance.
     """
+    with short_lived_scratch(members.sparkSession) as keep:
+        return keep(_segmented(members, segments, stopping))
+
+
+def _segmented(members: DataFrame, segments: int, stopping: Stopping) -> DataFrame:
     members = materialize(members.select("author", "community", "community_count"))
     seeds = largest_communities(audience_sizes(members), segments - 1, "audience")
     first = F.coalesce(F.max("size_rank").over(per_author()), F.lit(segments)) - 1
     seeded = members.join(seeds, "community", "left")
     assigned = seeded.select(*members.columns, first.cast("int").alias("segment_id"))
     centers = _centers(assigned, segments)
-    for _ in range(MAX_ITERATIONS if centers.authors else 0):
+    for _ in stopping.steps("the segmentation") if centers.authors else ():
         error = centers.mean_squared_distance()
         assigned = _assign(members, centers)
         centers = _centers(assigned, segments)
-        if error - centers.mean_squared_distance() < MIN_IMPROVEMENT:
+        if error - centers.mean_squared_distance() <= stopping.tolerance:
             break
     distances = array_of(
         centers.distance(segment, "summed") if segment in centers.authors else "0D"
@@ -94,9 +106,11 @@ def _centers(assigned: DataFrame, segments: int) -> _Centers:
     )
     table, totals = materialize_measured(
         summed,
+        communities="count(*)",
         authors=array_of(f"sum(heads[{j}])" for j in range(segments)),
         squares=array_of(f"sum(sums[{j}] * sums[{j}])" for j in range(segments)),
     )
     authors = {j: round(count) for j, count in enumerate(totals["authors"]) if count}
     squared_length = {j: totals["squares"][j] / count**2 for j, count in authors.items()}
-    return _Centers(table.drop("heads"), authors, squared_length)
+    table = broadcast_if_small(table.drop("heads"), totals["communities"] * segments)
+    return _Centers(table, authors, squared_length)

@@ -6,44 +6,58 @@ tables, so neither the authors nor the communities have to fit on one machine. I
 community embedding, which saves dozens of iterations over a random start.
 """
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coaudience.convergence import Stopping
 from coaudience.functions.vectors import array_of, dot
 from coaudience.graph.community_graph import CommunityGraph
 from coaudience.models.embeddings import embed_communities
-from coaudience.workspace import materialize, materialize_measured
-
-ITERATIONS = 3
-ANCHOR_CANDIDATES_PER_THEME = 8
+from coaudience.workspace import (
+    broadcast_if_small,
+    materialize,
+    materialize_measured,
+    short_lived_scratch,
+)
+
+THEME_TOLERANCE = 0.001
 # How sharply a community starts out in the themes whose anchors it resembles.
 SHARPNESS = 5
 
 KINDS = ("author", "community")
 
 
-def learn_themes(members: DataFrame, themes: int, iterations: int = ITERATIONS) -> DataFrame:
+def learn_themes(
+    members: DataFrame, themes: int, stopping: Stopping = Stopping(THEME_TOLERANCE)
+) -> DataFrame:
     """A ``weight`` for each ``theme_id`` and each ``name`` of ``kind`` community or author.
 
     A theme's weights add up to 1 over the communities, and an author's over the themes. Comment
-    counts enter by their logarithm, so that no single author decides a theme.
+    counts enter by their logarithm, so that no single author decides a theme. The model has
+    converged when a step raises the mean log-likelihood by no more than the tolerance.
     """
-    members = materialize(members.selectExpr("author", "community", "log1p(comments) AS weight"))
-    shares = _shares(_first_counts(members, themes), themes)
-    for _ in range(iterations):
-        shares = _shares(_refine(members, shares, themes), themes)
-    return shares.selectExpr("kind", "name", "posexplode(shares) AS (theme_id, weight)")
+    with short_lived_scratch(members.sparkSession) as keep:
+        members = materialize(members.selectExpr("author", "community", "log1p(comments) weight"))
+        shares, totals = _shares(_first_counts(members, themes), themes)
+        likelihood = -math.inf
+        for _ in stopping.steps("the theme model"):
+            counts = _refine(members, shares, themes, totals["communities"])
+            shares, totals = _shares(counts, themes)
+            before, likelihood = likelihood, totals["likelihood"]
+            if likelihood - before <= stopping.tolerance:
+                break
+        return keep(shares.selectExpr("kind", "name", "posexplode(shares) AS (theme_id, weight)"))
 
 
 def _first_counts(members: DataFrame, themes: int) -> DataFrame:
     """Share each community's audience out among the themes by its likeness to their anchors."""
     graph = CommunityGraph(members)
     embeddings = embed_communities(graph, themes)
-    communities = graph.audiences().join(embeddings, "community", "left")
-    largest = communities.where("embedding IS NOT NULL").orderBy(F.desc("audience"), "community")
-    candidates = [row.embedding for row in largest.take(ANCHOR_CANDIDATES_PER_THEME * themes)]
-    anchors = _far_apart(np.array(candidates or np.eye(themes)), themes)
+    communities = materialize(graph.audiences().join(embeddings, "community", "left"))
+    anchors = _anchors(communities.where("embedding IS NOT NULL"), themes)
     likeness = array_of(f"exp({SHARPNESS} * coalesce({dot('embedding', a)}, 0))" for a in anchors)
     return (
         communities.selectExpr("*", f"{likeness} AS likeness")
@@ -52,46 +66,58 @@ def _first_counts(members: DataFrame, themes: int) -> DataFrame:
             "'community' AS kind",
             "community AS name",
             "transform(likeness, value -> audience * value / total) AS counts",
+            "0D AS log_likelihood",
         )
     )
 
 
-def _far_apart(vectors: np.ndarray, count: int) -> np.ndarray:
-    """The first unit vector, then again and again the one least like any chosen so far."""
-    chosen = [0]
-    while len(chosen) < count:
-        chosen.append(np.argmin((vectors @ vectors[chosen].T).max(axis=1)))
-    return vectors[chosen]
+def _anchors(communities: DataFrame, count: int) -> list[list[float]]:
+    """Embeddings of communities that are large, and each unlike all those picked before it."""
+    anchors = []
+    for _ in range(count):
+        likeness = array_of(["-1D", *(dot("embedding", anchor) for anchor in anchors)])
+        merit = F.expr(f"log1p(audience) * (1 - array_max({likeness}))")
+        best = communities.orderBy(merit.desc(), "community").first()
+        anchors.append(best.embedding if best else [0.0] * count)
+    return anchors
 
 
-def _shares(counts: DataFrame, themes: int) -> DataFrame:
+def _shares(counts: DataFrame, themes: int) -> tuple[DataFrame, dict]:
     """Store ``counts``, and divide them by the theme's volume or, for an author, by their sum."""
     volumes = array_of(f"sum(if(kind = 'community', counts[{j}], 0))" for j in range(themes))
-    counts, total = materialize_measured(counts, volumes=volumes)
     own_total = dot("counts", np.ones(themes))
+    counts, total = materialize_measured(
+        counts,
+        volumes=volumes,
+        communities="count_if(kind = 'community')",
+        likelihood=f"coalesce(sum(log_likelihood) / sum({own_total}), 0)",
+    )
     shares = array_of(
         f"counts[{j}] / if(kind = 'author', own_total, {volume or 1}D)"
         for j, volume in enumerate(total["volumes"])
     )
-    return counts.selectExpr("*", f"{own_total} AS own_total").selectExpr(
-        "kind", "name", f"{shares} AS shares"
-    )
+    totalled = counts.selectExpr("*", f"{own_total} AS own_total")
+    return totalled.selectExpr("kind", "name", f"{shares} AS shares"), total
 
 
-def _refine(members: DataFrame, shares: DataFrame, themes: int) -> DataFrame:
+def _refine(members: DataFrame, shares: DataFrame, themes: int, communities: int) -> DataFrame:
     """Share out every membership anew, and sum the parts per author and per community."""
     profiles = shares.where("kind = 'community'").drop("kind").toDF("community", "profile")
     mixes = shares.where("kind = 'author'").drop("kind").toDF("author", "mix")
     odds = [f"odds_{j}" for j in range(themes)]
     owners = array_of(f"struct('{kind}' AS kind, {kind} AS name)" for kind in KINDS)
     return (
-        members.join(profiles, "community")
+        members.join(broadcast_if_small(profiles, communities * themes), "community")
         .join(mixes, "author", "left")
         .selectExpr(
             *members.columns,
-            *(f"profile[{j}] * coalesce(mix[{j}], 1) AS {name}" for j, name in enumerate(odds)),
+            *(f"profile[{j}] * nvl(mix[{j}], 1 / {themes}) {name}" for j, name in enumerate(odds)),
         )
-        .selectExpr(*odds, f"weight / ({' + '.join(odds)}) AS scale", f"inline({owners})")
+        .selectExpr("*", f"{' + '.join(odds)} AS chance")
+        .selectExpr("*", "weight / chance AS scale", f"inline({owners})")
         .groupBy("kind", "name")
-        .agg(F.expr(array_of(f"sum({name} * scale)" for name in odds)).alias("counts"))
+        .agg(
+            F.expr(array_of(f"sum({name} * scale)" for name in odds)).alias("counts"),
+            F.expr("sum(weight * ln(chance)) AS log_likelihood"),
+        )
     )

@@ -1,22 +1,35 @@
-"""Jobs that learn from the audiences. All but bot detection leave out the excluded authors."""
+"""Jobs that learn from the audiences. All but bot detection leave out the excluded authors.
+
+The iterative ones stop at a ``tolerance``, and warn if ``max_steps`` comes first.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coaudience.convergence import MAX_STEPS, Stopping
+from coaudience.graph.community_graph import CommunityGraph
 from coaudience.models.bots import score_bots
-from coaudience.models.embeddings import embed_communities
+from coaudience.models.embeddings import EMBEDDING_TOLERANCE, embed_communities
 from coaudience.models.labels import with_label
-from coaudience.models.layout import map_layout
+from coaudience.models.layout import LAYOUT_TOLERANCE, map_layout, with_remaining
 from coaudience.models.links import likely_links
 from coaudience.models.recommender import recommend
-from coaudience.models.segments import segment_authors
-from coaudience.models.themes import learn_themes
+from coaudience.models.segments import SEGMENT_TOLERANCE, segment_authors
+from coaudience.models.themes import THEME_TOLERANCE, learn_themes
 from coaudience.models.topics import classify_topics
+from coaudience.operators.activity import count_memberships, keep_active, without_authors
 from coaudience.plans import inputs
 from coaudience.plans.inputs import NEW_MONTH
 from coaudience.sources.tables import read_table
+from coaudience.workspace import materialize
 
 
-def community_embeddings(spark: SparkSession, data_dir: str, dimensions: int = 16) -> DataFrame:
+def community_embeddings(
+    spark: SparkSession,
+    data_dir: str,
+    dimensions: int = 16,
+    tolerance: float = EMBEDDING_TOLERANCE,
+    max_steps: int = MAX_STEPS,
+) -> DataFrame:
     """A short vector per community that puts related ones close; topics are only shown beside.
 
     The vectors have length 1. A community that overlaps with no other has none.
@@ -25,17 +38,26 @@ def community_embeddings(spark: SparkSession, data_dir: str, dimensions: int = 1
     topics = inputs.community_topics(spark, data_dir)
     return (
         with_label(graph.audiences(), topics, "community", "topic")
-        .join(embed_communities(graph, dimensions), "community")
+        .join(embed_communities(graph, dimensions, Stopping(tolerance, max_steps)), "community")
         .select("community", "audience", "topic", "embedding")
     )
 
 
-def community_map_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+def community_map_layout(
+    spark: SparkSession,
+    data_dir: str,
+    tolerance: float = LAYOUT_TOLERANCE,
+    max_steps: int = MAX_STEPS,
+) -> DataFrame:
     """A two-dimensional map on which communities that share many authors lie close together.
 
-    The map is about the unit disc. Only distances mean something, not the axes.
+    Every named community is on it; ``audience`` counts its active authors, and may be 0. The map is
+    about the unit disc. Only distances mean something, not the axes.
     """
-    return map_layout(inputs.genuine_graph(spark, data_dir))
+    memberships = materialize(count_memberships(inputs.comments(spark, data_dir)))
+    genuine = without_authors(memberships, inputs.excluded_authors(spark, data_dir))
+    places = map_layout(CommunityGraph(keep_active(genuine)), Stopping(tolerance, max_steps))
+    return with_remaining(places, memberships.select("community").distinct(), genuine)
 
 
 def classify_community_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,21 +70,35 @@ def classify_community_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_topics(inputs.genuine_graph(spark, data_dir), topics)
 
 
-def audience_themes(spark: SparkSession, data_dir: str, themes: int = 12) -> DataFrame:
+def audience_themes(
+    spark: SparkSession,
+    data_dir: str,
+    themes: int = 12,
+    tolerance: float = THEME_TOLERANCE,
+    max_steps: int = MAX_STEPS,
+) -> DataFrame:
     """Overlapping interest themes: each theme's communities, and each author's mix of themes.
 
     Rows of ``kind`` community give a theme's weights, which add up to 1 per theme. Rows of kind
     author give an active author's mix, which adds up to 1 per author.
     """
-    return learn_themes(inputs.genuine_members(spark, data_dir), themes)
+    members = inputs.genuine_members(spark, data_dir)
+    return learn_themes(members, themes, Stopping(tolerance, max_steps))
 
 
-def author_segments(spark: SparkSession, data_dir: str, segments: int = 12) -> DataFrame:
+def author_segments(
+    spark: SparkSession,
+    data_dir: str,
+    segments: int = 12,
+    tolerance: float = SEGMENT_TOLERANCE,
+    max_steps: int = MAX_STEPS,
+) -> DataFrame:
     """The active authors, divided into segments by the communities they use.
 
     ``squared_distance`` says how untypical an author is of their segment.
     """
-    return segment_authors(inputs.genuine_members(spark, data_dir), segments)
+    members = inputs.genuine_members(spark, data_dir)
+    return segment_authors(members, segments, Stopping(tolerance, max_steps))
 
 
 def detect_bot_authors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ def communities_of(audience):
 def neighbor_agreement(points, data_dir):
     """The share of large labelled communities whose nearest such community has their topic."""
     topic, audience = topics_of(data_dir), audiences(data_dir)
-    names = [name for name in points if name in topic and len(audience[name]) >= 20]
+    names = [name for name in points if name in topic and len(audience.get(name, ())) >= 20]
     positions = np.array([points[name] for name in names])
     distances = np.linalg.norm(positions[:, None] - positions, axis=2)
     np.fill_diagonal(distances, np.inf)
@@ -78,11 +78,13 @@ def test_map_layout(spark, data_dir, learnable):
     audience = audiences(data_dir)
     found = rows(models.community_map_layout(spark, data_dir))
     place = {name: (x, y) for name, _, x, y in found}
-    assert_same_rows([row[:2] for row in found], [(n, len(own)) for n, own in audience.items()])
+    named = "SELECT DISTINCT subreddit FROM forum_comments WHERE subreddit IS NOT NULL"
+    everyone = [(name, len(audience.get(name, ()))) for (name,) in sql_rows(data_dir, named)]
+    assert_same_rows([row[:2] for row in found], everyone)
     assert len(set(place.values())) == len(place)
     assert all(math.hypot(*point) < 2 for point in place.values())
-    distances = [math.dist(place[a], place[b]) for a, b in combinations(place, 2)]
-    shared = [len(audience[a] & audience[b]) for a, b in combinations(place, 2)]
+    distances = [math.dist(place[a], place[b]) for a, b in combinations(audience, 2)]
+    shared = [len(audience[a] & audience[b]) for a, b in combinations(audience, 2)]
     assert np.average(distances, weights=shared) < 0.8 * np.mean(distances)
     if learnable:
         assert neighbor_agreement(place, data_dir) > 0.7
