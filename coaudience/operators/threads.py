@@ -46,7 +46,8 @@ def co_commenters(
     sized = materialize(join_skewed(visits, sizes, "link_id", "crowd"))
     is_crowded = f"crowd > {crowd_size}"
     profiles = materialize(_profiles(sized, is_crowded, min_shared, listed_crowds))
-    members = _thread_members(sized, profiles, is_crowded).union(_twin_members(profiles, min_shared))
+    in_threads = _thread_members(sized, profiles, is_crowded)
+    members = in_threads.union(_twin_members(profiles, min_shared))
     candidates = (
         crowd_pairs(members, "place", "author", carry=["crowds"], involving="is_expanded")
         .groupBy(*AUTHORS)

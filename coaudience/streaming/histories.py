@@ -26,8 +26,8 @@ def author_histories(comments: DataFrame, kept_times: int = 0) -> DataFrame:
     """A stream, in update mode, with one row for each ``author`` of each batch, null included.
 
     ``comments``, ``communities`` in order of arrival, and the ``kept_times`` ``earliest`` times
-    cover the whole stream. ``comments_before`` and ``communities_before`` count what earlier batches
-    brought, and ``arrived`` has this batch's comments for each of the communities.
+    cover the whole stream. ``comments_before`` and ``communities_before`` count what earlier
+    batches brought, and ``arrived`` has this batch's comments for each of the communities.
 
     Comments are summed before the shuffle, so a very busy author is no hot key.
     """

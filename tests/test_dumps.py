@@ -125,7 +125,7 @@ def test_lines_come_from_the_staged_copy_and_not_from_a_second_read(spark, downl
 
 def test_tasks_are_balanced_by_bytes(spark):
     sizes = [10**9] * 4 + [10**8] * 20 + [10**6] * 2000
-    files = table(spark, [(str(n), size) for n, size in enumerate(sizes)], "uri string, size bigint")
+    files = table(spark, enumerate(sizes), "uri int, size bigint")
     loads = rows(balanced_by_size(files, 8).groupBy(F.spark_partition_id()).sum("size"))
     assert sum(load for _, load in loads) == sum(sizes)
     assert max(load for _, load in loads) <= 1.1 * sum(sizes) / 8
