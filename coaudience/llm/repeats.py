@@ -71,7 +71,8 @@ def remove_repeats(
     with working_space(docs) as keep:
         corpus = texts.selectExpr("owner", "data", "1L AS copies")
         ranges = _repeated_ranges(corpus, min_bytes, min_bytes // 2 + 1, bucket_bytes)
-        spans = keep(_merged(ranges))
+        in_order = F.sort_array(F.collect_list(F.struct("start", "end")))
+        spans = keep(ranges.groupBy("owner").agg(in_order.alias("spans")))
     return (
         texts.join(spans, "owner", "left")
         .withColumn("spans", F.coalesce("spans", F.array()))
@@ -94,7 +95,7 @@ def _outside_spans(data: Column) -> Column:
 
 
 def _merged(ranges: DataFrame) -> DataFrame:
-    """Each ``owner`` with the sorted ``spans`` that its overlapping or touching ranges form."""
+    """The maximal ranges that the overlapping or touching ones of each ``owner`` form."""
     in_order = Window.partitionBy("owner").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -103,13 +104,12 @@ def _merged(ranges: DataFrame) -> DataFrame:
         .withColumn("span", F.count_if("opens").over(in_order))
         .groupBy("owner", "span")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .groupBy("owner")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+        .drop("span")
     )
 
 
 def _repeated_ranges(texts: DataFrame, window: int, choices: int, bucket_bytes: int) -> DataFrame:
-    """Ranges ``start`` to ``end`` that cover the repeated windows of each ``owner``'s ``data``.
+    """Maximal ranges, ``start`` to ``end``, of the repeated windows of each ``owner``'s ``data``.
 
     A row stands for ``copies`` equal texts. An anchor starts at one of a window's first ``choices``
     bytes, and is as long as fits from the last of them.
@@ -129,7 +129,7 @@ def _repeated_ranges(texts: DataFrame, window: int, choices: int, bucket_bytes:
     if not crowded.isEmpty():
         fewer = -(-choices // NARROWING)
         ranges = ranges.union(_repeated_ranges(crowded, window, fewer, bucket_bytes))
-    return (
+    return _merged(
         shared.selectExpr("owner", "stretch", "start AS shift")
         .join(ranges, "stretch")
         .selectExpr("owner", "shift + start AS start", "shift + end AS end")
