@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import get_args, get_origin
 
 from pyspark.sql import SparkSession
@@ -30,13 +30,14 @@ def _add_parameters(parser: argparse.ArgumentParser, job: Callable) -> None:
             )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
-    parser = argparse.ArgumentParser("coaudience", description="Audience overlap jobs on Spark.")
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
+    """The parser for these jobs."""
+    parser = argparse.ArgumentParser("coaudience", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         summary = inspect.getdoc(job)
-        command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
+        headline = summary.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=headline, description=summary)
         _add_parameters(command, job)
         command.add_argument(
             "--save", metavar="PATH", help="write the result to a new Parquet folder"
@@ -44,12 +45,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run one job. The master and all other settings come from Spark's own configuration."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, save_path = options.pop("job"), options.pop("save")
     spark = SparkSession.builder.appName(f"coaudience {name}").getOrCreate()
-    result = JOBS[name](spark, **options)
+    result = jobs[name](spark, **options)
     if save_path:
         result.write.parquet(save_path)
     else:
