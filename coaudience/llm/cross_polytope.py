@@ -1,8 +1,8 @@
 """Cross-polytope hashing with multiprobe (Andoni, Indyk, Laarhoven, Razenshteyn, Schmidt, 2015).
 
-A vector is rotated at random and hashed to the nearest signed axis. Three rounds of random signs
-and a fast Hadamard transform stand in for the rotation. A bucket is several such hashes together,
-and a vector also probes the buckets that it missed most narrowly.
+A vector is rotated at random and hashed to the nearest signed axis. Random signs and a fast
+Hadamard transform, three times over, stand in for the rotation. A bucket is several such hashes
+together, and a vector also probes the buckets that it missed most narrowly.
 """
 
 import math

@@ -92,7 +92,12 @@ class LanguageProfiles:
 
 
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
-    """Report every row's ``doc_id``, ``lang_pred`` and ``score``; see `LanguageProfiles.guess`."""
+    """Report every row's ``doc_id``, ``lang_pred`` and ``score``; see `LanguageProfiles.guess`.
+
+    Only the text decides, so repeated rows get the same guess.
+
+    Long texts are taken whole, other columns are ignored, and an empty table gives no rows.
+    """
     guessed = docs.select(doc_id(), profiles.guess(text_or_empty()).alias("guess"))
     return guessed.select("doc_id", "guess.*")
 

@@ -61,6 +61,8 @@ def score_documents(
 
     A null text is empty and scores as its end alone. Repeated rows are each learned and scored. A
     null ``held_out`` is false. With nothing to learn from, every byte costs eight bits.
+
+    Long texts are taken whole, other columns are ignored, and an empty table gives no rows.
     """
     if not SUBTREE_DEPTH <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must be between {SUBTREE_DEPTH} and {MAX_DEPTH}")

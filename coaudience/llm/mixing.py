@@ -83,6 +83,8 @@ def mix_sources(
     Null is a source like any other. Null and wordless texts have size 0 and are never taken.
     Repeated rows each count; they draw the same rank, so the cut may fall between them. The result
     depends only on the rows and the seed, not on their order or partitioning.
+
+    Long texts are taken whole, other columns are ignored, and an empty table gives no rows.
     """
     return _planned(docs, weighting, volume, max_copies, seed).drop("doc_key")
 

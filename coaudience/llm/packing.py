@@ -54,6 +54,8 @@ def cut_pieces(
     A piece has ``doc_id``, its number ``piece``, its ``start`` and ``length`` in tokens, and its
     ``ids`` as little-endian 32-bit numbers. A null or empty text is the end id alone, and repeated
     rows each get their own pieces.
+
+    Long texts are taken whole, other columns are ignored, and an empty table gives no rows.
     """
     task = partial(_cut, read_vocabulary(vocabulary_file), end_id, capacity)
     return docs.select(doc_id(), text_or_empty()).mapInArrow(task, PIECE_SCHEMA)

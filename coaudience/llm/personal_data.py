@@ -91,6 +91,8 @@ def personal_data_spans(docs: DataFrame, disclosure: Disclosure = Disclosure())
     A disclosing term is replaced throughout the documents in which it stands near the entity.
     Documents without an entity are left as they are, null and empty texts included. Repeated rows
     each count as a document, and get the same result.
+
+    Long texts are taken whole, other columns are ignored, and an empty table gives no rows.
     """
     rows = _sanitised(docs.select(doc_id(), "text"), disclosure)
     return rows.select("row.doc_id", "text", "spans")

@@ -64,6 +64,8 @@ def quality_ledger(docs: DataFrame) -> DataFrame:
     ``n_dup_lines`` those of them that equal an earlier one. ``n_repeat_words`` counts the words in
     five-word windows that occur more than once. A null or empty text measures 0 throughout and
     fails for too few words. A measurement right at a limit passes. Repeated rows are each listed.
+
+    Long texts are taken whole, other columns are ignored, and an empty table gives no rows.
     """
     text = F.col("text")
     parts = docs.select(doc_id(), text_or_empty()).select(

@@ -12,6 +12,7 @@ from coaudience.llm.near_duplicates import near_duplicate_groups
 from coaudience.llm.packing import cut_pieces, pack_pieces
 from coaudience.llm.personal_data import DETECTORS, personal_data_spans
 from coaudience.llm.repeats import remove_repeats
+from coaudience.llm.token_files import document_token_counts, list_token_files
 from coaudience.llm.tokens import vocabulary_path
 from coaudience.llm.vector_duplicates import near_duplicate_vectors
 from coaudience.workspace import materialize
@@ -71,6 +72,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select(*leading, *(name for name in verdicts.columns if name not in leading))
 
 
+def token_file_counts(
+    spark: SparkSession, input_path: str, separator: int, id_type: str = "<u2"
+) -> DataFrame:
+    """The start and length of each document in flat token files: a file, a folder or a glob."""
+    return document_token_counts(list_token_files(spark, input_path), separator, id_type)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What removing all repeated strings of 400 bytes does to each document."""
     return remove_repeats(read_documents(spark, data_dir)).selectExpr(

@@ -63,6 +63,8 @@ def remove_repeats(
     there are no ties, and repeated rows erase each other. Strings never cross rows. Spans are the
     maximal removed runs, as byte ``start`` and exclusive ``end``; they may cut through a character.
     A null text is empty.
+
+    Long texts are taken whole, other columns are ignored, and an empty table gives no rows.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")

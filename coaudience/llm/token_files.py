@@ -42,6 +42,8 @@ def document_token_counts(
     of a file can be unclosed. Two separators in a row enclose a document of 0 tokens. A document
     may span any number of blocks. Rows with a null path or length and empty files give nothing, a
     file listed twice is read once, and bytes after the last whole id are ignored.
+
+    Other columns are ignored, and an empty table gives no rows.
     """
     width = np.dtype(id_type).itemsize
     if not np.iinfo(id_type).min <= separator <= np.iinfo(id_type).max:

@@ -41,6 +41,8 @@ def near_duplicate_vectors(
     A null label, or an embedding that is null, empty, zero, or holds a null or non-finite value,
     links with nothing. Repeated rows are copies of each other. ``component_id`` is the smallest id
     that links lead to, and rows with that id are kept; it is null only if all those ids are.
+
+    Other columns are ignored, and an empty table gives no rows.
     """
     if not (0 < min_cosine <= 1 and 0 < miss_rate < 1 and probes >= 1):
         raise ValueError("need 0 < min_cosine <= 1, 0 < miss_rate < 1 and at least one probe")

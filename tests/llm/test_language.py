@@ -56,14 +56,14 @@ def test_guesses_for_odd_rows(spark, profiles):
     assert len(found) == len(documents) and all(0 <= score <= 1 for *_, score in found)
     undetermined = {(doc_id, score) for doc_id, lang, score in found if lang == "und"}
     assert undetermined == {(doc_id, 0) for doc_id in (1, 2, 3, None, 2**62)}
-    assert {row[:2] for row in found if row[0] in (-5, 8, 20)} == {(-5, "xx"), (8, "xx"), (20, "el")}
+    in_prose = {row[:2] for row in found if row[0] in (-5, 8, 20)}
+    assert in_prose == {(-5, "xx"), (8, "xx"), (20, "el")}
 
 
 def test_a_tie_goes_to_the_first_name_and_no_labels_give_no_guess(spark):
     docs = document_table(spark, [(1, "same text", "b", "a"), (2, "same text", "a", "a")])
-    assert {row[1:] for row in rows(identify_languages(docs, LanguageProfiles.learn(docs)))} == {
-        ("a", 1.0)
-    }
+    tied = LanguageProfiles.learn(docs)
+    assert {row[1:] for row in rows(identify_languages(docs, tied))} == {("a", 1.0)}
     unlearned = LanguageProfiles.learn(docs.limit(0))
     assert {row[1:] for row in rows(identify_languages(docs, unlearned))} == {("und", 0.0)}
 

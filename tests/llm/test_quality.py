@@ -54,7 +54,8 @@ def test_policies_differ_only_in_their_mask(ledger):
 
 
 def test_ablations_tell_what_dropping_a_rule_brings_back(ledger):
-    found = {(policy, rule): rest for policy, rule, _, *rest in rows(quality.rule_ablations(ledger))}
+    ablations = rows(quality.rule_ablations(ledger))
+    found = {(policy, rule): rest for policy, rule, _, *rest in ablations}
     symbols, shouting = quality.BITS["many_symbols"], quality.BITS["shouting"]
     assert len(found) == 2 + 5 + 8
     assert found["v2", "many_symbols"] == [2, 2, 100, symbols, symbols | shouting]
@@ -68,7 +69,8 @@ def test_the_ledger_needs_neither_python_nor_a_shuffle(spark, small_dir):
 
 def test_verdicts_on_the_sample_corpus(spark, medium_dir):
     found = rows(queries.quality_verdicts(spark, medium_dir))
-    measured = [(row[0], *plain.quality_measurements(row[1])) for row in stored_documents(medium_dir)]
+    documents = stored_documents(medium_dir)
+    measured = [(row[0], *plain.quality_measurements(row[1])) for row in documents]
     expected = [(*row, row[1] < 10 or 100 * row[5] > 20 * row[1]) for row in measured]
     assert_same_rows([row[:7] for row in found], expected)
     assert not any(base_failed and kept for base_failed, kept in (row[6:8] for row in found))

@@ -1,10 +1,13 @@
 """The separator scan gives back the lengths of the documents that were written."""
 
 from itertools import accumulate
+from urllib.parse import quote
 
 import numpy as np
 import pytest
 
+from coaudience import cli
+from coaudience.llm.__main__ import JOBS
 from coaudience.llm.token_files import document_token_counts, list_token_files
 from tests.helpers import assert_same_rows, rows, table
 from tests.llm.made_up import with_clashing_columns
@@ -19,7 +22,7 @@ def write_file(path, lengths, id_type, closed=True, extra=b""):
     path.write_bytes(np.array(ids if closed else ids[:-1], id_type).tobytes() + extra)
     starts = accumulate((length + 1 for length in lengths), initial=0)
     return [
-        (path.as_uri().rpartition("/")[2], number, start, length, closed or number + 1 < len(lengths))
+        (quote(path.name), number, start, length, closed or number + 1 < len(lengths))
         for number, (start, length) in enumerate(zip(starts, lengths))
     ]
 
@@ -39,6 +42,13 @@ def test_lengths_survive_any_cut_into_blocks(spark, tmp_path, id_type, block_tok
     assert_same_rows([(path.rpartition("/")[2], *rest) for path, *rest in found], expected)
 
 
+def test_files_can_be_counted_from_the_command_line(spark, tmp_path):
+    write_file(tmp_path / "a.bin", [4, 9], "<u4")
+    options = ["--id-type", "<u4", "--save", f"{tmp_path}/out"]
+    cli.main(["token_file_counts", f"{tmp_path}/*.bin", str(SEPARATOR), *options], JOBS)
+    assert sorted(rows(spark.read.parquet(f"{tmp_path}/out")[["n_tokens"]])) == [(4,), (9,)]
+
+
 def test_no_files_hold_no_documents(spark, tmp_path):
     assert document_token_counts(list_token_files(spark, str(tmp_path)), SEPARATOR).count() == 0
 
