@@ -2,6 +2,9 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return documents, so a stage's table can be inspected, or fed to a later stage by hand.
+
+Every stage accepts an empty table, nulls in any column and texts of any length. Extra columns pass
+through all stages but the last, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +20,42 @@ from coaudience.workspace import scratch_path, short_lived_scratch, write_parque
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the corpus's labelled languages."""
+    """Drop the documents that are in none of the corpus's labelled languages.
+
+    Null, empty and letterless texts go. A null ``lang`` is filled in, with the first name in a tie.
+    """
     return keep_known_languages(docs, LanguageProfiles.learn(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies: that with the smallest id.
+
+    A repeated row stays once. Null and wordless texts are copies of nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data and the terms that reveal it, and count the characters anew."""
+    """Mask personal data and the terms that reveal it, and count the characters anew.
+
+    Every row stays, repeated or not, and a null text stays null.
+    """
     return sanitised_documents(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and drop documents until each source has its share of the words."""
+    """Repeat and drop documents until each source has its share of the words.
+
+    Null is a source of its own. Null and wordless texts go, and repeated rows each count.
+    """
     return mixed_documents(docs, repeating_weights(SOURCE_WEIGHTS))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every copy of every document in sequences of 4,096 tokens."""
+    """Place every copy of every document in sequences of 4,096 tokens.
+
+    A null or empty text takes one token, its end.
+    """
     return packing_plan(docs)
 
 
