@@ -5,6 +5,7 @@ it to, and nodes with the same label are merged. That removes a constant share o
 average, so even a long chain is gone after logarithmically many steps.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import count
@@ -35,12 +36,15 @@ def component_labels(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) -> Dat
     schema = f"node {node_type}, label {node_type}, priority bigint"
     levels = []
     for level in count():
-        prioritized = edges.selectExpr(
+        edges, size = materialize_measured(edges.select("src", "dst"), edges="count(*)")
+        # The fuller a task's chunk, the more it contracts, and the fewer levels are needed.
+        tasks = max(1, math.ceil(size["edges"] / chunk_size))
+        prioritized = edges.coalesce(tasks).selectExpr(
             "src",
             "dst",
             f"xxhash64(src, {level}) AS src_priority",
             f"xxhash64(dst, {level}) AS dst_priority",
-        ).hint("rebalance", "src")
+        )
         sightings = materialize(prioritized.mapInArrow(partial(_label_chunks, chunk_size), schema))
         labels, found = materialize_measured(
             sightings.groupBy("node").agg(
@@ -53,7 +57,7 @@ def component_labels(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) -> Dat
         if not found["disputes"]:
             return follow_labels(levels)
         stars = sightings.selectExpr("label AS src", "node AS dst")
-        edges = relabel(stars, labels).where("src <> dst").distinct()
+        edges = relabel(stars, labels).where("src <> dst").distinct().hint("rebalance", "src")
 
 
 def named_components(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) -> DataFrame:
