@@ -4,6 +4,9 @@
 2. Nodes that agree on a band of registers share a bucket.
 3. Within buckets, the sketches' Jaccard estimates join nodes into *families* of likely copies.
 4. Only the texts of family members are fetched, and compared exactly within their family.
+5. Steps 3 and 4 take a very large bucket or family, a *crowd*, block by block. A member may still
+   have a link in another block only if other components hold enough of its shingles, which rules
+   out documents that merely share boilerplate. The few that remain are compared across blocks.
 """
 
 from collections import defaultdict
@@ -18,10 +21,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coaudience.graph.community_graph import follow_labels
+from coaudience.graph.components import component_labels
 from coaudience.llm.batches import (
     Batches,
     changes,
     joined_bytes,
+    list_array,
     offsets_of,
     owners_of,
     scrambled,
@@ -30,13 +36,14 @@ from coaudience.llm.batches import (
 )
 from coaudience.llm.corpus import doc_id, fingerprint, look_up, text_or_empty, working_space
 from coaudience.llm.hyperminhash import BUCKETS, REGISTER, Sketches, registers
-from coaudience.llm.tiles import BLOCK_LOAD, connect_within_groups
+from coaudience.llm.tiles import BLOCK_LOAD, connect_across_blocks, connect_within_blocks
 from coaudience.shipping import ship_with_tasks
 from coaudience.workspace import materialize
 
 ship_with_tasks(__name__)
 
 SKETCH_SCHEMA = "doc_id bigint, doc_key binary, n_shingles bigint, node binary, sketch binary"
+SKETCH = ("node", "n_shingles", "sketch")
 
 # A text counts once more towards its block's load for each so many shingles.
 SHINGLES_PER_LOAD = 1000
@@ -97,22 +104,39 @@ def _grouped(docs: DataFrame, similarity: Similarity, block_load: int) -> DataFr
             texts.mapInArrow(partial(_sketch, similarity.shingle_words), SKETCH_SCHEMA)
         )
         nodes = materialize(sketched.where("n_shingles > 0").dropDuplicates(["node"]))
-        families = connect_within_groups(
-            materialize(_bucket_members(nodes, similarity.band_registers, block_load)),
-            nodes.select("node", "n_shingles", "sketch"),
-            partial(_likely_links, similarity),
-            block_load,
-        )
-        relatives = materialize(_with_texts(families, nodes, texts))
-        components = connect_within_groups(
-            relatives.select("group", "node", "load"),
-            relatives.select("node", "n_shingles", "sketch", "text"),
-            partial(_true_links, similarity),
-            block_load,
-        )
+        components = _components(nodes, texts, similarity, block_load)
         return keep(_named_by_smallest_id(sketched.drop("sketch"), components))
 
 
+def _components(
+    nodes: DataFrame, texts: DataFrame, similarity: Similarity, block_load: int
+) -> DataFrame:
+    """Each ``node`` that has a link, and perhaps others, with the ``label`` of its component."""
+    likely, true = partial(_likely_links, similarity), partial(_true_links, similarity)
+    buckets = materialize(_bucket_members(nodes, similarity.band_registers, block_load))
+    crowded_buckets = buckets.where("blocks > 1").select(fingerprint("group"), "node")
+    families = connect_within_blocks(buckets, nodes.select(*SKETCH), likely)
+
+    fetched = materialize(_with_texts(families, crowded_buckets, nodes, texts))
+    payloads = fetched.select(*SKETCH, "text")
+    shapes = fetched.groupBy("group").agg(F.ceil(F.sum("load") / block_load).alias("blocks"))
+    relatives = look_up(fetched.select("group", "node"), shapes, "group")
+    components = connect_within_blocks(relatives, payloads, true)
+
+    crowds = materialize(relatives.where("blocks > 1").drop("blocks").union(crowded_buckets))
+    if crowds.isEmpty():
+        return components
+    in_crowds = fetched.join(crowds, "node", "left_semi").join(components, "node", "left")
+    labelled = in_crowds.withColumn("label", F.coalesce("label", "node"))
+    contenders = materialize(_sharing_with_other_components(labelled, similarity))
+    # Crowds with a contender in common are taken as one, so that no pair is tried once per band.
+    overlapping = component_labels(crowds.join(contenders, "node", "left_semi").toDF("src", "dst"))
+    members = materialize(contenders.join(overlapping.toDF("node", "group"), "node"))
+    so_far = components.union(contenders.select("node", "label")).distinct()
+    merged = connect_across_blocks(members, payloads, true, block_load)
+    return materialize(follow_labels([so_far, merged]))
+
+
 def _bucket_members(nodes: DataFrame, band_registers: int, block_load: int) -> DataFrame:
     """The nodes of each shared bucket. Of small buckets with the same nodes, one is enough."""
     width = band_registers * REGISTER.itemsize
@@ -126,25 +150,39 @@ def _bucket_members(nodes: DataFrame, band_registers: int, block_load: int) -> D
         .groupBy("size", "content", F.expr(f"if(size > {block_load}, group, 0)"))
         .agg(F.min("group").alias("group"))
     )
-    return bands.join(shared.select("group"), "group").withColumn("load", F.lit(1))
+    return bands.join(shared.selectExpr("group", f"ceil(size / {block_load}) AS blocks"), "group")
 
 
-def _with_texts(families: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """The nodes that have relatives, with their family as ``group`` and one of their texts."""
-    shared = families.groupBy("label").count().where("count > 1")
-    relatives = look_up(families, shared, "label", "left_semi").join(nodes, "node")
+def _with_texts(
+    families: DataFrame, others: DataFrame, nodes: DataFrame, texts: DataFrame
+) -> DataFrame:
+    """The nodes of families, with the family as ``group``, and some others, each with a text."""
+    wanted = families.union(others.selectExpr("node", "NULL")).groupBy("node")
+    described = wanted.agg(F.max("label").alias("group")).join(nodes, "node")
     return (
         texts.select("doc_key", "text")
         .dropDuplicates(["doc_key"])
-        .join(relatives, "doc_key")
-        .selectExpr(
-            "label AS group",
-            "node",
-            f"1 + n_shingles div {SHINGLES_PER_LOAD} AS load",
-            "n_shingles",
-            "sketch",
-            "text",
-        )
+        .join(described, "doc_key")
+        .selectExpr("group", *SKETCH, "text", f"1 + n_shingles div {SHINGLES_PER_LOAD} AS load")
+    )
+
+
+def _sharing_with_other_components(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes with enough shingles that also occur under another ``label`` to have a link there.
+
+    A link needs the threshold's share of either end's shingles, so no other node can have one.
+    """
+    hashed = nodes.selectExpr("node", "xxhash64(label) AS component", "text").mapInArrow(
+        partial(_hash_shingles, similarity.shingle_words),
+        "node binary, component bigint, shingles array<bigint>",
+    )
+    shingles = materialize(hashed).selectExpr("node", "component", "explode(shingles) AS shingle")
+    spread = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS crosses"))
+    crossing = look_up(shingles, spread.where("crosses"), "shingle").groupBy("node").count()
+    return (
+        nodes.join(crossing, "node")
+        .where(f"100 * count >= {similarity.min_percent} * n_shingles")
+        .select("node", "label", "load")
     )
 
 
@@ -177,6 +215,13 @@ def _sketch(shingle_words: int, batches: Batches) -> Batches:
         )
 
 
+def _hash_shingles(shingle_words: int, batches: Batches) -> Batches:
+    for batch in slices(batches, "text"):
+        owners, hashes = _shingle_hashes(batch["text"], shingle_words)
+        shingles = list_array(owners.searchsorted(np.arange(len(batch) + 1)), hashes.view(np.int64))
+        yield batch.drop_columns("text").append_column("shingles", shingles)
+
+
 def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The number of the text and the hash of each text's distinct shingles, in that order."""
     distinct, codes, offsets = split_words(texts)

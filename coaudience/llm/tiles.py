@@ -12,18 +12,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coaudience.graph.community_graph import follow_labels
 from coaudience.graph.components import component_labels
 from coaudience.llm.batches import Batches, whole_groups
 from coaudience.llm.corpus import look_up
 from coaudience.shipping import ship_with_tasks
-from coaudience.workspace import materialize, parallelism
+from coaudience.workspace import parallelism
 
 ship_with_tasks(__name__)
 
 BLOCK_LOAD = 1024
 
-# In the first pass over a crowded group, one member in so many also visits a second block.
+# One member in so many also visits a second block, so that the blocks of a group hang together.
 MEMBERS_PER_BRIDGE = 8
 
 # Given a tile's rows, gives the function that tells which of some rows one row is linked to.
@@ -83,57 +82,44 @@ def _run_tiles(tile: Sequence[str], task: Callable, batches: Batches) -> Batches
         yield task(rows, offsets)
 
 
-def connect_within_groups(
-    members: DataFrame, payloads: DataFrame, matcher: Matcher, block_load: int = BLOCK_LOAD
-) -> DataFrame:
-    """The components of all links that ``matcher`` accepts between members of the same group.
+def connect_within_blocks(members: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFrame:
+    """Each ``node`` that ``matcher`` links to another in its block, with its component's ``label``.
 
-    ``members`` is a stored table of ``group``, ``node`` and ``load``. Each of its nodes is returned
-    with the ``label`` of its component. The outcome is that of trying every pair, in two passes.
-    The first looks only inside blocks, which takes linear time and unites a crowd of near copies.
-    The second compares whatever lies outside a group's largest component with the whole group.
+    Members have a ``group``, a ``node`` and the group's number of ``blocks``. This takes linear
+    time. It tries every pair of a group of one block, and unites a larger one of near copies.
     """
-
-    def components(tiles: DataFrame) -> DataFrame:
-        task = partial(_spanning_links, matcher)
-        links = per_tile(tiles, payloads, ["group"], task, "src binary, dst binary")
-        return component_labels(links)
-
-    shapes = members.groupBy("group").agg(F.ceil(F.sum("load") / block_load).alias("blocks"))
-    sized = look_up(members, shapes, "group")
-    labels = materialize(
-        members.select("node")
-        .distinct()
-        .join(components(_overlapping_blocks(sized)), "node", "left")
-        .selectExpr("node", "coalesce(label, node) AS label")
+    home, away = (f"pmod(xxhash64({draw}, group, node), blocks)" for draw in (1, 2))
+    is_bridge = f"pmod(xxhash64(3, group, node), {MEMBERS_PER_BRIDGE}) = 0"
+    visited = f"explode(array_distinct(array({home}, if({is_bridge}, {away}, {home}))))"
+    tiles = members.selectExpr("group", "node", f"{visited} AS low").selectExpr(
+        "*", "low AS high", "0 AS side", "true AS active", "node AS label"
     )
-    crowded = sized.where("blocks > 1").join(labels, "node")
-    divided = (
-        crowded.groupBy("group", "label")
+    return _components(tiles, payloads, matcher)
+
+
+def connect_across_blocks(
+    members: DataFrame, payloads: DataFrame, matcher: Matcher, block_load: int
+) -> DataFrame:
+    """Join the components that any link within a group connects: a new ``label`` for each ``node``.
+
+    Members have a ``group``, a ``node``, a ``load``, and the ``label`` of their component so far,
+    and those labels are the result's nodes. No two of a group's largest component are compared.
+    """
+    largest = (
+        members.groupBy("group", "label")
         .agg(F.sum("load").alias("load"))
         .groupBy("group")
-        .agg(F.expr("max(struct(load, label)).label AS largest"), F.expr("count(*) AS parts"))
-        .where("parts > 1")
+        .agg(F.expr("max(struct(load, label)).label AS largest"))
     )
-    unsettled = materialize(
-        look_up(crowded, divided, "group").selectExpr(
-            "group", "node", "load", "label", "label <> largest AS active"
-        )
+    marked = look_up(members, largest, "group").selectExpr(
+        "group", "node", "load", "label", "label <> largest AS active"
     )
-    if unsettled.isEmpty():
-        return labels
-    merged = components(in_tiles(unsettled, ["group"], block_load))
-    return materialize(follow_labels([labels, merged]))
+    return _components(in_tiles(marked, ["group"], block_load), payloads, matcher)
 
 
-def _overlapping_blocks(members: DataFrame) -> DataFrame:
-    """Each block as a tile of its own, with a few members in two so that blocks hang together."""
-    home, away = (f"pmod(xxhash64({draw}, group, node), blocks)" for draw in (1, 2))
-    is_bridge = f"pmod(xxhash64(3, group, node), {MEMBERS_PER_BRIDGE}) = 0"
-    visited = f"explode(array_distinct(array({home}, if({is_bridge}, {away}, {home}))))"
-    return members.selectExpr("group", "node", f"{visited} AS low").selectExpr(
-        "*", "low AS high", "0 AS side", "true AS active", "node AS label"
-    )
+def _components(tiles: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFrame:
+    task = partial(_spanning_links, matcher)
+    return component_labels(per_tile(tiles, payloads, ["group"], task, "src binary, dst binary"))
 
 
 def _spanning_links(matcher: Matcher, rows: pa.RecordBatch, offsets: np.ndarray) -> pa.RecordBatch:

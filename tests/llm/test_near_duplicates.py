@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from coaudience.llm import queries
+from coaudience.llm import near_duplicates, queries
 from coaudience.llm.hyperminhash import BORROWED, Sketches, expected_collisions, registers
 from coaudience.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.helpers import assert_same_rows, rows
@@ -62,6 +62,21 @@ def test_groups_of_odd_rows_chains_and_crowds(spark):
     assert_same_rows(rows(found), plain.near_duplicates(documents))
 
 
+def test_neither_boilerplate_nor_a_crowd_of_copies_is_compared_across_blocks(spark, monkeypatch):
+    compared, compare = [], near_duplicates.connect_across_blocks
+
+    def counted(members, *others):
+        compared.append(members.count())
+        return compare(members, *others)
+
+    monkeypatch.setattr(near_duplicates, "connect_across_blocks", counted)
+    mostly_boilerplate = [f"{prose(140, 'boilerplate')} {prose(60, n)}" for n in range(3000)]
+    copies = [f"{prose(200, 'copied')} {n}" for n in range(3000)]
+    docs = document_table(spark, numbered(mostly_boilerplate + copies))
+    assert near_duplicate_groups(docs, block_load=64).where("kept").count() == 3001
+    assert compared == [0]
+
+
 def test_groups_of_the_sample_corpus(spark, medium_dir):
     found = queries.near_duplicate_documents(spark, medium_dir)
     assert found.columns == ["doc_id", "n_shingles", "component_id", "kept"]
