@@ -7,6 +7,7 @@ files in scratch space where the work is done on files.
 
 import logging
 from collections.abc import Sequence
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,10 +78,13 @@ def import_dumps_to_table(
     in the table are skipped, so the job can be run again.
     """
     output_path = output_path or scratch_path(spark, "comments")
-    listing = save_payloads(read_table(spark, data_dir, "archive_files"))
-    (first_month,) = listing.agg(F.min("archive_month")).first()
-    _import(listing.where(F.col("archive_month") == first_month), output_path)
-    return _import(listing, output_path)
+    catalog = save_payloads(read_table(spark, data_dir, "archive_files"))
+    if first := catalog.orderBy("archive_month").first():
+        first_month = dirname(first.uri)
+        for folder in (first_month, dirname(first_month)):
+            found = list_dumps(spark, folder, suffixes=("",))
+            _import(catalog.join(found, "uri", "left_semi"), output_path)
+    return CommentTable(spark, output_path).read()
 
 
 def overlap_from_json_files(
@@ -166,8 +170,7 @@ def _restore_archives(spark: SparkSession, data_dir: str) -> Archives:
 
 def _import(listing: DataFrame, path: str) -> DataFrame:
     table = CommentTable(listing.sparkSession, path)
-    if rejected := table.load(listing):
-        log.warning("%d archives were rejected; see %s/load=*/_files", rejected, path)
+    table.load(listing)
     return table.read()
 
 

@@ -8,6 +8,7 @@ is plain Parquet to any reader, and a file counts as imported exactly if its com
 That takes storage that renames a folder at once, such as HDFS. One writer at a time.
 """
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,10 @@ from coaudience.sources.json_lines import with_comment_fields
 from coaudience.sources.tables import COMMENT_FIELDS, COMMENT_SCHEMA, empty_table
 from coaudience.workspace import materialize, short_lived_scratch
 
+log = logging.getLogger(__name__)
+
+LOGGED_REJECTS = 10
+
 COLUMNS = ("file_name", "archive_month", *COMMENT_FIELDS)
 
 # A file is the same dump wherever it lies, as long as these are the same.
@@ -33,10 +38,10 @@ class CommentTable:
         self._spark = spark
         self._folder = Folder(spark, path)
 
-    def load(self, listing: DataFrame) -> int:
+    def load(self, listing: DataFrame) -> None:
         """Import the listed files that are not in the table yet; the others are not opened.
 
-        Returns how many were rejected. Those are tried again whenever they are listed again.
+        Rejected files are logged and kept in `files`, and tried again if they are listed again.
         """
         imported = self.files().where("status = 'ok'")
         is_same = [listing[name].eqNullSafe(imported[name]) for name in IDENTITY]
@@ -44,14 +49,16 @@ class CommentTable:
         with short_lived_scratch(self._spark):
             new = materialize(top_per_group(missing, IDENTITY, ["uri"], 1, "place"))
             if new.isEmpty():
-                return 0
+                return
             archives, load = Archives(new), uuid.uuid4().hex[:12]
             unfinished = self._folder / f"_unfinished-{load}"
             comments = with_comment_fields(archives.lines()).where("is_object")
             comments.select(*COLUMNS).write.parquet(unfinished)
             archives.verdicts().write.parquet(f"{unfinished}/_files")
             self._folder.move(f"_unfinished-{load}", f"load={load}")
-            return archives.rejected_count
+            if archives.rejected_count:
+                some = dict(archives.rejected().orderBy("file_name").take(LOGGED_REJECTS))
+                log.warning("%d archives were rejected, such as %s", archives.rejected_count, some)
 
     def files(self) -> DataFrame:
         """Every attempt to import a file, with its ``status``."""

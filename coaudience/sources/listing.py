@@ -3,7 +3,7 @@
 import re
 from collections.abc import Iterator
 from fnmatch import fnmatchcase
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyarrow import fs
@@ -24,7 +24,12 @@ DUMP_SUFFIXES = (".zst", ".gz", ".json")
 ENTRY_SCHEMA = pa.schema({"uri": pa.string(), "size": pa.int64(), "pattern": pa.list_(pa.string())})
 
 
-def list_dumps(spark: SparkSession, path: str, checksums: str | None = None) -> DataFrame:
+def list_dumps(
+    spark: SparkSession,
+    path: str,
+    checksums: str | None = None,
+    suffixes: tuple[str, ...] = DUMP_SUFFIXES,
+) -> DataFrame:
     """The listing of a dump, or of those in a folder and its subfolders, or matching a glob.
 
     Its columns are ``file_name``, ``uri``, ``size``, ``listed_sha256`` and ``archive_month``. The
@@ -36,7 +41,7 @@ def list_dumps(spark: SparkSession, path: str, checksums: str | None = None) ->
         F.nullif(F.regexp_extract("uri", r"/(\d{4}-\d\d)/[^/]*$", 1), F.lit("")),
         F.regexp_substr(name, F.lit(r"\d{4}-\d\d")),
     )
-    files = _walk(spark, path).select(name.alias("file_name"), "uri", "size")
+    files = _walk(spark, path, suffixes).select(name.alias("file_name"), "uri", "size")
     if checksums is None:
         files = files.selectExpr("*", "string(NULL) AS listed_sha256")
     else:
@@ -48,7 +53,7 @@ def list_dumps(spark: SparkSession, path: str, checksums: str | None = None) ->
     return files.withColumn("archive_month", month)
 
 
-def _walk(spark: SparkSession, path: str) -> DataFrame:
+def _walk(spark: SparkSession, path: str, suffixes: tuple[str, ...]) -> DataFrame:
     parts = Folder(spark, path).uri().split("/")
     fixed = next((n for n, part in enumerate(parts) if re.search(r"[*?\[]", part)), len(parts))
     root = {"uri": "/".join(parts[:fixed]), "pattern": parts[fixed:]}
@@ -57,7 +62,7 @@ def _walk(spark: SparkSession, path: str) -> DataFrame:
     while found["folders"]:
         spread = pending.repartition(min(found["folders"], parallelism(spark)))
         level, found = materialize_measured(
-            spread.mapInArrow(_open_entries, from_arrow_schema(ENTRY_SCHEMA)),
+            spread.mapInArrow(partial(_open_entries, suffixes), from_arrow_schema(ENTRY_SCHEMA)),
             folders="count_if(size IS NULL)",
             files="count(size)",
         )
@@ -65,18 +70,20 @@ def _walk(spark: SparkSession, path: str) -> DataFrame:
         if found["files"]:
             levels.append(level.where("size IS NOT NULL"))
     if not levels:
-        raise FileNotFoundError(f"no .zst, .gz or .json files in {path}")
+        raise FileNotFoundError(f"no {' or '.join(suffixes)} files in {path}")
     return reduce(DataFrame.union, levels)
 
 
-def _open_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _open_entries(
+    suffixes: tuple[str, ...], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for entry in batch.to_pylist():
-            contents = _contents(entry["uri"], entry["pattern"])
+            contents = _contents(entry["uri"], entry["pattern"], suffixes)
             yield pa.RecordBatch.from_pylist(list(contents), ENTRY_SCHEMA)
 
 
-def _contents(uri: str, pattern: list[str]) -> Iterator[dict]:
+def _contents(uri: str, pattern: list[str], suffixes: tuple[str, ...]) -> Iterator[dict]:
     filesystem, path = locate(uri)
     itself = filesystem.get_file_info(path)
     if itself.is_file and not pattern:
@@ -88,5 +95,5 @@ def _contents(uri: str, pattern: list[str]) -> Iterator[dict]:
         if fnmatchcase(child.base_name, wanted):
             if child.type == fs.FileType.Directory:
                 yield {"uri": f"{uri}/{child.base_name}", "pattern": deeper}
-            elif child.is_file and not deeper and child.base_name.endswith(DUMP_SUFFIXES):
+            elif child.is_file and not deeper and child.base_name.endswith(suffixes):
                 yield {"uri": f"{uri}/{child.base_name}", "size": child.size}
