@@ -153,7 +153,7 @@ def _matches(texts: DataFrame, patterns: dict[str, str], context_chars: int = 0)
     everything = F.concat(*(found(kind, pattern) for kind, pattern in patterns.items()))
     end = F.sum("advance").over(Window.partitionBy("key", "kind").orderBy("number")).cast("int")
     return (
-        texts.select("key", "copies", F.inline(everything))
+        texts.select(*texts.drop("text").columns, F.inline(everything))
         .withColumn("end", end)
         .withColumn("start", F.col("end") - F.length("value"))
         .drop("number", "advance")
@@ -216,9 +216,13 @@ def _disclosing_terms(docs: DataFrame, mentions: DataFrame, disclosure: Disclosu
 
 
 def _term_spans(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    words = _matches(texts.join(terms, "key", "left_semi"), {"term": TERM})
+    """Every occurrence of each text's ``terms``. A one-word Bloom filter spares most a shuffle."""
+    bit = "shiftleft(1L, pmod(hash(term), 64))"
+    filters = terms.groupBy("key").agg(F.expr(f"bit_or({bit}) AS wanted"))
     return (
-        words.withColumn("term", F.lower("value"))
+        _matches(texts.join(filters, "key"), {"term": TERM})
+        .withColumn("term", F.lower("value"))
+        .where(f"wanted & {bit} <> 0")
         .join(terms, ["key", "term"])
         .select("key", "kind", "start", "end", "mask")
     )
