@@ -1,5 +1,7 @@
 """Iterative jobs stop when more steps would change little, and say so if they are cut short."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pytest
 
@@ -15,7 +17,9 @@ pytestmark = pytest.mark.filterwarnings("error::coaudience.convergence.NotConver
 
 def with_more_steps(job, spark, data_dir, tolerance):
     """A job's sorted rows at its default tolerance, and at half of it."""
-    return (sorted(rows(job(spark, data_dir, tolerance=t))) for t in (tolerance, tolerance / 2))
+    with ThreadPoolExecutor() as pool:
+        runs = [pool.submit(job, spark, data_dir, tolerance=t) for t in (tolerance, tolerance / 2)]
+    return (sorted(rows(run.result())) for run in runs)
 
 
 def distances(points):
@@ -51,6 +55,6 @@ def test_more_steps_barely_change_the_themes(spark, small_dir):
         models.author_segments,
     ],
 )
-def test_reaching_the_safety_limit_is_reported(spark, small_dir, job):
+def test_reaching_the_safety_limit_is_reported(spark, medium_dir, job):
     with pytest.warns(NotConverged, match="in 1 steps"):
-        assert not job(spark, small_dir, tolerance=0, max_steps=1).isEmpty()
+        assert not job(spark, medium_dir, max_steps=1).isEmpty()
