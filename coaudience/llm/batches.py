@@ -27,6 +27,12 @@ def slices(batches: Batches, column: str, max_bytes=SLICE_BYTES, max_rows=SLICE_
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for start, stop in ranges_within(offsets_of(sizes), max_bytes, max_rows):
             yield batch.slice(start, stop - start)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed Arrow memory back. Workers outlive their tasks, and would keep it while idle."""
+    pa.default_memory_pool().release_unused()
 
 
 def ranges_within(offsets: np.ndarray, max_size: int, max_items: int) -> Iterator[tuple[int, int]]:

@@ -16,6 +16,7 @@ from coaudience.llm.batches import (
     list_array,
     offsets_of,
     ranges_within,
+    release_memory,
     slices,
     split_words,
 )
@@ -84,6 +85,7 @@ class TextEncoder:
         encode = self._by_texts if self._ends_piece is None else self._by_words
         for rows, ids, offsets in encode(batches):
             yield rows, np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+        release_memory()
 
     def _by_texts(self, batches: Batches):
         for rows in slices(batches, "text"):
