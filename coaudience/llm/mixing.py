@@ -8,7 +8,7 @@ within strata of documents of nearly the same length, which pins down both.
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coaudience.llm.corpus import (
@@ -92,17 +92,33 @@ def mix_sources(
 def mixed_documents(
     docs: DataFrame, weighting: Weighting, volume: float = 1.5, max_copies: int = 2, seed: int = 0
 ) -> DataFrame:
-    """Rewrite: every row as often as `mix_sources` takes it. Copies keep their id."""
+    """Rewrite: every row as often as `mix_sources` takes it. Copies keep their id.
+
+    If the sample takes only some of the rows with the same id, text and source, any of them may
+    get the further copy.
+    """
     plan = _planned(docs, weighting, volume, max_copies, seed)
-    wanted = plan.groupBy("doc_key").agg(F.sum("copies").alias("copies"), F.count("*").alias("n"))
-    turn = F.row_number().over(Window.partitionBy("doc_key").orderBy("doc_key"))
-    return (
-        docs.select(_doc_key(), F.struct("*").alias("row"))
-        .withColumn("turn", turn)
-        .join(wanted, "doc_key")
-        .selectExpr("row", "explode(array_repeat(0, int((copies + n - turn) div n)))")
-        .select("row.*")
+    wanted = plan.groupBy("doc_key").agg(
+        F.expr("min(copies) AS copies"),
+        F.expr("count(*) AS repeats"),
+        F.expr("sum(copies) - count(*) * min(copies) AS further"),
     )
+    rows = docs.select(_doc_key(), F.struct("*").alias("row"))
+    taken = look_up(rows, wanted.select("doc_key", "copies"), "doc_key")
+    mixed = taken.select(F.explode(F.array_repeat("row", "copies")).alias("row"))
+    divided = wanted.where("further > 0")
+    if not divided.isEmpty():
+        mixed = mixed.union(_further_copies(look_up(rows, divided, "doc_key")))
+    return mixed.select("row.*")
+
+
+def _further_copies(rows: DataFrame) -> DataFrame:
+    """Just ``further`` of each ``doc_key``'s rows, which are counted off in sections."""
+    section = f"pmod(xxhash64(place), ceil(repeats / {RANKED_TOGETHER})) AS section"
+    placed = materialize(rows.withColumn("place", F.monotonically_increasing_id()))
+    sections = placed.selectExpr("*", section, "1 AS one")
+    counted = prefix_scan(sections, "doc_key", "section", ["place"], ahead=("sum", "one"))
+    return counted.where("ahead < further").select("row")
 
 
 def _doc_key() -> Column:

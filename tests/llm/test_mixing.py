@@ -50,6 +50,13 @@ def test_odd_rows_are_mixed_alike_in_any_order(spark):
     )
 
 
+def test_a_row_that_fills_its_source_is_taken_just_often_enough(spark):
+    docs = document_table(spark, [(1, "the same row", "xx", "a")] * 3000)
+    assert rows(mixed_documents(docs, WEIGHTS, volume=1.4).groupBy("text").count()) == [
+        ("the same row", 4200)
+    ]
+
+
 def test_the_sample_has_a_fixed_size_and_unequal_probabilities(spark):
     documents = numbered(["a b c d e f g h i j", "a a a a a a a a a a"] * 2000)
     documents.append((1, "not wanted at all", "xx", "unweighted"))
