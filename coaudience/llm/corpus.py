@@ -14,6 +14,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Otherwise shuffled copies of the corpus stay on disk until the JVM happens to collect garbage.
 PROMPT_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Spark's own limit is 64 MB, and each task holds several copies of a batch outside the JVM's heap.
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 4 << 20
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``documents`` of a data folder: doc_id, text, lang, source and n_chars."""
@@ -25,10 +29,20 @@ def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/embeddings.parquet")
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Have rows reach Python in small batches, unless the session has chosen a size.
+
+    The setting stays, because Spark reads it only when a lazy result is finally computed.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 @contextmanager
 def working_space(rows: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Scratch space for one operator on ``rows``; yields the function that stores its result."""
     spark = rows.sparkSession
+    bound_arrow_batches(spark)
     with session_defaults(spark, PROMPT_SHUFFLE_CLEANUP), short_lived_scratch(spark) as keep:
         yield keep
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coaudience.llm.batches import Batches, slices, summed
-from coaudience.llm.corpus import doc_id, text_or_empty
+from coaudience.llm.corpus import bound_arrow_batches, doc_id, text_or_empty
 from coaudience.llm.hypervectors import WORD_BITS, bundled, gram_counts, letter_table
 from coaudience.shipping import ship_with_tasks
 from coaudience.workspace import parallelism
@@ -49,6 +49,7 @@ class LanguageProfiles:
         """
         if dimensions < 3 * WORD_BITS or dimensions % WORD_BITS:
             raise ValueError(f"dimensions must be a multiple of {WORD_BITS}, three at least")
+        bound_arrow_batches(docs.sparkSession)
         part = F.pmod(F.xxhash64("gram"), F.lit(PARTS_PER_LANGUAGE))
         found = (
             docs.where("lang IS NOT NULL AND text IS NOT NULL")
@@ -98,6 +99,7 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
 
     Long texts are taken whole, other columns are ignored, and an empty table gives no rows.
     """
+    bound_arrow_batches(docs.sparkSession)
     guessed = docs.select(doc_id(), profiles.guess(text_or_empty()).alias("guess"))
     return guessed.select("doc_id", "guess.*")
 
@@ -110,6 +112,7 @@ def keep_known_languages(
     A text is rejected if it is undetermined, or if its score is less than ``min_deviations``
     standard deviations above that of a random vector.
     """
+    bound_arrow_batches(docs.sparkSession)
     min_score = min_deviations / profiles.prototypes.shape[1] ** 0.5
     lang = F.coalesce("row.lang", "guess.lang_pred")
     return (

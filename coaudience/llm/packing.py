@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coaudience.llm.batches import Batches, offsets_of, owners_of
-from coaudience.llm.corpus import doc_id, text_or_empty, working_space
+from coaudience.llm.corpus import bound_arrow_batches, doc_id, text_or_empty, working_space
 from coaudience.llm.genetic import Island
 from coaudience.llm.tokens import TextEncoder, read_vocabulary
 from coaudience.shipping import ship_with_tasks
@@ -57,6 +57,7 @@ def cut_pieces(
 
     Long texts are taken whole, other columns are ignored, and an empty table gives no rows.
     """
+    bound_arrow_batches(docs.sparkSession)
     task = partial(_cut, read_vocabulary(vocabulary_file), end_id, capacity)
     return docs.select(doc_id(), text_or_empty()).mapInArrow(task, PIECE_SCHEMA)
 

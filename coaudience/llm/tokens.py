@@ -2,7 +2,7 @@
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -42,10 +42,13 @@ TRAILING_MARKS = '.,;:!?")#$%&*'
 PLAIN_WORD = f"^[{LETTERS}]*[{TRAILING_MARKS}]*$"
 
 # Text whose distinct words are encoded together, and words gathered or pieces encoded at once.
-SHARED_WORDS_BYTES = 32 << 20
+SHARED_WORDS_BYTES = 2_200_000
 WORDS_AT_ONCE = 200_000
 PIECES_AT_ONCE = 512
 
+# Strings and ids that an encoder keeps from one slice of text to the next.
+REMEMBERED_BYTES = 12 << 20
+
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, which defaults to ``$TOKENIZER_DIR``."""
@@ -58,11 +61,36 @@ def read_vocabulary(path: str) -> str:
         return file.read()
 
 
+class Remembering:
+    """Encodes arrays of distinct strings, asking ``encode`` only for those not met lately."""
+
+    def __init__(
+        self, encode: Callable[[pa.Array], pa.ListArray], max_bytes: int = REMEMBERED_BYTES
+    ):
+        self._encode, self._max_bytes = encode, max_bytes
+        self._known: list[pa.RecordBatch] = []
+
+    def __call__(self, strings: pa.Array) -> pa.ListArray:
+        met = pa.chunked_array([known["string"] for known in self._known], strings.type)
+        places = pc.index_in(met, value_set=strings).fill_null(-1).to_numpy()
+        hits = np.split(places >= 0, np.cumsum([len(known) for known in self._known], dtype=int))
+        ids = [known["ids"].filter(hit) for known, hit in zip(self._known, hits)]
+        found = places[places >= 0]
+        missing = np.delete(np.arange(len(strings)), found)
+        fresh = strings.take(missing)
+        ids.append(self._encode(fresh))
+        if len(fresh):
+            self._known.append(pa.record_batch({"string": fresh, "ids": ids[-1]}))
+        while sum(known.nbytes for known in self._known) > self._max_bytes:
+            self._known.pop(0)
+        return pa.concat_arrays(ids).take(np.argsort(np.concatenate([found, missing])))
+
+
 class TextEncoder:
     """Gives the same ids as the tokenizer itself, without adding special tokens.
 
     If the vocabulary drops white space, a word's ids do not depend on its neighbors. Each distinct
-    word of a batch is then encoded once, which is several times as fast as encoding texts.
+    word is then encoded once and remembered, which is several times as fast as encoding texts.
     With ``literal_specials``, the name of a special token in a text is ordinary text.
     """
 
@@ -93,27 +121,15 @@ class TextEncoder:
             yield rows, lists.values.to_numpy(), lists.offsets.to_numpy()
 
     def _by_words(self, batches: Batches):
+        pieces, whole = Remembering(self._pieces), Remembering(self._whole)
         for rows in slices(batches, "text", SHARED_WORDS_BYTES, max_rows=1 << 20):
             distinct, codes, offsets = split_words(rows["text"])
-            ids_of_words = self._words(distinct)
+            ids_of_words = _word_ids(distinct, pieces, whole)
             for start, stop in ranges_within(offsets, WORDS_AT_ONCE, SLICE_ROWS):
                 lists = ids_of_words.take(codes[offsets[start] : offsets[stop]])
                 bounds = lists.offsets.to_numpy()[offsets[start : stop + 1] - offsets[start]]
                 yield rows.slice(start, stop - start), lists.values.to_numpy(), bounds
 
-    def _words(self, words: pa.Array) -> pa.ListArray:
-        """Each word's ids. Plain words skip the tokenizer's costly preparation steps."""
-        is_plain = pc.match_substring_regex(words, PLAIN_WORD).to_numpy(False)
-        plain = words.filter(is_plain)
-        letters = pc.utf8_lower(pc.ascii_rtrim(plain, TRAILING_MARKS))
-        pieces = pa.concat_arrays([letters, pc.utf8_ltrim(plain, LETTERS)]).dictionary_encode()
-        in_word_order = pieces.indices.to_numpy().reshape(2, len(plain)).T.ravel()
-        halves = self._pieces(pieces.dictionary).take(in_word_order)
-        plain_ids = list_array(halves.offsets.to_numpy()[::2], halves.values)
-        plain_first = pa.concat_arrays([plain_ids, self._whole(words.filter(~is_plain))])
-        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
-        return plain_first.take(places)
-
     def _pieces(self, pieces: pa.Array) -> pa.ListArray:
         """The ids of prepared pieces, encoded in runs and told apart by their word-end tokens."""
         runs = (
@@ -139,6 +155,20 @@ class TextEncoder:
         return pa.array(ids, pa.list_(pa.uint32()))
 
 
+def _word_ids(words: pa.Array, of_pieces: Remembering, of_whole: Remembering) -> pa.ListArray:
+    """Each distinct word's ids. Plain words skip the tokenizer's costly preparation steps."""
+    is_plain = pc.match_substring_regex(words, PLAIN_WORD).to_numpy(False)
+    plain = words.filter(is_plain)
+    letters = pc.utf8_lower(pc.ascii_rtrim(plain, TRAILING_MARKS))
+    pieces = pa.concat_arrays([letters, pc.utf8_ltrim(plain, LETTERS)]).dictionary_encode()
+    in_word_order = pieces.indices.to_numpy().reshape(2, len(plain)).T.ravel()
+    halves = of_pieces(pieces.dictionary).take(in_word_order)
+    plain_ids = list_array(halves.offsets.to_numpy()[::2], halves.values)
+    plain_first = pa.concat_arrays([plain_ids, of_whole(words.filter(~is_plain))])
+    places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+    return plain_first.take(places)
+
+
 def _word_end_flags(settings: dict) -> np.ndarray | None:
     """Which ids end a word, or None if the tokenizer does not encode words one by one."""
     model = settings["model"]

@@ -13,9 +13,16 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from coaudience.llm import queries
+from coaudience.llm.corpus import ARROW_BATCH_BYTES, ARROW_BATCH_SETTING, bound_arrow_batches
 from coaudience.llm.genetic import Island
 from coaudience.llm.packing import Evolution, assemble_sequences, cut_pieces, pack_pieces
-from coaudience.llm.tokens import LETTERS, TextEncoder, read_vocabulary, vocabulary_path
+from coaudience.llm.tokens import (
+    LETTERS,
+    Remembering,
+    TextEncoder,
+    read_vocabulary,
+    vocabulary_path,
+)
 from tests.helpers import assert_same_rows, rows, table
 from tests.llm.made_up import document_table, odd_documents, stored_documents
 
@@ -70,6 +77,37 @@ def test_ids_are_those_of_the_tokenizer(name, texts):
     assert found == [true_ids(text, name) for text in texts]
 
 
+@pytest.mark.parametrize("max_bytes", [0, 100, 10**6])
+@settings(deadline=None, database=None)
+@given(calls=st.lists(st.lists(st.text("abé", max_size=3), unique=True), max_size=8))
+def test_remembered_ids_are_right_however_much_is_forgotten(max_bytes, calls):
+    asked = []
+
+    def code_points(strings):
+        asked.extend(strings.to_pylist())
+        return pa.array([list(map(ord, each.as_py())) for each in strings], pa.list_(pa.uint32()))
+
+    encode = Remembering(code_points, max_bytes)
+    for strings in calls:
+        found = encode(pa.array(strings, pa.string())).to_pylist()
+        assert found == [list(map(ord, each)) for each in strings]
+    assert max_bytes < 10**6 or len(asked) == len(set(asked))
+
+
+def test_texts_reach_python_in_small_batches_unless_the_session_chose_a_size(spark):
+    fresh, tuned = spark.newSession(), spark.newSession()
+    tuned.conf.set(ARROW_BATCH_SETTING, 1000)
+    for session in (fresh, tuned):
+        bound_arrow_batches(session)
+    assert tuned.conf.get(ARROW_BATCH_SETTING) == "1000"
+    texts = fresh.range(0, 2000, 1, 1).selectExpr("repeat('x', 10000) AS text")
+    sizes = texts.mapInArrow(
+        lambda batches: (pa.record_batch({"bytes": [each.nbytes]}) for each in batches),
+        "bytes bigint",
+    )
+    assert max(rows(sizes))[0] < 1.01 * ARROW_BATCH_BYTES
+
+
 @settings(deadline=None, database=None)
 @given(lengths=st.lists(st.integers(1, 20), min_size=1, max_size=40))
 def test_a_child_places_every_item_and_overfills_no_bin(lengths):
