@@ -1,14 +1,19 @@
 """Keyed Parquet tables that change together, one named delivery at a time.
 
-    <path>/0000000002-3f9c41d0/<table>/part-....parquet     the rows that one delivery changed
-    <path>/_commits/0000000002-3f9c41d0.changes.<delivery>   its marker, an empty file
+    0000000102-3f9c41d0/<table>/part-....parquet                 the rows that one delivery changed
+    _commits/00/00/00/01/0000000102-3f9c41d0.changes.<delivery>  its marker, an empty file
+    _deliveries/<hash of its name>/0000000102-3f9c41d0           where to look for that marker
 
 A delivery writes only the rows it changes, and a table is the newest version of each key. The
 marker is written last, so a delivery that fails is invisible and can simply be tried again, while
 one that has a marker is recognised by its name. Nothing is overwritten or deleted; folders
 that have been folded are left to the storage's retention rules. One writer at a time.
+
+Markers are filed by the digits of their version, so opening a store never lists all its history.
 """
 
+import hashlib
+import textwrap
 import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
@@ -29,6 +34,9 @@ MAX_VERSIONS = 16
 # A commit holds everything, or one delivery, or all that happened since the version after the dash.
 SNAPSHOT, CHANGES, FOLDED = "snapshot", "changes", "since-"
 
+# Levels of folders above a marker, each named by two digits of its version.
+MARKER_DEPTH = 4
+
 
 @dataclass(frozen=True)
 class Table:
@@ -59,7 +67,7 @@ class Commit(NamedTuple):
 
     @property
     def version(self) -> int:
-        return int(self.folder.partition("-")[0])
+        return _version_of(self.folder)
 
     @property
     def since(self) -> int:
@@ -110,17 +118,17 @@ class UpsertStore:
         self._tables = tables
         self._max_versions = max_versions
         self._settings = settings
-        self._commits = [Commit(*marker.split(".", 2)) for marker in self._markers("_commits")]
+        self._live = self._live_commits()
         if others := set(self._markers("_settings")) - {settings}:
             raise ValueError(f"{path} was built with {others.pop()}, not with {settings}")
 
     def is_empty(self) -> bool:
         """Whether no delivery has been applied yet."""
-        return not self._commits
+        return not self._live
 
     def has(self, delivery: str) -> bool:
         """Whether the delivery of that name has been applied."""
-        return any(commit.delivery == delivery for commit in self._commits)
+        return bool(self._commits_named(delivery))
 
     def versions(
         self, table: Table, matching: DataFrame | None = None, parts: Collection[str] | None = None
@@ -130,7 +138,7 @@ class UpsertStore:
         ``matching`` has some of the key columns. If it is small, Spark broadcasts it, and only the
         rows that it finds are ever shuffled. Given ``parts``, no other partition is opened.
         """
-        versions = self._scan(table, self._live_commits(), parts)
+        versions = self._scan(table, self._live, parts)
         if matching is None:
             return versions
         return versions.join(matching, matching.columns, "left_semi")
@@ -143,7 +151,7 @@ class UpsertStore:
 
     def read(self, table: Table) -> DataFrame:
         """All current rows. Unless summed, the snapshot is shuffled only if many keys changed."""
-        live = self._live_commits()
+        live = self._live
         snapshot = self._scan(table, live[:1])
         if len(live) <= 1:
             return _present(table, snapshot)
@@ -155,7 +163,7 @@ class UpsertStore:
 
     def changes(self, table: Table, delivery: str) -> DataFrame:
         """The rows that a delivery wrote, with a ``deleted`` flag."""
-        commits = [commit for commit in self._commits if commit.delivery == delivery]
+        commits = self._commits_named(delivery)
         if not commits:
             raise KeyError(f"no delivery named {delivery!r} in {self._folder.path}")
         return self._scan(table, commits).drop("version")
@@ -168,7 +176,7 @@ class UpsertStore:
         """
         if not name or self.has(name):
             raise ValueError(f"a delivery needs a name that has not been used, not {name!r}")
-        if len(self._live_commits()) >= self._max_versions:
+        if len(self._live) >= self._max_versions:
             self._fold_newest()
         kind = SNAPSHOT if self.is_empty() else CHANGES
         with short_lived_scratch(self._spark), self._commit(kind, name) as delivery:
@@ -179,7 +187,7 @@ class UpsertStore:
 
         A row is then rewritten only each time that the version holding it doubles in size.
         """
-        live = self._live_commits()
+        live = self._live
         sizes = [self._folder.size(commit.folder) for commit in live]
         first = max(0, len(live) - 2)
         while first and sizes[first - 1] <= sum(sizes[first:]):
@@ -191,7 +199,7 @@ class UpsertStore:
 
     @contextmanager
     def _commit(self, kind: str, name: str) -> Iterator[Delivery]:
-        version = self._commits[-1].version + 1 if self._commits else 1
+        version = self._live[-1].version + 1 if self._live else 1
         folder = f"{version:010d}-{uuid.uuid4().hex[:8]}"
         yield Delivery(name, self._folder / folder, version)
         for table in self._tables:
@@ -199,20 +207,41 @@ class UpsertStore:
         if self.is_empty() and not self._markers("_settings"):
             self._mark("_settings", self._settings)
         commit = Commit(folder, kind, name)
-        self._mark("_commits", ".".join(commit))
-        self._commits.append(commit)
+        if name:
+            self._mark(_attempts_folder(name), folder)
+        self._mark(_marker_folder(version), ".".join(commit))
+        self._live = [*(older for older in self._live if older.version < commit.since), commit]
 
     def _mark(self, folder: str, text: str) -> None:
         self._folder.touch(f"{folder}/{quote(text, safe='')}")
 
-    def _markers(self, folder: str) -> list[str]:
-        return [unquote(path.partition("/")[2]) for path in self._folder.glob(f"{folder}/[!.]*")]
+    def _markers(self, folder: str, pattern: str = "[!.]*") -> list[str]:
+        paths = self._folder.glob(f"{folder}/{pattern}")
+        return [unquote(path.rpartition("/")[2]) for path in paths]
+
+    def _newest_version(self, folder: str = "_commits", depth: int = MARKER_DEPTH) -> int:
+        """The highest version with a marker, or 0. A failed commit may leave empty folders."""
+        names = reversed(self._markers(folder))
+        if not depth:
+            return next(map(_version_of, names), 0)
+        below = (self._newest_version(f"{folder}/{name}", depth - 1) for name in names)
+        return next(filter(None, below), 0)
+
+    def _commits_at(self, version: int) -> list[Commit]:
+        markers = self._markers(_marker_folder(version), f"{version:010d}-*")
+        return [Commit(*marker.split(".", 2)) for marker in markers]
+
+    def _commits_named(self, delivery: str) -> list[Commit]:
+        tried = set(map(_version_of, self._markers(_attempts_folder(delivery))))
+        found = (commit for version in tried for commit in self._commits_at(version))
+        return [commit for commit in found if commit.delivery == delivery]
 
     def _live_commits(self) -> list[Commit]:
-        live = []
-        for commit in reversed(self._commits):
-            if not live or commit.version < live[0].since:
-                live.insert(0, commit)
+        live, version = [], self._newest_version()
+        while version > 0:
+            (commit,) = self._commits_at(version)
+            live.insert(0, commit)
+            version = commit.since - 1
         return live
 
     def _scan(
@@ -228,6 +257,18 @@ class UpsertStore:
         return self._spark.read.schema(table.stored_schema).parquet(*paths)
 
 
+def _version_of(name: str) -> int:
+    return int(name.partition("-")[0])
+
+
+def _marker_folder(version: int) -> str:
+    return "/".join(["_commits", *textwrap.wrap(f"{version:010d}", 2)[:MARKER_DEPTH]])
+
+
+def _attempts_folder(delivery: str) -> str:
+    return f"_deliveries/{hashlib.sha256(delivery.encode()).hexdigest()}"
+
+
 def _merged(table: Table, versions: DataFrame) -> DataFrame:
     if table.summed:
         sums = versions.groupBy(*table.key).agg(F.sum(table.summed).alias(table.summed))

@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 import pytest
 
 from coaudience import workspace
+from coaudience.filesystem import Folder
 from coaudience.plans import auditing, overlap
 from coaudience.plans.overlap_sql import CANONICAL_PAIRS, COMMUNITY_OVERLAP
 from coaudience.sources.exports import write_csv
@@ -124,6 +125,43 @@ def test_a_failed_delivery_changes_nothing_and_can_be_retried(spark, tmp_path):
     assert rows(store.read(COUNTS)) == [("a", 2)]
 
 
+def test_a_delivery_that_fails_just_before_its_marker_is_unknown(spark, tmp_path, monkeypatch):
+    touch = Folder.touch
+
+    def failing_at_the_marker(folder, relative):
+        if relative.startswith("_commits"):
+            folder.make(relative.rpartition("/")[0])
+            raise InterruptedError
+        touch(folder, relative)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "touch", failing_at_the_marker)
+        deliver(spark, UpsertStore(spark, str(tmp_path), [COUNTS]), "lost", {"a": 1})
+    store = UpsertStore(spark, str(tmp_path), [COUNTS])
+    assert store.is_empty()
+    deliver(spark, store, "other", {"b": 1})
+    assert store.has("other") and not store.has("lost")
+    deliver(spark, store, "lost", {"a": 2})
+    assert rows(store.changes(COUNTS, "lost")) == [("a", 2, False)]
+
+
+def test_opening_a_store_does_not_list_its_history(spark, tmp_path, monkeypatch):
+    store = UpsertStore(spark, str(tmp_path), [COUNTS], max_versions=4)
+    for number in range(80):
+        with store.deliver(str(number)):
+            pass
+    glob, listed = Folder.glob, []
+
+    def recording(folder, pattern):
+        listed.extend(found := glob(folder, pattern))
+        return found
+
+    monkeypatch.setattr(Folder, "glob", recording)
+    reopened = UpsertStore(spark, str(tmp_path), [COUNTS], max_versions=4)
+    assert reopened.has("0") and reopened.has("79") and not reopened.has("80")
+    assert len(listed) < 40
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     shared = workspace.shared_folder(spark).removeprefix("file:")
     assert all(shared in path for path in workspace.materialize(spark.range(3)).inputFiles())
