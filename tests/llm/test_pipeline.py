@@ -21,7 +21,7 @@ from coaudience.llm import (
 )
 from tests.helpers import assert_same_rows, rows, table
 from tests.llm import plain
-from tests.llm.made_up import DOCUMENT_COLUMNS, odd_documents, stored_documents
+from tests.llm.made_up import DOCUMENT_COLUMNS, document_table, odd_documents, stored_documents
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +54,51 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_dir, tmp_path)
     assert_same_rows(rows(packed.where("piece = 0")[["doc_id"]]), [row[:1] for row in mixed])
 
 
+@pytest.fixture(scope="module")
+def odd_table(spark):
+    """Odd rows that no earlier stage has filtered, beside columns with clashing names."""
+    return document_table(spark, odd_documents()).selectExpr("*", "bigint(NULL) AS n_chars")
+
+
+def documents_after(stage, docs):
+    """The id, text, language and source of a stage's rows, which must keep their other columns."""
+    result = stage(docs.sparkSession, docs, "")
+    assert result.dtypes == docs.dtypes
+    found = rows(result)
+    assert {value for row in found for value in row[4:-1]} == {"extra"}
+    return [row[:4] for row in found]
+
+
+def test_the_language_stage_drops_odd_rows_without_letters(odd_table):
+    kept = documents_after(corpus_pipeline.identify_language, odd_table)
+    assert all(lang == "xx" and any(map(str.isalpha, text)) for _, text, lang, _ in kept)
+    assert Counter(row[0] for row in kept) >= Counter({8: 3, None: 2, -5: 1})
+
+
+def test_the_duplicate_stage_keeps_one_odd_row_of_each_group(odd_table):
+    kept = documents_after(corpus_pipeline.remove_near_duplicates, odd_table)
+    groups = plain.near_duplicates(odd_documents())
+    assert_same_rows(kept, {row for row, group in zip(odd_documents(), groups) if group[3]})
+
+
+def test_the_masking_stage_leaves_odd_rows_without_personal_data_alone(odd_table):
+    kept = documents_after(corpus_pipeline.mask_personal_data, odd_table)
+    assert_same_rows(kept, odd_documents())
+
+
+def test_the_mixing_stage_takes_odd_rows_with_words_twice_at_most(odd_table):
+    mixed = documents_after(corpus_pipeline.mix_sources, odd_table)
+    worded = [row for row in odd_documents() if plain.words(row[1])]
+    assert Counter(mixed) <= Counter(2 * worded) and None in {row[3] for row in mixed}
+
+
+def test_the_packing_stage_places_every_odd_row(spark, odd_table):
+    packed = corpus_pipeline.pack_sequences(spark, odd_table, "")
+    firsts = rows(packed.where("piece = 0")["doc_id", "length"])
+    assert Counter(row[0] for row in firsts) == Counter(row[0] for row in odd_documents())
+    assert {(1, 1), (2, 1), (3, 1), (-5, 4096)} <= set(firsts)
+
+
 @pytest.mark.parametrize(
     "query",
     [
