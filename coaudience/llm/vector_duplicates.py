@@ -1,4 +1,10 @@
-"""Near-duplicate embeddings: cross-polytope buckets propose pairs, and exact cosines decide."""
+"""Near-duplicate embeddings: cross-polytope buckets propose pairs, and exact cosines decide.
+
+1. Equal vectors become one numbered node. Only that number visits the node's many buckets.
+2. Most nodes that share a bucket do so by chance. Sixteen bytes of signs tell them from the
+   *candidate* pairs, each of which is kept once, however many buckets propose it.
+3. Only candidates fetch their vectors. A crowd of near copies does so tile by tile, not by pairs.
+"""
 
 from functools import partial
 
@@ -9,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coaudience.graph.components import component_labels, lowest_connected
-from coaudience.llm.batches import Batches, list_array
+from coaudience.llm.batches import Batches, joined_bytes, list_array, owners_of
 from coaudience.llm.corpus import fingerprint, look_up, working_space
 from coaudience.llm.cross_polytope import CODE_BITS, Hashing, unit_rows
+from coaudience.llm.hyperplanes import max_differing_signs, signs_of
 from coaudience.llm.tiles import BLOCK_LOAD, in_tiles, per_tile
 from coaudience.shipping import ship_with_tasks
 from coaudience.workspace import materialize
@@ -24,6 +31,16 @@ COMPARABLE = """
     AND exists(embedding, x -> x <> 0)
 """
 
+BUCKET = ("bucket", "space")
+TILE_MEMBER = (*BUCKET, "low", "high", "side", "active", "node")
+
+# A tile is a crowd, and is verified whole, if it has more members or more candidates than this.
+SCREENED_MEMBERS = 256
+PAIRS_PER_MEMBER = 3
+
+# What screening by signs may add to the rate at which the buckets miss a pair.
+SCREENING_SHARE_OF_MISSES = 0.01
+
 
 def near_duplicate_vectors(
     vectors: DataFrame,
@@ -48,30 +65,34 @@ def near_duplicate_vectors(
         raise ValueError("need 0 < min_cosine <= 1, 0 < miss_rate < 1 and at least one probe")
     rows = vectors.select(
         F.col("vec_id").cast("bigint").alias("vec_id"),
-        F.when(F.expr(COMPARABLE), fingerprint("label", "embedding")).alias("node"),
+        F.when(F.expr(COMPARABLE), fingerprint("label", "embedding")).alias("key"),
         fingerprint("label", F.size("embedding")).alias("space"),
         "embedding",
     )
     with working_space(vectors) as keep:
         nodes = materialize(
-            rows.where("node IS NOT NULL")
-            .groupBy("node", "space")
+            rows.where("key IS NOT NULL")
+            .groupBy("key", "space")
             .agg(F.count("*").alias("copies"), F.any_value("embedding").alias("embedding"))
+            .withColumn("node", F.monotonically_increasing_id())
         )
         hashing = Hashing.tuned(*_largest_space(nodes), min_cosine, miss_rate, probes)
-        found = materialize(_verified_links(nodes, hashing, min_cosine, block_load))
+        hashed = materialize(_hashed(nodes.drop("key"), hashing))
+        max_differing = max_differing_signs(min_cosine, miss_rate * SCREENING_SHARE_OF_MISSES)
+        candidates = _candidate_tiles(hashed, probes, max_differing, block_load)
+        found = materialize(_verified_links(candidates, hashed, probes, min_cosine))
         degrees = found.groupBy(F.col("src").alias("node")).agg(F.sum("links").alias("links"))
         linked = (
-            nodes.select("node", "copies")
+            nodes.select("key", "node", "copies")
             .join(degrees, "node", "left")
             .join(component_labels(found), "node", "left")
             .selectExpr(
-                "node",
+                "key",
                 "copies - 1 + zeroifnull(links) AS n_links",
                 "coalesce(label, node) AS label",
             )
         )
-        return keep(_named_by_smallest_id(rows.select("vec_id", "node"), linked))
+        return keep(_named_by_smallest_id(rows.select("vec_id", "key"), linked))
 
 
 def _largest_space(nodes: DataFrame) -> tuple[int, int]:
@@ -81,28 +102,49 @@ def _largest_space(nodes: DataFrame) -> tuple[int, int]:
     return vectors or 1, dimensions or 1
 
 
+def _hashed(nodes: DataFrame, hashing: Hashing) -> DataFrame:
+    schema = f"{nodes.schema.toDDL()}, buckets array<bigint>, signs binary"
+    return nodes.mapInArrow(partial(_with_hashes, hashing), schema)
+
+
+def _candidate_tiles(
+    hashed: DataFrame, probes: int, max_differing: int, block_load: int
+) -> DataFrame:
+    """The tiles of crowds, and a tile of two for each other candidate, in its lowest bucket."""
+    visits = hashed.selectExpr("space", "node", "posexplode(buckets) AS (place, bucket)")
+    members = visits.selectExpr(*BUCKET, "node", f"place % {probes} = 0 AS active", "1 AS load")
+    tiles = in_tiles(members, BUCKET, block_load).select(*TILE_MEMBER)
+    screen = partial(_screen_tiles, max_differing)
+    schema = f"{tiles.schema.toDDL()}, partner bigint"
+    screened = materialize(per_tile(tiles, hashed.select("node", "signs"), BUCKET, screen, schema))
+    pairs = (
+        screened.where("partner IS NOT NULL")
+        .selectExpr(*BUCKET, "least(node, partner) AS one", "greatest(node, partner) AS other")
+        .groupBy("space", "one", "other")
+        .agg(F.min("bucket").alias("bucket"))
+    )
+    # Negative numbers keep these tiles apart from the blocks of the same bucket.
+    twos = pairs.selectExpr(*BUCKET, "~one", "~other", "0", "true", "explode(array(one, other))")
+    return screened.where("partner IS NULL").drop("partner").union(twos.toDF(*TILE_MEMBER))
+
+
 def _verified_links(
-    nodes: DataFrame, hashing: Hashing, min_cosine: float, block_load: int
+    tiles: DataFrame, hashed: DataFrame, probes: int, min_cosine: float
 ) -> DataFrame:
     """Per tile and linked node ``src``: its ``links`` there, and a ``dst`` that they lead to."""
-    schema = f"{nodes.schema.toDDL()}, buckets array<bigint>"
-    hashed = materialize(nodes.mapInArrow(partial(_with_buckets, hashing), schema))
-    is_home = f"place % {hashing.probes} = 0"
-    visits = hashed.selectExpr("space", "node", "posexplode(buckets) AS (place, bucket)")
-    members = visits.selectExpr("bucket", "space", "node", f"{is_home} AS active", "1 AS load")
     return per_tile(
-        in_tiles(members, ["bucket", "space"], block_load),
-        hashed.drop("space"),
-        ["bucket", "space"],
-        partial(_verify_tiles, hashing.probes, min_cosine),
-        "src binary, dst binary, links bigint",
+        tiles,
+        hashed.select("node", "copies", "embedding", "buckets"),
+        BUCKET,
+        partial(_verify_tiles, probes, min_cosine),
+        "src bigint, dst bigint, links bigint",
     )
 
 
 def _named_by_smallest_id(rows: DataFrame, linked: DataFrame) -> DataFrame:
-    compared = materialize(look_up(rows, linked, "node"))
+    compared = materialize(look_up(rows, linked, "key"))
     smallest = compared.groupBy("label").agg(F.min("vec_id").alias("component_id"))
-    loners = rows.where("node IS NULL").selectExpr("vec_id", "0L", "vec_id")
+    loners = rows.where("key IS NULL").selectExpr("vec_id", "0L", "vec_id")
     return (
         look_up(compared, smallest, "label")
         .select("vec_id", "n_links", "component_id")
@@ -111,15 +153,37 @@ def _named_by_smallest_id(rows: DataFrame, linked: DataFrame) -> DataFrame:
     )
 
 
-def _with_buckets(hashing: Hashing, batches: Batches) -> Batches:
+def _with_hashes(hashing: Hashing, batches: Batches) -> Batches:
     for batch in batches:
         lengths = pc.list_value_length(batch["embedding"])
         for dimensions in pc.unique(lengths):
             alike = batch.filter(pc.equal(lengths, dimensions))
-            vectors = alike["embedding"].flatten().to_numpy().reshape(len(alike), -1)
-            buckets = hashing.buckets(unit_rows(vectors))
-            offsets = np.arange(len(alike) + 1) * buckets[0].size
-            yield alike.append_column("buckets", list_array(offsets, buckets.ravel()))
+            vectors = unit_rows(alike["embedding"].flatten().to_numpy().reshape(len(alike), -1))
+            buckets = hashing.buckets(vectors)
+            lists = list_array(np.arange(len(alike) + 1) * buckets[0].size, buckets.ravel())
+            signs = pa.array([row.tobytes() for row in signs_of(vectors)])
+            yield alike.append_column("buckets", lists).append_column("signs", signs)
+
+
+def _screen_tiles(max_differing: int, rows: pa.RecordBatch, offsets: np.ndarray) -> pa.RecordBatch:
+    """All members of crowds, and of other tiles each candidate, as a member with a ``partner``."""
+    signs = joined_bytes(rows["signs"])[0].view(np.uint64).reshape(len(rows), -1)
+    sides, tiles, sizes = rows["side"].to_numpy(), owners_of(offsets), np.diff(offsets)
+    is_crowd, ends = sizes > SCREENED_MEMBERS, offsets[1:][tiles]
+    starters = np.flatnonzero(rows["active"].to_numpy(False) & (sides < 1) & ~is_crowd[tiles])
+    pairs, step = [np.empty((2, 0), np.int64)], 1
+    while len(starters := starters[starters + step < ends[starters]]):
+        others = starters + step
+        differing = np.bitwise_count(signs[starters] ^ signs[others]).sum(axis=1)
+        close = (differing <= max_differing) & (sides[starters] == -sides[others])
+        pairs.append(np.stack([starters[close], others[close]]))
+        step += 1
+    one, other = np.concatenate(pairs, axis=1)
+    is_crowd |= np.bincount(tiles[one], minlength=len(sizes)) > PAIRS_PER_MEMBER * sizes
+    paired, in_crowds = ~is_crowd[tiles[one]], np.flatnonzero(is_crowd[tiles])
+    partners = [rows["node"].take(other[paired]), pa.nulls(len(in_crowds), pa.int64())]
+    kept = rows.select(TILE_MEMBER).take(np.concatenate([one[paired], in_crowds]))
+    return kept.append_column("partner", pa.concat_arrays(partners))
 
 
 def _verify_tiles(

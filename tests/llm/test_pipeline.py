@@ -123,6 +123,7 @@ def test_task_code_loads_where_the_package_is_missing():
         packing._cut,
         repeats._judge_buckets,
         token_files._search,
+        vector_duplicates._screen_tiles,
         vector_duplicates._verify_tiles,
     ]
     load = "import pickle, sys; sys.modules['coaudience'] = None; pickle.load(sys.stdin.buffer)"

@@ -5,7 +5,9 @@ import math
 import numpy as np
 import pytest
 
+from coaudience.llm import vector_duplicates
 from coaudience.llm.cross_polytope import Hashing, hadamard, unit_rows
+from coaudience.llm.hyperplanes import max_differing_signs, signs_of
 from coaudience.llm.vector_duplicates import near_duplicate_vectors
 from tests.helpers import assert_same_rows, rows, table
 from tests.llm import plain
@@ -45,6 +47,31 @@ def test_probing_saves_tables_and_more_vectors_get_finer_buckets():
     assert [tuned(vectors, 4).hashes for vectors in (100, 10_000, 10**8)] == [1, 2, 4]
 
 
+@pytest.mark.parametrize("dimensions", [2, 24, 64, 300])
+def test_signs_pass_pairs_at_the_threshold_and_stop_distant_ones(dimensions):
+    base = random_units(5000, dimensions)
+
+    def passing(cosine):
+        differing = np.bitwise_count(signs_of(base) ^ signs_of(at_cosine(base, cosine, 1)))
+        return np.mean(differing.sum(axis=1) <= max_differing_signs(0.93, 1e-5))
+
+    assert passing(0.93) == 1 and passing(0.3) < 0.01
+
+
+def test_only_candidates_fetch_their_vectors_and_a_pair_does_so_once(spark, monkeypatch):
+    fetched, verify = [], vector_duplicates._verified_links
+
+    def counting(tiles, *others):
+        fetched.append(tiles.count())
+        return verify(tiles, *others)
+
+    monkeypatch.setattr(vector_duplicates, "_verified_links", counting)
+    base = random_units(8000, 64)
+    vectors = as_rows(np.vstack([base, at_cosine(base[:500], 0.99, 1)]), 0, 0)
+    assert near_duplicate_vectors(vector_table(spark, vectors)).where("n_links = 1").count() == 1000
+    assert 1000 <= fetched[0] < 2000
+
+
 def test_links_of_odd_rows_and_crowds(spark):
     crowd = at_cosine(np.repeat(random_units(1, 24), 120, axis=0), 0.962, seed=1)
     odd = [
@@ -71,6 +98,14 @@ def test_links_of_odd_rows_and_crowds(spark):
     assert_same_rows(rows(found), plain.vector_duplicates(vectors))
 
 
+def test_a_link_counts_once_whether_it_is_verified_as_a_pair_or_in_a_crowd(spark):
+    sizes = [2, 3, 5, 7, 8, 9, 12, 20, 60, 400]
+    centers = np.repeat(random_units(len(sizes), 64), sizes, axis=0)
+    vectors = as_rows(at_cosine(centers, 0.965, 1), 0, 0)
+    found = near_duplicate_vectors(vector_table(spark, vectors), miss_rate=1e-7)
+    assert_same_rows(rows(found), plain.vector_duplicates(vectors))
+
+
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     base = random_units(2000, 64)
     above, below = at_cosine(base[:1000], 0.9301, 1), at_cosine(base[1000:], 0.9299, 2)
