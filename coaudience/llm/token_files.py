@@ -6,16 +6,17 @@ then tells each one where the document that reaches into it began, and how many
 """
 
 from functools import partial
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coaudience.llm.batches import Batches, list_array
 from coaudience.llm.scan import prefix_scan
 from coaudience.shipping import ship_with_tasks
+from coaudience.sources.archive_io import locate
 from coaudience.workspace import materialize, parallelism
 
 ship_with_tasks(__name__)
@@ -86,7 +87,7 @@ def _search(separator: int, id_type: str, block_tokens: int, batches: Batches) -
     for block in (row for batch in batches for row in batch.to_pylist()):
         first = block["block"] * block_tokens
         stop = min(first + block_tokens, block["tokens"])
-        filesystem, path = FileSystem.from_uri(block["path"])
+        filesystem, path = locate(unquote(block["path"]))
         with filesystem.open_input_file(path) as file:
             data = file.read_at((stop - first) * width, first * width)
         if len(data) < (stop - first) * width:
