@@ -102,9 +102,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._ends_piece = _word_end_flags(json.loads(vocabulary))
         self._piece_tokenizer = tokenizers.Tokenizer(self._tokenizer.model)
-        self._piece_tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.ByteLevel(
-            add_prefix_space=False, use_regex=False
-        )
+        self._byte_spellings = _byte_spellings(LETTERS + TRAILING_MARKS)
 
     def encode(
         self, batches: Batches, end_id: int
@@ -132,9 +130,13 @@ class TextEncoder:
 
     def _pieces(self, pieces: pa.Array) -> pa.ListArray:
         """The ids of prepared pieces, encoded in runs and told apart by their word-end tokens."""
+
+        def spelled(run: pa.Array) -> list[str]:
+            return " ".join(run.to_numpy(False)).translate(self._byte_spellings).split(" ")
+
         runs = (
             self._piece_tokenizer.encode_batch_fast(
-                [pieces[start : start + PIECES_AT_ONCE].to_numpy(False).tolist()],
+                [spelled(pieces[start : start + PIECES_AT_ONCE])],
                 is_pretokenized=True,
                 add_special_tokens=False,
             )[0].ids
@@ -169,6 +171,18 @@ def _word_ids(words: pa.Array, of_pieces: Remembering, of_whole: Remembering) ->
     return plain_first.take(places)
 
 
+def _byte_spellings(characters: str) -> list[str]:
+    """A table for `str.translate` that spells these Latin-1 characters as the vocabulary does.
+
+    Having the pre-tokenizer spell every piece would take as long as encoding the pieces.
+    """
+    byte_level = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    return [
+        byte_level.pre_tokenize_str(character)[0][0] if character in characters else character
+        for character in map(chr, range(256))
+    ]
+
+
 def _word_end_flags(settings: dict) -> np.ndarray | None:
     """Which ids end a word, or None if the tokenizer does not encode words one by one."""
     model = settings["model"]

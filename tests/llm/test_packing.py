@@ -18,6 +18,7 @@ from coaudience.llm.genetic import Island
 from coaudience.llm.packing import Evolution, assemble_sequences, cut_pieces, pack_pieces
 from coaudience.llm.tokens import (
     LETTERS,
+    TRAILING_MARKS,
     Remembering,
     TextEncoder,
     read_vocabulary,
@@ -77,6 +78,13 @@ def test_ids_are_those_of_the_tokenizer(name, texts):
     assert found == [true_ids(text, name) for text in texts]
 
 
+def test_every_letter_and_mark_of_a_plain_word_gets_the_ids_of_the_tokenizer():
+    texts = [f"{letter} a{letter}b{mark}" for letter in LETTERS for mark in TRAILING_MARKS]
+    encoder, _ = encoders(queries.VOCABULARY)
+    ((_, ids, _),) = encoder.encode([pa.record_batch({"text": texts})], 1)
+    assert ids.tolist() == [each for text in texts for each in true_ids(text)]
+
+
 @pytest.mark.parametrize("max_bytes", [0, 100, 10**6])
 @settings(deadline=None, database=None)
 @given(calls=st.lists(st.lists(st.text("abé", max_size=3), unique=True), max_size=8))
