@@ -43,7 +43,8 @@ class Table:
     """A table's folder name, its columns with their types, and the non-null key columns.
 
     ``partition`` is SQL over a row that names its subfolder, so that lookups can skip the others.
-    If a column is ``summed``, deliveries add to it and need not look anything up.
+    If a column is ``summed``, deliveries add to it and need not look anything up. Nor need they if
+    ``combined`` gives each value column an associative SQL aggregate; no key is then ever removed.
     """
 
     name: str
@@ -51,6 +52,7 @@ class Table:
     key: tuple[str, ...]
     partition: str | None = None
     summed: str | None = None
+    combined: dict[str, str] | None = None
 
     @property
     def stored_schema(self) -> str:
@@ -150,12 +152,12 @@ class UpsertStore:
         return _present(table, _merged(table, self.versions(table, matching, parts)))
 
     def read(self, table: Table) -> DataFrame:
-        """All current rows. Unless summed, the snapshot is shuffled only if many keys changed."""
+        """All current rows. A plain table's snapshot is shuffled only if many keys changed."""
         live = self._live
         snapshot = self._scan(table, live[:1])
         if len(live) <= 1:
             return _present(table, snapshot)
-        if table.summed:
+        if table.summed or table.combined:
             return _present(table, _merged(table, self._scan(table, live)))
         changes = self._scan(table, live[1:])
         unchanged = snapshot.join(changes, list(table.key), "left_anti")
@@ -273,6 +275,9 @@ def _merged(table: Table, versions: DataFrame) -> DataFrame:
     if table.summed:
         sums = versions.groupBy(*table.key).agg(F.sum(table.summed).alias(table.summed))
         return sums.withColumn("deleted", F.col(table.summed) == 0)
+    if table.combined:
+        values = (F.expr(aggregate).alias(name) for name, aggregate in table.combined.items())
+        return versions.groupBy(*table.key).agg(*values).withColumn("deleted", F.lit(False))
     newest = F.max("version").over(Window.partitionBy(*table.key))
     return versions.withColumn("newest", newest).where("version = newest").drop("newest")
 

@@ -15,16 +15,21 @@ LEADERS = Table(
     {"community": "string", "comment_count": "bigint", "size_rank": "bigint"},
     ("size_rank",),
 )
-AUTHORS = Table(
-    "authors",
-    {
+
+
+def _authors(kept_times: int) -> Table:
+    columns = {
         "author": "string",
         "comment_count": "bigint",
         "community_count": "bigint",
-        "active_since": "bigint",
-    },
-    ("author",),
-)
+        "earliest": "array<bigint>",
+    }
+    combined = {
+        "comment_count": "max(comment_count)",
+        "community_count": "max(community_count)",
+        "earliest": f"slice(sort_array(flatten(collect_list(earliest))), 1, {kept_times})",
+    }
+    return Table("authors", columns, ("author",), combined=combined)
 
 
 class LargestCommunities(StreamingJob):
@@ -60,28 +65,45 @@ class LargestCommunities(StreamingJob):
 class ActiveAuthors(StreamingJob):
     """The active authors, with the time of the comment that took each over the threshold.
 
-    Spark's state holds each author's count, communities and few earliest times, so a batch reads
-    nothing from the stored table and upserts only its own authors.
+    Spark's state holds each author's count and communities. A batch upserts its own authors with
+    these totals and their few earliest times in it, and the table keeps the earliest of old and
+    new. So a batch reads nothing that is stored, and no row grows with an author's comments.
     """
 
     def __init__(self, spark: SparkSession, path: str, threshold: int = ACTIVITY_THRESHOLD):
         super().__init__(spark, path)
         self._threshold = threshold
-        settings = f"threshold {threshold}"
-        self._store = UpsertStore(spark, self.output_path, [AUTHORS], settings=settings)
+        self._kept_times = threshold + 1
+        self._authors = _authors(self._kept_times)
+        settings = f"earliest times at threshold {threshold}"
+        self._store = UpsertStore(spark, self.output_path, [self._authors], settings=settings)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        histories = author_histories(stream.where("author IS NOT NULL"), self._threshold + 1)
-        return deliver_updates(histories, self._store, self._stage)
-
-    def _stage(self, delivery: Delivery, histories: DataFrame) -> None:
-        active = histories.where(F.col("comments") > self._threshold).selectExpr(
-            "author",
-            "comments AS comment_count",
-            "size(communities) AS community_count",
-            f"get(earliest, {self._threshold}) AS active_since",
+        comments = stream.where("author IS NOT NULL AND subreddit IS NOT NULL")
+        totals = author_histories(comments).selectExpr(
+            "author", "comments AS comment_count", "size(communities) AS community_count"
+        )
+        times = comments.where("created_utc IS NOT NULL").select("author", "created_utc")
+        updates = totals.unionByName(times, allowMissingColumns=True)
+        return deliver_updates(updates, self._store, self._stage)
+
+    def _stage(self, delivery: Delivery, updates: DataFrame) -> None:
+        # An author's one row of totals has no time and comes first. Spark applies the limit
+        # before the shuffle as well, so a very busy author is no hot key.
+        place = F.expr("row_number() OVER (PARTITION BY author ORDER BY created_utc NULLS FIRST)")
+        changed = (
+            updates.withColumn("place", place)
+            .where(F.col("place") <= 1 + self._kept_times)
+            .groupBy("author")
+            .agg(
+                F.max("comment_count").alias("comment_count"),
+                F.max("community_count").alias("community_count"),
+                F.sort_array(F.collect_list("created_utc")).alias("earliest"),
+            )
         )
-        delivery.upsert(AUTHORS, active)
+        delivery.upsert(self._authors, changed)
 
     def result(self) -> DataFrame:
-        return self._store.read(AUTHORS)
+        active = self._store.read(self._authors).where(F.col("comment_count") > self._threshold)
+        since = F.get("earliest", self._threshold).alias("active_since")
+        return active.select("author", "comment_count", "community_count", since)

@@ -22,7 +22,22 @@ UPDATE_SCHEMA = f"""
 """
 
 
-def author_histories(comments: DataFrame, kept_times: int = 0) -> DataFrame:
+def author_histories(comments: DataFrame) -> DataFrame:
+    """A stream, in update mode, with one row for each ``author`` of each batch, null included.
+
+    ``comments`` and the distinct ``communities`` cover the whole stream.
+
+    Comments are summed before the shuffle, so a very busy author is no hot key. Only built-in
+    aggregates are used: a stateful Python function would cost milliseconds per author and batch.
+    """
+    return (
+        comments.where("subreddit IS NOT NULL")
+        .groupBy("author")
+        .agg(F.count("*").alias("comments"), F.collect_set("subreddit").alias("communities"))
+    )
+
+
+def author_changes(comments: DataFrame, kept_times: int = 0) -> DataFrame:
     """A stream, in update mode, with one row for each ``author`` of each batch, null included.
 
     ``comments``, ``communities`` in order of arrival, and the ``kept_times`` ``earliest`` times

@@ -9,7 +9,7 @@ from coaudience.incremental.overlap import StoredOverlap, pair_differences
 from coaudience.operators.activity import ACTIVITY_THRESHOLD, without_authors
 from coaudience.operators.pairs import PAIR, attach_to_both
 from coaudience.sources.upsert_store import Delivery, Table, UpsertStore
-from coaudience.streaming.histories import author_histories
+from coaudience.streaming.histories import author_changes
 from coaudience.streaming.job import StreamingJob, batch_name, deliver_updates
 from coaudience.workspace import materialize
 
@@ -36,7 +36,7 @@ class RunningOverlap(StreamingJob):
         self._store = UpsertStore(spark, self.output_path, [PAIRS, SIZES], settings=settings)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return deliver_updates(author_histories(stream), self._store, self._stage)
+        return deliver_updates(author_changes(stream), self._store, self._stage)
 
     def _stage(self, delivery: Delivery, histories: DataFrame) -> None:
         memberships = materialize(

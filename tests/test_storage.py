@@ -105,6 +105,14 @@ def test_folding_small_versions_leaves_a_large_one_alone(spark, tmp_path):
     assert rows(current.selectExpr("count(*)", "max(count)")) == [(49_996, 4)]
 
 
+def test_combined_columns_keep_their_aggregate_across_folds(spark, tmp_path):
+    least = Table("counts", COUNTS.columns, COUNTS.key, combined={"count": "min(count)"})
+    store = UpsertStore(spark, str(tmp_path), [least], max_versions=2)
+    for number, count in enumerate([5, 0, 7, 3]):
+        deliver(spark, store, str(number), {"a": count, "b": 9 - number})
+    assert sorted(rows(store.read(least))) == [("a", 0), ("b", 6)]
+
+
 def test_summed_columns_add_up_across_folds(spark, tmp_path):
     sums = Table("counts", COUNTS.columns, COUNTS.key, summed="count")
     store = UpsertStore(spark, str(tmp_path), [sums], max_versions=2)

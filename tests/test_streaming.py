@@ -59,6 +59,11 @@ def bots(spark):
     return table(spark, [("bot",), (None,)], "author string")
 
 
+def state_operators(spark, tmp_path):
+    described = spark.read.format("state-metadata").load(str(tmp_path / "job" / "checkpoint"))
+    return {name for (name,) in rows(described.select("operatorName"))}
+
+
 def test_a_late_comment_joins_two_sessions(feed, bots):
     job = partial(AuthorSessions, excluded=bots)
     first = [("ann", "a", 1000), ("ann", "b", 2800), ("ann", "b", 6400), ("ann", "c", 6401)]
@@ -76,6 +81,17 @@ def test_a_late_comment_moves_the_moment_of_becoming_active(feed):
     assert feed(ActiveAuthors, [("ann", "c", 10), ("ann", None, 1)]) == [("ann", 6, 3, 70)]
 
 
+def test_active_authors_cost_no_python_call_each(spark, feed, tmp_path):
+    huge = 2**62 + 1
+    busy = [("ann", "a", time) for time in range(500, 0, -1)]
+    first = [*busy, *[("bo", "a", huge)] * 3, ("Bo", "a", 0), *[(None, "a", 0)] * 4]
+    assert feed(ActiveAuthors, first) == [("ann", 500, 1, 4)]
+    second = [("ann", "A", 2), ("bo", "b", -1), *[("cy", "a", None)] * 4]
+    expected = [("ann", 501, 2, 3), ("bo", 4, 2, huge), ("cy", 4, 1, None)]
+    assert sorted(feed(ActiveAuthors, second)) == expected
+    assert state_operators(spark, tmp_path) == {"stateStoreSave"}
+
+
 def test_a_community_enters_the_list_with_its_full_count(feed):
     def comments(names):
         return [(None, name, None) for name in names]
