@@ -9,7 +9,7 @@ from coaudience.incremental.overlap import StoredOverlap, pair_differences
 from coaudience.operators.activity import ACTIVITY_THRESHOLD, without_authors
 from coaudience.operators.pairs import PAIR, attach_to_both
 from coaudience.sources.upsert_store import Delivery, Table, UpsertStore
-from coaudience.streaming.histories import author_changes
+from coaudience.streaming.histories import author_histories
 from coaudience.streaming.job import StreamingJob, batch_name, deliver_updates
 from coaudience.workspace import materialize
 
@@ -36,15 +36,30 @@ class RunningOverlap(StreamingJob):
         self._store = UpsertStore(spark, self.output_path, [PAIRS, SIZES], settings=settings)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return deliver_updates(author_changes(stream), self._store, self._stage)
+        known = author_histories(stream).selectExpr(
+            "author", "explode(communities) AS community", "comments"
+        )
+        placed = stream.where("subreddit IS NOT NULL").selectExpr("author", "subreddit community")
+        totals = placed.groupBy("author", "community").agg(F.count("*").alias("comments_here"))
+        updates = known.unionByName(totals, allowMissingColumns=True).unionByName(
+            placed.withColumn("arrived", F.lit(True)), allowMissingColumns=True
+        )
+        return deliver_updates(updates, self._store, self._stage)
 
-    def _stage(self, delivery: Delivery, histories: DataFrame) -> None:
+    def _stage(self, delivery: Delivery, updates: DataFrame) -> None:
+        before = "comments - sum(arrived) OVER (PARTITION BY author)"
         memberships = materialize(
-            histories.selectExpr("*", "posexplode(communities) AS (place, community)").selectExpr(
+            updates.groupBy("author", "community")
+            .agg(
+                F.max("comments").alias("comments"),
+                F.max("comments_here").alias("comments_here"),
+                F.count("arrived").alias("arrived"),
+            )
+            .selectExpr(
                 "author",
                 "community",
-                "arrived[place] AS arrived",
-                f"place < communities_before AND comments_before > {self._threshold} AS old",
+                "arrived",
+                f"(arrived = 0 OR comments_here > arrived) AND {before} > {self._threshold} AS old",
                 f"comments > {self._threshold} AS new",
             )
         )

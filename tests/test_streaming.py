@@ -107,6 +107,18 @@ def test_a_replayed_batch_adds_nothing_to_the_overlap(feed):
     assert feed(RunningOverlap, [("ann", "a", 0), ("ann", "a", 0)]) == [("a", "b", 1, 3, 1)]
 
 
+def test_the_overlap_costs_no_python_call_per_author(spark, feed, tmp_path):
+    def comments(author, communities):
+        return [(author, community, 0) for community in communities]
+
+    first = comments("ann", "aaab") + comments("bo", [*"abb", None]) + comments(None, "abcd")
+    assert feed(RunningOverlap, first, crash=True) == [("a", "b", 1, 5, 4)]
+    second = comments("ann", "acc") + comments("bo", "b") + comments("cy", "abc")
+    expected = [("a", "b", 2, 7, 6), ("a", "c", 1, 7, 5), ("b", "c", 1, 6, 5)]
+    assert sorted(feed(RunningOverlap, second + comments(None, "c"))) == expected
+    assert state_operators(spark, tmp_path) == {"stateStoreSave"}
+
+
 def test_a_late_comment_amends_its_own_week(feed, bots):
     job = partial(WeeklyOverlap, excluded=bots, threshold=1)
     assert feed(job, [("ann", "a", MONDAY - 1), ("ann", "c", MONDAY)]) == []
