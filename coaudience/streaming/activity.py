@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from coaudience.operators.activity import ACTIVITY_THRESHOLD
 from coaudience.operators.selection import largest_communities
 from coaudience.sources.upsert_store import Delivery, Table, UpsertStore
-from coaudience.streaming.histories import author_histories
+from coaudience.streaming.histories import author_histories, early_times
 from coaudience.streaming.job import StreamingJob, deliver_updates
 
 LEADERS = Table(
@@ -83,7 +83,7 @@ class ActiveAuthors(StreamingJob):
         totals = author_histories(comments).selectExpr(
             "author", "comments AS comment_count", "size(communities) AS community_count"
         )
-        times = comments.where("created_utc IS NOT NULL").select("author", "created_utc")
+        times = early_times(comments, self._kept_times)
         updates = totals.unionByName(times, allowMissingColumns=True)
         return deliver_updates(updates, self._store, self._stage)
 

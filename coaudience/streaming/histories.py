@@ -1,8 +1,17 @@
 """Each author's history in Spark's state store, so that a batch touches only its own authors."""
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coaudience.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 
 def author_histories(comments: DataFrame) -> DataFrame:
     """A stream, in update mode, with one row for each ``author`` of each batch, null included.
@@ -17,3 +26,19 @@ def author_histories(comments: DataFrame) -> DataFrame:
         .groupBy("author")
         .agg(F.count("*").alias("comments"), F.collect_set("subreddit").alias("communities"))
     )
+
+
+def early_times(comments: DataFrame, kept_times: int) -> DataFrame:
+    """Rows of ``author`` and ``created_utc`` that include each one's ``kept_times`` earliest.
+
+    Most of a busy author's later times are dropped where they are read, without any state.
+    """
+    timed = comments.where("created_utc IS NOT NULL").select("author", "created_utc")
+    return timed.mapInArrow(partial(_summarize, kept_times), timed.schema)
+
+
+def _summarize(kept_times: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        timed = batch.sort_by([("author", "ascending"), ("created_utc", "ascending")])
+        authors = timed["author"].dictionary_encode("encode").indices.to_numpy()
+        yield timed.filter(np.arange(len(timed)) - authors.searchsorted(authors) < kept_times)
